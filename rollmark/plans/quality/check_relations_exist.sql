@@ -1,0 +1,2 @@
+-- After a complete build, every layer is there.
+SELECT layer AS name, true AS present FROM $layer_row_counts
