@@ -5,14 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollmark.plans.analysis import queries as analysis
 from rollmark.plans.audit import queries as audit
+from rollmark.plans.diagnostics import queries as diagnostics
+from rollmark.plans.jobs import queries as jobs
 from rollmark.plans.models import queries as models
 from rollmark.plans.quality import queries as quality
 from rollmark.plans.reports import queries as reports
+from rollmark.sources import queries as sources
+from rollmark.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-QUERY_MODULES = (models, reports, quality, audit)
+QUERY_MODULES = (sources, models, reports, quality, audit, analysis, diagnostics, jobs, streaming)
 
 
 def all_queries() -> dict[str, Query]:

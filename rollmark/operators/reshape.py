@@ -13,7 +13,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
-def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+def stack(frames: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """All rows of all frames, led by a column `label` that names the frame each came from."""
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 

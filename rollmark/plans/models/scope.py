@@ -26,19 +26,23 @@ def school_level(staged: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Scope:
-    """A choice of ELA and Math results. Labels compare exactly. The default is the scope of the mart."""
+    """A choice of ELA and Math results. Labels compare exactly. The default is the scope of the mart.
+
+    With `subgroups` set to None it takes every subgroup that is not all students, whatever its label.
+    """
 
     agency_type: str = SCHOOL
     grades: Sequence[str] = GRADES
-    subgroups: Sequence[str] = (ALL_STUDENTS,)
+    subgroups: Sequence[str] | None = (ALL_STUDENTS,)
 
     def rules(self) -> dict[str, Column]:
         """The conditions on a staged row, by what each looks at."""
+        subgroup = F.col("subgroup")
         return {
             "agency": F.col("agency_type") == self.agency_type,
             "subject": F.col("subject_raw").isin(*SUBJECT_NAMES),
             "grade": F.col("grade").isin(*self.grades),
-            "subgroup": F.col("subgroup").isin(*self.subgroups),
+            "subgroup": subgroup != ALL_STUDENTS if self.subgroups is None else subgroup.isin(*self.subgroups),
         }
 
     def holds(self) -> Column:
@@ -53,3 +57,4 @@ class Scope:
 
 
 MART_SCOPE = Scope()
+SUBGROUP_SCOPE = Scope(subgroups=None)

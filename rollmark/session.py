@@ -41,8 +41,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in running]
 
 
-def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str | StructType) -> DataFrame:
     """A job's few status rows as a DataFrame. Through Arrow they become a local relation and start no Python worker."""
-    schema = StructType.fromDDL(columns)
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

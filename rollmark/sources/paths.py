@@ -32,3 +32,9 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def as_pattern(path: str) -> str:
+    """A glob that matches just this path. File streams refuse a plain path to a single file, but accept a glob."""
+    folder, slash, name = str(path).rstrip("/").rpartition("/")
+    return f"{folder}{slash}{name[:-1]}[{name[-1]}]"
