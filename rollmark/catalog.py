@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rollmark.plans.analysis import queries as analysis
 from rollmark.plans.audit import queries as audit
 from rollmark.plans.diagnostics import queries as diagnostics
+from rollmark.plans.estimates import queries as estimates
 from rollmark.plans.jobs import queries as jobs
+from rollmark.plans.lookups import enrollment, listings, results, years
 from rollmark.plans.models import queries as models
 from rollmark.plans.quality import queries as quality
 from rollmark.plans.reports import queries as reports
@@ -17,7 +19,9 @@ from rollmark.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-QUERY_MODULES = (sources, models, reports, quality, audit, analysis, diagnostics, jobs, streaming)
+LOOKUP_MODULES = (enrollment, results, listings, years)
+QUERY_MODULES = (sources, models, reports, quality, audit, analysis, diagnostics, estimates, jobs, streaming)
+QUERY_MODULES += LOOKUP_MODULES
 
 
 def all_queries() -> dict[str, Query]:

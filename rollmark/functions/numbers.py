@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 TOLERANCE = 1e-9
 COMPARED_PLACES = 9
 LARGEST_COUNT = 2_000_000_000
+# A 95% interval reaches this many standard errors to each side.
+NORMAL_95 = 1.96
 
 
 def finite(value: Column) -> Column:
@@ -45,3 +47,8 @@ def within(value: Column, low: float = 0.0, high: float = 100.0) -> Column:
 def percent(part: Column, whole: Column, places: int = 1) -> Column:
     """A rounded percentage; null when the whole is zero."""
     return rounded(F.try_divide(100.0 * part, whole), places)
+
+
+def clipped(value: Column, low: float = 0.0, high: float = 100.0) -> Column:
+    """The nearest value between the bounds; null for null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)

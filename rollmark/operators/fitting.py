@@ -1,0 +1,42 @@
+"""Support for iterative fits whose passes are sums over an aggregated table."""
+
+from collections.abc import Callable, Sequence
+from typing import Any
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rollmark.sources.scratch import materialize
+
+MAX_LOCAL_ROWS = 50_000
+
+
+class Summable:
+    """A table of numbers that a fit sums over again and again, with other parameters each time.
+
+    Terms are plain arithmetic on `table[column]`, which means the same to Spark and to pandas.
+    """
+
+    def __init__(self, table: DataFrame | pd.DataFrame):
+        self._table = table
+
+    def sums(self, terms: Callable[[Any], Sequence]) -> np.ndarray:
+        """The sum of each term over all rows."""
+        if isinstance(self._table, DataFrame):
+            return np.array(self._table.agg(*map(F.sum, terms(self._table))).first(), dtype=float)
+        return np.array([term.sum() for term in terms(self._table)], dtype=float)
+
+
+def summable_groups(table: DataFrame, by: str) -> dict[Any, Summable]:
+    """Split an aggregated table by a column with a few values.
+
+    A table of at most `MAX_LOCAL_ROWS` rows is fetched, which makes a pass nearly free. A larger one stays in Spark,
+    where each pass is one aggregation over a stored copy and no lineage builds up.
+    """
+    head = table.limit(MAX_LOCAL_ROWS + 1).toArrow().to_pandas()
+    if len(head) <= MAX_LOCAL_ROWS:
+        return {value: Summable(rows) for value, rows in head.groupby(by)}
+    stored = materialize(table)
+    return {value: Summable(stored.where(F.col(by) == value)) for (value,) in stored.select(by).distinct().collect()}

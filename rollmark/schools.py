@@ -29,6 +29,9 @@ SCHOOL_CODE_LENGTH = DISTRICT_CODE_LENGTH + SITE_CODE_LENGTH
 SIZE_BOUNDS = (50, 150, 300, 600)
 SIZE_LABELS = ("1) <50", "2) 50-149", "3) 150-299", "4) 300-599", "5) 600+")
 
+# The publisher withholds the results of fewer tested students. The models never apply this rule themselves.
+SMALLEST_PUBLISHED_GROUP = 10
+
 CELL_KEY = ("school_code", "subject", "grade")
 MART_KEY = ("school_code", "subject")
 
