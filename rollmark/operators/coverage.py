@@ -1,17 +1,16 @@
-"""Finding what is missing from a table, and rolling up what is there.
+"""Finding what is missing from a table.
 
 The *universe* lists the rows that should exist, each with a weight. A *cell* is a universe row together with one
-observation of its key, or with none. Keys may repeat on both sides, and then cells multiply. Only `flag_missing`
-lists them; the totals get the same sums by multiplying per-key tallies, so their cost stays linear in the input.
+observation of its key, or with none. Keys may repeat on both sides, and then cells multiply, so sums over cells are
+better taken from `tallies`, which never lists them.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollmark.functions.labels import each_of
-from rollmark.functions.tiers import coverage_tier
 from rollmark.operators.joins import lacking_keys
 from rollmark.operators.reshape import to_long, union_all
 
@@ -42,73 +41,3 @@ def flag_missing(expected: DataFrame, observed: DataFrame, keys: Sequence[str],
     )
     either = F.col("is_explicitly_suppressed") | F.col("is_structurally_suppressed")
     return union_all([matched, absent]).withColumn("is_suppressed", either)
-
-
-def as_tallies(observed: DataFrame, keys: Sequence[str], value: str, carry: Sequence[str] = ()) -> DataFrame:
-    """Each observation as a tally of one. Tallies can be added up in any order, by a batch job or a stream."""
-    return observed.dropna(subset=list(keys)).select(
-        *keys,
-        F.lit(1).cast("long").alias("n_observed"),
-        F.col(value).isNotNull().cast("long").alias("n_values"),
-        F.col(value).alias("value_sum"),
-        *carry,
-    )
-
-
-def added_tallies(carry: Sequence[str] = (), where: Column | None = None) -> list[Column]:
-    """The aggregates that add up tallies, or those of them that meet a condition.
-
-    Of a carried attribute the least value is kept, which unlike the first does not depend on the order of rows.
-    """
-
-    def chosen(column: str) -> Column:
-        return F.col(column) if where is None else F.when(where, F.col(column))
-
-    sums = [F.sum(chosen(column)).alias(column) for column in ("n_observed", "n_values", "value_sum")]
-    return sums + [F.min(chosen(column)).alias(column) for column in carry]
-
-
-def cell_totals(
-    expected: DataFrame, tallies: DataFrame, keys: Sequence[str], weight: str, carry: Sequence[str] = ()
-) -> DataFrame:
-    """One row per expected key with the sums over its cells, from one shuffle and no join.
-
-    `cells` and `weight` cover all cells of the key, and `largest_weight` is that of the heaviest. `cells_with_data`,
-    `weight_with_data`, `value_sum` and `weighted_sum` cover those with a value; all but the first are null if there
-    are none.
-    """
-    both = union_all([expected.select(*keys, F.col(weight).alias("_weight")), tallies])
-    per_key = both.groupBy(*keys).agg(
-        F.count("_weight").alias("n_expected"),
-        F.sum("_weight").alias("weight_sum"),
-        F.max("_weight").alias("largest_weight"),
-        *added_tallies(carry),
-    )
-    n_expected, weight_sum, value_sum = F.col("n_expected"), F.col("weight_sum"), F.col("value_sum")
-    n_matches = F.greatest("n_observed", F.lit(1))
-    n_values = F.coalesce("n_values", F.lit(0))
-    return per_key.where(n_expected > 0).select(
-        *keys,
-        *carry,
-        (n_expected * n_matches).alias("cells"),
-        (n_expected * n_values).alias("cells_with_data"),
-        (weight_sum * n_matches).alias("weight"),
-        F.when(n_values > 0, weight_sum * n_values).alias("weight_with_data"),
-        (n_expected * value_sum).alias("value_sum"),
-        (weight_sum * value_sum).alias("weighted_sum"),
-        "largest_weight",
-    )
-
-
-def rollup(totals: DataFrame, by: Sequence[str | Column], carry: Sequence[str] = ()) -> DataFrame:
-    """Add cell totals up to groups, and give each group its `weighted_mean` and its `tier` by count of cells."""
-    sums = ("cells", "cells_with_data", "weight", "weight_with_data", "value_sum", "weighted_sum")
-    groups = totals.groupBy(*by).agg(
-        *(F.sum(column).alias(column) for column in sums), *(F.min(column).alias(column) for column in carry)
-    )
-    return groups.withColumns(
-        {
-            "weighted_mean": F.try_divide("weighted_sum", "weight_with_data"),
-            "tier": coverage_tier(F.col("cells_with_data"), F.col("cells")),
-        }
-    )

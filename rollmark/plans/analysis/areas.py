@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollmark.functions.codes import county_of, district_of
 from rollmark.functions.labels import rows_of
 from rollmark.functions.numbers import rounded
-from rollmark.operators.coverage import rollup
+from rollmark.operators.tallies import reported_mean, reported_weight, rollup, tier
 from rollmark.plans.models.layers import Layers
 from rollmark.plans.models.scope import Scope
 from rollmark.schools import DISTRICT
@@ -16,32 +16,31 @@ def area_coverage(layers: Layers) -> DataFrame:
     """The weighted rate and the tier of every area. Cells without a school code count only for the state."""
     codes = {"district": district_of("school_code"), "county": county_of("school_code"), "state": None}
     areas = rows_of({"area_level": level, "area_code": code} for level, code in codes.items())
-    placed = layers.cell_totals.select("*", areas).where(F.col("area_code").isNotNull() | (F.col("area_level") == "state"))
+    placed = layers.school_sums().select("*", areas).where(F.col("area_code").isNotNull() | (F.col("area_level") == "state"))
     key = ["area_level", "area_code", "subject"]
     return rollup(placed, key).select(
         *key,
         "cells_with_data",
         F.col("cells").alias("cells_in_universe"),
-        F.col("weighted_mean").alias("pct_proficient"),
-        F.col("weight_with_data").alias("enrollment_with_data"),
+        reported_mean().alias("pct_proficient"),
+        reported_weight().alias("enrollment_with_data"),
         F.col("weight").alias("enrollment_in_universe"),
-        F.col("tier").alias("suppression_flag"),
+        tier().alias("suppression_flag"),
     )
 
 
 def district_bounds(layers: Layers) -> DataFrame:
     """The rate of each district if none, or all, of the students without a credible result were proficient."""
-    coded = layers.credible_totals.where(F.col("school_code").isNotNull())
+    coded = layers.school_sums(credible_only=True).where(F.col("school_code").isNotNull())
     districts = rollup(coded, [district_of("school_code").alias("district_code"), "subject"])
-    unknown = F.col("weight") - F.coalesce("weight_with_data", F.lit(0))
-    known_sum = F.coalesce("weighted_sum", F.lit(0.0))
+    unknown, known_sum = F.col("weight") - F.col("weight_with_data"), F.col("weighted_sum")
     return districts.select(
         "district_code",
         "subject",
         F.col("weight").alias("enrollment_total"),
         unknown.alias("enrollment_unknown"),
         (known_sum / F.col("weight")).alias("lower_pp"),
-        F.col("weighted_mean").alias("observed_pp"),
+        reported_mean().alias("observed_pp"),
         ((known_sum + 100.0 * unknown) / F.col("weight")).alias("upper_pp"),
     )
 
@@ -53,9 +52,9 @@ def published_against_rebuilt(layers: Layers) -> DataFrame:
     published = totals.groupBy(F.col("school_code").alias("district_code"), "subject", "grade").agg(
         F.count("*").alias("n_published"), F.avg("pct_proficient").alias("published_rate")
     )
-    reported = layers.cell_totals.where(F.col("cells_with_data") > 0).withColumn("district_code", district_of("school_code"))
+    reported = layers.grade_sums().where(F.col("cells_with_data") > 0).withColumn("district_code", district_of("school_code"))
     rebuilt = rollup(reported, key).select(
-        *key, F.col("cells_with_data").alias("n_cells"), F.col("weighted_mean").alias("rebuilt_rate")
+        *key, F.col("cells_with_data").alias("n_cells"), reported_mean().alias("rebuilt_rate")
     )
     both = published.join(rebuilt, key, "full").fillna(0, ["n_published", "n_cells"])
     difference = rounded(F.col("rebuilt_rate") - F.col("published_rate"), 2).alias("difference_pp")

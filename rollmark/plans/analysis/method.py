@@ -9,7 +9,7 @@ from rollmark.functions.aggregates import total
 from rollmark.functions.labels import bucket, each_of, rows_of
 from rollmark.functions.numbers import percent, rounded
 from rollmark.functions.tiers import coverage_tier
-from rollmark.operators import coverage
+from rollmark.operators.tallies import reported_mean
 from rollmark.plans.models.layers import Layers
 from rollmark.plans.models.mart import coverage_bases
 from rollmark.schools import CELL_KEY, MART_KEY
@@ -37,14 +37,14 @@ def alternative_tiers(mart: DataFrame, thresholds_pct: Sequence[int] = THRESHOLD
 
 def effect_of_weights(layers: Layers) -> DataFrame:
     """Per school and subject: how far the plain mean of its grades is from the enrollment-weighted one."""
-    schools = coverage.rollup(layers.cell_totals.where(F.col("cells_with_data") > 0), MART_KEY)
+    schools = layers.school_sums().where(F.col("cells_with_data") > 0)
     simple = F.col("value_sum") / F.col("cells_with_data")
     return schools.select(
         *MART_KEY,
         F.col("cells_with_data").alias("n_grades"),
-        F.col("weighted_mean").alias("weighted_rate"),
+        reported_mean().alias("weighted_rate"),
         simple.alias("simple_rate"),
-        rounded(simple - F.col("weighted_mean"), 2).alias("difference_pp"),
+        rounded(simple - reported_mean(), 2).alias("difference_pp"),
     )
 
 
@@ -53,12 +53,14 @@ def withheld_per_cell_size(layers: Layers) -> DataFrame:
     size = F.col("enrollment")
     size_from = bucket(size, CELL_SIZE_BANDS, [size, *CELL_SIZE_BANDS]).cast("int").alias("size_from")
     expected = layers.universe.groupBy(*CELL_KEY, size_from).agg(F.count("*").alias("n_expected"))
-    tallies = coverage.as_tallies(layers.results, CELL_KEY, "pct_proficient").groupBy(*CELL_KEY).agg(*coverage.added_tallies())
+    observed = layers.results.groupBy(*CELL_KEY).agg(
+        F.count("*").alias("n_observed"), F.count_if("is_explicitly_suppressed").alias("n_blank")
+    )
 
     n_expected, n_observed = F.col("n_expected"), F.col("n_observed")
-    sizes = expected.join(tallies, list(CELL_KEY), "left").groupBy("subject", "grade", "size_from")
+    sizes = expected.join(observed, list(CELL_KEY), "left").groupBy("subject", "grade", "size_from")
     return sizes.agg(
         total(n_expected * F.coalesce(n_observed, F.lit(1))).alias("n_cells"),
         total(F.when(n_observed.isNull(), n_expected)).alias("n_structural"),
-        total(n_expected * (n_observed - F.col("n_values"))).alias("n_explicit"),
+        total(n_expected * F.col("n_blank")).alias("n_explicit"),
     ).withColumn("pct_suppressed", percent(F.col("n_structural") + F.col("n_explicit"), F.col("n_cells")))

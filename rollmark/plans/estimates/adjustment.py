@@ -20,7 +20,8 @@ PASSES = 25
 def school_levels(layers: Layers, passes: int = PASSES) -> DataFrame:
     """Each school's rate as observed, and net of the effects of the grades that it happens to report."""
     weight, points = F.col("weight_with_data"), F.col("weighted_sum")
-    cells = materialize(layers.credible_totals.where(weight.isNotNull()).select(*CELL_KEY, "cells_with_data", weight, points))
+    reported = layers.grade_sums(credible_only=True).where(weight > 0)
+    cells = materialize(reported.select(*CELL_KEY, "cells_with_data", weight, points))
 
     # The levels of the last pass are set before its effects are, and so use those of the pass before.
     equations = _grade_equations(cells).collect()

@@ -28,8 +28,8 @@ IMPUTATION_ERROR = Table("estimates/imputation_error")
 
 def cells_with_roles(layers: Layers) -> DataFrame:
     """The cells whose key occurs once, each with its `data_role`. A checksum of the key picks those held out."""
-    single = layers.cell_totals.where(F.col("school_code").isNotNull() & (F.col("cells") == 1))
-    rate = F.col("value_sum")
+    single = layers.grade_sums().where(F.col("school_code").isNotNull() & (F.col("cells") == 1))
+    rate = F.when(F.col("cells_with_data") > 0, F.col("value_sum"))
     is_held_out = F.crc32(F.concat(*CELL_KEY).cast("binary")) % TEST_ONE_IN == 0
     role = first_match([(~within(rate).eqNullSafe(True), WITHHELD), (is_held_out, TEST)], TRAIN)
     return single.select(*CELL_KEY, role.alias("data_role"), F.col("weight").alias("enrollment"), rate.alias("pct_proficient"))

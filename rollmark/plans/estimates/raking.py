@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from rollmark.functions.codes import county_of
 from rollmark.functions.labels import bucket, place_in, recode
-from rollmark.operators.coverage import rollup
 from rollmark.operators.fitting import Summable, summable_groups
+from rollmark.operators.tallies import rollup
 from rollmark.plans.models.layers import Layers
 from rollmark.schools import GRADES, MART_KEY, SIZE_BOUNDS, SIZE_LABELS, SUBJECTS
 from rollmark.sources.scratch import materialize
@@ -37,8 +37,8 @@ def raked_rate(layers: Layers, passes: int = PASSES) -> DataFrame:
 
     # In the last pass, counties were adjusted while the slots still had the factors of the pass before.
     county, donors = Window.partitionBy("subject", "county"), F.col("weight_with_data")
-    county_factor = F.sum("weight").over(county) / F.sum(donors * slot_factor(passes - 1)).over(county)
-    raked = table.withColumn("factor", county_factor * slot_factor(passes)).where(donors.isNotNull())
+    county_factor = F.try_divide(F.sum("weight").over(county), F.sum(donors * slot_factor(passes - 1)).over(county))
+    raked = table.withColumn("factor", county_factor * slot_factor(passes)).where(donors > 0)
     factor = F.col("factor")
     return raked.groupBy("subject").agg(
         F.sum("cells_with_data").alias("n_donors"),
@@ -51,7 +51,7 @@ def raked_rate(layers: Layers, passes: int = PASSES) -> DataFrame:
 
 def _county_slots(layers: Layers) -> DataFrame:
     school_size = F.sum("weight").over(Window.partitionBy(*MART_KEY))
-    cells = layers.credible_totals.where(F.col("school_code").isNotNull()).withColumn("school_size", school_size)
+    cells = layers.grade_sums(credible_only=True).where(F.col("school_code").isNotNull()).withColumn("school_size", school_size)
     size = bucket(F.col("school_size"), SIZE_BOUNDS, range(len(SIZE_LABELS)))
     slot = place_in(F.col("grade"), GRADES) * len(SIZE_LABELS) + size
     return rollup(cells, ["subject", county_of("school_code").alias("county"), slot.alias("slot")])

@@ -22,7 +22,7 @@ RISK_QUALITY = Table("estimates/suppression_risk_quality")
 
 def labelled_cells(layers: Layers) -> DataFrame:
     """One row per cell key with a code: its greatest enrollment, and whether all its cells are suppressed."""
-    return layers.cell_totals.where(F.col("school_code").isNotNull()).select(
+    return layers.grade_sums().where(F.col("school_code").isNotNull()).select(
         *CELL_KEY, F.col("largest_weight").alias("enrollment"), (F.col("cells_with_data") == 0).alias("is_suppressed")
     )
 

@@ -11,7 +11,7 @@ from rollmark.plans.jobs.revisions import forget_revisions
 from rollmark.plans.models.layers import RAW_ASSESSMENTS, RAW_ENROLLMENT, Layers
 from rollmark.session import run_together
 from rollmark.sources import layout
-from rollmark.sources.csv_text import split_files
+from rollmark.sources.csv_text import CsvFiles
 from rollmark.sources.delivery import Delivery
 from rollmark.sources.results_csv import decode_results
 from rollmark.sources.warehouse import Table, Warehouse
@@ -41,11 +41,10 @@ def load_delivery(warehouse: Warehouse, results_folder: str, workbooks_folder: s
 
     A missing folder, or with `strict` a missing sheet, raises an error before any table is written.
     """
-    deliveries = [Delivery(warehouse.spark, folder) for folder in (results_folder, workbooks_folder)]
-    result_files, workbooks = (delivery.files() for delivery in deliveries)
+    result_files, workbooks = Delivery(warehouse.spark, results_folder), Delivery(warehouse.spark, workbooks_folder)
     # CSV text is cheaper to split twice than to write twice. With workbooks it is the other way round.
-    results = decode_results(split_files(result_files))
-    enrollment = decode_enrollment(workbooks, strict=strict).once()
+    results = decode_results(CsvFiles.of(result_files))
+    enrollment = decode_enrollment(workbooks.files(), strict=strict).once()
 
     forget_revisions(warehouse)
     raw_assessments, raw_enrollment, rejected = run_together(
@@ -55,10 +54,10 @@ def load_delivery(warehouse: Warehouse, results_folder: str, workbooks_folder: s
         lambda: quarantine_rejects(warehouse, results, enrollment),
     )
 
-    def counts(stored: DataFrame, files: DataFrame, decoded: layout.Decoded) -> DataFrame:
+    def counts(stored: DataFrame, files: Delivery, decoded: layout.Decoded) -> DataFrame:
         whole_files = (F.col("file_kind") == decoded.file_kind) & (F.col("reason") != layout.BAD_RECORDS)
         n_rejected = rejected.agg(F.count_if(whole_files).alias("n_files_rejected"))
-        return n_rejected.select(size_of(stored).alias("n"), size_of(files).alias("n_files"), "n_files_rejected")
+        return n_rejected.select(size_of(stored).alias("n"), size_of(files.names()).alias("n_files"), "n_files_rejected")
 
     summary = {
         RAW_ASSESSMENTS.name: counts(raw_assessments, result_files, results),

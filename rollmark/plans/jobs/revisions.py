@@ -12,7 +12,7 @@ from rollmark.operators.joins import having_keys
 from rollmark.operators.merge import latest_per_key, upsert
 from rollmark.operators.reshape import union_all
 from rollmark.plans.models.layers import RAW_ASSESSMENTS, Layers
-from rollmark.plans.models.mart import MART, NAMES, result_tallies, school_mart
+from rollmark.plans.models.mart import MART, NAMES, SCHOOL_GRID, school_mart
 from rollmark.plans.models.scope import MART_SCOPE
 from rollmark.plans.models.staging import staged_result_columns
 from rollmark.schools import CELL_KEY, MART_KEY
@@ -89,11 +89,11 @@ def merge_into_results(warehouse: Warehouse, results: DataFrame, winners: DataFr
     return warehouse.replace(RAW_ASSESSMENTS, upsert(rows, changes, RESULT_KEY, is_withdrawal()))
 
 
-def revised_mart_rows(universe: DataFrame, results: DataFrame, winners: DataFrame) -> DataFrame:
+def revised_mart_rows(head_counts: DataFrame, results: DataFrame, winners: DataFrame) -> DataFrame:
     """Rebuild just the mart rows that have winners. `winners` holds all of theirs, at most one per cell."""
     affected = having_keys(results.select(*CELL_KEY, *RESULT_VALUES), winners, MART_KEY)
     revised = upsert(affected, winners, CELL_KEY, is_withdrawal())
-    return school_mart(having_keys(universe, winners, MART_KEY), result_tallies(revised))
+    return school_mart(having_keys(head_counts, winners, MART_KEY), SCHOOL_GRID.observed(revised))
 
 
 def refresh_touched_rows(warehouse: Warehouse, layers: Layers, feed: DataFrame, winners: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def refresh_touched_rows(warehouse: Warehouse, layers: Layers, feed: DataFrame,
     touched = concerning_mart(feed).groupBy(*MART_KEY).agg(F.count_distinct("revision_id").alias("n_revisions"))
     their_winners = having_keys(concerning_mart(winners), touched, MART_KEY)
     before = warehouse.read(MART)
-    after = warehouse.add(MART, revised_mart_rows(layers.universe, layers.results, materialize(their_winners)))
+    after = warehouse.add(MART, revised_mart_rows(layers.head_counts, layers.results, materialize(their_winners)))
 
     def state(mart: DataFrame, age: str) -> DataFrame:
         flag, rate = F.col("suppression_flag").alias(f"{age}_flag"), F.col("pct_proficient").alias(f"{age}_rate")

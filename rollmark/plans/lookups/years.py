@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from rollmark.functions.aggregates import total
 from rollmark.functions.codes import district_of
 from rollmark.functions.tiers import tier_counts
-from rollmark.operators.coverage import rollup
 from rollmark.operators.joins import lacking_keys
 from rollmark.operators.reshape import stack
+from rollmark.operators.tallies import reported_mean, rollup
 from rollmark.plans.analysis.comparisons import yearly_change
 from rollmark.plans.models.layers import RAW_ENROLLMENT, Layers
 from rollmark.schools import CELL_KEY
@@ -59,18 +59,16 @@ def district_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grade_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statewide weighted rate of each subject and grade in each year; null where nothing is published."""
-    cells = stack({year: layers.cell_totals for year, layers in _years(spark, data_dir).items()}, "year")
+    cells = stack({year: layers.grade_sums() for year, layers in _years(spark, data_dir).items()}, "year")
     by = ["year", "subject", "grade"]
-    return rollup(cells, by).select(*by, F.col("weighted_mean").alias("pct_proficient"))
+    return rollup(cells, by).select(*by, reported_mean().alias("pct_proficient"))
 
 
 def history_of_withheld_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each cell key without a rate this year: whether it was expected last year, and its rate then."""
     prior, current = _years(spark, data_dir).values()
-    earlier = prior.cell_totals.select(
-        *CELL_KEY, F.lit(True).alias("was_expected"), F.try_divide("weighted_sum", "weight_with_data").alias("prior_rate")
-    )
-    withheld = current.cell_totals.where(F.col("cells_with_data") == 0).select(*CELL_KEY)
+    earlier = prior.grade_sums().select(*CELL_KEY, F.lit(True).alias("was_expected"), reported_mean().alias("prior_rate"))
+    withheld = current.grade_sums().where(F.col("cells_with_data") == 0).select(*CELL_KEY)
     return withheld.join(earlier, list(CELL_KEY), "left").fillna(False)
 
 

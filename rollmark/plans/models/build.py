@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from rollmark.plans.models.layers import LAYER_NAMES, RAW_ASSESSMENTS, RAW_ENROLLMENT, Layers
+from rollmark.plans.models.layers import LAYER_NAMES, RAW_ASSESSMENTS, RAW_ENROLLMENT, VIEW_NAMES, Layers
 from rollmark.plans.models.mart import MART
 from rollmark.session import run_together
 from rollmark.sources.warehouse import Warehouse
@@ -31,6 +31,16 @@ def build_models(warehouse: Warehouse, layers: Layers) -> Layers:
     return built
 
 
+def attach(warehouse: Warehouse) -> None:
+    """Give a new session the named layers of an earlier build, as far as the stored tables allow."""
+    if warehouse.exists(MART):
+        warehouse.read(MART).createOrReplaceTempView(MART.name)
+    if warehouse.exists(RAW_ASSESSMENTS) and warehouse.exists(RAW_ENROLLMENT):
+        layers = Layers.loaded(warehouse)
+        for name in (RAW_ASSESSMENTS.name, RAW_ENROLLMENT.name, *VIEW_NAMES):
+            layers.expose(name)
+
+
 def with_stored_mart(layers: Layers) -> Layers:
     """Store the mart in scratch space, for work that reads it several times."""
     return store_mart(Warehouse.temporary(layers.spark), layers)

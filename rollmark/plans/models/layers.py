@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rollmark.functions.numbers import within
 from rollmark.operators import coverage
 from rollmark.operators.checks import COPIES
-from rollmark.plans.models.mart import MART, NAMES, result_tallies, school_mart
+from rollmark.plans.models.mart import MART, NAMES, SCHOOL_GRID, expected_tallies, school_mart
 from rollmark.plans.models.scope import MART_SCOPE, school_level
 from rollmark.plans.models.staging import GRADE_COLUMNS, stage_assessments, stage_enrollment
 from rollmark.schools import CELL_KEY, SUBJECTS
@@ -120,20 +120,28 @@ class Layers:
         return coverage.flag_missing(folded, self.results, CELL_KEY, "pct_proficient")
 
     @cached_property
-    def cell_totals(self) -> DataFrame:
-        """The sums over the cells of each school, subject and grade; see `coverage.cell_totals`."""
-        return self._totals(self.results)
+    def credible_results(self) -> DataFrame:
+        """The results with rates outside 0 to 100 blanked, for estimates that such rates would ruin."""
+        rate = F.col("pct_proficient")
+        return self.results.withColumn("pct_proficient", F.when(within(rate), rate))
 
     @cached_property
-    def credible_totals(self) -> DataFrame:
-        """The same sums, with rates outside 0 to 100 treated as withheld."""
-        rate = F.col("pct_proficient")
-        return self._totals(self.results.withColumn("pct_proficient", F.when(within(rate), rate)))
+    def head_counts(self) -> DataFrame:
+        """The universe in wide form: each staged enrollment row once per subject."""
+        return coverage.universe(self.stg_enrollment, {"subject": SUBJECTS})
+
+    def school_sums(self, credible_only: bool = False) -> DataFrame:
+        """The sums over the cells of each school and subject; see `tallies.CELL_SUMS`."""
+        return SCHOOL_GRID.group_sums(*self._tallies(credible_only))
+
+    def grade_sums(self, credible_only: bool = False) -> DataFrame:
+        """The sums over the cells of each school, subject and grade."""
+        return SCHOOL_GRID.slot_sums(*self._tallies(credible_only))
 
     @cached_property
     def rebuilt_mart(self) -> DataFrame:
         """The mart as the raw tables give it now."""
-        return school_mart(self.universe, result_tallies(self.results))
+        return school_mart(self.head_counts, SCHOOL_GRID.observed(self.results))
 
     @property
     def mart(self) -> DataFrame:
@@ -154,6 +162,6 @@ class Layers:
         layer.createOrReplaceTempView(name)
         return layer
 
-    def _totals(self, results: DataFrame) -> DataFrame:
-        tallies = coverage.as_tallies(results, CELL_KEY, "pct_proficient")
-        return coverage.cell_totals(self.universe, tallies, CELL_KEY, "enrollment")
+    def _tallies(self, credible_only: bool) -> tuple[DataFrame, DataFrame]:
+        results = self.credible_results if credible_only else self.results
+        return expected_tallies(self.head_counts), SCHOOL_GRID.observed(results)

@@ -1,14 +1,16 @@
 """The marts: enrollment-weighted rates per school, with a tier that says how much was withheld."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmark.functions.tiers import COMPLETE
-from rollmark.operators import coverage
+from rollmark.operators import coverage, tallies
 from rollmark.plans.models.scope import Scope
-from rollmark.schools import CELL_KEY, MART_KEY, SUBGROUPS
+from rollmark.plans.models.staging import GRADE_COLUMNS
+from rollmark.schools import GRADES, MART_KEY, SUBGROUPS
 from rollmark.sources.warehouse import Table
 
 MART = Table("school_subject_proficiency", key=MART_KEY)
@@ -16,6 +18,9 @@ SUBGROUP_MART = Table("subgroup_proficiency")
 
 NAMES = ("school_name", "district_name")
 
+SCHOOL_GRID = tallies.Grid(MART_KEY, slot="grade", labels=GRADES, value="pct_proficient", carry=NAMES)
+SUBGROUP_GRID = replace(SCHOOL_GRID, key=(*MART_KEY, "subgroup"), carry=())
+
 
 def is_complete() -> Column:
     """Whether every grade behind a mart row was published."""
@@ -30,32 +35,26 @@ def coverage_bases() -> dict[str, tuple[Column, Column]]:
     }
 
 
-def result_tallies(results: DataFrame) -> DataFrame:
-    """Results in scope in the additive form that the mart is built from."""
-    return coverage.as_tallies(results, CELL_KEY, "pct_proficient", NAMES)
+def expected_tallies(head_counts: DataFrame, grid: tallies.Grid = SCHOOL_GRID) -> DataFrame:
+    """Tally staged enrollment rows that have been given a subject."""
+    return grid.expected(head_counts, list(GRADE_COLUMNS))
 
 
-def school_mart(universe: DataFrame, tallies: DataFrame) -> DataFrame:
+def school_mart(head_counts: DataFrame, observed: DataFrame, grid: tallies.Grid = SCHOOL_GRID) -> DataFrame:
     """One row per expected school and subject. Weights keep a class of 12 from counting like a class of 100."""
-    return _rates(universe, tallies, MART_KEY, NAMES)
-
-
-def subgroup_mart(universe: DataFrame, staged: DataFrame, subgroups: Sequence[str] = SUBGROUPS) -> DataFrame:
-    """The mart once per subgroup. Subgroups have no head counts, so whole grades are expected and give the weights."""
-    results = Scope(subgroups=subgroups).results(staged)
-    tallies = coverage.as_tallies(results, [*CELL_KEY, "subgroup"], "pct_proficient")
-    return _rates(coverage.universe(universe, {"subgroup": subgroups}), tallies, [*MART_KEY, "subgroup"])
-
-
-def _rates(universe: DataFrame, tallies: DataFrame, key: Sequence[str], names: Sequence[str] = ()) -> DataFrame:
-    totals = coverage.cell_totals(universe, tallies, [*key, "grade"], "enrollment", names)
-    return coverage.rollup(totals, key, names).select(
-        *key,
-        *names,
+    return grid.group_sums(expected_tallies(head_counts, grid), observed).select(
+        *grid.key,
+        *grid.carry,
         F.col("cells_with_data").alias("grades_with_data"),
         F.col("cells").alias("grades_in_universe"),
-        F.col("weighted_mean").alias("pct_proficient"),
-        F.col("weight_with_data").alias("enrollment_with_data"),
+        tallies.reported_mean().alias("pct_proficient"),
+        tallies.reported_weight().alias("enrollment_with_data"),
         F.col("weight").alias("enrollment_in_universe"),
-        F.col("tier").alias("suppression_flag"),
+        tallies.tier().alias("suppression_flag"),
     )
+
+
+def subgroup_mart(head_counts: DataFrame, staged: DataFrame, subgroups: Sequence[str] = SUBGROUPS) -> DataFrame:
+    """The mart once per subgroup. Subgroups have no head counts, so whole grades are expected and give the weights."""
+    observed = SUBGROUP_GRID.observed(Scope(subgroups=subgroups).results(staged))
+    return school_mart(coverage.universe(head_counts, {"subgroup": subgroups}), observed, SUBGROUP_GRID)

@@ -46,4 +46,4 @@ def school_subject_proficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 def subgroup_proficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the mart per student subgroup, for whom far more is withheld."""
     layers = Layers.current(spark, data_dir)
-    return Warehouse.temporary(spark).replace(SUBGROUP_MART, subgroup_mart(layers.universe, layers.stg_assessments))
+    return Warehouse.temporary(spark).replace(SUBGROUP_MART, subgroup_mart(layers.head_counts, layers.stg_assessments))

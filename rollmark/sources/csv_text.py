@@ -1,24 +1,52 @@
-"""Cutting CSV text into records and fields with built-in functions.
+"""Cutting CSV files into records and fields with built-in functions.
 
-Spark's CSV reader applies one column order to all files of a read and hides how many fields a record had. Delivered
-files differ in their columns, and bad records must be accounted for, so they are cut up here instead.
+Spark's CSV reader applies one column order to all files of a read, hides how many fields a record had, and cannot
+split a file that may have quoted line breaks. Delivered files differ in their columns, bad records must be accounted
+for, and one file may be most of a delivery, so they are cut up here instead.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollmark.sources.delivery import Delivery, text_lines
+from rollmark.sources.scratch import materialize
+
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+LARGE_FILE_BYTES = 64 * 2**20
 
 # A quote opens only at the start of a field. Possessive quantifiers keep long fields off the regex engine's stack.
 FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 RECORD = rf"(?!\r?\n|\z){FIELD}(?:,{FIELD})*+"
 FIELD_AFTER_COMMA = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)'
 
+# Derives named columns from a file's array of header names, which is null for a file without any line.
+HeaderReader = Callable[[Column], Sequence[Column]]
 
-def fields_of(record: Column) -> Column:
-    """The fields of a record without their enclosing quotes. Most records have none and take the short way."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_AFTER_COMMA))
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+@dataclass(frozen=True, eq=False)
+class CsvFiles:
+    """CSV files: `small` ones as rows of (file_name, content), and `large` ones by path."""
+
+    small: DataFrame
+    large: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, delivery: Delivery, large_file_bytes: int = LARGE_FILE_BYTES) -> "CsvFiles":
+        """The files of a delivery."""
+        return cls(delivery.files(max_bytes=large_file_bytes), delivery.paths_larger_than(large_file_bytes))
+
+    def records(self, read_header: HeaderReader) -> DataFrame:
+        """One row per `record` below a header, with its `fields` and with what `read_header` derives once per file.
+
+        Empty lines are no records. Every file has at least one row, if need be with a null record.
+        """
+        records = _records_by_file(self.small, read_header)
+        if self.large:
+            records = records.unionByName(_records_by_line(text_lines(self.small.sparkSession, self.large), read_header))
+        return records.withColumn("fields", _computed_once(_fields_of(F.col("record"))))
 
 
 def text_of(field: Column) -> Column:
@@ -26,20 +54,75 @@ def text_of(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 
-def split_files(files: DataFrame) -> DataFrame:
-    """Per file: its `header` names, null if it has no line, and its other `records`. Empty lines are no records."""
-    text = F.col("content").cast("string")
-    text = F.substring(text, F.when(text.startswith(BYTE_ORDER_MARK), 2).otherwise(1), F.length("content"))
-    # Exploding one element stops the optimizer from copying the costly split into filters that it pushes down.
-    lines = files.select("file_name", F.explode(F.array(F.regexp_extract_all(text, F.lit(RECORD), 0))).alias("lines"))
-    return lines.select(
-        "file_name",
-        F.transform(fields_of(F.get("lines", 0)), text_of).alias("header"),
-        F.slice("lines", 2, F.size("lines")).alias("records"),
+def _computed_once(costly: Column) -> Column:
+    """Exploding a single element keeps the optimizer from copying an expression into the filters it pushes down."""
+    return F.explode(F.array(costly))
+
+
+def _fields_of(record: Column) -> Column:
+    """The fields of a record without their enclosing quotes. Most records have none and take the short way."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_AFTER_COMMA))
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def _names_in(header_record: Column) -> Column:
+    return F.transform(_fields_of(header_record), text_of)
+
+
+def _records_by_file(files: DataFrame, read_header: HeaderReader) -> DataFrame:
+    """Cut each file up within one task, without a shuffle. Only those with a quoted line break need the pattern."""
+    content, text = F.col("content").cast("string"), F.col("text")
+    unmarked = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    quoted_breaks = F.filter(F.split(text, '"'), lambda piece, place: (place % 2 == 1) & piece.contains("\n"))
+    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    records = F.when(F.size(quoted_breaks) == 0, lines).otherwise(F.regexp_extract_all(text, F.lit(RECORD), 0))
+
+    cut = files.select("file_name", unmarked.alias("text")).select("file_name", _computed_once(records).alias("records"))
+    described = cut.withColumn("names", _names_in(F.get("records", 0))).select(
+        "file_name", *read_header(F.col("names")), F.slice("records", 2, F.size("records")).alias("record")
     )
+    return described.withColumn("record", F.explode_outer("record"))
+
+
+def _records_by_line(lines: DataFrame, read_header: HeaderReader) -> DataFrame:
+    """Cut files up across many tasks, at the price of one shuffle and one stored copy."""
+    records = materialize(_stitch(lines))
+    filled = F.when(F.col("record").isNotNull(), F.col("place"))
+    files = records.groupBy("file_name").agg(
+        F.min(filled).alias("first"), F.count(filled).alias("n"), _names_in(F.min_by("record", filled)).alias("names")
+    )
+    # One short row per large file, of which the caller already holds the list.
+    headers = F.broadcast(files.select("file_name", "first", "n", *read_header(F.col("names"))))
+    below_header = F.when(F.col("place") > F.col("first"), F.col("record"))
+    stands_for_file = (F.col("place") == 1) & (F.col("n") <= 1)
+    kept = records.join(headers, "file_name").where(below_header.isNotNull() | stands_for_file)
+    return kept.withColumn("record", below_header).drop("place", "first", "n")
+
+
+def _stitch(lines: DataFrame) -> DataFrame:
+    """Turn lines into (file_name, place, record), where an empty record is null and a file starts at place 1.
+
+    A line with an odd number of quotes opens or closes a record of several lines. Counting such lines, within each
+    block and then over the blocks of a file, tells every line which record it belongs to.
+    """
+    block = ["file_name", "block"]
+    lines = lines.withColumn("odd", (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2)
+    blocks = lines.groupBy(*block).agg(F.sum("odd").alias("odd"))
+    earlier_blocks = F.sum("odd").over(Window.partitionBy("file_name").orderBy("block")) - F.col("odd")
+
+    in_block = Window.partitionBy(*block).orderBy("line_id")
+    counted = lines.withColumns(
+        # A block has fewer lines than twice its bytes, so places rise through the file.
+        {"before": F.sum("odd").over(in_block) - F.col("odd"), "place": 2 * F.col("block") + F.row_number().over(in_block)}
+    ).join(blocks.select(*block, earlier_blocks.alias("offset")), block)
+    odd_before = F.col("offset") + F.col("before")
+    stands_alone = (odd_before % 2 == 0) & (F.col("odd") == 0)
 
+    parts = F.sort_array(F.collect_list(F.struct("place", "line")))
+    joined = counted.where(~stands_alone).groupBy("file_name", F.shiftright(odd_before, 1))
+    joined = joined.agg(F.min("place").alias("place"), F.array_join(parts["line"], "\n").alias("line"))
 
-def explode_records(split: DataFrame) -> DataFrame:
-    """One row per `record`, with its `fields`. A file without records keeps one row, in which both are null."""
-    records = split.withColumn("record", F.explode_outer("records")).drop("records")
-    return records.withColumn("fields", F.explode(F.array(fields_of(F.col("record")))))
+    line = F.col("line")
+    record = F.nullif(F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line), F.lit(""))
+    whole, stitched = (rows.select("file_name", "place", record.alias("record")) for rows in (counted.where(stands_alone), joined))
+    return whole.unionByName(stitched)

@@ -1,5 +1,7 @@
 """Delivered files as rows of (file_name, content)."""
 
+from collections.abc import Sequence
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -28,26 +30,60 @@ class Delivery:
         self.is_bundle = self.path.endswith(BUNDLE_SUFFIX)
         paths.require(spark, self.path)
 
-    def files(self) -> DataFrame:
-        """Every file that is there now."""
-        return self.with_empty_files(self._load(self.spark.read, self.path))
+    def names(self) -> DataFrame:
+        """The `file_name` of every file, without reading any."""
+        return self.with_empty_files(self._listed.select("file_name"))
+
+    def files(self, max_bytes: int | None = None) -> DataFrame:
+        """Every file, except loose ones of more than `max_bytes`."""
+        limited = self._listed if self.is_bundle or max_bytes is None else self._listed.where(F.col("length") <= max_bytes)
+        return self.with_empty_files(spread(limited.select("file_name", "content")))
+
+    def paths_larger_than(self, n_bytes: int) -> list[str]:
+        """The loose files that `files` leaves out. They are a part of the listing that Spark holds for any read."""
+        if self.is_bundle:
+            return []
+        return [path for (path,) in self._listed.where(F.col("length") > n_bytes).select("path").collect()]
 
     def arrivals(self, reader: DataStreamReader) -> DataFrame:
         """The files as a stream, each once."""
-        return self._load(reader, paths.as_pattern(self.path))
+        return self._load(reader, paths.as_pattern(self.path)).select("file_name", "content")
 
     def with_empty_files(self, files: DataFrame) -> DataFrame:
         """Add the loose files of zero bytes, which Spark lists but does not read, so that they can be reported."""
         if self.is_bundle:
             return files
-        readable = self._load(self.spark.read, self.path)
-        names = [(unquote(uri.rpartition("/")[2]),) for uri in readable.inputFiles()]
-        empty = small_table(self.spark, names, "file_name string").join(readable, "file_name", "left_anti")
-        return files.unionByName(empty.withColumn("content", F.lit(b"")))
+        names = [(unquote(uri.rpartition("/")[2]), b"") for uri in self._listed.inputFiles()]
+        listed = small_table(self.spark, names, "file_name string, content binary")
+        return files.unionByName(listed.join(self._listed, "file_name", "left_anti").select(*files.columns))
+
+    @cached_property
+    def _listed(self) -> DataFrame:
+        """The files that were there at the first look, so that all counts of one job describe the same files."""
+        return self._load(self.spark.read, paths.literal(self.path))
 
     def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         if self.is_bundle:
             content = F.coalesce("file_bytes", F.col("file_text").cast("binary"))
-            return reader.schema(BUNDLE_SCHEMA).parquet(path).select("file_name", content.alias("content"))
+            return reader.schema(BUNDLE_SCHEMA).parquet(path).withColumn("content", content)
         loose = reader.format("binaryFile").schema(FOLDER_SCHEMA).load(path)
-        return loose.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+        return loose.withColumn("file_name", F.substring_index("path", "/", -1))
+
+
+def spread(files: DataFrame) -> DataFrame:
+    """Deal files out to all cores if their scan has fewer tasks. Decoding costs far more than their size suggests."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, "file_name") if files.rdd.getNumPartitions() < cores else files
+
+
+def text_lines(spark: SparkSession, file_paths: Sequence[str]) -> DataFrame:
+    """The lines of text files, read in blocks by many tasks.
+
+    `block` is the byte offset at which a line's block starts, and `line_id` rises within the block.
+    """
+    return spark.read.text(list(map(paths.literal, file_paths)), lineSep="\n").select(
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line"),
+    )

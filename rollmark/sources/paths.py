@@ -1,5 +1,7 @@
 """Looking at folders through Hadoop, so that any file system the cluster can read works."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -34,7 +36,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def literal(path: str) -> str:
+    """A path in which Spark's readers take no character for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 def as_pattern(path: str) -> str:
     """A glob that matches just this path. File streams refuse a plain path to a single file, but accept a glob."""
-    folder, slash, name = str(path).rstrip("/").rpartition("/")
-    return f"{folder}{slash}{name[:-1]}[{name[-1]}]"
+    path = str(path).rstrip("/")
+    return f"{literal(path[:-1])}[{literal(path[-1])}]"

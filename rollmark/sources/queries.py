@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollmark.sources.csv_text import split_files
+from rollmark.sources.csv_text import CsvFiles
 from rollmark.sources.csv_types import column_types
 from rollmark.sources.delivery import Delivery
 from rollmark.sources.results_csv import decode_results
@@ -12,7 +12,7 @@ from rollmark.sources.workbooks import decode_enrollment
 
 def scan_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of all result CSV files, with codes and grades kept as text."""
-    return decode_results(split_files(Delivery(spark, table_path(data_dir, ASSESSMENT_FILES)).files())).rows()
+    return decode_results(CsvFiles.of(Delivery(spark, table_path(data_dir, ASSESSMENT_FILES)))).rows()
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -22,4 +22,4 @@ def scan_workbooks(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type of every column of every CSV file, which shows where layouts and types drift."""
-    return column_types(split_files(Delivery(spark, table_path(data_dir, ASSESSMENT_FILES)).files()))
+    return column_types(CsvFiles.of(Delivery(spark, table_path(data_dir, ASSESSMENT_FILES))))

@@ -1,11 +1,11 @@
 """Result CSV files as typed rows. Types are declared, since inference would read `03` and `01E001105` as numbers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollmark.functions.labels import first_match
 from rollmark.functions.numbers import plain_decimal
-from rollmark.sources.csv_text import explode_records, text_of
+from rollmark.sources.csv_text import CsvFiles, text_of
 from rollmark.sources.layout import BAD_HEADER, BAD_RECORDS, UNREADABLE, Decoded, Layout
 from rollmark.sources.tables import RESULT_LABELS, RESULT_SCORES
 
@@ -29,20 +29,19 @@ RESULTS_LAYOUT = Layout(
 )
 
 
-def decode_results(split: DataFrame) -> Decoded:
-    """Type the records of split files. Empty fields and scores that are not plain numbers become null.
+def _read_header(header: Column) -> list[Column]:
+    """Why the whole file is rejected, if it is; its number of fields; and each column's place under the column's name."""
+    reason = first_match([(header.isNull(), UNREADABLE), (~RESULTS_LAYOUT.accepts(header), BAD_HEADER)])
+    places = [index.alias(column) for column, index in RESULTS_LAYOUT.indexes(header).items()]
+    return [reason.alias("reason"), F.array_size(header).alias("width"), *places]
 
-    The header is looked at once per file. A record is bad if it has more or fewer fields than its header.
+
+def decode_results(files: CsvFiles) -> Decoded:
+    """Type the records of result files. Empty fields and scores that are not plain numbers become null.
+
+    A record is bad if it has more or fewer fields than its header.
     """
-    header = F.col("header")
-    files = split.select(
-        "file_name",
-        "records",
-        first_match([(header.isNull(), UNREADABLE), (~RESULTS_LAYOUT.accepts(header), BAD_HEADER)]).alias("reason"),
-        F.size(header).alias("width"),
-        *(index.alias(column) for column, index in RESULTS_LAYOUT.indexes(header).items()),
-    )
-    records = explode_records(files).select(
+    records = files.records(_read_header).select(
         "file_name",
         "record",
         F.coalesce("reason", F.when(F.array_size("fields") != F.col("width"), BAD_RECORDS)).alias("reason"),

@@ -58,7 +58,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet under a declared schema, which spares the job that would infer one."""
     paths.require(spark, path)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(paths.literal(path))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -116,4 +116,4 @@ class Warehouse:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = self._schemas.get(folders[0])
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*map(paths.literal, folders))

@@ -65,13 +65,13 @@ def decode_enrollment(files: DataFrame, sheet: str = ENROLLMENT_SHEET, strict: b
             (~ENROLLMENT_LAYOUT.accepts(header), BAD_HEADER),
         ]
     )
-    cell = {column: F.get("cells", index) for column, index in ENROLLMENT_LAYOUT.indexes(header).items()}
-    records = sheet_rows(files, sheet).select(
+    cells = sheet_rows(files, sheet).select(
         "file_name",
         "sheet_row",
         reason.alias("reason"),
         F.to_json("cells.text").alias("record"),
-        cell["district_code"]["text"].alias("district_code"),
-        *(number_in(cell[column]).alias(column) for column in ("site_code", *HEAD_COUNTS)),
+        *(F.get("cells", index).alias(column) for column, index in ENROLLMENT_LAYOUT.indexes(header).items()),
     )
+    numbers = {column: number_in(F.col(column)) for column in ("site_code", *HEAD_COUNTS)}
+    records = cells.withColumns({"district_code": F.col("district_code.text"), **numbers})
     return Decoded("workbook", records, ["file_name", "sheet_row", *ENROLLMENT_LAYOUT.headers])

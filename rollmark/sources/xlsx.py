@@ -84,10 +84,14 @@ def _filled_rows(rows: Iterable[ElementTree.Element], shared: list[str]) -> dict
         number, column = int(row.get("r", number + 1)), 0
         if not 1 <= number <= LAST_SHEET_ROW:
             raise ValueError(f"No sheet has a row {number}")
-        for cell in row.iterfind("{*}c"):
+        namespace = row.tag.removesuffix("row")
+        for cell in row.findall(f"{namespace}c"):
             column = _column_number(cell.get("r", "")) or column + 1
             cell_type = cell.get("t", "n")
-            text = "".join(map(_string, cell.iterfind("{*}is"))) if cell_type == "inlineStr" else cell.findtext("{*}v")
+            if cell_type == "inlineStr":
+                text = "".join(map(_string, cell.findall(f"{namespace}is")))
+            else:
+                text = cell.findtext(f"{namespace}v")
             if text and cell_type == "s":
                 text = shared[int(text)]
             if text:
@@ -97,7 +101,8 @@ def _filled_rows(rows: Iterable[ElementTree.Element], shared: list[str]) -> dict
 
 def _string(item: ElementTree.Element) -> str:
     """Plain or formatted text, without its phonetic hints."""
-    return "".join(part.text or "" for part in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
+    namespace = item.tag.removesuffix(_local(item.tag))
+    return "".join([run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r"))])
 
 
 def _column_number(address: str) -> int:
@@ -121,7 +126,7 @@ def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if _local(element.tag) == tag:
+            if element.tag.endswith(tag) and _local(element.tag) == tag:
                 yield element
                 element.clear()
 

@@ -4,20 +4,17 @@ The state of either stream has one fixed-size entry per mart row, with a slot fo
 brings along all that is needed to rebuild the rows it touches, and only those rows are written.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollmark.operators.coverage import added_tallies
 from rollmark.operators.joins import having_keys
 from rollmark.plans.jobs import revisions
 from rollmark.plans.models.layers import Layers
-from rollmark.plans.models.mart import MART, NAMES, result_tallies, school_mart
+from rollmark.plans.models.mart import MART, SCHOOL_GRID, school_mart
 from rollmark.plans.models.scope import MART_SCOPE
 from rollmark.plans.models.staging import stage_assessments
-from rollmark.schools import GRADES, MART_KEY
+from rollmark.schools import CELL_KEY, GRADES, MART_KEY
 from rollmark.session import small_table
 from rollmark.sources.tables import RESULTS_SCHEMA, REVISIONS_SCHEMA
 from rollmark.sources.warehouse import Table, Warehouse
@@ -35,12 +32,10 @@ def follow_results(warehouse: Warehouse, results_folder: str, enrollment: DataFr
         warehouse.replace(MART, expected.mart)
 
     def update(changed: DataFrame, label: str) -> None:
-        universe = having_keys(expected.universe, changed, MART_KEY)
-        warehouse.add(MART, school_mart(universe, _per_cell(changed)), label)
+        warehouse.add(MART, school_mart(having_keys(expected.head_counts, changed, MART_KEY), changed), label)
 
-    tallies = result_tallies(MART_SCOPE.results(stage_assessments(results)))
-    state = _per_mart_row(tallies, lambda in_grade: added_tallies(NAMES, where=in_grade))
-    return write_updates(state, warehouse, "results", pace, update)
+    tallies = SCHOOL_GRID.observed(MART_SCOPE.results(stage_assessments(results)))
+    return write_updates(tallies, warehouse, "results", pace, update)
 
 
 def follow_revisions(warehouse: Warehouse, feed_folder: str, layers: Layers, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
@@ -53,30 +48,23 @@ def follow_revisions(warehouse: Warehouse, feed_folder: str, layers: Layers, pac
         warehouse.replace(UNREVISED_RESULTS, layers.results)
     results = warehouse.read(UNREVISED_RESULTS)
     if not warehouse.exists(MART):
-        warehouse.replace(MART, school_mart(layers.universe, result_tallies(results)))
-
-    def winner(in_grade: Column) -> list[Column]:
-        change = F.struct("change_type", *revisions.RESULT_VALUES)
-        return [F.max_by(change, F.when(in_grade, revisions.precedence())).alias("winner")]
+        warehouse.replace(MART, school_mart(layers.head_counts, SCHOOL_GRID.observed(results)))
 
     def update(changed: DataFrame, label: str) -> None:
-        winners = _per_cell(changed).where(F.col("winner").isNotNull()).select(*MART_KEY, "grade", "winner.*")
-        warehouse.add(MART, revisions.revised_mart_rows(layers.universe, results, winners), label)
+        slots = changed.unpivot(list(MART_KEY), list(GRADES), "grade", "winner").dropna()
+        winners = slots.select(*CELL_KEY, "winner.*")
+        warehouse.add(MART, revisions.revised_mart_rows(layers.head_counts, results, winners), label)
 
     def quarantine(batch: DataFrame, label: str) -> None:
         warehouse.add(INVALID_REVISIONS, batch, label)
 
+    winners_so_far = revisions.concerning_mart(feed).groupBy(*MART_KEY).agg(*map(_winner_of_grade, GRADES))
     return [
-        write_updates(_per_mart_row(revisions.concerning_mart(feed), winner), warehouse, "revisions", pace, update),
+        write_updates(winners_so_far, warehouse, "revisions", pace, update),
         write_rows(revisions.invalid(feed), warehouse, "invalid_revisions", pace, quarantine),
     ]
 
 
-def _per_mart_row(cells: DataFrame, aggregates: Callable[[Column], list[Column]]) -> DataFrame:
-    """Aggregate each grade into its own slot. `aggregates` is given the condition that picks a grade's rows."""
-    slots = [F.struct(F.lit(grade).alias("grade"), *aggregates(F.col("grade") == grade)) for grade in GRADES]
-    return cells.groupBy(*MART_KEY).agg(F.array(*slots).alias("slots"))
-
-
-def _per_cell(mart_rows: DataFrame) -> DataFrame:
-    return mart_rows.select(*MART_KEY, F.inline("slots"))
+def _winner_of_grade(grade: str) -> Column:
+    change = F.struct("change_type", *revisions.RESULT_VALUES)
+    return F.max_by(change, F.when(F.col("grade") == grade, revisions.precedence())).alias(grade)
