@@ -76,11 +76,8 @@ class Grid:
             candidates = [f"if(n_expected{own} > 0, `{column}{own}`, NULL)" for own in self._suffixes()]
             return f"least(NULL, {', '.join(candidates)})"
 
-        def summed(first: str, second: str) -> str:
-            return " + ".join(f"{first}{own} * {second}{own}" for own in self._suffixes())
-
         carried = [f"{least(column)} AS `{column}`" for column in self.carry]
-        sums = [f"{summed(*factors)} AS {name}" for name, factors in CELL_SUMS.items()]
+        sums = [f"{' + '.join(_product(name, own) for own in self._suffixes())} AS {name}" for name in CELL_SUMS]
         return self._paired(expected, observed).selectExpr(*self._quoted_key(), *carried, *sums)
 
     def slot_sums(self, expected: DataFrame, observed: DataFrame) -> DataFrame:
@@ -92,7 +89,7 @@ class Grid:
         ]
         unstacked = f"stack({len(slots)}, {', '.join(slots)}) AS (`{self.slot}`, {', '.join(tallies)})"
         served = self._paired(expected, observed).selectExpr(*self._quoted_key(), unstacked).where("n_expected > 0")
-        sums = [f"{first} * {second} AS {name}" for name, (first, second) in CELL_SUMS.items()]
+        sums = [f"{_product(name)} AS {name}" for name in CELL_SUMS]
         return served.selectExpr(*self._quoted_key(), f"`{self.slot}`", *sums, "largest_weight")
 
     def _suffixes(self) -> list[str]:
@@ -102,8 +99,7 @@ class Grid:
         return [f"`{column}`" for column in self.key]
 
     def _paired(self, expected: DataFrame, observed: DataFrame) -> DataFrame:
-        factors = {name + own: F.expr(form.format(name + own)) for name, form in FACTORS.items() for own in self._suffixes()}
-        return expected.join(observed, list(self.key), "left").withColumns(factors)
+        return expected.join(observed, list(self.key), "left")
 
     def _tally(self, rows: DataFrame, slots: Sequence[tuple[str, Mapping[str, str]]]) -> DataFrame:
         """Per group and slot: the slot's named aggregates over the rows that meet its condition."""
@@ -115,6 +111,15 @@ class Grid:
         return rows.groupBy(*self.key).agg(*map(F.expr, tallies))
 
 
+def _product(name: str, suffix: str = "") -> str:
+    """The SQL for one of the `CELL_SUMS` of one slot.
+
+    The factors are written out and not given columns of their own: behind so many aliases, a filter on a sum would
+    have the optimizer derive a constraint for every subset of them, and planning would never end.
+    """
+    return " * ".join(FACTORS[tally].format(tally + suffix) for tally in CELL_SUMS[name])
+
+
 def rollup(sums: DataFrame, by: Sequence[str | Column]) -> DataFrame:
     """Add `CELL_SUMS` up to larger groups."""
     return sums.groupBy(*by).agg(*(F.sum(name).alias(name) for name in CELL_SUMS))

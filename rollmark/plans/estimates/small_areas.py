@@ -5,6 +5,7 @@ A published subgroup cell counts as it is. A withheld one is predicted from two
 * the cell's rate for all students or, if that is withheld too, the typical rate of its grade plus an effect of its
   district, taken from all grades of both years and pooled with the other districts;
 * the subgroup's gap to all students, from the district's cells of both years where both are published, pooled likewise.
+  Gaps are taken to be constant in log odds, so that in points they narrow toward rates of 0 and 100.
 
 Only school rows are used, which leaves the publisher's district totals free to check the estimates against.
 """
@@ -20,13 +21,15 @@ from rollmark.operators.pooling import area_summaries, pooled
 from rollmark.operators.reshape import stack
 from rollmark.plans.models.layers import Layers
 from rollmark.plans.models.scope import Scope
-from rollmark.schools import ALL_STUDENTS, CELL_KEY, SUBGROUPS
+from rollmark.schools import ALL_STUDENTS, CELL_KEY, SMALLEST_PUBLISHED_GROUP, SUBGROUPS
 from rollmark.session import run_together
 from rollmark.sources.scratch import materialize
 
 DISTRICT_KEY = ["district_code", "subject"]
 AREA_KEY = [*DISTRICT_KEY, "subgroup"]
 RATE_COLUMNS = {ALL_STUDENTS: "all_rate", **{name: f"rate_{place}" for place, name in enumerate(SUBGROUPS)}}
+# A withheld subgroup is below the publisher's limit, and is taken to lie halfway to it.
+WITHHELD_GROUP_SIZE = SMALLEST_PUBLISHED_GROUP / 2
 
 
 def subgroup_estimates(prior: Layers, current: Layers) -> DataFrame:
@@ -39,10 +42,12 @@ def subgroup_estimates(prior: Layers, current: Layers) -> DataFrame:
     cells = _with_typical_rate(materialize(stack({"prior": _cell_rates(prior), "current": _cell_rates(current)}, "year")))
     parts = cells.select("*", rows_of({"subgroup": name, "rate": F.col(RATE_COLUMNS[name])} for name in SUBGROUPS))
     rate, all_rate, weight = F.col("rate"), F.col("all_rate"), F.col("enrollment")
+    base = F.coalesce(all_rate, "typical")
+    slope = base * (100 - base) / 100
     levels, gaps = run_together(
         current.spark,
-        lambda: _pooled_piece("level", cells, DISTRICT_KEY, all_rate - F.col("typical")),
-        lambda: _pooled_piece("gap", parts, AREA_KEY, rate - all_rate),
+        lambda: _pooled_piece("level", cells, DISTRICT_KEY, all_rate - F.col("typical"), weight),
+        lambda: _pooled_piece("gap", parts, AREA_KEY, F.try_divide(rate - all_rate, slope), weight * slope),
     )
 
     areas = parts.where(F.col("year") == "current").groupBy(*AREA_KEY)
@@ -51,12 +56,14 @@ def subgroup_estimates(prior: Layers, current: Layers) -> DataFrame:
         F.count("*").alias("cells_expected"),
         F.count(rate).alias("cells_published"),
         weighted_mean(rate, weight).alias("published_rate"),
-        weighted_mean(F.coalesce(rate, all_rate, "typical"), weight).alias("best_known"),
-        (total(F.when(rate.isNull(), weight)) / F.sum(weight)).alias("needs_gap"),
+        weighted_mean(F.coalesce(rate, base), weight).alias("best_known"),
+        (total(F.when(rate.isNull(), weight * slope)) / F.sum(weight)).alias("needs_gap"),
         (total(F.when(rate.isNull() & all_rate.isNull(), weight)) / F.sum(weight)).alias("needs_level"),
+        (total(F.when(rate.isNull(), weight**2 * _small_group_factor(weight))) / F.sum(weight) ** 2).alias("smallness"),
     )
     estimate = F.col("best_known") + _shift("gap") + _shift("level")
-    error = F.sqrt(_variance("gap") + _variance("level"))
+    binomial = clipped(estimate) * (100 - clipped(estimate)) * F.col("smallness")
+    error = F.sqrt(_variance("gap", least_chance=binomial) + _variance("level", least_chance=F.lit(0.0)))
     return areas.join(gaps, AREA_KEY).join(levels, DISTRICT_KEY).select(
         *AREA_KEY,
         "enrollment",
@@ -88,9 +95,9 @@ def _with_typical_rate(cells: DataFrame) -> DataFrame:
     return cells.join(F.broadcast(typical), by)
 
 
-def _pooled_piece(piece: str, rows: DataFrame, key: list[str], value: Column) -> DataFrame:
+def _pooled_piece(piece: str, rows: DataFrame, key: list[str], value: Column, weight: Column) -> DataFrame:
     """The pooled mean of a value per key, as one struct column. Districts are pooled within the rest of the key."""
-    estimates = pooled(area_summaries(rows, key, value, F.col("enrollment")), key[1:])
+    estimates = pooled(area_summaries(rows, key, value, weight), key[1:])
     return estimates.select(*key, F.struct("estimate", "variance", "noise").alias(piece))
 
 
@@ -99,8 +106,16 @@ def _shift(piece: str) -> Column:
     return F.when(share > 0, share * F.col(f"{piece}.estimate")).otherwise(0.0)
 
 
-def _variance(piece: str) -> Column:
-    """What is unknown about the pooled mean, plus the chance variation of the withheld cells around it."""
+def _small_group_factor(enrollment: Column) -> Column:
+    """The share of one student's variance by which a withheld group's rate scatters around that of its whole grade."""
+    return F.greatest(1 / WITHHELD_GROUP_SIZE - 1 / enrollment, F.lit(0.0))
+
+
+def _variance(piece: str, least_chance: Column) -> Column:
+    """What is unknown about the pooled mean, plus the chance variation of the withheld cells around it.
+
+    The pooled noise is that of published groups, which are larger than withheld ones, so chance may have a floor.
+    """
     share = F.col(f"needs_{piece}")
-    variance = share**2 * F.col(f"{piece}.variance") + share * F.col(f"{piece}.noise") / F.col("enrollment")
-    return F.when(share > 0, variance).otherwise(0.0)
+    chance = F.greatest(share * F.col(f"{piece}.noise") / F.col("enrollment"), least_chance)
+    return F.when(share > 0, share**2 * F.col(f"{piece}.variance") + chance).otherwise(0.0)

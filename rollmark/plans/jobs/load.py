@@ -12,7 +12,7 @@ from rollmark.plans.models.layers import RAW_ASSESSMENTS, RAW_ENROLLMENT, Layers
 from rollmark.session import run_together
 from rollmark.sources import layout
 from rollmark.sources.csv_text import CsvFiles
-from rollmark.sources.delivery import Delivery
+from rollmark.sources.delivery import Delivery, open_delivery
 from rollmark.sources.results_csv import decode_results
 from rollmark.sources.warehouse import Table, Warehouse
 from rollmark.sources.workbooks import decode_enrollment
@@ -41,7 +41,7 @@ def load_delivery(warehouse: Warehouse, results_folder: str, workbooks_folder: s
 
     A missing folder, or with `strict` a missing sheet, raises an error before any table is written.
     """
-    result_files, workbooks = Delivery(warehouse.spark, results_folder), Delivery(warehouse.spark, workbooks_folder)
+    result_files, workbooks = open_delivery(warehouse.spark, results_folder), open_delivery(warehouse.spark, workbooks_folder)
     # CSV text is cheaper to split twice than to write twice. With workbooks it is the other way round.
     results = decode_results(CsvFiles.of(result_files))
     enrollment = decode_enrollment(workbooks.files(), strict=strict).once()

@@ -16,7 +16,7 @@ from rollmark.plans.models.layers import Layers
 from rollmark.session import run_together
 from rollmark.sources import tables
 from rollmark.sources.csv_text import CsvFiles
-from rollmark.sources.delivery import Delivery
+from rollmark.sources.delivery import open_delivery
 from rollmark.sources.results_csv import decode_results
 from rollmark.sources.warehouse import Warehouse
 from rollmark.sources.workbooks import decode_enrollment
@@ -33,7 +33,7 @@ def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine what cannot be loaded from the delivered files, and list those files with the reason."""
-    result_files, workbooks = (Delivery(spark, folder) for folder in _delivery_folders(data_dir))
+    result_files, workbooks = (open_delivery(spark, folder) for folder in _delivery_folders(data_dir))
     decoded = [decode_results(CsvFiles.of(result_files)), decode_enrollment(workbooks.files())]
     return quarantine_rejects(Warehouse.temporary(spark), *decoded)
 

@@ -1,79 +1,106 @@
-"""Delivered files as rows of (file_name, content)."""
+"""A folder of delivered files, loose or bundled, as rows of (file_name, content)."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from rollmark.session import small_table
 from rollmark.sources import paths
 
-BUNDLE_SUFFIX = ".parquet"
 BUNDLE_SCHEMA = "file_name string, file_text string, file_bytes binary"
 FOLDER_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-class Delivery:
-    """A folder of delivered files, loose or bundled. A missing one raises an error that names it.
+@dataclass(frozen=True, eq=False)
+class LooseFiles:
+    """The files in a folder when it was opened. Names that start with `.` or `_` count as still being copied."""
 
-    A bundle is a Parquet table, with a path that ends in `.parquet`, that holds a `file_name` and its `file_text` or
-    `file_bytes` per row. It spares the cluster from listing and opening millions of small files. Among loose files,
-    names that start with `.` or `_` count as still being copied.
+    folder: str
+    scan: DataFrame
+    empty_names: DataFrame
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "LooseFiles":
+        """Spark lists files of zero bytes but does not read them. They are noted here, so that they get reported."""
+        scan = _scan_files(spark, [folder])
+        listed = small_table(spark, [(unquote(uri.rpartition("/")[2]),) for uri in scan.inputFiles()], "file_name string")
+        return cls(folder, scan, listed.join(scan, "file_name", "left_anti"))
+
+    def names(self) -> DataFrame:
+        """The `file_name` of every file, without reading any."""
+        return self.scan.select("file_name").union(self.empty_names)
+
+    def files(self, max_bytes: int | None = None) -> DataFrame:
+        """Every file of at most `max_bytes`."""
+        limited = self.scan if max_bytes is None else self.scan.where(F.col("length") <= max_bytes)
+        return limited.select("file_name", "content").union(self.empty_names.withColumn("content", F.lit(b"")))
+
+    def paths_larger_than(self, n_bytes: int) -> list[str]:
+        """The files that `files` leaves out: a part of the listing that Spark holds for any read."""
+        return [path for (path,) in self.scan.where(F.col("length") > n_bytes).select("path").collect()]
+
+    def arrivals(self, reader: DataStreamReader) -> DataFrame:
+        """A stream that announces each file once. Its batches are for `arrived`."""
+        return reader.format("binaryFile").schema(FOLDER_SCHEMA).load(paths.as_pattern(self.folder)).select("path")
+
+    def arrived(self, batch: DataFrame) -> "LooseFiles":
+        """The files of one batch, together with all empty files so far.
+
+        Spark repeats the files of a batch if a path holds a wildcard character, as in `results[1].csv`. The paths,
+        whose number the stream limits, are therefore made distinct and read afresh.
+        """
+        spark = self.scan.sparkSession
+        new_paths = sorted({path for (path,) in batch.collect()})
+        return replace(LooseFiles.open(spark, self.folder), scan=_scan_files(spark, new_paths))
+
+
+@dataclass(frozen=True, eq=False)
+class BundledFiles:
+    """Files kept as a Parquet table, with a `file_name` and its `file_text` or `file_bytes` in each row.
+
+    A bundle spares the cluster from listing and opening millions of small files.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = str(path).rstrip("/")
-        self.is_bundle = self.path.endswith(BUNDLE_SUFFIX)
-        paths.require(spark, self.path)
+    folder: str
+    scan: DataFrame
 
     def names(self) -> DataFrame:
         """The `file_name` of every file, without reading any."""
-        return self.with_empty_files(self._listed.select("file_name"))
+        return self.scan.select("file_name")
 
     def files(self, max_bytes: int | None = None) -> DataFrame:
-        """Every file, except loose ones of more than `max_bytes`."""
-        limited = self._listed if self.is_bundle or max_bytes is None else self._listed.where(F.col("length") <= max_bytes)
-        return self.with_empty_files(spread(limited.select("file_name", "content")))
+        """Every file, dealt out to all cores if the scan has fewer tasks. What fits a row is never too large."""
+        files = self.scan.select("file_name", F.coalesce("file_bytes", F.col("file_text").cast("binary")).alias("content"))
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        return files.repartition(cores, "file_name") if files.rdd.getNumPartitions() < cores else files
 
     def paths_larger_than(self, n_bytes: int) -> list[str]:
-        """The loose files that `files` leaves out. They are a part of the listing that Spark holds for any read."""
-        if self.is_bundle:
-            return []
-        return [path for (path,) in self._listed.where(F.col("length") > n_bytes).select("path").collect()]
+        """None, since `files` leaves nothing out."""
+        return []
 
     def arrivals(self, reader: DataStreamReader) -> DataFrame:
-        """The files as a stream, each once."""
-        return self._load(reader, paths.as_pattern(self.path)).select("file_name", "content")
+        """A stream that announces each file once. Its batches are for `arrived`."""
+        return reader.schema(BUNDLE_SCHEMA).parquet(paths.as_pattern(paths.without_wildcards(self.folder)))
 
-    def with_empty_files(self, files: DataFrame) -> DataFrame:
-        """Add the loose files of zero bytes, which Spark lists but does not read, so that they can be reported."""
-        if self.is_bundle:
-            return files
-        names = [(unquote(uri.rpartition("/")[2]), b"") for uri in self._listed.inputFiles()]
-        listed = small_table(self.spark, names, "file_name string, content binary")
-        return files.unionByName(listed.join(self._listed, "file_name", "left_anti").select(*files.columns))
+    def arrived(self, batch: DataFrame) -> "BundledFiles":
+        """The files of one batch."""
+        return replace(self, scan=batch)
 
-    @cached_property
-    def _listed(self) -> DataFrame:
-        """The files that were there at the first look, so that all counts of one job describe the same files."""
-        return self._load(self.spark.read, paths.literal(self.path))
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-        if self.is_bundle:
-            content = F.coalesce("file_bytes", F.col("file_text").cast("binary"))
-            return reader.schema(BUNDLE_SCHEMA).parquet(path).withColumn("content", content)
-        loose = reader.format("binaryFile").schema(FOLDER_SCHEMA).load(path)
-        return loose.withColumn("file_name", F.substring_index("path", "/", -1))
+Delivery = LooseFiles | BundledFiles
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Deal files out to all cores if their scan has fewer tasks. Decoding costs far more than their size suggests."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_name") if files.rdd.getNumPartitions() < cores else files
+def open_delivery(spark: SparkSession, folder: str) -> Delivery:
+    """A path that ends in `.parquet` is a bundle. A missing folder raises an error that names it."""
+    folder = str(folder).rstrip("/")
+    paths.require(spark, folder)
+    if folder.endswith(".parquet"):
+        return BundledFiles(folder, spark.read.schema(BUNDLE_SCHEMA).parquet(paths.literal(folder)))
+    return LooseFiles.open(spark, folder)
 
 
 def text_lines(spark: SparkSession, file_paths: Sequence[str]) -> DataFrame:
@@ -87,3 +114,8 @@ def text_lines(spark: SparkSession, file_paths: Sequence[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("line_id"),
         F.col("value").alias("line"),
     )
+
+
+def _scan_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    scan = spark.read.format("binaryFile").schema(FOLDER_SCHEMA).load(list(map(paths.literal, locations)))
+    return scan.withColumn("file_name", F.substring_index("path", "/", -1))

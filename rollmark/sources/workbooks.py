@@ -40,9 +40,9 @@ ENROLLMENT_LAYOUT = Layout(
 )
 
 
-def sheet_rows(files: DataFrame, sheet: str) -> DataFrame:
+def sheet_rows(files: DataFrame, sheet: str, strict: bool = False) -> DataFrame:
     """The untyped rows of one sheet of every workbook; see `xlsx.decode_batches`."""
-    return files.mapInArrow(partial(xlsx.decode_batches, sheet=sheet), from_arrow_schema(xlsx.SHEET_ROWS))
+    return files.mapInArrow(partial(xlsx.decode_batches, sheet=sheet, strict=strict), from_arrow_schema(xlsx.SHEET_ROWS))
 
 
 def number_in(cell: Column) -> Column:
@@ -57,15 +57,14 @@ def decode_enrollment(files: DataFrame, sheet: str = ENROLLMENT_SHEET, strict: b
     A workbook without the sheet is rejected, or with `strict` fails the job with an error that names file and sheet.
     """
     header = F.col("header")
-    no_sheet = F.raise_error(F.format_string("Workbook %s has no sheet '%s'", "file_name", F.lit(sheet)))
     reason = first_match(
         [
             (~F.col("is_readable"), UNREADABLE),
-            (header.isNull(), no_sheet if strict else MISSING_SHEET),
+            (header.isNull(), MISSING_SHEET),
             (~ENROLLMENT_LAYOUT.accepts(header), BAD_HEADER),
         ]
     )
-    cells = sheet_rows(files, sheet).select(
+    cells = sheet_rows(files, sheet, strict).select(
         "file_name",
         "sheet_row",
         reason.alias("reason"),

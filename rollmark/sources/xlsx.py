@@ -36,16 +36,16 @@ LAST_SHEET_ROW = 1_048_576
 Cell = tuple[str, str]
 
 
-def decode_batches(batches: Iterable[pa.RecordBatch], sheet: str) -> Iterator[pa.RecordBatch]:
+def decode_batches(batches: Iterable[pa.RecordBatch], sheet: str, strict: bool) -> Iterator[pa.RecordBatch]:
     """Turn batches of (file_name, content) into batches of `SHEET_ROWS`.
 
     Each file gives one row without cells, whose header is null if the sheet is missing, and then one per filled row
-    below the header, with its cells lined up under the header's.
+    below the header, with its cells lined up under the header's. With `strict`, a missing sheet is an error.
     """
     pending = []
     for batch in batches:
         for name, content in zip(batch["file_name"], batch["content"], strict=True):
-            pending += _file_rows(name.as_py(), content.as_py(), sheet)
+            pending += _file_rows(name.as_py(), content.as_py(), sheet, strict)
             if len(pending) >= ROWS_PER_BATCH:
                 yield from pa.Table.from_pylist(pending, SHEET_ROWS).to_batches(ROWS_PER_BATCH)
                 pending = []
@@ -65,11 +65,13 @@ def read_sheet(content: bytes, sheet: str) -> dict[int, dict[int, Cell]] | None:
     return None
 
 
-def _file_rows(name: str, content: bytes, sheet: str) -> list[dict]:
+def _file_rows(name: str, content: bytes, sheet: str, strict: bool) -> list[dict]:
     try:
         rows = read_sheet(content, sheet)
     except DAMAGE:
         return [{"file_name": name, "is_readable": False}]
+    if rows is None and strict:
+        raise LookupError(f"Workbook {name} has no sheet {sheet!r}")
     if rows is None:
         return [{"file_name": name, "is_readable": True}]
     header = rows.pop(1, {})

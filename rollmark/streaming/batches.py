@@ -40,9 +40,12 @@ CATCH_UP = Pace()
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
-    """The rows of a Parquet file, or of the files that arrive in a folder, under a declared schema."""
+    """The rows of a Parquet file, or of the files that arrive in a folder, under a declared schema.
+
+    The files must be put in place whole, and under names without wildcard characters.
+    """
     paths.require(spark, path)
-    return pace.reader(spark).schema(schema).parquet(paths.as_pattern(path))
+    return pace.reader(spark).schema(schema).parquet(paths.as_pattern(paths.without_wildcards(path)))
 
 
 def write_rows(rows: DataFrame, warehouse: Warehouse, name: str, pace: Pace, write: BatchWriter) -> StreamingQuery:

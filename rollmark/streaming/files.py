@@ -10,7 +10,7 @@ from rollmark.plans.models.scope import MART_SCOPE
 from rollmark.plans.models.staging import staged_result_columns
 from rollmark.session import run_together
 from rollmark.sources.csv_text import CsvFiles
-from rollmark.sources.delivery import Delivery, spread
+from rollmark.sources.delivery import open_delivery
 from rollmark.sources.results_csv import decode_results
 from rollmark.sources.warehouse import Table, Warehouse
 from rollmark.streaming.batches import CATCH_UP, Pace, write_rows
@@ -20,19 +20,19 @@ SEEN_FILES = Table("seen_result_files", key=("file_name",))
 
 def load_arriving_results(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append each new file's rows to the raw results, quarantine its bad records, and note that it was seen."""
-    arrivals = Delivery(warehouse.spark, folder).arrivals(pace.reader(warehouse.spark))
+    delivery = open_delivery(warehouse.spark, folder)
 
     def load(batch: DataFrame, label: str) -> None:
-        decoded = decode_results(CsvFiles(spread(batch)))
-        seen = Delivery(warehouse.spark, folder).with_empty_files(batch.select("file_name"))
+        arrived = delivery.arrived(batch)
+        decoded = decode_results(CsvFiles.of(arrived))
         run_together(
             warehouse.spark,
             lambda: warehouse.add(RAW_ASSESSMENTS, decoded.rows(), label),
             lambda: warehouse.add(REJECTED_RECORDS, decoded.rejects(), label),
-            lambda: warehouse.add(SEEN_FILES, seen, label),
+            lambda: warehouse.add(SEEN_FILES, arrived.names(), label),
         )
 
-    return write_rows(arrivals, warehouse, "result_files", pace, load)
+    return write_rows(delivery.arrivals(pace.reader(warehouse.spark)), warehouse, "result_files", pace, load)
 
 
 def rows_per_file(warehouse: Warehouse) -> DataFrame:

@@ -36,13 +36,17 @@ def settings(spark):
 
     @contextmanager
     def changed(values: dict):
+        before = {key: spark.conf.get(key, None) for key in values}
         for key, value in values.items():
             spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in values:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
     return changed
 
