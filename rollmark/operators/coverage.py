@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollmark.functions.labels import each_of
-from rollmark.operators.joins import lacking_keys
+from rollmark.operators.joins import join_lookup, lacking_keys
 from rollmark.operators.reshape import to_long, union_all
 
 
@@ -33,7 +33,7 @@ def flag_missing(expected: DataFrame, observed: DataFrame, keys: Sequence[str],
     This is a left join in two halves, because Spark can split a hot key on either side of an inner join but only
     on the left side of a left join. Observations that nobody expects are dropped, and a null key matches nothing.
     """
-    matched = expected.join(observed, list(keys)).withColumns(
+    matched = join_lookup(expected, observed, keys, "inner").withColumns(
         {"is_explicitly_suppressed": F.col(value).isNull(), "is_structurally_suppressed": F.lit(False)}
     )
     absent = lacking_keys(expected, observed, keys).withColumns(

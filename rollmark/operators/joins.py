@@ -16,7 +16,7 @@ from rollmark.operators.reshape import stack
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
 ) -> DataFrame:
-    """Join rows whose keys may be hot to a lookup that has one row per key.
+    """Join rows whose keys may be hot to a lookup, which has one row per key unless the join is an inner one.
 
     A lookup is usually an aggregate on the same keys. A plain equi-join would reuse the aggregate's partitioning,
     which rules out splitting the other side; a null-safe join gives the lookup a shuffle of its own.

@@ -59,12 +59,15 @@ def null_iff(model: str, column: str, condition: Column, name: str = "null_iff")
     return DataTest(model, name, [column], checks.null_iff_breach(column, condition).isNotNull())
 
 
-def evaluate(tests: Sequence[DataTest], model_named: Callable[[str], DataFrame]) -> DataFrame:
-    """One row per test with its number of `failures`. All row conditions on one model share a single scan."""
+def evaluate(tests: Sequence[DataTest], model_with: Callable[[str, set[str]], DataFrame]) -> DataFrame:
+    """One row per test with its number of `failures`. All row conditions on one model share a single scan.
+
+    `model_with` gives a model by its name and the columns that are tested.
+    """
     outcomes = []
     for model in dict.fromkeys(test.model for test in tests):
-        df = model_named(model)
         own = [test for test in tests if test.model == model]
+        df = model_with(model, {column for test in own for column in test.columns})
         by_row = [test for test in own if isinstance(test.offenders, Column)]
         if by_row:
             outcomes.append(df.agg(rows_of(_outcome(test, checks.count_rows(df, test.offenders)) for test in by_row)))

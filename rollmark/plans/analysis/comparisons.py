@@ -74,7 +74,7 @@ def district_gaps(layers: Layers) -> DataFrame:
     Every cell pairs with every subgroup result of its key. Both sides are summed first, and the sums multiplied.
     """
     rate = F.col("pct_proficient")
-    reported = layers.folded_cells.where(~F.col("is_suppressed") & F.col("district_name").isNotNull())
+    reported = layers.folded_cells("district_name").dropna(subset=["district_name", "pct_proficient"])
     cells = reported.groupBy(*CELL_KEY, "district_name").agg(
         F.sum(COPIES).alias("n_cells"),
         F.sum("enrollment").alias("weight"),
@@ -87,7 +87,7 @@ def district_gaps(layers: Layers) -> DataFrame:
         return F.sum(F.col(of_cells) * F.col(of_results))
 
     weight = over_pairs("weight", "n_results")
-    districts = cells.join(results, list(CELL_KEY)).groupBy(*DISTRICT_AND_SUBJECT, "subgroup")
+    districts = join_lookup(cells, results, CELL_KEY, "inner").groupBy(*DISTRICT_AND_SUBJECT, "subgroup")
     return districts.agg(
         over_pairs("n_cells", "n_results").alias("n_pairs"),
         (over_pairs("weight", "rate_sum") / weight).alias("subgroup_rate"),

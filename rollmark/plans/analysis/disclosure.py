@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmark.functions.codes import district_of
-from rollmark.functions.labels import recode
+from rollmark.functions.labels import recode, rows_of
 from rollmark.operators.joins import join_lookup
 from rollmark.operators.reshape import union_all
 from rollmark.plans.models.layers import Layers
@@ -32,9 +32,16 @@ PATTERN = ("hidden", "has_total")
 def exposure(layers: Layers) -> DataFrame:
     """One row per hidden cell, with the step of subtraction that exposes it, if any does."""
     schools = materialize(_hiding_schools(layers))
-    steps = _exposure_steps(schools, _district_totals(layers))
-    cells = join_lookup(schools, steps, [*DISTRICT_KEY, *PATTERN]).select(*MART_KEY, F.inline("cells"))
-    return cells.select(*MART_KEY, "grade", F.col("step").isNotNull().alias("is_exposed"), F.col("step").alias("exposed_round"))
+    played = join_lookup(schools, _histories(schools, _district_totals(layers)), [*DISTRICT_KEY, *PATTERN])
+    cells = played.select("*", rows_of({"grade": grade, "bit": bit} for grade, bit in GRADE_BITS.items()))
+
+    def hides_cell(grades: Column) -> Column:
+        return grades.bitwiseAND(F.col("bit")) != 0
+
+    is_exposed = ~hides_cell(F.element_at("history", -1))
+    step = F.when(is_exposed, F.size(F.filter("history", hides_cell)))
+    hidden = cells.where(hides_cell(F.col("hidden")))
+    return hidden.select(*MART_KEY, "grade", is_exposed.alias("is_exposed"), step.alias("exposed_round"))
 
 
 def _grade_bit() -> Column:
@@ -67,46 +74,40 @@ def _district_totals(layers: Layers) -> DataFrame:
     return totals.groupBy(*DISTRICT_KEY).agg(F.bit_or(_grade_bit()).alias("totalled"))
 
 
-def _exposure_steps(schools: DataFrame, district_totals: DataFrame) -> DataFrame:
-    """Per district, subject and pattern: its hidden `cells` as a list of (grade, step)."""
+def _histories(schools: DataFrame, district_totals: DataFrame) -> DataFrame:
+    """Per district, subject and pattern: its `history`, the grades that it hides at the start and after each step."""
     patterns = schools.groupBy(*DISTRICT_KEY, *PATTERN).agg((F.count("*") > 1).alias("is_shared"))
     districts = patterns.groupBy(*DISTRICT_KEY).agg(F.collect_list(F.struct(*PATTERN, "is_shared")).alias("patterns"))
     districts = districts.join(district_totals, list(DISTRICT_KEY), "left").fillna(0, ["totalled"])
 
-    # For every step from the start on, the grades that each pattern still hides.
-    history = F.aggregate(
-        F.sequence(F.lit(1), F.lit(MAX_STEPS)),
-        F.array("patterns.hidden").cast("array<array<int>>"),
-        lambda so_far, _: F.array_append(so_far, _subtract_once(F.element_at(so_far, -1))),
-    )
-    played = districts.withColumn("history", history)
-    own_history = F.transform("patterns", lambda pattern, place: pattern.withField("history", F.transform("history", lambda state: state[place])))
-    listed = played.select(*DISTRICT_KEY, F.inline(own_history))
+    def one_more(states: Column, _: Column) -> Column:
+        last = F.element_at(states, -1)
+        is_settled = last == F.try_element_at(states, F.lit(-2))
+        return F.when(is_settled, states).otherwise(F.array_append(states, _subtract_once(last)))
 
-    def cell(grade: str, bit: int) -> Column:
-        steps_hidden = F.size(F.filter("history", lambda hidden: hidden.bitwiseAND(bit) != 0))
-        return F.struct(F.lit(grade).alias("grade"), F.nullif(steps_hidden, F.lit(MAX_STEPS + 1)).alias("step"))
+    def with_history(pattern: Column, place: Column) -> Column:
+        return pattern.withField("history", F.transform("states", lambda state: state[place]))
 
-    cells = F.filter(F.array(*(cell(*entry) for entry in GRADE_BITS.items())), lambda own: ~own["step"].eqNullSafe(0))
-    return listed.select(*DISTRICT_KEY, *PATTERN, cells.alias("cells"))
+    start = F.array("patterns.hidden").cast("array<array<int>>")
+    played = districts.withColumn("states", F.aggregate(F.sequence(F.lit(1), F.lit(MAX_STEPS)), start, one_more))
+    return played.select(*DISTRICT_KEY, F.inline(F.transform("patterns", with_history)))
 
 
 def _subtract_once(state: Column) -> Column:
-    """The grades that each pattern of a district still hides after one more step."""
+    """From the grades that each pattern of a district hides, those that it still hides one step later."""
 
-    def count_up(seen: Column, entry: Column) -> Column:
-        again = F.when(entry["is_shared"], entry["hidden"]).otherwise(entry["hidden"].bitwiseAND(seen["once"]))
-        return F.struct(seen["once"].bitwiseOR(entry["hidden"]).alias("once"), seen["twice"].bitwiseOR(again).alias("twice"))
-
-    entries = F.zip_with("patterns", state, lambda pattern, hidden: pattern.withField("hidden", hidden))
+    def count_up(seen: Column, place: Column) -> Column:
+        hidden, once = state[place], seen["once"]
+        again = F.when(F.col("patterns")[place]["is_shared"], hidden).otherwise(hidden.bitwiseAND(once))
+        return F.struct(once.bitwiseOR(hidden).alias("once"), seen["twice"].bitwiseOR(again).alias("twice"))
 
     def remaining(seen: Column) -> Column:
-        alone_in_district = _without(F.col("totalled"), seen["twice"])
-        return F.transform(
-            entries,
-            lambda entry: F.when(entry["has_total"] & (F.bit_count(entry["hidden"]) == 1), 0).otherwise(
-                _without(entry["hidden"], alone_in_district)
-            ),
-        )
-
-    return F.aggregate(entries, F.struct(F.lit(0).alias("once"), F.lit(0).alias("twice")), count_up, remaining)
+        def of_pattern(pattern: Column, hidden: Column) -> Column:
+            is_alone_in_school = pattern["has_total"] & (F.bit_count(hidden) == 1)
+            alone_in_district = _without(F.col("totalled"), seen["twice"])
+            return F.when(is_alone_in_school, 0).otherwise(_without(hidden, alone_in_district))
+
+        return F.zip_with("patterns", state, of_pattern)
+
+    nothing_seen = F.struct(F.lit(0).alias("once"), F.lit(0).alias("twice"))
+    return F.aggregate(F.sequence(F.lit(0), F.size(state) - 1), nothing_seen, count_up, remaining)

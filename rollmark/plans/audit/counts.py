@@ -20,7 +20,7 @@ def step_factors(layers: Layers) -> DataFrame:
     """Staging must keep the row count, and each served grade must give exactly one cell per subject."""
     steps = {
         "staging": reconcile.cardinality(layers.raw_assessments, layers.stg_assessments, 1),
-        "subject_expansion": reconcile.cardinality(layers.served_grades, layers.folded_cells, len(SUBJECTS)),
+        "subject_expansion": reconcile.cardinality(layers.served_grades, layers.countable(CELLS), len(SUBJECTS)),
     }
     return stack(steps, "step_name")
 
@@ -50,4 +50,5 @@ def coverage_extremes(mart: DataFrame) -> DataFrame:
 def percentage_extremes(layers: Layers) -> DataFrame:
     """The extremes of every percentage column, and how many rows lie outside 0 to 100."""
     columns = {MART.name: ["pct_proficient"], CELLS: ["pct_proficient"], STG_ASSESSMENTS: list(STAGED_SCORES.values())}
-    return stack({model: profiles.range_profile(layers.countable(model), own) for model, own in columns.items()}, "model")
+    extremes = {model: profiles.range_profile(layers.countable(model, own), own) for model, own in columns.items()}
+    return stack(extremes, "model")

@@ -4,6 +4,7 @@
     raw_enrollment  -> stg_enrollment  -> served_grades -> universe +-> cells -> mart
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -113,11 +114,17 @@ class Layers:
         """Each expected result with what was published for it. Repeats on the two sides multiply."""
         return coverage.flag_missing(self.universe, self.results, CELL_KEY, "pct_proficient")
 
-    @cached_property
-    def folded_cells(self) -> DataFrame:
-        """The cells without that multiplication: a row stands for `copies` cells and has their summed enrollment."""
-        folded = self.universe.groupBy(*CELL_KEY).agg(F.sum("enrollment").alias("enrollment"), F.count("*").alias(COPIES))
-        return coverage.flag_missing(folded, self.results, CELL_KEY, "pct_proficient")
+    def folded_cells(self, *names: str) -> DataFrame:
+        """The cells without that multiplication, and with only the name columns asked for.
+
+        Cells that differ only in enrollment are one row, which has their summed enrollment and number of `COPIES`.
+        """
+        expected = self.universe.groupBy(*CELL_KEY).agg(F.sum("enrollment").alias("enrollment"), F.count("*").alias("n"))
+        results = self.results.groupBy(*CELL_KEY, *names, "pct_proficient").count()
+        cells = coverage.flag_missing(expected, results, CELL_KEY, "pct_proficient")
+        matches = F.coalesce("count", F.lit(1))
+        folded = {COPIES: F.col("n") * matches, "enrollment": F.col("enrollment") * matches}
+        return cells.withColumns(folded).drop("n", "count")
 
     @cached_property
     def credible_results(self) -> DataFrame:
@@ -152,9 +159,13 @@ class Layers:
         """The layer of that name."""
         return getattr(self, LAYER_ATTRIBUTES[name])
 
-    def countable(self, name: str) -> DataFrame:
-        """The layer of that name in the form that is cheapest for checks, which count a row `copies` times."""
-        return self.folded_cells if name == CELLS else self.named(name)
+    def countable(self, name: str, columns: Collection[str] = ()) -> DataFrame:
+        """The layer of that name in the cheapest form that has some columns, for checks that count `COPIES`."""
+        if name != CELLS or "enrollment" in columns:
+            return self.named(name)
+        if not set(columns) <= set(CELL_KEY):
+            return self.folded_cells(*(column for column in NAMES if column in columns))
+        return (self.grade_sums() if "grade" in columns else self.school_sums()).withColumnRenamed("cells", COPIES)
 
     def expose(self, name: str) -> DataFrame:
         """Make a layer available to SQL in this session under its name, and return it."""

@@ -93,7 +93,7 @@ def check_unique_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = layers.stg_assessments.withColumnRenamed("subject_raw", "subject")
     repeats = {
         STG_ASSESSMENTS: checks.repeated_combinations(staged, ["school_code", "agency_type", "subject", "grade", "subgroup"]),
-        CELLS: checks.repeated_combinations(layers.folded_cells, CELL_KEY),
+        CELLS: checks.repeated_combinations(layers.countable(CELLS, CELL_KEY), CELL_KEY),
         MART.name: checks.repeated_combinations(layers.mart, MART_KEY),
     }
     return stack(repeats, "model")

@@ -31,7 +31,7 @@ def null_rule_counts(layers: Layers) -> DataFrame:
     return union_all(
         [
             profiles.null_iff_counts(layers.mart, {"mart_rate": ("pct_proficient", F.col("suppression_flag") == NO_DATA)}),
-            profiles.null_iff_counts(layers.folded_cells, {"cell_rate": ("pct_proficient", F.col("is_suppressed"))}),
+            profiles.null_iff_counts(layers.folded_cells(), {"cell_rate": ("pct_proficient", F.col("is_suppressed"))}),
             profiles.null_iff_counts(layers.stg_assessments, staged_rules),
         ]
     )

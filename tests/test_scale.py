@@ -76,7 +76,7 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(hot_rows):
 
 
 def test_a_hot_key_is_split_on_either_side_of_the_cell_join(spark, hot_rows):
-    single = spark.range(150_000).selectExpr("id AS k", "1d AS w")
+    single = spark.range(150_000).groupBy(F.expr("id % 150000").alias("k")).agg(F.avg("id").alias("w"))
     assert "skew=true" in final_plan(flag_missing(single, hot_rows, ["k"], "v"))
     assert final_plan(flag_missing(hot_rows, single, ["k"], "w")).count("skew=true") == 2
 
