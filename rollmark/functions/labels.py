@@ -14,6 +14,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether any of the conditions holds, under three-valued logic."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def first_match(rules: Iterable[tuple[Column, Any]], otherwise: Any = None) -> Column:
     """The label of the first (condition, label) rule that holds. A null condition does not hold."""
     (condition, label), *others = rules

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmark.functions.aggregates import total
-from rollmark.functions.labels import first_match
+from rollmark.functions.labels import any_of, first_match, rows_of
 from rollmark.functions.numbers import within
 from rollmark.operators.reshape import stack
 
@@ -26,9 +26,11 @@ def count_rows(df: DataFrame, where: Column | None = None) -> Column:
     return total(copies if where is None else F.when(where, copies))
 
 
-def null_rows(df: DataFrame, column: str) -> DataFrame:
-    """The rows in which a column is null. Empty text is not null."""
-    return df.where(F.col(column).isNull())
+def null_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each row once per `column_name` in which it is null. Empty text is not null."""
+    nulls = {column: F.col(column).isNull() for column in columns}
+    null_columns = F.array_compact(F.array(*(F.when(is_null, column) for column, is_null in nulls.items())))
+    return df.where(any_of(nulls.values())).withColumn("column_name", F.explode(null_columns))
 
 
 def repeated_combinations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -43,7 +45,9 @@ def repeated_values(df: DataFrame, column: str) -> DataFrame:
 
 def unaccepted_values(df: DataFrame, accepted: Mapping[str, Sequence]) -> DataFrame:
     """(column_name, bad_value, n) for each value outside its column's list, from one scan for all columns."""
-    offending = [F.when(~F.col(name).isin(*values), F.col(name).cast("string")).alias(name) for name, values in accepted.items()]
+    offending = [
+        F.when(~F.col(name).isin(*values), F.col(name).cast("string")).alias(name) for name, values in accepted.items()
+    ]
     kept = [COPIES] if COPIES in df.columns else []
     values = df.select(*kept, *offending).dropna("all", subset=list(accepted))
     listed = values.unpivot(kept, list(accepted), "column_name", "bad_value").dropna()
@@ -66,9 +70,12 @@ def null_iff_breach(column: str, condition: Column) -> Column:
     return first_match([(condition & ~is_null, UNEXPECTED_VALUE), (~condition & is_null, UNEXPECTED_NULL)])
 
 
-def null_iff_rows(df: DataFrame, column: str, condition: Column) -> DataFrame:
-    """The rows that break "null exactly when the condition holds", with the `direction` in which they do."""
-    return df.withColumn("direction", null_iff_breach(column, condition)).where(F.col("direction").isNotNull())
+def null_iff_rows(df: DataFrame, rules: Mapping[str, tuple[str, Column]]) -> DataFrame:
+    """Each row once per named (column, condition) that it breaks, with the `check_name` and the `direction`."""
+    breaches = {name: null_iff_breach(*rule) for name, rule in rules.items()}
+    offending = df.where(any_of(breach.isNotNull() for breach in breaches.values()))
+    judged = offending.select("*", rows_of({"check_name": name, "direction": way} for name, way in breaches.items()))
+    return judged.where(F.col("direction").isNotNull())
 
 
 def domain_differences(df: DataFrame, column: str, expected: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from rollmark.operators.joins import join_lookup
 
 
-def nearest_by_size(rows: DataFrame, by: Sequence[str], size: str, identity: str, carry: Sequence[str], k: int) -> DataFrame:
+def nearest_by_size(
+    rows: DataFrame, by: Sequence[str], size: str, identity: str, carry: Sequence[str], k: int
+) -> DataFrame:
     """Repeat each row for the `k` others of its group that are nearest in size, ties going to the lower identity.
 
     Adds `peer_no`, from 1, and the struct `peer` with the `gap` in size and the peer's identity and carried columns.

@@ -14,7 +14,9 @@ from rollmark.operators.joins import join_lookup
 from rollmark.sources.scratch import materialize
 
 
-def with_running_count(rows: DataFrame, by: Sequence[str], order: Sequence[str], copies: str | None = None) -> DataFrame:
+def with_running_count(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], copies: str | None = None
+) -> DataFrame:
     """Add `n_before`, the rows that come earlier in the group, and `n_group`, all rows of the group.
 
     The order must have no ties within a group. A row stands for as many rows as its column `copies` says.

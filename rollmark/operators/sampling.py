@@ -25,7 +25,9 @@ def poisson_draw(uniform: Column) -> Column:
     return bucket(uniform, list(accumulate(chances)), range(LARGEST_POISSON_DRAW + 1))
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], identity: str, pct: int, at_least: int, seed: int) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], identity: str, pct: int, at_least: int, seed: int
+) -> DataFrame:
     """Draw exactly `pct` percent of each stratum, rounded up, but `at_least` rows where it has them.
 
     Adds `stratum_size` and `sample_size`. The identity must be unique within a stratum.

@@ -71,7 +71,9 @@ def evaluate(tests: Sequence[DataTest], model_with: Callable[[str, set[str]], Da
         by_row = [test for test in own if isinstance(test.offenders, Column)]
         if by_row:
             outcomes.append(df.agg(rows_of(_outcome(test, checks.count_rows(df, test.offenders)) for test in by_row)))
-        outcomes += [test.offenders(df).agg(rows_of([_outcome(test, F.count("*"))])) for test in own if test not in by_row]
+        outcomes += [
+            test.offenders(df).agg(rows_of([_outcome(test, F.count("*"))])) for test in own if test not in by_row
+        ]
     return union_all(outcomes)
 
 

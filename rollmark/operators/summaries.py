@@ -21,7 +21,7 @@ def shares(df: DataFrame, category: str, within: Sequence[str] = (), weight: str
 
 
 def cohort_delta(df: DataFrame, by: Sequence[str], value: str, weight: str, in_cohort: Column) -> DataFrame:
-    """Per group that has a cohort: the weighted mean `overall`, that of the `cohort`, and their `delta`, in one pass."""
+    """Per group that has a cohort: the weighted mean `overall`, that of the `cohort`, and their `delta`."""
     means = df.groupBy(*by).agg(
         weighted_mean(F.col(value), F.col(weight)).alias("overall"),
         weighted_mean(F.when(in_cohort, F.col(value)), F.col(weight)).alias("cohort"),
@@ -38,4 +38,6 @@ def distribution(df: DataFrame, by: Sequence[str], value: str, levels: Mapping[s
         "mean": ladder_mean(),
     }
     groups = value_ladder(df, by, F.col(value)).groupBy(*by)
-    return groups.agg(F.sum("n").alias("n"), *(rounded(exact, places).alias(name) for name, exact in statistics.items()))
+    return groups.agg(
+        F.sum("n").alias("n"), *(rounded(exact, places).alias(name) for name, exact in statistics.items())
+    )

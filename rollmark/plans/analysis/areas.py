@@ -16,7 +16,9 @@ def area_coverage(layers: Layers) -> DataFrame:
     """The weighted rate and the tier of every area. Cells without a school code count only for the state."""
     codes = {"district": district_of("school_code"), "county": county_of("school_code"), "state": None}
     areas = rows_of({"area_level": level, "area_code": code} for level, code in codes.items())
-    placed = layers.school_sums().select("*", areas).where(F.col("area_code").isNotNull() | (F.col("area_level") == "state"))
+    placed = layers.school_sums().select("*", areas).where(
+        F.col("area_code").isNotNull() | (F.col("area_level") == "state")
+    )
     key = ["area_level", "area_code", "subject"]
     return rollup(placed, key).select(
         *key,
@@ -48,11 +50,15 @@ def district_bounds(layers: Layers) -> DataFrame:
 def published_against_rebuilt(layers: Layers) -> DataFrame:
     """The publisher's district totals, which include withheld students, beside the rates that school cells give."""
     key = ["district_code", "subject", "grade"]
-    totals = Scope(agency_type=DISTRICT).results(layers.stg_assessments).dropna(subset=["school_code", "pct_proficient"])
+    totals = Scope(agency_type=DISTRICT).results(layers.stg_assessments).dropna(
+        subset=["school_code", "pct_proficient"]
+    )
     published = totals.groupBy(F.col("school_code").alias("district_code"), "subject", "grade").agg(
         F.count("*").alias("n_published"), F.avg("pct_proficient").alias("published_rate")
     )
-    reported = layers.grade_sums().where(F.col("cells_with_data") > 0).withColumn("district_code", district_of("school_code"))
+    reported = layers.grade_sums().where(F.col("cells_with_data") > 0).withColumn(
+        "district_code", district_of("school_code")
+    )
     rebuilt = rollup(reported, key).select(
         *key, F.col("cells_with_data").alias("n_cells"), reported_mean().alias("rebuilt_rate")
     )

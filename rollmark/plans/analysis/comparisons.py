@@ -29,7 +29,9 @@ def district_ranks(mart: DataFrame) -> DataFrame:
     """Each Complete school's rank in its district, best first and ties sharing, with the district's exact median."""
     schools, rate = comparable_schools(mart), F.col("pct_proficient")
     ladder = materialize(value_ladder(schools, DISTRICT_AND_SUBJECT, rate))
-    districts = ladder.groupBy(*DISTRICT_AND_SUBJECT).agg(F.sum("n").alias("n_ranked"), quantile(0.5).alias("district_median"))
+    districts = ladder.groupBy(*DISTRICT_AND_SUBJECT).agg(
+        F.sum("n").alias("n_ranked"), quantile(0.5).alias("district_median")
+    )
     n_higher = F.col("n_group") - F.col("n_before") - F.col("n")
     ties = ladder.groupBy(*DISTRICT_AND_SUBJECT, comparable(F.col("value")).alias("level"))
     ranks = ties.agg((F.min(n_higher) + 1).alias("district_rank"))
@@ -43,7 +45,9 @@ def district_ranks(mart: DataFrame) -> DataFrame:
 def size_peers(mart: DataFrame, peers: int = 3) -> DataFrame:
     """For each Complete school, the Complete schools of its district that are closest in size."""
     schools = comparable_schools(mart)
-    paired = nearest_by_size(schools, DISTRICT_AND_SUBJECT, "enrollment_in_universe", "school_code", ["pct_proficient"], peers)
+    paired = nearest_by_size(
+        schools, DISTRICT_AND_SUBJECT, "enrollment_in_universe", "school_code", ["pct_proficient"], peers
+    )
     return paired.select(
         *MART_KEY,
         "peer_no",
@@ -62,10 +66,16 @@ def yearly_change(prior_mart: DataFrame, current_mart: DataFrame) -> DataFrame:
         return mart.where(F.col("school_code").isNotNull()).select(*MART_KEY, flag, rate)
 
     prior, current = F.col("prior_flag"), F.col("current_flag")
-    status = first_match([(prior.isNull(), "new"), (current.isNull(), "gone"), (prior == current, "same_tier")], "tier_changed")
-    change = F.when((prior == COMPLETE) & (current == COMPLETE), rounded(F.col("current_rate") - F.col("prior_rate"), 2))
+    status = first_match(
+        [(prior.isNull(), "new"), (current.isNull(), "gone"), (prior == current, "same_tier")], "tier_changed"
+    )
+    change = F.when(
+        (prior == COMPLETE) & (current == COMPLETE), rounded(F.col("current_rate") - F.col("prior_rate"), 2)
+    )
     years = as_year(prior_mart, "prior").join(as_year(current_mart, "current"), list(MART_KEY), "full")
-    return years.select(*MART_KEY, status.alias("status"), prior, current, "prior_rate", "current_rate", change.alias("change_pp"))
+    return years.select(
+        *MART_KEY, status.alias("status"), prior, current, "prior_rate", "current_rate", change.alias("change_pp")
+    )
 
 
 def district_gaps(layers: Layers) -> DataFrame:

@@ -22,7 +22,8 @@ CELL_SIZE_BANDS = (20, 50, 100)
 def alternative_tiers(mart: DataFrame, thresholds_pct: Sequence[int] = THRESHOLDS_PCT) -> DataFrame:
     """The tiers under other thresholds, by grades and by students, and how many schools would move."""
     bases = rows_of(
-        {"basis": basis, "reported": reported, "expected": expected} for basis, (reported, expected) in coverage_bases().items()
+        {"basis": basis, "reported": reported, "expected": expected}
+        for basis, (reported, expected) in coverage_bases().items()
     )
     variants = mart.withColumnRenamed("suppression_flag", "own_flag").select("*", bases)
     variants = variants.withColumn("threshold_pct", each_of(thresholds_pct)).withColumn(

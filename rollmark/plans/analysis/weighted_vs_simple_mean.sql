@@ -6,4 +6,5 @@ WITH means AS (
     WHERE NOT is_suppressed
     GROUP BY ALL
 )
-SELECT *, round(simple_rate - weighted_rate + sign(simple_rate - weighted_rate) * 1e-9, 2) + 0 AS difference_pp FROM means
+SELECT *, round(simple_rate - weighted_rate + sign(simple_rate - weighted_rate) * 1e-9, 2) + 0 AS difference_pp
+FROM means

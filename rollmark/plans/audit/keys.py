@@ -9,7 +9,9 @@ from rollmark.plans.models.layers import Layers
 LEAST_MATCH_PCT = 95
 
 
-def school_match_rate(enrollment: DataFrame, school_results: DataFrame, least_pct: float = LEAST_MATCH_PCT) -> DataFrame:
+def school_match_rate(
+    enrollment: DataFrame, school_results: DataFrame, least_pct: float = LEAST_MATCH_PCT
+) -> DataFrame:
     """The share of enrollment schools that have any result at all."""
     rate = reconcile.match_rate(enrollment, school_results, "school_code", least_pct)
     return rate.withColumnRenamed("n_keys", "enrollment_schools")

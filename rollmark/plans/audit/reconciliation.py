@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from rollmark.plans.audit import counts, keys, means
 from rollmark.plans.bundles import Output, all_figures, of_mart, publish
 from rollmark.plans.models.layers import Layers
-from rollmark.plans.quality import rules
+from rollmark.plans.quality import nulls, rules
 from rollmark.plans.reports.analysis import REPORTS
 from rollmark.plans.reports.rates import statewide_rate
 from rollmark.sources.warehouse import Warehouse
 
-HEADLINE_REPORTS = ("tier_totals", "suppression_bias", "rate_distribution", "enrollment_coverage", "suppression_by_size")
+HEADLINE_REPORTS = (
+    "tier_totals", "suppression_bias", "rate_distribution", "enrollment_coverage", "suppression_by_size"
+)
 
 SUMMARIES = {
     **{name: REPORTS[name] for name in HEADLINE_REPORTS},
@@ -26,7 +28,7 @@ SUMMARIES = {
     "universe_validity": Output(counts.usable_weights, ("model",)),
     "tier_coverage_profile": of_mart(counts.coverage_extremes, "suppression_flag"),
     "check_tier_rules": of_mart(rules.tier_rule_counts, "suppression_flag", "basis"),
-    "check_null_iff": Output(rules.null_rule_counts, ("check_name",)),
+    "check_null_iff": Output(nulls.null_rule_counts, ("check_name",)),
     "range_profile": Output(counts.percentage_extremes, ("model", "column_name")),
 }
 

@@ -34,7 +34,9 @@ def label_drift(prior: DataFrame, current: DataFrame) -> DataFrame:
 
     def counted(staged: DataFrame, year: str) -> DataFrame:
         combinations = staged.where(F.col("subgroup") == ALL_STUDENTS).groupBy(*LABEL_COLUMNS)
-        return combinations.agg(F.count("*").alias(f"{year}_n"), F.count_if(proficiency_rate().isNull()).alias(f"{year}_missing"))
+        return combinations.agg(
+            F.count("*").alias(f"{year}_n"), F.count_if(proficiency_rate().isNull()).alias(f"{year}_missing")
+        )
 
     measures = ["prior_n", "current_n", "prior_missing", "current_missing"]
     years = union_all([counted(prior, "prior"), counted(current, "current")])

@@ -23,9 +23,13 @@ def funnel(layers: Layers) -> DataFrame:
         proficiency_rate().isNull().alias("is_blank"),
     )
     expected = layers.served_grades.select(*key, F.lit(True).alias("is_expected")).distinct()
-    in_scope = first_match([(F.col("is_expected").isNull(), "not_expected"), (F.col("is_blank"), "missing_score")], "used")
+    in_scope = first_match(
+        [(F.col("is_expected").isNull(), "not_expected"), (F.col("is_blank"), "missing_score")], "used"
+    )
     outcomes = counts.count().join(expected, key, "left").withColumn("outcome", F.coalesce("out_of_scope", in_scope))
-    return shares(outcomes, "outcome", weight="count").drop("n").withColumnsRenamed({"weight": "n_rows", "pct": "pct_of_rows"})
+    return shares(outcomes, "outcome", weight="count").drop("n").withColumnsRenamed(
+        {"weight": "n_rows", "pct": "pct_of_rows"}
+    )
 
 
 def unexpected_results(layers: Layers) -> DataFrame:
@@ -39,5 +43,7 @@ def unexpected_results(layers: Layers) -> DataFrame:
             (~F.array_contains("served", F.col("grade")), "unserved_grade"),
         ]
     )
-    judged = join_lookup(layers.results, schools, ["school_code"]).select(*CELL_KEY, "pct_proficient", reason.alias("reason"))
+    judged = join_lookup(layers.results, schools, ["school_code"]).select(
+        *CELL_KEY, "pct_proficient", reason.alias("reason")
+    )
     return judged.where(F.col("reason").isNotNull())

@@ -15,7 +15,9 @@ from rollmark.sources.scratch import materialize
 
 def rows_per_code(layers: Layers) -> DataFrame:
     """For each school code, its `enrollment_rows` and its `result_rows`."""
-    return rows_per_side({"enrollment_rows": layers.stg_enrollment, "result_rows": layers.school_results}, ["school_code"])
+    return rows_per_side(
+        {"enrollment_rows": layers.stg_enrollment, "result_rows": layers.school_results}, ["school_code"]
+    )
 
 
 def site_collisions(layers: Layers) -> DataFrame:
@@ -43,7 +45,9 @@ def repair_candidates(layers: Layers) -> DataFrame:
     """
     code = F.col("school_code")
     unmatched = materialize(rows_per_code(layers).where(F.least("enrollment_rows", "result_rows") == 0))
-    sought = unmatched.where(F.col("result_rows") == 0).select(code.alias("enrollment_code"), plain_form(code).alias("form"))
+    sought = unmatched.where(F.col("result_rows") == 0).select(
+        code.alias("enrollment_code"), plain_form(code).alias("form")
+    )
 
     plain = plain_form(code)
     forms = {"case_or_space": plain, "lost_first_character": F.when(plain != "", F.substr(plain, F.lit(2)))}

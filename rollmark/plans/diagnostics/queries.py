@@ -38,7 +38,9 @@ def indicator_value_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """New labels, vanished labels and missing scores, this year against last."""
-    return content.label_drift(Layers.prior(spark, data_dir).stg_assessments, Layers.current(spark, data_dir).stg_assessments)
+    return content.label_drift(
+        Layers.prior(spark, data_dir).stg_assessments, Layers.current(spark, data_dir).stg_assessments
+    )
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

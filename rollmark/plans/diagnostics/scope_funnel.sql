@@ -9,6 +9,8 @@ WITH judged AS (
                 ELSE 'used' END AS outcome,
            count(*) OVER () AS n_all
     FROM $stg_assessments
-    LEFT JOIN (SELECT DISTINCT school_code, grade, true AS is_served FROM $int_enrollment_long) USING (school_code, grade)
+    LEFT JOIN (SELECT DISTINCT school_code, grade, true AS is_served FROM $int_enrollment_long)
+        USING (school_code, grade)
 )
-SELECT outcome, count(*) AS n_rows, round(100 * count(*) / max(n_all) + 1e-9, 1) AS pct_of_rows FROM judged GROUP BY outcome
+SELECT outcome, count(*) AS n_rows, round(100 * count(*) / max(n_all) + 1e-9, 1) AS pct_of_rows
+FROM judged GROUP BY outcome

@@ -25,9 +25,12 @@ def rate_quantiles(school_results: DataFrame) -> DataFrame:
     by, rate = ["subject_raw", "grade", "subgroup"], proficiency_rate()
     groups = school_results.where(rate.isNotNull()).groupBy(*by)
     estimated = groups.agg(
-        F.count("*").alias("n"), F.percentile_approx(rate, list(QUANTILE_LEVELS.values()), QUANTILE_ACCURACY).alias("quantiles")
+        F.count("*").alias("n"),
+        F.percentile_approx(rate, list(QUANTILE_LEVELS.values()), QUANTILE_ACCURACY).alias("quantiles"),
+    )
+    return estimated.select(
+        *by, "n", *(F.col("quantiles")[place].alias(name) for place, name in enumerate(QUANTILE_LEVELS))
     )
-    return estimated.select(*by, "n", *(F.col("quantiles")[place].alias(name) for place, name in enumerate(QUANTILE_LEVELS)))
 
 
 def publishing_schools(school_results: DataFrame) -> DataFrame:

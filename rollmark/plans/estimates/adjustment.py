@@ -25,7 +25,10 @@ def school_levels(layers: Layers, passes: int = PASSES) -> DataFrame:
 
     # The levels of the last pass are set before its effects are, and so use those of the pass before.
     equations = _grade_equations(cells).collect()
-    effects = {subject: _grade_effects([row for row in equations if row.subject == subject], passes - 1) for subject in SUBJECTS}
+    effects = {
+        subject: _grade_effects([row for row in equations if row.subject == subject], passes - 1)
+        for subject in SUBJECTS
+    }
     effect = recode(F.col("subject"), {subject: recode(F.col("grade"), own) for subject, own in effects.items()})
     return cells.groupBy(*MART_KEY).agg(
         F.sum("cells_with_data").alias("n_cells"),
@@ -39,7 +42,9 @@ def _grade_equations(cells: DataFrame) -> DataFrame:
     weight, points = F.col("weight_with_data"), F.col("weighted_sum")
     school = Window.partitionBy(*MART_KEY)
     shares = {f"share_{grade}": F.when(F.col("grade") == grade, weight) for grade in GRADES}
-    in_school = {name: F.sum(part).over(school) / F.sum(weight).over(school) for name, part in {"rate": points, **shares}.items()}
+    in_school = {
+        name: F.sum(part).over(school) / F.sum(weight).over(school) for name, part in {"rate": points, **shares}.items()
+    }
     grades = cells.withColumns(in_school).groupBy("subject", "grade")
     return grades.agg(
         (F.sum(points - weight * F.col("rate")) / F.sum(weight)).alias("offset"),

@@ -48,7 +48,9 @@ def cluster(schools: DataFrame, clusters: int = CLUSTERS, seed: int = SEED) -> D
     if n_schools == 0:
         return schools.withColumn("cluster_no", F.lit(0))
 
-    scaled = [(x - mean) / sd if sd > TOLERANCE else F.lit(0.0) for x, (mean, sd) in zip(features, moments, strict=True)]
+    scaled = [
+        (x - mean) / sd if sd > TOLERANCE else F.lit(0.0) for x, (mean, sd) in zip(features, moments, strict=True)
+    ]
     points = schools.withColumn("features", array_to_vector(F.array(*scaled)))
     # The starting centres are drawn partition by partition, so the layout must follow from the data alone.
     partitions = max(LEAST_PARTITIONS, n_schools // SCHOOLS_PER_PARTITION)

@@ -32,13 +32,17 @@ def cells_with_roles(layers: Layers) -> DataFrame:
     rate = F.when(F.col("cells_with_data") > 0, F.col("value_sum"))
     is_held_out = F.crc32(F.concat(*CELL_KEY).cast("binary")) % TEST_ONE_IN == 0
     role = first_match([(~within(rate).eqNullSafe(True), WITHHELD), (is_held_out, TEST)], TRAIN)
-    return single.select(*CELL_KEY, role.alias("data_role"), F.col("weight").alias("enrollment"), rate.alias("pct_proficient"))
+    return single.select(
+        *CELL_KEY, role.alias("data_role"), F.col("weight").alias("enrollment"), rate.alias("pct_proficient")
+    )
 
 
 def predict(cells: DataFrame) -> DataFrame:
     """Add `baseline_rate`, the train mean of the subject and grade, and `predicted_rate`. Only train rates are read."""
     known = F.when(F.col("data_role") == TRAIN, F.col("pct_proficient"))
-    grades = cells.groupBy("subject", "grade").agg(F.coalesce(F.avg(known), F.lit(RATE_WITHOUT_DATA)).alias("baseline_rate"))
+    grades = cells.groupBy("subject", "grade").agg(
+        F.coalesce(F.avg(known), F.lit(RATE_WITHOUT_DATA)).alias("baseline_rate")
+    )
     # At most one row per subject and grade, twelve in all.
     based = cells.join(F.broadcast(grades), ["subject", "grade"])
 
@@ -52,7 +56,9 @@ def _school_effects(schools: DataFrame) -> DataFrame:
     """Pool the schools' mean residuals into districts, then pool what that leaves of each school."""
     schools = schools.withColumn("district_code", district_of("school_code"))
     districts = pooled(area_summaries(schools, ["district_code"], F.col("direct"), F.lit(1.0)))
-    placed = join_lookup(schools, districts.select("district_code", F.col("estimate").alias("of_district")), ["district_code"])
+    placed = join_lookup(
+        schools, districts.select("district_code", F.col("estimate").alias("of_district")), ["district_code"]
+    )
     own = pooled(placed.withColumn("direct", F.col("direct") - F.col("of_district")))
     return own.select("school_code", F.coalesce(F.col("of_district") + F.col("estimate"), F.lit(0.0)).alias("effect"))
 

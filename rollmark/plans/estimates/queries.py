@@ -39,7 +39,9 @@ def impute_withheld_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suppression_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk that each of this year's cells is withheld, learned from last year and stored with its quality."""
-    return risk.publish_risks(Warehouse.temporary(spark), Layers.prior(spark, data_dir), Layers.current(spark, data_dir))
+    return risk.publish_risks(
+        Warehouse.temporary(spark), Layers.prior(spark, data_dir), Layers.current(spark, data_dir)
+    )
 
 
 def peer_school_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,9 @@ def raked_rate(layers: Layers, passes: int = PASSES) -> DataFrame:
     fits = {subject: _slot_factors(rows, passes) for subject, rows in summable_groups(counties, "subject").items()}
 
     def slot_factor(after_pass: int) -> Column:
-        factors = {subject: fits[subject][after_pass] if subject in fits else np.ones(SLOT_SHAPE) for subject in SUBJECTS}
+        factors = {
+            subject: fits[subject][after_pass] if subject in fits else np.ones(SLOT_SHAPE) for subject in SUBJECTS
+        }
         return recode(F.col("subject"), {name: F.lit(own.ravel()) for name, own in factors.items()})[F.col("slot")]
 
     # In the last pass, counties were adjusted while the slots still had the factors of the pass before.
@@ -51,7 +53,9 @@ def raked_rate(layers: Layers, passes: int = PASSES) -> DataFrame:
 
 def _county_slots(layers: Layers) -> DataFrame:
     school_size = F.sum("weight").over(Window.partitionBy(*MART_KEY))
-    cells = layers.grade_sums(credible_only=True).where(F.col("school_code").isNotNull()).withColumn("school_size", school_size)
+    cells = layers.grade_sums(credible_only=True).where(F.col("school_code").isNotNull()).withColumn(
+        "school_size", school_size
+    )
     size = bucket(F.col("school_size"), SIZE_BOUNDS, range(len(SIZE_LABELS)))
     slot = place_in(F.col("grade"), GRADES) * len(SIZE_LABELS) + size
     return rollup(cells, ["subject", county_of("school_code").alias("county"), slot.alias("slot")])

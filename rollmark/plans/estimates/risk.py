@@ -30,7 +30,9 @@ def labelled_cells(layers: Layers) -> DataFrame:
 def _per_size(cells: DataFrame, *carried: str) -> DataFrame:
     """One row per class size. That is few: n different sizes take at least n * n / 2 students."""
     sizes = cells.groupBy(F.col("enrollment").cast("double").alias("size"), *carried)
-    return sizes.agg(F.count("*").cast("double").alias("n"), F.avg(F.col("is_suppressed").cast("double")).alias("share"))
+    return sizes.agg(
+        F.count("*").cast("double").alias("n"), F.avg(F.col("is_suppressed").cast("double")).alias("share")
+    )
 
 
 def score(history: DataFrame, cells: DataFrame) -> DataFrame:
@@ -54,7 +56,8 @@ def quality(scored: DataFrame, history: DataFrame) -> DataFrame:
 
     def outranked(by: Column) -> Column:
         """The negatives with a lower score, and half of those with the same."""
-        return F.sum(negatives).over(Window.orderBy(by)) - F.sum(negatives).over(Window.orderBy(by).rangeBetween(0, 0)) / 2
+        up_to = Window.orderBy(by)
+        return F.sum(negatives).over(up_to) - F.sum(negatives).over(up_to.rangeBetween(0, 0)) / 2
 
     def area(outranked_column: str) -> Column:
         return F.try_divide(F.sum(positives * F.col(outranked_column)), F.sum(positives) * F.sum(negatives))

@@ -47,9 +47,14 @@ def shrunken_rates(mart: DataFrame, passes: int = PASSES) -> DataFrame:
     # The last pass shrinks with what the passes before it have fitted.
     fitted = {subject: _fit(rows, passes - 1) for subject, rows in summable_groups(sizes, "subject").items()}
     priors = [fitted.get(subject, Prior(0.0, STARTING_SPREAD)) for subject in SUBJECTS]
-    prior = Prior(*(recode(F.col("subject"), dict(zip(SUBJECTS, values, strict=True))) for values in zip(*priors, strict=True)))
+    prior = Prior(
+        *(recode(F.col("subject"), dict(zip(SUBJECTS, values, strict=True))) for values in zip(*priors, strict=True))
+    )
     return schools.select(
-        *MART_KEY, rate, prior.reliability(students).alias("reliability"), prior.shrink(rate, students).alias("shrunken_rate")
+        *MART_KEY,
+        rate,
+        prior.reliability(students).alias("reliability"),
+        prior.shrink(rate, students).alias("shrunken_rate"),
     )
 
 

@@ -39,7 +39,9 @@ def subgroup_estimates(prior: Layers, current: Layers) -> DataFrame:
     grade's enrollment. Its standard error and 95% interval reflect what is withheld, and vanish when nothing is.
     Where no district publishes a subgroup there is nothing to pool, and the estimate is null.
     """
-    cells = _with_typical_rate(materialize(stack({"prior": _cell_rates(prior), "current": _cell_rates(current)}, "year")))
+    cells = _with_typical_rate(
+        materialize(stack({"prior": _cell_rates(prior), "current": _cell_rates(current)}, "year"))
+    )
     parts = cells.select("*", rows_of({"subgroup": name, "rate": F.col(RATE_COLUMNS[name])} for name in SUBGROUPS))
     rate, all_rate, weight = F.col("rate"), F.col("all_rate"), F.col("enrollment")
     base = F.coalesce(all_rate, "typical")
@@ -79,9 +81,14 @@ def subgroup_estimates(prior: Layers, current: Layers) -> DataFrame:
 
 def _cell_rates(layers: Layers) -> DataFrame:
     """One row per cell key, with a column for the credible rate of each group. Repeats are averaged, not multiplied."""
-    results = Scope(subgroups=tuple(RATE_COLUMNS)).results(layers.stg_assessments).where(within(F.col("pct_proficient")))
+    results = Scope(subgroups=tuple(RATE_COLUMNS)).results(layers.stg_assessments).where(
+        within(F.col("pct_proficient"))
+    )
     rates = results.groupBy(*CELL_KEY).agg(
-        *(F.avg(F.when(F.col("subgroup") == name, F.col("pct_proficient"))).alias(own) for name, own in RATE_COLUMNS.items())
+        *(
+            F.avg(F.when(F.col("subgroup") == name, F.col("pct_proficient"))).alias(own)
+            for name, own in RATE_COLUMNS.items()
+        )
     )
     expected = layers.universe.dropna().groupBy(*CELL_KEY).agg(F.max("enrollment").alias("enrollment"))
     cells = expected.join(rates, list(CELL_KEY), "left")

@@ -41,7 +41,8 @@ def load_delivery(warehouse: Warehouse, results_folder: str, workbooks_folder: s
 
     A missing folder, or with `strict` a missing sheet, raises an error before any table is written.
     """
-    result_files, workbooks = open_delivery(warehouse.spark, results_folder), open_delivery(warehouse.spark, workbooks_folder)
+    result_files = open_delivery(warehouse.spark, results_folder)
+    workbooks = open_delivery(warehouse.spark, workbooks_folder)
     # CSV text is cheaper to split twice than to write twice. With workbooks it is the other way round.
     results = decode_results(CsvFiles.of(result_files))
     enrollment = decode_enrollment(workbooks.files(), strict=strict).once()
@@ -57,7 +58,9 @@ def load_delivery(warehouse: Warehouse, results_folder: str, workbooks_folder: s
     def counts(stored: DataFrame, files: Delivery, decoded: layout.Decoded) -> DataFrame:
         whole_files = (F.col("file_kind") == decoded.file_kind) & (F.col("reason") != layout.BAD_RECORDS)
         n_rejected = rejected.agg(F.count_if(whole_files).alias("n_files_rejected"))
-        return n_rejected.select(size_of(stored).alias("n"), size_of(files.names()).alias("n_files"), "n_files_rejected")
+        return n_rejected.select(
+            size_of(stored).alias("n"), size_of(files.names()).alias("n_files"), "n_files_rejected"
+        )
 
     summary = {
         RAW_ASSESSMENTS.name: counts(raw_assessments, result_files, results),

@@ -1,7 +1,5 @@
 """A build that passes its tests because the rows that would break them are set aside first."""
 
-from dataclasses import dataclass, replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,22 +20,13 @@ QUARANTINED_ENROLLMENT = Table("quarantine/enrollment")
 QUARANTINED_RESULTS = Table("quarantine/results")
 
 
-@dataclass(frozen=True, eq=False, kw_only=True)
 class ScreenedLayers(Layers):
-    """Layers in which only screened rows go on from staging."""
-
-    kept_enrollment: DataFrame
-    kept_results: DataFrame
-
-    @property
-    def stg_enrollment(self) -> DataFrame:
-        """One row per well-formed school code."""
-        return self.kept_enrollment
+    """Layers in which only the rows that passed screening go on from staging."""
 
-    @property
-    def results(self) -> DataFrame:
-        """At most one credible result per cell."""
-        return self.kept_results
+    def __init__(self, unscreened: Layers, screened_enrollment: DataFrame, screened_results: DataFrame):
+        super().__init__(unscreened.raw_assessments, unscreened.raw_enrollment)
+        self.stg_enrollment = screening.kept(screened_enrollment)
+        self.results = screening.kept(screened_results)
 
 
 def screen_enrollment(staged: DataFrame) -> DataFrame:
@@ -49,7 +38,9 @@ def screen_enrollment(staged: DataFrame) -> DataFrame:
 
 def screen_results(results: DataFrame) -> DataFrame:
     """Judge results in scope: a cell needs a code and one result, whose rate, if any, lies between 0 and 100."""
-    defect = first_match([(F.col("school_code").isNull(), "null_code"), (~within(F.col("pct_proficient")), "out_of_range")])
+    defect = first_match(
+        [(F.col("school_code").isNull(), "null_code"), (~within(F.col("pct_proficient")), "out_of_range")]
+    )
     return screening.screen(results, CELL_KEY, defect)
 
 
@@ -60,19 +51,13 @@ def build_quarantined(warehouse: Warehouse, layers: Layers) -> Layers:
         lambda: materialize(screen_enrollment(layers.stg_enrollment)),
         lambda: materialize(screen_results(layers.results)),
     )
-    screened = ScreenedLayers(
-        layers.raw_assessments,
-        layers.raw_enrollment,
-        kept_enrollment=screening.kept(enrollment),
-        kept_results=screening.kept(results),
-    )
     candidate, _, _ = run_together(
         warehouse.spark,
-        lambda: with_stored_mart(screened),
+        lambda: with_stored_mart(ScreenedLayers(layers, enrollment, results)),
         lambda: warehouse.replace(QUARANTINED_ENROLLMENT, screening.set_aside(enrollment)),
         lambda: warehouse.replace(QUARANTINED_RESULTS, screening.set_aside(results)),
     )
     failed = run_tests(candidate).where(~F.col("passed")).collect()
     if failed:
         raise DataQualityError(f"The mart was not published, because these tests fail after quarantine: {failed}")
-    return replace(candidate, stored_mart=warehouse.replace(MART, candidate.mart))
+    return candidate.with_mart(warehouse.replace(MART, candidate.mart))

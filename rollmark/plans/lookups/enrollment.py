@@ -30,7 +30,9 @@ def loaded_head_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def head_counts_of_all_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet with one row per line and grade from 3 to 12. Blank counts are kept."""
     counts = read_table(spark, data_dir, RAW_ENROLLMENT).withColumn("site", site_number())
-    long = to_long(counts, ["district_code", "site"], {column: column[-2:] for column in HEAD_COUNTS}, "grade", "students")
+    long = to_long(
+        counts, ["district_code", "site"], {column: column[-2:] for column in HEAD_COUNTS}, "grade", "students"
+    )
     return long.withColumn("students", whole_number(F.col("students")))
 
 
@@ -61,7 +63,9 @@ def class_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per grade: exact percentiles of the number of students per school."""
-    summary = distribution(Layers.current(spark, data_dir).served_grades, ["grade"], "enrollment", QUANTILE_LEVELS, places=2)
+    summary = distribution(
+        Layers.current(spark, data_dir).served_grades, ["grade"], "enrollment", QUANTILE_LEVELS, places=2
+    )
     return summary.select("grade", "n", *QUANTILE_LEVELS)
 
 
@@ -91,13 +95,17 @@ def grade_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_grade_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each grade's share of its county's students."""
     classes = Layers.current(spark, data_dir).served_grades.withColumn("county_code", county_of("school_code"))
-    return shares(classes, "grade", ["county_code"], "enrollment").withColumnsRenamed({"n": "n_classes", "weight": "students"})
+    return shares(classes, "grade", ["county_code"], "enrollment").withColumnsRenamed(
+        {"n": "n_classes", "weight": "students"}
+    )
 
 
 def students_per_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's students in elementary and in middle school grades."""
     classes = Layers.current(spark, data_dir).served_grades.join(F.broadcast(spark.sql(SCHOOL_STAGES)), "grade")
-    return classes.groupBy(district_of("school_code").alias("district_code"), "stage").agg(F.sum("enrollment").alias("students"))
+    return classes.groupBy(district_of("school_code").alias("district_code"), "stage").agg(
+        F.sum("enrollment").alias("students")
+    )
 
 
 def grade_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +124,9 @@ def largest_and_smallest_districts(spark: SparkSession, data_dir: str, k: int =
     """The districts with the most and the fewest students. Ties go to the lower code."""
     classes = Layers.current(spark, data_dir).served_grades.dropna()
     code, students = F.col("district_code"), F.col("students")
-    districts = classes.groupBy(district_of("school_code").alias("district_code")).agg(F.sum("enrollment").alias("students"))
+    districts = classes.groupBy(district_of("school_code").alias("district_code")).agg(
+        F.sum("enrollment").alias("students")
+    )
     districts = materialize(districts)
     orders = {"largest": [students.desc(), code], "smallest": [students, code]}
     return stack({end: first_rows(districts, order, k, "place") for end, order in orders.items()}, "extreme")

@@ -1,5 +1,6 @@
 -- The mart rows that are not Complete, worst first.
-SELECT school_code, subject, suppression_flag, enrollment_in_universe - coalesce(enrollment_with_data, 0) AS students_withheld
+SELECT school_code, subject, suppression_flag,
+       enrollment_in_universe - coalesce(enrollment_with_data, 0) AS students_withheld
 FROM $school_subject_proficiency
 WHERE suppression_flag <> 'Complete'
 ORDER BY list_position(['No Data', 'Severely Suppressed', 'Partial'], suppression_flag), students_withheld DESC,

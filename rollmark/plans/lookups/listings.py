@@ -48,8 +48,11 @@ def school_captions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def school_size_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each school's students in grades 3 to 8, and the size bucket under which the reports count it."""
-    schools, students = Layers.current(spark, data_dir).mart.where(F.col("subject") == ELA), F.col("enrollment_in_universe")
-    return schools.select("school_code", students.alias("students"), bucket(students, SIZE_BOUNDS, SIZE_LABELS).alias("size_bucket"))
+    schools = Layers.current(spark, data_dir).mart.where(F.col("subject") == ELA)
+    students = F.col("enrollment_in_universe")
+    return schools.select(
+        "school_code", students.alias("students"), bucket(students, SIZE_BOUNDS, SIZE_LABELS).alias("size_bucket")
+    )
 
 
 def surprising_schools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +71,9 @@ def subject_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart in the order of a printed directory, with unnamed schools at the end."""
-    return Layers.current(spark, data_dir).mart.orderBy(*map(F.asc_nulls_last, ["district_name", "school_name", *MART_KEY]))
+    return Layers.current(spark, data_dir).mart.orderBy(
+        *map(F.asc_nulls_last, ["district_name", "school_name", *MART_KEY])
+    )
 
 
 def follow_up_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +87,9 @@ def typically_sized_schools(spark: SparkSession, data_dir: str, k: int = 10) ->
     """The Complete ELA schools whose size is nearest to the mean of such schools. Ties go to the lower code."""
     schools = with_stored_mart(Layers.current(spark, data_dir)).mart.where(is_complete() & (F.col("subject") == ELA))
     size = F.col("enrollment_in_universe")
-    measured = schools.select("school_code", "school_name", size, F.abs(size - schools.agg(F.avg(size)).scalar()).alias("gap"))
+    measured = schools.select(
+        "school_code", "school_name", size, F.abs(size - schools.agg(F.avg(size)).scalar()).alias("gap")
+    )
     return first_rows(measured, [F.col("gap"), F.col("school_code")], k, "place")
 
 

@@ -24,7 +24,8 @@ def results_per_agency_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of level, subject, grade and subgroup that are published at all."""
-    return Layers.current(spark, data_dir).stg_assessments.select("agency_type", "subject_raw", "grade", "subgroup").distinct()
+    staged = Layers.current(spark, data_dir).stg_assessments
+    return staged.select("agency_type", "subject_raw", "grade", "subgroup").distinct()
 
 
 def subject_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,9 @@ def publishers_per_subject(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """A name for each district code. Of several the least is taken, so that reruns agree."""
     totals = Layers.current(spark, data_dir).stg_assessments.where(F.col("agency_type") == DISTRICT)
-    return totals.groupBy(F.col("school_code").alias("district_code")).agg(F.min("district_name").alias("district_name"))
+    return totals.groupBy(F.col("school_code").alias("district_code")).agg(
+        F.min("district_name").alias("district_name")
+    )
 
 
 def statewide_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +85,9 @@ def unbalanced_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def advanced_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each result in scope: the share of its proficient students who are advanced; null if there are none."""
     share = F.col("pct_advanced") / F.nullif(F.col("pct_proficient"), F.lit(0.0))
-    return MART_SCOPE.results(Layers.current(spark, data_dir).stg_assessments).select(*CELL_KEY, share.alias("advanced_share"))
+    return MART_SCOPE.results(Layers.current(spark, data_dir).stg_assessments).select(
+        *CELL_KEY, share.alias("advanced_share")
+    )
 
 
 def results_per_school(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +101,8 @@ def revisions_per_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each enrollment row with the number of corrections delivered for its code, zero included."""
     feed = read_table(spark, data_dir, ASSESSMENT_REVISIONS)
     counts = feed.groupBy(F.col("full_code").alias("school_code")).agg(F.count("*").alias("n_revisions"))
-    return join_lookup(Layers.current(spark, data_dir).stg_enrollment.select("school_code"), counts, ["school_code"]).fillna(0)
+    codes = Layers.current(spark, data_dir).stg_enrollment.select("school_code")
+    return join_lookup(codes, counts, ["school_code"]).fillna(0)
 
 
 def name_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,9 @@ def grade_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_of_withheld_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each cell key without a rate this year: whether it was expected last year, and its rate then."""
     prior, current = _years(spark, data_dir).values()
-    earlier = prior.grade_sums().select(*CELL_KEY, F.lit(True).alias("was_expected"), reported_mean().alias("prior_rate"))
+    earlier = prior.grade_sums().select(
+        *CELL_KEY, F.lit(True).alias("was_expected"), reported_mean().alias("prior_rate")
+    )
     withheld = current.grade_sums().where(F.col("cells_with_data") == 0).select(*CELL_KEY)
     return withheld.join(earlier, list(CELL_KEY), "left").fillna(False)
 

@@ -1,7 +1,5 @@
 """Storing the layers that are tables and naming those that are views."""
 
-from dataclasses import replace
-
 from rollmark.plans.models.layers import LAYER_NAMES, RAW_ASSESSMENTS, RAW_ENROLLMENT, VIEW_NAMES, Layers
 from rollmark.plans.models.mart import MART
 from rollmark.session import run_together
@@ -9,18 +7,19 @@ from rollmark.sources.warehouse import Warehouse
 
 
 def store_raw(warehouse: Warehouse, layers: Layers) -> Layers:
-    """Replace both raw tables, and return the layers over the stored rows."""
+    """Open both inputs, replace both raw tables, and return the layers over the stored rows."""
+    assessments, enrollment = layers.raw_assessments, layers.raw_enrollment
     stored = run_together(
         warehouse.spark,
-        lambda: warehouse.replace(RAW_ASSESSMENTS, layers.raw_assessments),
-        lambda: warehouse.replace(RAW_ENROLLMENT, layers.raw_enrollment),
+        lambda: warehouse.replace(RAW_ASSESSMENTS, assessments),
+        lambda: warehouse.replace(RAW_ENROLLMENT, enrollment),
     )
     return Layers(*stored)
 
 
 def store_mart(warehouse: Warehouse, layers: Layers) -> Layers:
     """Replace the mart, and return the layers with the stored one."""
-    return replace(layers, stored_mart=warehouse.replace(MART, layers.rebuilt_mart))
+    return layers.with_mart(warehouse.replace(MART, layers.rebuilt_mart))
 
 
 def build_models(warehouse: Warehouse, layers: Layers) -> Layers:

@@ -4,9 +4,9 @@
     raw_enrollment  -> stg_enrollment  -> served_grades -> universe +-> cells -> mart
 """
 
-from collections.abc import Collection
-from dataclasses import dataclass, replace
-from functools import cached_property
+from collections.abc import Callable, Collection
+from copy import copy
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,34 +43,42 @@ LAYER_NAMES = tuple(LAYER_ATTRIBUTES)
 VIEW_NAMES = (STG_ASSESSMENTS, STG_ENROLLMENT, SERVED_GRADES, CELLS)
 
 
-@dataclass(frozen=True, eq=False)
 class Layers:
     """Lazy DataFrames over two raw tables. Where the mart has been stored, the stored rows are used."""
 
-    raw_assessments: DataFrame
-    raw_enrollment: DataFrame
     stored_mart: DataFrame | None = None
 
-    @classmethod
-    def current(cls, spark: SparkSession, data_dir: str) -> "Layers":
+    def __init__(self, raw_assessments: DataFrame, raw_enrollment: DataFrame):
+        self.raw_assessments = raw_assessments
+        self.raw_enrollment = raw_enrollment
+
+    @staticmethod
+    def current(spark: SparkSession, data_dir: str) -> "Layers":
         """This year's tables in a data folder."""
-        return cls(*(tables.read_table(spark, data_dir, name) for name in (tables.RAW_ASSESSMENTS, tables.RAW_ENROLLMENT)))
+        read = partial(tables.read_table, spark, data_dir)
+        return _FolderLayers(read, tables.RAW_ASSESSMENTS, tables.RAW_ENROLLMENT)
 
-    @classmethod
-    def prior(cls, spark: SparkSession, data_dir: str) -> "Layers":
+    @staticmethod
+    def prior(spark: SparkSession, data_dir: str) -> "Layers":
         """Last year's tables in a data folder."""
-        names = (tables.PRIOR_ASSESSMENTS, tables.PRIOR_ENROLLMENT)
-        return cls(*(tables.read_table(spark, data_dir, name) for name in names))
+        read = partial(tables.read_table, spark, data_dir)
+        return _FolderLayers(read, tables.PRIOR_ASSESSMENTS, tables.PRIOR_ENROLLMENT)
 
-    @classmethod
-    def loaded(cls, warehouse: Warehouse) -> "Layers":
+    @staticmethod
+    def loaded(warehouse: Warehouse) -> "Layers":
         """The raw tables of a warehouse, whether or not a mart has been built from them."""
-        return cls(warehouse.read(RAW_ASSESSMENTS), warehouse.read(RAW_ENROLLMENT))
+        return Layers(warehouse.read(RAW_ASSESSMENTS), warehouse.read(RAW_ENROLLMENT))
 
-    @classmethod
-    def built(cls, warehouse: Warehouse) -> "Layers":
+    @staticmethod
+    def built(warehouse: Warehouse) -> "Layers":
         """The raw tables and the stored mart of a warehouse."""
-        return replace(cls.loaded(warehouse), stored_mart=warehouse.read(MART))
+        return Layers.loaded(warehouse).with_mart(warehouse.read(MART))
+
+    def with_mart(self, stored_mart: DataFrame) -> "Layers":
+        """The same layers, with the given rows as their mart."""
+        layers = copy(self)
+        layers.stored_mart = stored_mart
+        return layers
 
     @property
     def spark(self) -> SparkSession:
@@ -119,7 +127,9 @@ class Layers:
 
         Cells that differ only in enrollment are one row, which has their summed enrollment and number of `COPIES`.
         """
-        expected = self.universe.groupBy(*CELL_KEY).agg(F.sum("enrollment").alias("enrollment"), F.count("*").alias("n"))
+        expected = self.universe.groupBy(*CELL_KEY).agg(
+            F.sum("enrollment").alias("enrollment"), F.count("*").alias("n")
+        )
         results = self.results.groupBy(*CELL_KEY, *names, "pct_proficient").count()
         cells = coverage.flag_missing(expected, results, CELL_KEY, "pct_proficient")
         matches = F.coalesce("count", F.lit(1))
@@ -176,3 +186,18 @@ class Layers:
     def _tallies(self, credible_only: bool) -> tuple[DataFrame, DataFrame]:
         results = self.credible_results if credible_only else self.results
         return expected_tallies(self.head_counts), SCHOOL_GRID.observed(results)
+
+
+class _FolderLayers(Layers):
+    """Layers that open each raw table on first use, so that a question about one does not need the other."""
+
+    def __init__(self, read: Callable[[str], DataFrame], assessments: str, enrollment: str):
+        self._read, self._assessments, self._enrollment = read, assessments, enrollment
+
+    @cached_property
+    def raw_assessments(self) -> DataFrame:
+        return self._read(self._assessments)
+
+    @cached_property
+    def raw_enrollment(self) -> DataFrame:
+        return self._read(self._enrollment)

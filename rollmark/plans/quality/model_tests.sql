@@ -4,7 +4,8 @@ mart_tests(test_name, column_names, failures) AS (
     SELECT 'not_null', 'school_code', count(*) - count(school_code) FROM mart
     UNION ALL SELECT 'not_null', 'subject', count(*) - count(subject) FROM mart
     UNION ALL SELECT 'not_null', 'suppression_flag', count(*) - count(suppression_flag) FROM mart
-    UNION ALL SELECT 'accepted_values', 'subject', count(DISTINCT subject) FROM mart WHERE subject NOT IN ('ELA', 'Math')
+    UNION ALL SELECT 'accepted_values', 'subject', count(DISTINCT subject)
+    FROM mart WHERE subject NOT IN ('ELA', 'Math')
     UNION ALL SELECT 'accepted_values', 'suppression_flag', count(DISTINCT suppression_flag) FROM mart
               WHERE suppression_flag NOT IN ('Complete', 'Partial', 'Severely Suppressed', 'No Data')
     UNION ALL SELECT 'accepted_range', 'pct_proficient', count(*) FROM mart

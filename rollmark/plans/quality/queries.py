@@ -7,18 +7,17 @@ from rollmark.functions.tiers import TIERS
 from rollmark.operators import checks, profiles
 from rollmark.operators.reconcile import size_of
 from rollmark.operators.reshape import stack
-from rollmark.plans.models.build import build_models, store_raw, with_stored_mart
+from rollmark.plans.models.build import build_models, store_mart, store_raw, with_stored_mart
 from rollmark.plans.models.layers import (
     CELLS,
     LAYER_NAMES,
     RAW_ASSESSMENTS,
     RAW_ENROLLMENT,
     STG_ASSESSMENTS,
-    STG_ENROLLMENT,
     Layers,
 )
 from rollmark.plans.models.mart import MART, is_complete
-from rollmark.plans.quality import rules
+from rollmark.plans.quality import nulls, rules
 from rollmark.plans.quality.declared import run_tests
 from rollmark.plans.quality.verification import Expectations, existing_layers, verify
 from rollmark.schools import (
@@ -72,14 +71,11 @@ def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls in the columns that identify a row. `checks.null_rows` lists the rows behind a count."""
-    layers = Layers.current(spark, data_dir)
-    required = {
-        STG_ENROLLMENT: ["school_code"],
-        MART.name: [*MART_KEY, "suppression_flag"],
-        STG_ASSESSMENTS: ["school_code", "agency_type", "subject_raw", "grade", "subgroup"],
-    }
-    return stack({model: profiles.null_counts(layers.named(model), columns) for model, columns in required.items()}, "model")
+    """Count the nulls in the columns that identify a row, and store the offending rows."""
+    warehouse = Warehouse.temporary(spark)
+    layers = store_mart(warehouse, Layers.current(spark, data_dir))
+    nulls.keep_offenders(warehouse, "not_null", nulls.required_column_offenders(layers))
+    return nulls.required_column_counts(layers)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +88,9 @@ def check_unique_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers.current(spark, data_dir)
     staged = layers.stg_assessments.withColumnRenamed("subject_raw", "subject")
     repeats = {
-        STG_ASSESSMENTS: checks.repeated_combinations(staged, ["school_code", "agency_type", "subject", "grade", "subgroup"]),
+        STG_ASSESSMENTS: checks.repeated_combinations(
+            staged, ["school_code", "agency_type", "subject", "grade", "subgroup"]
+        ),
         CELLS: checks.repeated_combinations(layers.countable(CELLS, CELL_KEY), CELL_KEY),
         MART.name: checks.repeated_combinations(layers.mart, MART_KEY),
     }
@@ -106,7 +104,9 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
         MART.name: {"subject": SUBJECTS, "suppression_flag": TIERS},
         STG_ASSESSMENTS: {"agency_type": AGENCY_TYPES, "subject_raw": PUBLISHED_SUBJECTS, "grade": PUBLISHED_GRADES},
     }
-    return stack({model: checks.unaccepted_values(layers.named(model), lists) for model, lists in accepted.items()}, "model")
+    return stack(
+        {model: checks.unaccepted_values(layers.named(model), lists) for model, lists in accepted.items()}, "model"
+    )
 
 
 def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +117,11 @@ def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_null_iff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Breaches, in each direction, of the rules that say when a column is null."""
-    return rules.null_rule_counts(Layers.current(spark, data_dir))
+    """Count, in each direction, the breaches of the rules on nulls, and store the offending rows."""
+    warehouse = Warehouse.temporary(spark)
+    layers = store_mart(warehouse, Layers.current(spark, data_dir))
+    nulls.keep_offenders(warehouse, "null_iff", nulls.null_rule_offenders(layers))
+    return nulls.null_rule_counts(layers)
 
 
 def check_domain_complete(spark: SparkSession, data_dir: str) -> DataFrame:

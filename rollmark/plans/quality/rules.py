@@ -1,4 +1,4 @@
-"""Rules on the mart that go beyond single columns."""
+"""Rules on the tiers of the mart."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,28 +15,11 @@ from rollmark.functions.tiers import (
     tier_counts,
 )
 from rollmark.operators import profiles
-from rollmark.operators.reshape import stack, union_all
-from rollmark.plans.models.layers import Layers
+from rollmark.operators.reshape import stack
 from rollmark.plans.models.mart import coverage_bases
-from rollmark.schools import SCHOOL
 from rollmark.sources.scratch import materialize
 
 
-def null_rule_counts(layers: Layers) -> DataFrame:
-    """Breaches of the four rules that say when a column is null."""
-    staged_rules = {
-        "score_pair": ("pct_advanced", F.col("pct_proficient_only").isNull()),
-        "total_name": ("school_name", F.col("agency_type") != SCHOOL),
-    }
-    return union_all(
-        [
-            profiles.null_iff_counts(layers.mart, {"mart_rate": ("pct_proficient", F.col("suppression_flag") == NO_DATA)}),
-            profiles.null_iff_counts(layers.folded_cells(), {"cell_rate": ("pct_proficient", F.col("is_suppressed"))}),
-            profiles.null_iff_counts(layers.stg_assessments, staged_rules),
-        ]
-    )
-
-
 def tier_rule_counts(mart: DataFrame) -> DataFrame:
     """Rows that contradict their tier, by grades as the tiers are defined and, for comparison, by students."""
     threshold = PARTIAL_FROM_PCT / 100
@@ -50,7 +33,9 @@ def tier_rule_counts(mart: DataFrame) -> DataFrame:
             NO_DATA: ratio == 0,
         }
         rules += [
-            profiles.Implication({"suppression_flag": tier, "basis": basis}, F.col("suppression_flag") == tier, conclusion)
+            profiles.Implication(
+                {"suppression_flag": tier, "basis": basis}, F.col("suppression_flag") == tier, conclusion
+            )
             for tier, conclusion in conclusions.items()
         ]
     return profiles.implication_counts(mart, rules)

@@ -91,7 +91,9 @@ class Verification:
     def report(self, spark: SparkSession) -> DataFrame:
         """One row per check."""
         rows = [(number, name, *finding) for number, (name, finding) in enumerate(self.findings.items(), start=1)]
-        return small_table(spark, rows, "check_no int, check_name string, passed boolean, observed bigint, detail string")
+        return small_table(
+            spark, rows, "check_no int, check_name string, passed boolean, observed bigint, detail string"
+        )
 
 
 def existing_layers(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -116,7 +118,7 @@ def verify(warehouse: Warehouse, expected: Expectations) -> Verification:
     outcomes = run_together(warehouse.spark, *(partial(run, group) for group in groups))
     names = chain.from_iterable(group.names for group in groups)
     verification = Verification(dict(zip(names, chain.from_iterable(outcomes), strict=True)))
-    logger.info(verification.summary())
+    logger.log(logging.INFO if verification.passed else logging.WARNING, verification.summary())
     return verification
 
 
@@ -126,7 +128,9 @@ def _check_groups(expected: Expectations) -> list[CheckGroup]:
     return [
         *(CheckGroup([f"{name} exists"], [name], lambda _: [Finding(True)]) for name in LAYER_NAMES),
         *(CheckGroup([f"{name} has {n} rows"], [name], partial(_size, equals=n)) for name, n in raw_rows.items()),
-        CheckGroup([f"mart exceeds {expected.mart_rows_above} rows"], [mart], partial(_size, above=expected.mart_rows_above)),
+        CheckGroup(
+            [f"mart exceeds {expected.mart_rows_above} rows"], [mart], partial(_size, above=expected.mart_rows_above)
+        ),
         CheckGroup(["mart has one row per school and subject"], [mart], _grain),
         CheckGroup(
             [
@@ -145,7 +149,9 @@ def _check_groups(expected: Expectations) -> list[CheckGroup]:
             partial(_matches, least_pct=expected.least_match_pct),
         ),
         CheckGroup([f"school codes have {SCHOOL_CODE_LENGTH} characters"], [STG_ENROLLMENT], _key_lengths),
-        CheckGroup([f"{school} has a row per subject", f"{school} is Complete"], [mart], partial(_spot_check, name=school)),
+        CheckGroup(
+            [f"{school} has a row per subject", f"{school} is Complete"], [mart], partial(_spot_check, name=school)
+        ),
     ]
 
 
@@ -194,5 +200,6 @@ def _key_lengths(enrollment: DataFrame) -> list[Finding]:
 
 
 def _spot_check(mart: DataFrame, name: str) -> list[Finding]:
-    n_rows, n_incomplete = mart.where(F.col("school_name") == name).agg(F.count("*"), F.count_if(~is_complete())).first()
+    school = mart.where(F.col("school_name") == name)
+    n_rows, n_incomplete = school.agg(F.count("*"), F.count_if(~is_complete())).first()
     return [Finding(n_rows == len(SUBJECTS), n_rows, f"{n_rows} rows"), _no_offenders(n_incomplete)]

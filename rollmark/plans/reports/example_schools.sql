@@ -8,7 +8,8 @@ WITH ela AS (
     FROM ela
     WHERE suppression_flag = 'Complete' AND enrollment_in_universe > 100
 )
-SELECT place AS position, (row_number() OVER (PARTITION BY place ORDER BY round(score, 9), school_code))::INT AS pick_no,
+SELECT place AS position, (row_number()
+    OVER (PARTITION BY place ORDER BY round(score, 9), school_code))::INT AS pick_no,
        school_code, school_name, district_name, round(rate + sign(rate) * 1e-9, 1) AS pct_prof,
        enrollment_in_universe AS enrollment
 FROM scored

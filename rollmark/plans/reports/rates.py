@@ -64,7 +64,9 @@ def examples(mart: DataFrame, subject: str = ELA, larger_than: int = 100, picks:
         scored = eligible.withColumn("score", comparable(score))
         return first_rows(scored, [F.col("score"), F.col("school_code")], picks, "pick_no")
 
-    chosen = stack({"TOP": lowest_by(-rate), "MEDIAN": lowest_by(F.abs(rate - median)), "BOTTOM": lowest_by(rate)}, "position")
+    chosen = stack(
+        {"TOP": lowest_by(-rate), "MEDIAN": lowest_by(F.abs(rate - median)), "BOTTOM": lowest_by(rate)}, "position"
+    )
     return chosen.select(
         "position",
         "pick_no",
@@ -85,8 +87,9 @@ def histogram(mart: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
         edges = [(rate < 0, -1), (rate > 100, bins), (rate == 100, bins - 1)]
         return first_match(edges, F.floor(rate / (100 / bins))).cast("int")
 
-    ladder = value_ladder(mart, ["subject"], comparable(F.col("pct_proficient"))).withColumn("bin", bin_of(F.col("value")))
-    subjects = ladder.groupBy("subject").agg(
+    ladder = value_ladder(mart, ["subject"], comparable(F.col("pct_proficient")))
+    binned = ladder.withColumn("bin", bin_of(F.col("value")))
+    subjects = binned.groupBy("subject").agg(
         F.array(*(total(F.when(F.col("bin") == number, F.col("n"))) for number in range(-1, bins + 1))).alias("counts"),
         comparable(quantile(0.5)).alias("median"),
     )

@@ -14,7 +14,8 @@ from rollmark.schools import ELA, SIZE_BOUNDS, SIZE_LABELS
 def schools_per_tier(mart: DataFrame) -> DataFrame:
     """Schools per tier and subject, with the tier's share of the subject."""
     counted = shares(mart, "suppression_flag", ["subject"]).drop("weight")
-    return counted.withColumnsRenamed({"n": "n_schools", "pct": "pct_of_subject"}).orderBy("subject", "suppression_flag")
+    named = counted.withColumnsRenamed({"n": "n_schools", "pct": "pct_of_subject"})
+    return named.orderBy("subject", "suppression_flag")
 
 
 def rows_per_tier(mart: DataFrame) -> DataFrame:

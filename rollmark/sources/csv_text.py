@@ -11,10 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollmark.sources.delivery import Delivery, text_lines
+from rollmark.sources.delivery import Delivery, without_byte_order_mark
 from rollmark.sources.scratch import materialize
 
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 LARGE_FILE_BYTES = 64 * 2**20
 
 # A quote opens only at the start of a field. Possessive quantifiers keep long fields off the regex engine's stack.
@@ -28,15 +27,15 @@ HeaderReader = Callable[[Column], Sequence[Column]]
 
 @dataclass(frozen=True, eq=False)
 class CsvFiles:
-    """CSV files: `small` ones as rows of (file_name, content), and `large` ones by path."""
+    """CSV files: `small` ones as rows of (file_name, content), and the numbered lines of any large ones."""
 
     small: DataFrame
-    large: Sequence[str] = ()
+    large_file_lines: DataFrame | None = None
 
     @classmethod
     def of(cls, delivery: Delivery, large_file_bytes: int = LARGE_FILE_BYTES) -> "CsvFiles":
         """The files of a delivery."""
-        return cls(delivery.files(max_bytes=large_file_bytes), delivery.paths_larger_than(large_file_bytes))
+        return cls(delivery.files(max_bytes=large_file_bytes), delivery.lines_of_larger_files(large_file_bytes))
 
     def records(self, read_header: HeaderReader) -> DataFrame:
         """One row per `record` below a header, with its `fields` and with what `read_header` derives once per file.
@@ -44,8 +43,8 @@ class CsvFiles:
         Empty lines are no records. Every file has at least one row, if need be with a null record.
         """
         records = _records_by_file(self.small, read_header)
-        if self.large:
-            records = records.unionByName(_records_by_line(text_lines(self.small.sparkSession, self.large), read_header))
+        if self.large_file_lines is not None:
+            records = records.unionByName(_records_by_line(self.large_file_lines, read_header))
         return records.withColumn("fields", _computed_once(_fields_of(F.col("record"))))
 
 
@@ -71,13 +70,13 @@ def _names_in(header_record: Column) -> Column:
 
 def _records_by_file(files: DataFrame, read_header: HeaderReader) -> DataFrame:
     """Cut each file up within one task, without a shuffle. Only those with a quoted line break need the pattern."""
-    content, text = F.col("content").cast("string"), F.col("text")
-    unmarked = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    text = F.col("text")
     quoted_breaks = F.filter(F.split(text, '"'), lambda piece, place: (place % 2 == 1) & piece.contains("\n"))
     lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
     records = F.when(F.size(quoted_breaks) == 0, lines).otherwise(F.regexp_extract_all(text, F.lit(RECORD), 0))
 
-    cut = files.select("file_name", unmarked.alias("text")).select("file_name", _computed_once(records).alias("records"))
+    texts = files.select("file_name", without_byte_order_mark(F.col("content")).alias("text"))
+    cut = texts.select("file_name", _computed_once(records).alias("records"))
     described = cut.withColumn("names", _names_in(F.get("records", 0))).select(
         "file_name", *read_header(F.col("names")), F.slice("records", 2, F.size("records")).alias("record")
     )
@@ -91,8 +90,8 @@ def _records_by_line(lines: DataFrame, read_header: HeaderReader) -> DataFrame:
     files = records.groupBy("file_name").agg(
         F.min(filled).alias("first"), F.count(filled).alias("n"), _names_in(F.min_by("record", filled)).alias("names")
     )
-    # One short row per large file, of which the caller already holds the list.
-    headers = F.broadcast(files.select("file_name", "first", "n", *read_header(F.col("names"))))
+    # Stored, so that Spark knows how small the headers are before it decides whether to shuffle the records again.
+    headers = materialize(files.select("file_name", "first", "n", *read_header(F.col("names"))))
     below_header = F.when(F.col("place") > F.col("first"), F.col("record"))
     stands_for_file = (F.col("place") == 1) & (F.col("n") <= 1)
     kept = records.join(headers, "file_name").where(below_header.isNotNull() | stands_for_file)
@@ -112,8 +111,11 @@ def _stitch(lines: DataFrame) -> DataFrame:
 
     in_block = Window.partitionBy(*block).orderBy("line_id")
     counted = lines.withColumns(
-        # A block has fewer lines than twice its bytes, so places rise through the file.
-        {"before": F.sum("odd").over(in_block) - F.col("odd"), "place": 2 * F.col("block") + F.row_number().over(in_block)}
+        # A block has fewer lines than twice its length, so places rise through the file.
+        {
+            "before": F.sum("odd").over(in_block) - F.col("odd"),
+            "place": 2 * F.col("block") + F.row_number().over(in_block),
+        }
     ).join(blocks.select(*block, earlier_blocks.alias("offset")), block)
     odd_before = F.col("offset") + F.col("before")
     stands_alone = (odd_before % 2 == 0) & (F.col("odd") == 0)
@@ -124,5 +126,7 @@ def _stitch(lines: DataFrame) -> DataFrame:
 
     line = F.col("line")
     record = F.nullif(F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line), F.lit(""))
-    whole, stitched = (rows.select("file_name", "place", record.alias("record")) for rows in (counted.where(stands_alone), joined))
+    whole, stitched = (
+        rows.select("file_name", "place", record.alias("record")) for rows in (counted.where(stands_alone), joined)
+    )
     return whole.unionByName(stitched)

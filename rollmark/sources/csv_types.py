@@ -47,4 +47,6 @@ def read_csv_inferred(spark: SparkSession, path: str, quoted_line_breaks: bool =
     columns = {name: F.col(f"`{name.replace('`', '``')}`") for name in text.columns}
     widths = text.agg(*(F.max(type_width(column)) for column in columns.values())).first()
     types = [TYPES[width] if width else "string" for width in widths]
-    return text.select(*(column.cast(kind).alias(name) for (name, column), kind in zip(columns.items(), types, strict=True)))
+    return text.select(
+        *(column.cast(kind).alias(name) for (name, column), kind in zip(columns.items(), types, strict=True))
+    )

@@ -1,10 +1,14 @@
-"""A folder of delivered files, loose or bundled, as rows of (file_name, content)."""
+"""A folder of delivered files, loose or bundled, as rows of (file_name, content).
+
+A text file too large for one task comes as rows of (file_name, block, line_id, line) instead. `block` is where a run
+of lines starts in its file, in bytes or in lines, and `line_id` rises within the block.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -13,6 +17,7 @@ from rollmark.sources import paths
 
 BUNDLE_SCHEMA = "file_name string, file_text string, file_bytes binary"
 FOLDER_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+LINES_PER_BLOCK = 100_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,8 +32,8 @@ class LooseFiles:
     def open(cls, spark: SparkSession, folder: str) -> "LooseFiles":
         """Spark lists files of zero bytes but does not read them. They are noted here, so that they get reported."""
         scan = _scan_files(spark, [folder])
-        listed = small_table(spark, [(unquote(uri.rpartition("/")[2]),) for uri in scan.inputFiles()], "file_name string")
-        return cls(folder, scan, listed.join(scan, "file_name", "left_anti"))
+        names = [(unquote(uri.rpartition("/")[2]),) for uri in scan.inputFiles()]
+        return cls(folder, scan, small_table(spark, names, "file_name string").join(scan, "file_name", "left_anti"))
 
     def names(self) -> DataFrame:
         """The `file_name` of every file, without reading any."""
@@ -39,9 +44,20 @@ class LooseFiles:
         limited = self.scan if max_bytes is None else self.scan.where(F.col("length") <= max_bytes)
         return limited.select("file_name", "content").union(self.empty_names.withColumn("content", F.lit(b"")))
 
-    def paths_larger_than(self, n_bytes: int) -> list[str]:
-        """The files that `files` leaves out: a part of the listing that Spark holds for any read."""
-        return [path for (path,) in self.scan.where(F.col("length") > n_bytes).select("path").collect()]
+    def lines_of_larger_files(self, n_bytes: int) -> DataFrame | None:
+        """The lines of the text files that `files` leaves out, if there are any, read in blocks by many tasks.
+
+        Their paths are a part of the listing that Spark holds for any read.
+        """
+        larger = self.scan.where(F.col("length") > n_bytes).select("path").collect()
+        if not larger:
+            return None
+        return self.scan.sparkSession.read.text([paths.literal(path) for (path,) in larger], lineSep="\n").select(
+            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line_id"),
+            F.col("value").alias("line"),
+        )
 
     def arrivals(self, reader: DataStreamReader) -> DataFrame:
         """A stream that announces each file once. Its batches are for `arrived`."""
@@ -73,14 +89,20 @@ class BundledFiles:
         return self.scan.select("file_name")
 
     def files(self, max_bytes: int | None = None) -> DataFrame:
-        """Every file, dealt out to all cores if the scan has fewer tasks. What fits a row is never too large."""
-        files = self.scan.select("file_name", F.coalesce("file_bytes", F.col("file_text").cast("binary")).alias("content"))
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        return files.repartition(cores, "file_name") if files.rdd.getNumPartitions() < cores else files
-
-    def paths_larger_than(self, n_bytes: int) -> list[str]:
-        """None, since `files` leaves nothing out."""
-        return []
+        """Every file of at most `max_bytes`, dealt out to all cores if the scan has fewer tasks."""
+        files = self.scan.select("file_name", _bundled_content().alias("content"))
+        limited = files if max_bytes is None else files.where(F.length("content") <= max_bytes)
+        cores = self.scan.sparkSession.sparkContext.defaultParallelism
+        return limited.repartition(cores, "file_name") if self.scan.rdd.getNumPartitions() < cores else limited
+
+    def lines_of_larger_files(self, n_bytes: int) -> DataFrame | None:
+        """The lines of the text files that `files` leaves out, if there are any, in blocks for many tasks."""
+        larger = self.scan.where(F.length(_bundled_content()) > n_bytes)
+        if not larger.count():
+            return None
+        text = without_byte_order_mark(_bundled_content())
+        lines = larger.select("file_name", F.posexplode(F.split(text, "\n")).alias("line_id", "line"))
+        return lines.withColumn("block", (F.col("line_id") - F.col("line_id") % LINES_PER_BLOCK).cast("long"))
 
     def arrivals(self, reader: DataStreamReader) -> DataFrame:
         """A stream that announces each file once. Its batches are for `arrived`."""
@@ -103,17 +125,14 @@ def open_delivery(spark: SparkSession, folder: str) -> Delivery:
     return LooseFiles.open(spark, folder)
 
 
-def text_lines(spark: SparkSession, file_paths: Sequence[str]) -> DataFrame:
-    """The lines of text files, read in blocks by many tasks.
+def without_byte_order_mark(content: Column) -> Column:
+    """The bytes of a UTF-8 file as text."""
+    text = content.cast("string")
+    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
 
-    `block` is the byte offset at which a line's block starts, and `line_id` rises within the block.
-    """
-    return spark.read.text(list(map(paths.literal, file_paths)), lineSep="\n").select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line"),
-    )
+
+def _bundled_content() -> Column:
+    return F.coalesce("file_bytes", F.col("file_text").cast("binary"))
 
 
 def _scan_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:

@@ -17,7 +17,8 @@ def scan_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_workbooks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The typed rows of the enrollment sheet of all workbooks. With `strict`, a missing sheet is an error."""
-    return decode_enrollment(open_delivery(spark, table_path(data_dir, ENROLLMENT_WORKBOOKS)).files(), strict=strict).rows()
+    workbooks = open_delivery(spark, table_path(data_dir, ENROLLMENT_WORKBOOKS))
+    return decode_enrollment(workbooks.files(), strict=strict).rows()
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

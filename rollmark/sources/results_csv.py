@@ -30,7 +30,7 @@ RESULTS_LAYOUT = Layout(
 
 
 def _read_header(header: Column) -> list[Column]:
-    """Why the whole file is rejected, if it is; its number of fields; and each column's place under the column's name."""
+    """The reason to reject the whole file, its number of fields, and under each column's name its place."""
     reason = first_match([(header.isNull(), UNREADABLE), (~RESULTS_LAYOUT.accepts(header), BAD_HEADER)])
     places = [index.alias(column) for column, index in RESULTS_LAYOUT.indexes(header).items()]
     return [reason.alias("reason"), F.array_size(header).alias("width"), *places]

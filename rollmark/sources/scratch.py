@@ -24,7 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return paths.child(shared_folder(spark), f"rollmark-{spark.sparkContext.applicationId}", f"{purpose}-{uuid.uuid4()}")
+    return paths.child(
+        shared_folder(spark), f"rollmark-{spark.sparkContext.applicationId}", f"{purpose}-{uuid.uuid4()}"
+    )
 
 
 def materialize(df: DataFrame) -> DataFrame:

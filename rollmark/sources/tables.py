@@ -1,7 +1,16 @@
 """The input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType, DataType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    BinaryType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from rollmark.sources import paths
 
@@ -31,7 +40,9 @@ RESULT_SCORES = ("below_basic", "basic", "proficient", "advanced", "indicator_va
 HEAD_COUNTS = ("gr_03", "gr_04", "gr_05", "gr_06", "gr_07", "gr_08", "gr_09", "gr_10", "as_gr_11", "gr_12")
 
 RESULTS_SCHEMA = StructType(_fields(StringType(), *RESULT_LABELS) + _fields(DoubleType(), *RESULT_SCORES))
-ENROLLMENT_SCHEMA = StructType(_fields(StringType(), "district_code") + _fields(DoubleType(), "site_code", *HEAD_COUNTS))
+ENROLLMENT_SCHEMA = StructType(
+    _fields(StringType(), "district_code") + _fields(DoubleType(), "site_code", *HEAD_COUNTS)
+)
 REVISIONS_SCHEMA = StructType(
     _fields(LongType(), "revision_id")
     + _fields(TimestampType(), "issued_at", "received_at")

@@ -13,6 +13,7 @@ Nothing is ever deleted here; `superseded` lists what a retention job may remove
 import re
 import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,14 @@ class Table:
     key: tuple[str, ...] = ()
 
 
+class _Attempt(NamedTuple):
+    """One write to a table, finished or not."""
+
+    folder: str
+    number: int
+    label: str
+
+
 class Warehouse:
     """Reads and writes the tables below one root folder."""
 
@@ -73,9 +82,9 @@ class Warehouse:
         Returns the added rows as stored.
         """
         label = label or uuid.uuid4().hex
-        for folder, written_label in self._attempts(table):
-            if written_label == label and self._finished(folder):
-                return self._scan([folder])
+        for attempt in self._attempts(table):
+            if attempt.label == label and self._finished(attempt.folder):
+                return self._scan([attempt.folder])
         if table.key and len(self.folders(table)) > UPSERTS_BEFORE_REWRITE:
             self.replace(table, self.read(table))
         return self._write(table, rows, label)
@@ -83,7 +92,7 @@ class Warehouse:
     def folders(self, table: Table) -> list[str]:
         """The folders that make up the table, oldest first."""
         current = []
-        for folder, label in reversed(self._attempts(table)):
+        for folder, _, label in reversed(self._attempts(table)):
             if self._finished(folder):
                 current.append(folder)
                 if label == WHOLE:
@@ -93,23 +102,27 @@ class Warehouse:
     def superseded(self, table: Table) -> list[str]:
         """The folders older than the table's current contents."""
         current = self.folders(table)
-        return [folder for folder, _ in self._attempts(table) if current and folder < current[0]]
+        return [attempt.folder for attempt in self._attempts(table) if current and attempt.folder < current[0]]
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside the tables it feeds, so that they are moved together."""
         return paths.child(self.root, "_checkpoints", stream)
 
-    def _attempts(self, table: Table) -> list[tuple[str, str]]:
+    def has_checkpoint(self, stream: str) -> bool:
+        """Whether a stream has been started here before."""
+        return paths.exists(self.spark, self.checkpoint(stream))
+
+    def _attempts(self, table: Table) -> list[_Attempt]:
         home = paths.child(self.root, table.name)
         names = map(FOLDER_NAME.fullmatch, paths.names_in(self.spark, home))
-        return [(paths.child(home, name[0]), name["label"]) for name in names if name]
+        return [_Attempt(paths.child(home, name[0]), int(name["number"]), name["label"]) for name in names if name]
 
     def _finished(self, folder: str) -> bool:
         return folder in self._schemas or paths.exists(self.spark, paths.child(folder, "_SUCCESS"))
 
     def _write(self, table: Table, rows: DataFrame, label: str) -> DataFrame:
-        numbers = [int(FOLDER_NAME.fullmatch(folder.rpartition("/")[2])["number"]) for folder, _ in self._attempts(table)]
-        folder = paths.child(self.root, table.name, f"{max(numbers, default=0) + 1:08d}-{label}")
+        number = 1 + max((attempt.number for attempt in self._attempts(table)), default=0)
+        folder = paths.child(self.root, table.name, f"{number:08d}-{label}")
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         self._schemas[folder] = rows.schema
         return self._scan([folder])

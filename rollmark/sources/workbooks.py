@@ -42,7 +42,9 @@ ENROLLMENT_LAYOUT = Layout(
 
 def sheet_rows(files: DataFrame, sheet: str, strict: bool = False) -> DataFrame:
     """The untyped rows of one sheet of every workbook; see `xlsx.decode_batches`."""
-    return files.mapInArrow(partial(xlsx.decode_batches, sheet=sheet, strict=strict), from_arrow_schema(xlsx.SHEET_ROWS))
+    return files.mapInArrow(
+        partial(xlsx.decode_batches, sheet=sheet, strict=strict), from_arrow_schema(xlsx.SHEET_ROWS)
+    )
 
 
 def number_in(cell: Column) -> Column:

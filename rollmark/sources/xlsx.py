@@ -19,7 +19,9 @@ NUMBER, TEXT, OTHER = "number", "text", "other"
 CELL_KINDS = {"n": NUMBER, "s": TEXT, "inlineStr": TEXT, "str": TEXT}
 
 # What a damaged archive, a missing part or malformed XML can raise.
-DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
+DAMAGE = (
+    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError
+)
 
 SHEET_ROWS = pa.schema(
     [
@@ -76,7 +78,8 @@ def _file_rows(name: str, content: bytes, sheet: str, strict: bool) -> list[dict
         return [{"file_name": name, "is_readable": True}]
     header = rows.pop(1, {})
     file = {"file_name": name, "is_readable": True, "header": [text for _, text in header.values()]}
-    return [file] + [{**file, "sheet_row": number, "cells": list(map(cells.get, header))} for number, cells in rows.items()]
+    lines = [{**file, "sheet_row": number, "cells": list(map(cells.get, header))} for number, cells in rows.items()]
+    return [file, *lines]
 
 
 def _filled_rows(rows: Iterable[ElementTree.Element], shared: list[str]) -> dict[int, dict[int, Cell]]:

@@ -1,6 +1,7 @@
 """Reading folders as streams and writing their micro-batches exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,6 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from rollmark.sources import paths
-from rollmark.sources.scratch import materialize
 from rollmark.sources.warehouse import Warehouse
 
 BatchWriter = Callable[[DataFrame, str], object]
@@ -57,9 +57,24 @@ def write_rows(rows: DataFrame, warehouse: Warehouse, name: str, pace: Pace, wri
 def write_updates(groups: DataFrame, warehouse: Warehouse, name: str, pace: Pace, write: BatchWriter) -> StreamingQuery:
     """Start a stream that hands the changed groups of a streaming aggregate to `write`.
 
-    Spark commits state while a batch is read, so each batch is read exactly once and in full, whatever `write` does.
+    Spark commits state while a batch is read, so each batch is read in full, whatever `write` does.
     """
-    return write_rows(groups, warehouse, name, pace, lambda batch, label: write(materialize(batch), label))
+
+    def write_changed(batch: DataFrame, label: str) -> None:
+        with held(batch) as changed:
+            write(changed, label)
+
+    return write_rows(groups, warehouse, name, pace, write_changed)
+
+
+@contextmanager
+def held(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once for several readers. It keeps its lineage, so what a lost executor held is recomputed."""
+    try:
+        batch.persist().count()
+        yield batch
+    finally:
+        batch.unpersist()
 
 
 def await_all(*streams: StreamingQuery) -> None:

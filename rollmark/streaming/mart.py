@@ -20,35 +20,41 @@ from rollmark.sources.tables import RESULTS_SCHEMA, REVISIONS_SCHEMA
 from rollmark.sources.warehouse import Table, Warehouse
 from rollmark.streaming.batches import CATCH_UP, Pace, stream_parquet, write_rows, write_updates
 
+RESULTS_STREAM = "results"
+REVISIONS_STREAM = "revisions"
+
 UNREVISED_RESULTS = Table("unrevised_results")
 INVALID_REVISIONS = Table("quarantine/streamed_revisions")
 
 
-def follow_results(warehouse: Warehouse, results_folder: str, enrollment: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
+def follow_results(
+    warehouse: Warehouse, results_folder: str, enrollment: DataFrame, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Keep the mart equal to a build over the results seen so far. It starts out with every school as No Data."""
     results = stream_parquet(warehouse.spark, results_folder, RESULTS_SCHEMA, pace)
     expected = Layers(small_table(warehouse.spark, [], RESULTS_SCHEMA), enrollment)
-    if not warehouse.exists(MART):
+    if not warehouse.has_checkpoint(RESULTS_STREAM):
         warehouse.replace(MART, expected.mart)
 
     def update(changed: DataFrame, label: str) -> None:
         warehouse.add(MART, school_mart(having_keys(expected.head_counts, changed, MART_KEY), changed), label)
 
     tallies = SCHOOL_GRID.observed(MART_SCOPE.results(stage_assessments(results)))
-    return write_updates(tallies, warehouse, "results", pace, update)
+    return write_updates(tallies, warehouse, RESULTS_STREAM, pace, update)
 
 
-def follow_revisions(warehouse: Warehouse, feed_folder: str, layers: Layers, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
+def follow_revisions(
+    warehouse: Warehouse, feed_folder: str, layers: Layers, pace: Pace = CATCH_UP
+) -> list[StreamingQuery]:
     """Keep the mart equal to a build over `layers` with the corrections seen so far, and quarantine invalid ones.
 
     The results in scope are stored once at the first start, so that no batch has to scan the raw table.
     """
     feed = stream_parquet(warehouse.spark, feed_folder, REVISIONS_SCHEMA, pace)
-    if not warehouse.exists(UNREVISED_RESULTS):
-        warehouse.replace(UNREVISED_RESULTS, layers.results)
+    if not warehouse.has_checkpoint(REVISIONS_STREAM):
+        stored = warehouse.replace(UNREVISED_RESULTS, layers.results)
+        warehouse.replace(MART, school_mart(layers.head_counts, SCHOOL_GRID.observed(stored)))
     results = warehouse.read(UNREVISED_RESULTS)
-    if not warehouse.exists(MART):
-        warehouse.replace(MART, school_mart(layers.head_counts, SCHOOL_GRID.observed(results)))
 
     def update(changed: DataFrame, label: str) -> None:
         slots = changed.unpivot(list(MART_KEY), list(GRADES), "grade", "winner").dropna()
@@ -60,7 +66,7 @@ def follow_revisions(warehouse: Warehouse, feed_folder: str, layers: Layers, pac
 
     winners_so_far = revisions.concerning_mart(feed).groupBy(*MART_KEY).agg(*map(_winner_of_grade, GRADES))
     return [
-        write_updates(winners_so_far, warehouse, "revisions", pace, update),
+        write_updates(winners_so_far, warehouse, REVISIONS_STREAM, pace, update),
         write_rows(revisions.invalid(feed), warehouse, "invalid_revisions", pace, quarantine),
     ]
 

@@ -14,7 +14,7 @@ from rollmark.session import run_together
 from rollmark.sources.scratch import materialize
 from rollmark.sources.tables import REVISIONS_SCHEMA
 from rollmark.sources.warehouse import Table, Warehouse
-from rollmark.streaming.batches import CATCH_UP, Pace, stream_parquet, write_rows, write_updates
+from rollmark.streaming.batches import CATCH_UP, Pace, held, stream_parquet, write_rows, write_updates
 
 LATE_AFTER_HOURS = 24
 OK = "ok"
@@ -42,11 +42,13 @@ def count_activity(warehouse: Warehouse, feed_folder: str, pace: Pace = CATCH_UP
         F.count_if(revisions.is_withdrawal()).alias("n_deletes"),
         F.count_if("is_late").alias("n_late"),
     )
-    return write_updates(counts, warehouse, "activity", pace, lambda rows, label: warehouse.add(DAILY_ACTIVITY, rows, label))
+    return write_updates(
+        counts, warehouse, "activity", pace, lambda rows, label: warehouse.add(DAILY_ACTIVITY, rows, label)
+    )
 
 
 def judge_revisions(feed: DataFrame, known_codes: DataFrame) -> DataFrame:
-    """Give each revision the `outcome` of the first rule it breaks, or 'ok'. `known_codes` has each `full_code` once."""
+    """Give each revision the `outcome` of the first rule it breaks, or 'ok'. The known codes must be distinct."""
     of_school = F.col("education_agency_type") == SCHOOL
     # Spark ranks NaN above every number, so it is out of range too.
     scores_fit = F.col("advanced").between(0, 100) & F.col("proficient").between(0, 100)
@@ -61,20 +63,23 @@ def judge_revisions(feed: DataFrame, known_codes: DataFrame) -> DataFrame:
     return looked_up.withColumn("outcome", F.coalesce(revisions.defect(), implausible, F.lit(OK))).drop("_is_known")
 
 
-def monitor_quality(warehouse: Warehouse, feed_folder: str, enrollment: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
+def monitor_quality(
+    warehouse: Warehouse, feed_folder: str, enrollment: DataFrame, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Store good revisions, quarantine the others and count both per day of arrival. The stream holds no state."""
     feed = stream_parquet(warehouse.spark, feed_folder, REVISIONS_SCHEMA, pace)
     known_codes = materialize(stage_enrollment(enrollment).select(F.col("school_code").alias("full_code")).distinct())
 
     def sort_out(batch: DataFrame, label: str) -> None:
-        judged = materialize(judge_revisions(batch, known_codes))
-        days = judged.groupBy(utc_date(F.col("received_at")).alias("received_date"), "outcome")
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.add(ACCEPTED_REVISIONS, judged.where(F.col("outcome") == OK).drop("outcome"), label),
-            lambda: warehouse.add(REFUSED_REVISIONS, judged.where(F.col("outcome") != OK), label),
-            lambda: warehouse.add(OUTCOMES_PER_BATCH, days.agg(F.count("*").alias("n_rows")), label),
-        )
+        with held(judge_revisions(batch, known_codes)) as judged:
+            is_ok = F.col("outcome") == OK
+            days = judged.groupBy(utc_date(F.col("received_at")).alias("received_date"), "outcome")
+            run_together(
+                warehouse.spark,
+                lambda: warehouse.add(ACCEPTED_REVISIONS, judged.where(is_ok).drop("outcome"), label),
+                lambda: warehouse.add(REFUSED_REVISIONS, judged.where(~is_ok), label),
+                lambda: warehouse.add(OUTCOMES_PER_BATCH, days.agg(F.count("*").alias("n_rows")), label),
+            )
 
     return write_rows(feed, warehouse, "quality", pace, sort_out)
 

@@ -136,7 +136,9 @@ ODD_CSV_FILES = {
         'x,-1.5,*,41.2%,1e2,"",08,Mathematics,School,"O""Hare, East"," two\r\nlines\n\n\U0001f3eb ",28E270105\r\n'
         ',, 5,.5,"5",All,04,ELA,School,a\\b,#1,"02I002105"\r\n'
     ),
-    "ragged+[1]%20.csv": f'\n{CSV_HEADER}\nshort,row\nshort,row\n \n""\n03I003105,C,D,School,ELA,05,All,1,2,3\n,,,,,,,,,,\n',
+    "ragged+[1]%20.csv": (
+        f'\n{CSV_HEADER}\nshort,row\nshort,row\n \n""\n03I003105,C,D,School,ELA,05,All,1,2,3\n,,,,,,,,,,\n'
+    ),
     "renamed.csv": f"{CSV_HEADER.replace('GradeLevel', 'Grade')}\n04I004105,E,D,School,ELA,03,All,1,2,3\n",
     "repeated_header.csv": f"{CSV_HEADER},Advanced\n",
     "header_only.csv": f"{CSV_HEADER}\r\n",
@@ -175,15 +177,20 @@ def workbook(rows: list[list], sheet: str = SHEET, shared: bool = False, address
         return f"<row{at(number)}>{cells}</row>"
 
     def links(*targets: tuple[str, str]) -> str:
-        items = [f'<Relationship Id="r{n}" Type="{LINK_NAMESPACE}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)]
+        items = [
+            f'<Relationship Id="r{n}" Type="{LINK_NAMESPACE}/{kind}" Target="{to}"/>'
+            for n, (kind, to) in enumerate(targets)
+        ]
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     data = "".join(row(number, values) for number, values in enumerate(rows, start=1) if values)
-    sheets = f'<sheet name="Notes" r:id="r1"/><sheet name="{sheet}" r:id="r0"/>'
+    sheets = f'<sheets><sheet name="Notes" r:id="r1"/><sheet name="{sheet}" r:id="r0"/></sheets>'
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook xmlns="{MAIN_NAMESPACE}" xmlns:r="{LINK_NAMESPACE}"><sheets>{sheets}</sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": links(("worksheet", "/xl/a.xml"), ("worksheet", "b.xml"), ("sharedStrings", "s.xml")),
+        "xl/workbook.xml": f'<workbook xmlns="{MAIN_NAMESPACE}" xmlns:r="{LINK_NAMESPACE}">{sheets}</workbook>',
+        "xl/_rels/workbook.xml.rels": links(
+            ("worksheet", "/xl/a.xml"), ("worksheet", "b.xml"), ("sharedStrings", "s.xml")
+        ),
         "xl/a.xml": f'<worksheet xmlns="{MAIN_NAMESPACE}"><sheetData>{data}</sheetData></worksheet>',
         "xl/b.xml": f'<worksheet xmlns="{MAIN_NAMESPACE}"><sheetData/></worksheet>',
         "xl/s.xml": f'<sst xmlns="{MAIN_NAMESPACE}">{"".join(strings)}</sst>',
@@ -208,7 +215,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         return chance.choice(alternatives) if chance.randrange(one_in) == 0 else value
 
     def score() -> float | None:
-        return spoiled(chance.choice([0, 12.5, 25, 50, chance.randrange(500) / 10]), None, math.nan, math.inf, -99.0, 999.0)
+        return spoiled(
+            chance.choice([0, 12.5, 25, 50, chance.randrange(500) / 10]), None, math.nan, math.inf, -99.0, 999.0
+        )
 
     def published(code: str, agency: str, subject: str, grade: str, subgroup: str) -> dict:
         return result(
@@ -234,13 +243,18 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
                 counts = [chance.choice([4, 9, 20, 50, 110, 150, 300]) if grade in served else 0 for grade in GRADES]
                 odd_counts = [spoiled(count, None, math.nan, -1, 0.5, 2.5, 3e9) for count in counts]
                 odd_district = spoiled(district, None, district.lower(), district[1:], f" {district}", one_in=8)
-                row = school(odd_district, spoiled(site, None, math.nan, site + 0.5, site * 100, -5, 3e9, one_in=12), *odd_counts)
+                row = school(
+                    odd_district, spoiled(site, None, math.nan, site + 0.5, site * 100, -5, 3e9, one_in=12), *odd_counts
+                )
                 enrollment += [row] * spoiled(1, 2, 3, one_in=8)
                 for subject in ("ELA", "Mathematics"):
                     for grade in [*served, "All"]:
                         for subgroup in ("All", "IEP", "Gifted"):
                             copies = spoiled(1, 0, 0, 2, 3, one_in=6)
-                            results += [published(f"{district}{site:03d}", "School", subject, grade, subgroup) for _ in range(copies)]
+                            results += [
+                                published(f"{district}{site:03d}", "School", subject, grade, subgroup)
+                                for _ in range(copies)
+                            ]
             for subject in ("ELA", "Mathematics"):
                 results += [published(district, "District", subject, grade, "All") for grade in GRADES]
         return [*results, *chance.sample(results, 40), {}], [*enrollment, {}]

@@ -12,7 +12,7 @@ from rollmark.plans.audit.queries import reconciliation_audit
 from rollmark.plans.audit.reconciliation import DETAILS, SUMMARIES
 from rollmark.plans.jobs.annual import replace_drop
 from rollmark.plans.models.mart import MART
-from rollmark.plans.quality import rules
+from rollmark.plans.quality import nulls, rules
 from rollmark.plans.quality.declared import run_tests
 from rollmark.plans.quality.queries import quality_report
 from rollmark.plans.quality.verification import Expectations, verify
@@ -33,7 +33,7 @@ FAULTY_ROWS = [
 @pytest.fixture
 def faulty(spark, worked):
     """The worked example with a mart that breaks every rule."""
-    return replace(worked, stored_mart=small_table(spark, WORKED_MART + FAULTY_ROWS, worked.mart.schema.toNullable()))
+    return worked.with_mart(small_table(spark, WORKED_MART + FAULTY_ROWS, worked.mart.schema.toNullable()))
 
 
 def test_declared_tests_count_the_failures_of_a_faulty_mart(faulty):
@@ -48,11 +48,18 @@ def test_declared_tests_count_the_failures_of_a_faulty_mart(faulty):
     assert_rows(failures, expected)
 
 
-def test_offending_rows_are_delivered_whole(faulty):
-    assert_rows(checks.null_rows(faulty.mart, "subject"), FAULTY_ROWS[:1])
+def test_offending_rows_are_kept_whole(warehouse, faulty):
+    nulls.keep_offenders(warehouse, "not_null", nulls.required_column_offenders(faulty))
+    nulls.keep_offenders(warehouse, "null_iff", nulls.null_rule_offenders(faulty))
+    assert_rows(
+        warehouse.read(nulls.offenders_table("not_null", MART.name)),
+        [(*FAULTY_ROWS[0], column) for column in ("school_code", "subject", "suppression_flag")],
+    )
+    assert_rows(
+        warehouse.read(nulls.offenders_table("null_iff", MART.name)),
+        [(*FAULTY_ROWS[2], "mart_rate", "unexpected_value"), (*FAULTY_ROWS[3], "mart_rate", "unexpected_null")],
+    )
     assert_rows(checks.out_of_range_rows(faulty.mart, "pct_proficient"), FAULTY_ROWS[1:3])
-    breaches = checks.null_iff_rows(faulty.mart, "pct_proficient", F.col("suppression_flag") == "No Data")
-    assert_rows(breaches, [(*FAULTY_ROWS[2], "unexpected_value"), (*FAULTY_ROWS[3], "unexpected_null")])
 
 
 def test_a_domain_can_have_missing_and_extra_values_at_once(faulty):
@@ -67,19 +74,23 @@ def test_tier_rules_catch_wrong_labels(faulty):
 
 def test_a_tampered_rate_shows_in_the_recomputation(worked):
     tampered = worked.mart.withColumn("pct_proficient", F.expr("pct_proficient + if(school_name = 'C', 0.5, 0)"))
-    differing = means.recomputed_rates(replace(worked, stored_mart=tampered)).where("difference != 0")
+    differing = means.recomputed_rates(worked.with_mart(tampered)).where("difference != 0")
     assert_rows(differing, [("03E003005", "ELA", 30.0, 30.5, -0.5)])
 
 
 def test_lost_rows_and_bad_weights_are_noticed(spark):
     weights = small_table(spark, [(5,), (0,), (None,)], "weight int")
     assert_rows(profiles.predicate_profile(weights, F.col("weight") > 0), [(3, 1, 2)])
-    assert_rows(reconcile.dropped_rows(weights, weights.where("weight > 0"), F.col("weight").isNull()), [(3, 1, 1, False)])
+    assert_rows(
+        reconcile.dropped_rows(weights, weights.where("weight > 0"), F.col("weight").isNull()), [(3, 1, 1, False)]
+    )
 
 
 @pytest.mark.parametrize(("matched", "passed"), [(9500, True), (9499, False)])
 def test_the_match_rate_is_judged_before_rounding(spark, matched, passed):
-    assert_rows(reconcile.match_rate(spark.range(10_000), spark.range(matched), "id", 95), [(10_000, matched, 95.0, passed)])
+    assert_rows(
+        reconcile.match_rate(spark.range(10_000), spark.range(matched), "id", 95), [(10_000, matched, 95.0, passed)]
+    )
 
 
 @pytest.fixture
@@ -106,7 +117,9 @@ def test_verification_passes_a_sound_build_and_names_what_fails(sound_build):
     warehouse, expected = sound_build
     verify(warehouse, expected).raise_if_failed()
     with pytest.raises(DataQualityError, match="17 of 20 checks passed.*has 1 rows.*exceeds 14.*S3 is Complete"):
-        verify(warehouse, replace(expected, assessment_rows=1, mart_rows_above=14, spot_check_school="S3")).raise_if_failed()
+        verify(
+            warehouse, replace(expected, assessment_rows=1, mart_rows_above=14, spot_check_school="S3")
+        ).raise_if_failed()
 
 
 def test_verification_goes_on_after_a_missing_view_and_a_faulty_mart(sound_build, faulty):
@@ -117,13 +130,17 @@ def test_verification_goes_on_after_a_missing_view_and_a_faulty_mart(sound_build
 
 
 def test_nothing_passes_in_an_empty_warehouse(spark, tmp_path):
-    assert verify(Warehouse(spark.newSession(), tmp_path), Expectations(0, 0, "S0")).summary() == "0 of 20 checks passed"
+    assert verify(
+        Warehouse(spark.newSession(), tmp_path), Expectations(0, 0, "S0")
+    ).summary() == "0 of 20 checks passed"
 
 
 @pytest.mark.parametrize("folder", ["given_dir", "odd_dir", "empty_dir"])
 def test_the_quality_report_has_the_defined_verdicts(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_matches_definition(quality_report(spark, data_dir).drop("check_name", "detail"), data_dir, "quality_verdicts")
+    assert_matches_definition(
+        quality_report(spark, data_dir).drop("check_name", "detail"), data_dir, "quality_verdicts"
+    )
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
@@ -133,5 +150,7 @@ def test_the_audit_holds_every_figure_of_its_parts(spark, request, folder):
     for name, (_, key) in SUMMARIES.items():
         for row in run_sql(data_dir, f"FROM ${name}").to_pylist():
             row_key = "|".join(row.pop(column) for column in key)
-            expected += [(name, row_key, measure, None if value is None else float(value)) for measure, value in row.items()]
+            expected += [
+                (name, row_key, measure, None if value is None else float(value)) for measure, value in row.items()
+            ]
     assert_rows(reconciliation_audit(spark, data_dir), expected)

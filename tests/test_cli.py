@@ -9,7 +9,9 @@ from tests.comparison import assert_rows
 def test_a_year_from_load_to_corrections(spark, tmp_path, capsys):
     twice = samples.WORKED_RESULTS + samples.WORKED_RESULTS[:1]
     results = samples.write_files(tmp_path / "results", {"all.csv": samples.results_csv(twice)})
-    workbooks = samples.write_files(tmp_path / "sheets", {"all.xlsx": samples.enrollment_workbook(samples.WORKED_ENROLLMENT)})
+    workbooks = samples.write_files(
+        tmp_path / "sheets", {"all.xlsx": samples.enrollment_workbook(samples.WORKED_ENROLLMENT)}
+    )
     samples.write_parquet(tmp_path / "feed" / "0.parquet", [samples.revision(1, 0, twice[0])], REVISIONS_SCHEMA)
     warehouse = str(tmp_path / "warehouse")
 

@@ -13,6 +13,7 @@ from rollmark.sources.csv_types import column_types, read_csv_inferred
 from rollmark.sources.delivery import open_delivery
 from rollmark.sources.layout import rejected_files
 from rollmark.sources.results_csv import decode_results
+from rollmark.sources.tables import ASSESSMENT_FILES, table_path
 from rollmark.sources.workbooks import decode_enrollment
 from tests import samples
 from tests.comparison import assert_rows
@@ -34,13 +35,18 @@ ODD_CSV_REJECTS = [
 ]
 
 
-@pytest.fixture(params=["whole files", "blocks of lines"])
-def csv_files(request, spark, settings, tmp_path):
-    """Reads loose files, either each in one task or, as if they were very large, in blocks of a few lines."""
+@pytest.fixture(params=["small files", "large files", "large files in a bundle"])
+def csv_files(request, spark, settings, tmp_path, monkeypatch):
+    """Reads files either each in one task or, as if they were very large, in blocks of a few lines."""
+    monkeypatch.setattr("rollmark.sources.delivery.LINES_PER_BLOCK", 3)
 
     def read(files: dict[str, str]) -> CsvFiles:
-        delivery = open_delivery(spark, write_files(tmp_path / "drop [1]", files))
-        return CsvFiles.of(delivery) if request.param == "whole files" else CsvFiles.of(delivery, large_file_bytes=1)
+        folder = write_files(tmp_path / "drop [1]", files)
+        if "bundle" in request.param:
+            bundled = [{"file_name": name, "file_text": text} for name, text in files.items()]
+            folder = table_path(samples.write_tables(tmp_path, assessment_files=bundled), ASSESSMENT_FILES)
+        delivery = open_delivery(spark, folder)
+        return CsvFiles.of(delivery, large_file_bytes=1) if "large" in request.param else CsvFiles.of(delivery)
 
     with settings({"spark.sql.files.maxPartitionBytes": 301, "spark.sql.files.openCostInBytes": 1}):
         yield read
@@ -80,7 +86,9 @@ def test_one_late_fraction_widens_a_column_and_codes_stay_text(csv_files):
 
 
 def test_inferred_reading_keeps_codes_as_written(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.csv": 'grade,full.code,n,x,name\n03,01E001105,1,1,"a ""b"", c"\n10,01E001110,2,2.5,\n'})
+    folder = write_files(
+        tmp_path, {"a.csv": 'grade,full.code,n,x,name\n03,01E001105,1,1,"a ""b"", c"\n10,01E001110,2,2.5,\n'}
+    )
     read = read_csv_inferred(spark, folder)
     assert [kind for _, kind in read.dtypes] == ["string", "string", "bigint", "double", "string"]
     assert_rows(read, [("03", "01E001105", 1, 1.0, 'a "b", c'), ("10", "01E001110", 2, 2.5, None)])

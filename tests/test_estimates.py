@@ -47,7 +47,9 @@ def test_raking_equals_adjusting_every_cell_in_turn(spark, fitted_dir):
         size = np.searchsorted(SIZE_BOUNDS, cells.groupby("school_code").enrollment.transform("sum"), side="right")
         start = weight = cells.enrollment.where(cells.rate.notna())
         for margin in [cells.school_code.str[:2], cells.grade, size] * 20:
-            weight = weight * cells.enrollment.groupby(margin).transform("sum") / weight.groupby(margin).transform("sum")
+            weight = weight * cells.enrollment.groupby(margin).transform("sum") / weight.groupby(margin).transform(
+                "sum"
+            )
         means = [(own * cells.rate).sum() / own.sum() for own in (start, weight)]
         expected.append((subject, int(start.count()), *means, weight.sum(), (weight / start).max()))
     assert_rows(queries.raked_state_rate(spark, fitted_dir), expected)
@@ -73,13 +75,17 @@ def test_grade_adjustment_equals_alternating_over_all_cells(spark, data_dir):
 
     def mean_by(column: str, values: pd.Series) -> pd.Series:
         groups = [cells[column], cells.subject]
-        return (values * cells.enrollment).groupby(groups).transform("sum") / cells.enrollment.groupby(groups).transform("sum")
+        return (
+            values * cells.enrollment
+        ).groupby(groups).transform("sum") / cells.enrollment.groupby(groups).transform("sum")
 
     effect = 0
     for _ in range(25):
         level = mean_by("school_code", cells.rate - effect)
         effect = mean_by("grade", cells.rate - level)
-    schools = cells.assign(observed=mean_by("school_code", cells.rate), level=level).groupby(list(MART_KEY), as_index=False)
+    schools = cells.assign(
+        observed=mean_by("school_code", cells.rate), level=level
+    ).groupby(list(MART_KEY), as_index=False)
     expected = schools.agg({"rate": "size", "observed": "first", "level": "first"})
     assert_rows(queries.grade_adjusted_rates(spark, data_dir), as_rows(expected))
 
@@ -89,21 +95,26 @@ def test_the_bias_interval_agrees_with_plain_resampling_of_schools(spark, given_
     intervals = resampling.bias_interval(mart).collect()
     assert len(intervals) == 2
     for row in intervals:
-        schools = fetch(given_dir, f"FROM $school_subject_proficiency WHERE subject = '{row.subject}' AND grades_with_data > 0")
+        schools = fetch(
+            given_dir, f"FROM $school_subject_proficiency WHERE subject = '{row.subject}' AND grades_with_data > 0"
+        )
         times = np.random.default_rng(0).multinomial(len(schools), [1 / len(schools)] * len(schools), 2000)
         weights = np.vstack([np.ones(len(schools)), times]) * schools.enrollment_with_data.to_numpy()
         complete = weights * (schools.suppression_flag == "Complete").to_numpy()
         deltas = complete @ schools.pct_proficient / complete.sum(1) - weights @ schools.pct_proficient / weights.sum(1)
         assert (row.n_schools, row.delta_pp) == (len(schools), pytest.approx(deltas[0], abs=5e-7))
         assert row.std_error == pytest.approx(deltas[1:].std(), rel=0.12)
-        assert (row.ci_low, row.ci_high) == pytest.approx([row.delta_pp + side * 1.96 * row.std_error for side in (-1, 1)])
+        assert (row.ci_low, row.ci_high) == pytest.approx(
+            [row.delta_pp + side * 1.96 * row.std_error for side in (-1, 1)]
+        )
     assert_rows(resampling.bias_interval(mart.repartition(3)), intervals)
 
 
 def test_the_sample_is_exact_in_size_even_and_independent_of_row_order(spark, many_partitions):
     sizes = {"Complete": (30_001, 301), "Partial": (700, 7), "Severely Suppressed": (40, 5), "No Data": (3, 3)}
     strata = [
-        f"SELECT format_string('%09d', id) school_code, 'ELA' subject, '{tier}' suppression_flag, id / {n} pct_proficient FROM range({n})"
+        f"SELECT format_string('%09d', id) school_code, 'ELA' subject, '{tier}' suppression_flag, "
+        f"id / {n} pct_proficient FROM range({n})"
         for tier, (n, _) in sizes.items()
     ]
     mart = spark.sql(" UNION ALL ".join([*strata, "SELECT NULL, 'ELA', 'No Data', NULL"]))
@@ -117,7 +128,9 @@ def test_the_sample_is_exact_in_size_even_and_independent_of_row_order(spark, ma
 def test_imputation_beats_the_baseline_on_held_out_cells_and_says_so(spark, warehouse, given_dir):
     cells = imputation.publish_imputation(warehouse, Layers.current(spark, given_dir)).toArrow().to_pandas()
     assert cells.predicted_rate.between(0, 100).all()
-    baseline = cells.pct_proficient.where(cells.data_role == "train").groupby([cells.subject, cells.grade]).transform("mean")
+    baseline = cells.pct_proficient.where(cells.data_role == "train").groupby(
+        [cells.subject, cells.grade]
+    ).transform("mean")
     held_out = cells.data_role == "test"
     errors = [root_mean_square((guess - cells.pct_proficient)[held_out]) for guess in (cells.predicted_rate, baseline)]
     assert errors[0] < 0.75 * errors[1]
@@ -126,7 +139,9 @@ def test_imputation_beats_the_baseline_on_held_out_cells_and_says_so(spark, ware
 
 def test_imputation_covers_each_single_cell_and_never_looks_at_held_out_rates(spark, odd_dir):
     cells = imputation.cells_with_roles(Layers.current(spark, odd_dir))
-    single = run_sql(odd_dir, "FROM $credible_cells QUALIFY count(*) OVER (PARTITION BY school_code, subject, grade) = 1")
+    single = run_sql(
+        odd_dir, "FROM $credible_cells QUALIFY count(*) OVER (PARTITION BY school_code, subject, grade) = 1"
+    )
     expected = []
     for cell in single.to_pylist():
         key = [cell[column] for column in CELL_KEY]
@@ -145,8 +160,11 @@ def area_under_curve(score: pd.Series, label: pd.Series) -> float:
 
 def test_risks_are_reported_with_their_true_quality(spark, warehouse, data_dir, given_dir):
     scored = risk.publish_risks(warehouse, Layers.prior(spark, data_dir), Layers.current(spark, data_dir))
-    keys = "SELECT school_code, subject, grade, max(enrollment), bool_and(is_suppressed) AS hidden FROM {} WHERE school_code NOTNULL GROUP BY ALL"
-    assert_rows(scored.where("risk BETWEEN 0 AND 1").drop("risk"), run_sql(data_dir, keys.format("$int_school_subject_grade")))
+    keys = """SELECT school_code, subject, grade, max(enrollment), bool_and(is_suppressed) AS hidden
+              FROM {} WHERE school_code NOTNULL GROUP BY ALL"""
+    assert_rows(
+        scored.where("risk BETWEEN 0 AND 1").drop("risk"), run_sql(data_dir, keys.format("$int_school_subject_grade"))
+    )
 
     cells, share = scored.toArrow().to_pandas(), fetch(data_dir, keys.format("$prior_cells")).hidden.mean()
     areas = [area_under_curve(score, cells.is_suppressed) for score in (cells.risk, -cells.enrollment)]
@@ -193,7 +211,8 @@ def test_small_area_estimates_come_close_to_district_totals_that_they_never_saw(
         given_dir,
         """SELECT school_code AS district_code, subject, subgroup, avg(pct_proficient) AS truth FROM $subject_results
            WHERE agency_type = 'District' AND grade = 'All' AND pct_proficient BETWEEN 0 AND 100
-             AND NOT EXISTS (FROM raw_enrollment AS e WHERE e.district_code = school_code AND as_gr_11 BETWEEN 1 AND 2e9)
+             AND NOT EXISTS (FROM raw_enrollment AS e
+                             WHERE e.district_code = school_code AND as_gr_11 BETWEEN 1 AND 2e9)
            GROUP BY ALL""",
     )
     state_mean = estimates.groupby(["subject", "subgroup"]).published_rate.transform("mean")
@@ -207,14 +226,20 @@ def test_small_area_estimates_come_close_to_district_totals_that_they_never_saw(
 def test_small_area_estimates_keep_what_is_published(spark, odd_dir):
     estimates = queries.small_area_subgroup_estimates(spark, odd_dir).toArrow().to_pandas()
     districts = fetch(odd_dir, "SELECT DISTINCT left(school_code, 6) FROM $credible_cells")
-    assert len(estimates) == len(estimates.drop_duplicates(["district_code", "subject", "subgroup"])) == len(districts) * 2 * 7
+    assert len(estimates) == len(
+        estimates.drop_duplicates(["district_code", "subject", "subgroup"])
+    ) == len(districts) * 2 * 7
     known = estimates[estimates.subgroup.isin(["IEP", "Gifted"])]
-    assert ((0 <= known.ci_low) & known.estimated_rate.between(known.ci_low, known.ci_high) & (known.ci_high <= 100)).all()
+    assert (
+        (0 <= known.ci_low) & known.estimated_rate.between(known.ci_low, known.ci_high) & (known.ci_high <= 100)
+    ).all()
     whole = known[known.cells_published == known.cells_expected]
     assert np.allclose(whole.estimated_rate, whole.published_rate) and (whole.std_error == 0).all()
     assert estimates.drop(known.index).estimated_rate.isna().all()
 
 
-@pytest.mark.parametrize("name", [name for name, query in all_queries().items() if query.__module__ == queries.__name__])
+@pytest.mark.parametrize(
+    "name", [name for name, query in all_queries().items() if query.__module__ == queries.__name__]
+)
 def test_no_data_gives_no_estimates(spark, empty_dir, name):
     assert all_queries()[name](spark, empty_dir).isEmpty()

@@ -38,12 +38,18 @@ def test_plain_decimal_takes_nothing_but_digits_sign_and_point(check):
 
 
 def test_rounded_takes_near_halves_away_from_zero(check):
-    cases = [(1.005, 1.01), (1.005 - 5e-10, 1.01), (1.005 - 5e-9, 1.0), (-1.005 + 5e-10, -1.01), (0.0, 0.0), (None, None)]
+    cases = [
+        (1.005, 1.01), (1.005 - 5e-10, 1.01), (1.005 - 5e-9, 1.0), (-1.005 + 5e-10, -1.01), (0.0, 0.0), (None, None)
+    ]
     check(lambda x: numbers.rounded(x, 2), "x double", cases)
 
 
 def test_within_allows_only_for_noise(check):
-    check(numbers.within, "x double", [(0.0, True), (100 + 5e-10, True), (100 + 5e-9, False), (-5e-9, False), (None, None)])
+    check(
+        numbers.within,
+        "x double",
+        [(0.0, True), (100 + 5e-10, True), (100 + 5e-9, False), (-5e-9, False), (None, None)],
+    )
 
 
 def test_percent_of_nothing_is_null(check):

@@ -110,8 +110,16 @@ def test_a_mart_that_fails_its_own_tests_fails_the_build(spark, warehouse):
 
 
 def test_quarantine_gives_each_row_its_reason(spark, warehouse):
-    enrollment = [WORKED_ENROLLMENT[0], school(None, 5, 9), school("1I001", 5, 9), *(school("07I007", 5, n) for n in (8, 9))]
-    results = [WORKED_RESULTS[0], result(None), result("01I001105", advanced=999), result("03E003005"), result("03E003005", name="Z")]
+    enrollment = [
+        WORKED_ENROLLMENT[0], school(None, 5, 9), school("1I001", 5, 9), *(school("07I007", 5, n) for n in (8, 9))
+    ]
+    results = [
+        WORKED_RESULTS[0],
+        result(None),
+        result("01I001105", advanced=999),
+        result("03E003005"),
+        result("03E003005", name="Z"),
+    ]
     build_quarantined(warehouse, samples.layers(spark, WORKED_RESULTS + results, WORKED_ENROLLMENT + enrollment))
 
     assert_rows(warehouse.read(MART), WORKED_MART)
@@ -128,14 +136,27 @@ def test_quarantine_gives_each_row_its_reason(spark, warehouse):
 def test_a_late_old_correction_does_not_undo_a_withdrawal(spark, warehouse):
     results = samples.frame(spark, [result("A"), result("A"), result("B"), result(None)], RESULTS_SCHEMA)
     feeds = [
-        [revision(1, 5, result("A"), "delete"), revision(2, 5, result("C", advanced=2)), revision(3, 9, result("B"), "DELETE")],
-        [revision(4, 4, result("A"), delay_hours=99), revision(5, 5, result("C", advanced=None)), revision(6, 1, result(None))],
+        [
+            revision(1, 5, result("A"), "delete"),
+            revision(2, 5, result("C", advanced=2)),
+            revision(3, 9, result("B"), "DELETE"),
+        ],
+        [
+            revision(4, 4, result("A"), delay_hours=99),
+            revision(5, 5, result("C", advanced=None)),
+            revision(6, 1, result(None)),
+        ],
     ]
     for feed in [*feeds, feeds[0]]:
         winners = revisions.record_revisions(reopened(warehouse), samples.frame(spark, feed, REVISIONS_SCHEMA))
         results = revisions.merge_into_results(warehouse, results, winners)
-    assert_rows(results.select("full_code", "advanced", "revision_id"), [("B", 10.0, None), (None, 10.0, None), ("C", None, 5)])
-    assert_rows(warehouse.read(revisions.INVALID_REVISIONS).select("revision_id", "reason"), [(3, "bad_change_type"), (6, "null_key")])
+    assert_rows(
+        results.select("full_code", "advanced", "revision_id"), [("B", 10.0, None), (None, 10.0, None), ("C", None, 5)]
+    )
+    assert_rows(
+        warehouse.read(revisions.INVALID_REVISIONS).select("revision_id", "reason"),
+        [(3, "bad_change_type"), (6, "null_key")],
+    )
 
 
 def test_a_refresh_writes_only_touched_rows_and_equals_a_rebuild(spark, warehouse, delivery):
@@ -158,7 +179,9 @@ def test_a_refresh_writes_only_touched_rows_and_equals_a_rebuild(spark, warehous
 
 def test_corrections_of_one_drop_are_not_applied_to_the_next(spark, warehouse, worked):
     replace_drop(warehouse, worked)
-    revisions.apply_feed(warehouse, samples.frame(spark, [revision(1, 0, WORKED_RESULTS[0], "delete")], REVISIONS_SCHEMA))
+    revisions.apply_feed(
+        warehouse, samples.frame(spark, [revision(1, 0, WORKED_RESULTS[0], "delete")], REVISIONS_SCHEMA)
+    )
     replace_drop(warehouse, worked)
     revisions.apply_feed(warehouse, samples.frame(spark, [revision(2, 0, WORKED_RESULTS[1])], REVISIONS_SCHEMA))
     assert_rows(warehouse.read(MART), WORKED_MART)

@@ -60,7 +60,9 @@ def test_a_name_comes_only_from_served_grades_and_is_the_least_by_code_point(spa
 def test_a_subgroup_is_expected_in_every_served_grade(worked):
     mart = subgroup_mart(worked.head_counts, worked.stg_assessments)
     assert mart.count() == 7 * len(samples.WORKED_MART)
-    assert_rows(mart.where("suppression_flag != 'No Data'"), [("04I004110", "Math", "ELL", 1, 1, 30.0, 15, 15, "Complete")])
+    assert_rows(
+        mart.where("suppression_flag != 'No Data'"), [("04I004110", "Math", "ELL", 1, 1, 30.0, 15, 15, "Complete")]
+    )
 
 
 @few_examples
@@ -69,7 +71,9 @@ def test_a_rate_lies_between_its_cells_and_ignores_the_scale_of_the_weights(spar
     mart = mart_of(spark, rates, enrollment)
     scaled = mart_of(spark, rates, {site: [7 * count for count in counts] for site, counts in enrollment.items()})
     for (code, subject), row in mart.items():
-        own = [rate for (site, label, _), rate in rates.items() if code.endswith(str(site)) and label.startswith(subject)]
+        own = [
+            rate for (site, label, _), rate in rates.items() if code.endswith(str(site)) and label.startswith(subject)
+        ]
         assert row.pct_proficient is None or min(own) - 1e-9 <= row.pct_proficient <= max(own) + 1e-9
         assert scaled[code, subject].pct_proficient == pytest.approx(row.pct_proficient)
 
@@ -87,4 +91,6 @@ def test_results_out_of_scope_change_nothing(spark, rates, enrollment):
 def test_withholding_results_never_improves_a_tier(spark, rates, enrollment):
     before, after = mart_of(spark, rates, enrollment), mart_of(spark, dict(list(rates.items())[::2]), enrollment)
     assert after.keys() == before.keys()
-    assert all(TIERS.index(after[key].suppression_flag) >= TIERS.index(row.suppression_flag) for key, row in before.items())
+    assert all(
+        TIERS.index(after[key].suppression_flag) >= TIERS.index(row.suppression_flag) for key, row in before.items()
+    )

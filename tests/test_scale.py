@@ -40,14 +40,21 @@ def final_plan(df) -> str:
 def hot_rows(spark, settings):
     """Rows of which a third have the key 0."""
     with settings(LARGE_DATA):
-        yield spark.range(0, 150_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS k", "double(xxhash64(id)) AS v")
+        yield spark.range(0, 150_000, numPartitions=8).selectExpr(
+            "if(id % 3 = 0, 0, id) AS k", "double(xxhash64(id)) AS v"
+        )
 
 
 def test_the_mart_prunes_its_scan_and_shuffles_each_input_once(spark, given_dir, settings):
     with settings({**LARGE_DATA, "spark.sql.maxMetadataStringLength": 2000}):
         plan = final_plan(Layers.current(spark, given_dir).mart)
     assert plan.count("Exchange") == plan.count("FileScan") == 2
-    for pushed in ("EqualTo(education_agency_type,School)", "EqualTo(report_subgroup,All)", "In(grade_level", "In(indicator_subtype"):
+    for pushed in (
+        "EqualTo(education_agency_type,School)",
+        "EqualTo(report_subgroup,All)",
+        "In(grade_level",
+        "In(indicator_subtype",
+    ):
         assert pushed in plan
     assert not [column for column in ("below_basic", "indicator_value", "gr_09") if column in plan]
 
@@ -101,16 +108,28 @@ def test_quantiles_across_many_tasks_equal_those_of_one(hot_rows):
 
 def test_a_common_size_is_cut_to_a_shortlist_before_the_shuffle(spark, settings):
     with settings(LARGE_DATA):
-        rows = spark.range(0, 60_000, numPartitions=8).selectExpr("id", "string(id div 60000) AS g", "if(id < 59990, 7, id) AS size")
+        rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
+            "id", "string(id div 60000) AS g", "if(id < 59990, 7, id) AS size"
+        )
         peers = nearest_by_size(rows, ["g"], "size", "id", [], 3)
         plan = final_plan(peers)
         assert "row_number(), 4, Partial" in plan and "skew=true" in plan
-        assert_rows(peers.where("id IN (1, 59990)").select("id", "peer_no", "peer.id"), [(1, 1, 0), (1, 2, 2), (1, 3, 3), *((59990, n, 59990 + n) for n in (1, 2, 3))])
+        assert_rows(
+            peers.where("id IN (1, 59990)").select("id", "peer_no", "peer.id"),
+            [(1, 1, 0), (1, 2, 2), (1, 3, 3), *((59990, n, 59990 + n) for n in (1, 2, 3))],
+        )
 
 
 @pytest.mark.parametrize(
     "name",
-    ["rate_distribution", "rate_histogram", "example_schools", "school_rank_in_district", "nearest_peer_schools", "disclosure_exposure"],
+    [
+        "rate_distribution",
+        "rate_histogram",
+        "example_schools",
+        "school_rank_in_district",
+        "nearest_peer_schools",
+        "disclosure_exposure",
+    ],
 )
 def test_results_do_not_depend_on_the_partitioning(spark, odd_dir, many_partitions, name):
     assert_matches_definition(all_queries()[name](spark, odd_dir), odd_dir, name)
@@ -125,8 +144,12 @@ def test_long_chains_of_subtraction_are_followed_to_their_end(spark, tmp_path):
         for site in range(chance.randrange(1, 8))
     }
     enrollment = [school(*key, *(5 * (grade in grades) for grade in GRADES)) for key, grades in hidden.items()]
-    totals = [result(f"{district}{site:03d}", grade="All") for district, site in hidden if (district, site) != ("00I000", 6)]
-    totals += [result(code, grade=grade, education_agency_type="District") for code in dict(hidden.keys()) for grade in GRADES]
+    totals = [
+        result(f"{district}{site:03d}", grade="All") for district, site in hidden if (district, site) != ("00I000", 6)
+    ]
+    totals += [
+        result(code, grade=grade, education_agency_type="District") for code in dict(hidden.keys()) for grade in GRADES
+    ]
     published = [row for row in totals if row["full_code"].startswith("00") or chance.random() < 0.85]
     folder = samples.write_tables(tmp_path, raw_assessments=published, raw_enrollment=enrollment)
 

@@ -31,7 +31,8 @@ def test_quantiles_have_the_right_rank_in_every_odd_group(spark, odd_dir):
 
 
 def test_small_counts_are_exact(spark, odd_dir):
-    schools = """SELECT subject_raw, subgroup, count(*), count(DISTINCT school_code), count(DISTINCT left(school_code, 6))
+    schools = """SELECT subject_raw, subgroup, count(*),
+                        count(DISTINCT school_code), count(DISTINCT left(school_code, 6))
                  FROM $school_results WHERE rate NOTNULL AND school_code NOTNULL GROUP BY ALL"""
     assert_rows(queries.approx_distinct_schools(spark, odd_dir), run_sql(odd_dir, schools))
     overlap = """SELECT left(school_code, 2), count(e), count(r), count(e + r), 100 * count(e + r) / count(e)
@@ -44,7 +45,9 @@ def test_small_counts_are_exact(spark, odd_dir):
 def test_large_inputs_stay_within_the_stated_errors(spark):
     results = many_results(spark, 0, 300_000)
     quantiles = sketches.rate_quantiles(results).first()
-    assert [quantiles[name] / 300_000 for name in QUANTILE_LEVELS] == pytest.approx(list(QUANTILE_LEVELS.values()), abs=0.002)
+    assert [quantiles[name] / 300_000 for name in QUANTILE_LEVELS] == pytest.approx(
+        list(QUANTILE_LEVELS.values()), abs=0.002
+    )
 
     counts = sketches.publishing_schools(results).first()
     assert counts[-2:] == pytest.approx((300_000, 100_000), rel=0.03)

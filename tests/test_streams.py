@@ -44,7 +44,9 @@ def test_the_mart_follows_the_results(warehouse, tmp_path, odd, odd_dir):
 
 
 def test_a_running_stream_shows_the_results_seen_so_far(spark, warehouse, tmp_path, worked):
-    stream = mart.follow_results(warehouse, samples.write_files(tmp_path / "in", {}), worked.raw_enrollment, Pace(every="1 second"))
+    stream = mart.follow_results(
+        warehouse, samples.write_files(tmp_path / "in", {}), worked.raw_enrollment, Pace(every="1 second")
+    )
     try:
         assert_rows(warehouse.read(MART).groupBy("suppression_flag").count(), [("No Data", 8)])
         samples.write_parquet(tmp_path / "0.parquet", samples.WORKED_RESULTS[:5], RESULTS_SCHEMA)
@@ -59,16 +61,22 @@ def test_the_mart_follows_the_corrections(warehouse, tmp_path, odd, odd_dir):
     def start(store):
         return mart.follow_revisions(store, str(tmp_path / "in"), odd, FILE_BY_FILE)
 
-    rows = run_with_a_stop(warehouse, tmp_path / "in", "assessment_revisions", REVISIONS_SCHEMA, start, MART, finished=False)
+    rows = run_with_a_stop(
+        warehouse, tmp_path / "in", "assessment_revisions", REVISIONS_SCHEMA, start, MART, finished=False
+    )
     assert_matches_definition(reopened(warehouse).read(MART), odd_dir, "revised_mart")
-    assert reopened(warehouse).read(mart.INVALID_REVISIONS).count() == len(rows) - len(run_sql(odd_dir, "FROM $valid_revisions"))
+    assert reopened(warehouse).read(mart.INVALID_REVISIONS).count() == len(rows) - len(
+        run_sql(odd_dir, "FROM $valid_revisions")
+    )
 
 
 def test_replays_in_later_batches_count_once(warehouse, tmp_path, odd_dir):
     def start(store):
         return [monitors.count_activity(store, str(tmp_path / "in"), FILE_BY_FILE)]
 
-    run_with_a_stop(warehouse, tmp_path / "in", "assessment_revisions", REVISIONS_SCHEMA, start, monitors.DAILY_ACTIVITY, True)
+    run_with_a_stop(
+        warehouse, tmp_path / "in", "assessment_revisions", REVISIONS_SCHEMA, start, monitors.DAILY_ACTIVITY, True
+    )
     assert_matches_definition(reopened(warehouse).read(monitors.DAILY_ACTIVITY), odd_dir, "stream_revision_activity")
 
 
@@ -76,10 +84,14 @@ def test_every_monitored_row_is_accepted_or_refused_once(warehouse, tmp_path, od
     def start(store):
         return [monitors.monitor_quality(store, str(tmp_path / "in"), odd.raw_enrollment, FILE_BY_FILE)]
 
-    rows = run_with_a_stop(warehouse, tmp_path / "in", "assessment_revisions", REVISIONS_SCHEMA, start, monitors.REFUSED_REVISIONS, False)
+    rows = run_with_a_stop(
+        warehouse, tmp_path / "in", "assessment_revisions", REVISIONS_SCHEMA, start, monitors.REFUSED_REVISIONS, False
+    )
     stored = reopened(warehouse)
     assert_matches_definition(monitors.daily_outcomes(stored), odd_dir, "stream_quality_monitor")
-    accepted, refused = (stored.read(table).select("revision_id") for table in (monitors.ACCEPTED_REVISIONS, monitors.REFUSED_REVISIONS))
+    accepted, refused = (
+        stored.read(table).select("revision_id") for table in (monitors.ACCEPTED_REVISIONS, monitors.REFUSED_REVISIONS)
+    )
     assert_rows(accepted.union(refused), [(row["revision_id"],) for row in rows])
 
 
