@@ -1,10 +1,12 @@
 """Comparing Spark results with DuckDB results and with each other."""
 
-import math
+import operator
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from rollmark.definitions import definition, expand
@@ -27,24 +29,36 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
-def _sort_key(row: tuple) -> tuple:
-    exact = tuple(repr(None if isinstance(value, float) else value) for value in row)
-    return exact, tuple((1, round(value, 6)) if isinstance(value, float) else (0, 0) for value in row)
+def _columns(side: DataFrame | pa.Table | list, ordered: bool) -> list:
+    if isinstance(side, list):
+        columns = [pa.array(values) for values in zip(*side, strict=True)]
+    else:
+        columns = (side.toArrow() if isinstance(side, DataFrame) else side).columns
+    if ordered or not columns:
+        return columns
+    exact = [column for column in columns if not pa.types.is_floating(column.type)]
+    noisy = [pc.round(column, 6) for column in columns if pa.types.is_floating(column.type)]
+    keys = pa.table({str(place): column for place, column in enumerate(exact + noisy)})
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
+    return [column.take(order) for column in columns]
 
 
-def _same(first, second) -> bool:
-    if isinstance(first, float) and isinstance(second, float):
-        return math.isclose(first, second, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(first) and math.isnan(second))
-    return first == second
+def _same(first, second) -> np.ndarray:
+    if pa.types.is_floating(first.type) and pa.types.is_floating(second.type):
+        close = np.isclose(np.array(first), np.array(second), rtol=1e-9, atol=1e-9, equal_nan=True)
+        return close & (np.array(first.is_null()) == np.array(second.is_null()))
+    return np.array(list(map(operator.eq, first.to_pylist(), second.to_pylist())), dtype=bool)
 
 
 def assert_rows(actual, expected, ordered: bool = False) -> None:
-    """Both sides hold the same rows as often, up to floating-point noise."""
-    sides = [[tuple(row) for row in side] if isinstance(side, list) else tuples(side) for side in (actual, expected)]
-    actual, expected = sides if ordered else (sorted(side, key=_sort_key) for side in sides)
-    for got, wanted in zip(actual, expected, strict=False):
-        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
-    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+    """Two results, or lists of rows, hold the same rows as often, up to floating-point noise."""
+    sides = [_columns(side, ordered) for side in (actual, expected)]
+    n_got, n_wanted = (len(columns[0]) if columns else 0 for columns in sides)
+    assert n_got == n_wanted, f"got {n_got} rows, expected {n_wanted}"
+    if n_got:
+        same = np.all([_same(*pair) for pair in zip(*sides, strict=True)], axis=0)
+        got, wanted = ([column[same.argmin()].as_py() for column in columns] for columns in sides)
+        assert same.all(), f"got {got}, expected {wanted}"
 
 
 def assert_matches_definition(result: DataFrame, data_dir: str, name: str, ordered: bool = False) -> None:
