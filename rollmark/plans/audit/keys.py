@@ -19,11 +19,11 @@ def school_match_rate(
 
 def code_lengths(layers: Layers) -> DataFrame:
     """The lengths of the school code on each side of the join."""
-    sides = {"enrollment": layers.stg_enrollment, "assessments (school-level only)": layers.school_results}
+    sides = {"enrollment": layers.stg_enrollment, "assessments (school-level only)": layers.result_codes}
     return stack({side: profiles.length_profile(rows, "school_code") for side, rows in sides.items()}, "side")
 
 
 def schools_without_results(layers: Layers) -> DataFrame:
     """Enrollment rows without any result. Those with no grade in the universe are harmless, such as high schools."""
-    unmatched = reconcile.orphans(layers.stg_enrollment, layers.school_results, "school_code", layers.served_grades)
+    unmatched = reconcile.orphans(layers.stg_enrollment, layers.result_codes, "school_code", layers.served_grades)
     return unmatched.withColumnRenamed("n_details", "grades_3_to_8_in_universe")

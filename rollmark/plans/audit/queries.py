@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollmark.plans.audit import counts, keys, means
 from rollmark.plans.audit.reconciliation import audit_figures, publish_audits
-from rollmark.plans.models.build import store_mart, with_stored_mart
+from rollmark.plans.models.build import store_mart, with_stored_mart, with_stored_results
 from rollmark.plans.models.layers import Layers
 from rollmark.sources.warehouse import Warehouse
 
@@ -12,7 +12,7 @@ from rollmark.sources.warehouse import Warehouse
 def key_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of enrollment schools that appear in the results."""
     layers = Layers.current(spark, data_dir)
-    return keys.school_match_rate(layers.stg_enrollment, layers.school_results)
+    return keys.school_match_rate(layers.stg_enrollment, layers.result_codes)
 
 
 def key_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +52,12 @@ def tier_coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extremes of the percentage columns."""
-    return counts.percentage_extremes(Layers.current(spark, data_dir))
+    return counts.percentage_extremes(with_stored_results(Layers.current(spark, data_dir)))
 
 
 def weighted_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each grade contributes to its school's rate."""
-    return means.contributions(Layers.current(spark, data_dir))
+    return means.contributions(with_stored_results(Layers.current(spark, data_dir)))
 
 
 def reconcile_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:

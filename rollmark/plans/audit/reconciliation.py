@@ -11,6 +11,8 @@ from rollmark.plans.models.layers import Layers
 from rollmark.plans.quality import nulls, rules
 from rollmark.plans.reports.analysis import REPORTS
 from rollmark.plans.reports.rates import statewide_rate
+from rollmark.session import run_together
+from rollmark.sources.scratch import materialize
 from rollmark.sources.warehouse import Warehouse
 
 HEADLINE_REPORTS = (
@@ -24,7 +26,7 @@ SUMMARIES = {
     "reconcile_cardinality": Output(counts.step_factors, ("step_name",)),
     "reconcile_dropped_rows": Output(counts.total_lines),
     "key_length_profile": Output(keys.code_lengths, ("side",)),
-    "key_match_rate": Output(lambda layers: keys.school_match_rate(layers.stg_enrollment, layers.school_results)),
+    "key_match_rate": Output(lambda layers: keys.school_match_rate(layers.stg_enrollment, layers.result_codes)),
     "universe_validity": Output(counts.usable_weights, ("model",)),
     "tier_coverage_profile": of_mart(counts.coverage_extremes, "suppression_flag"),
     "check_tier_rules": of_mart(rules.tier_rule_counts, "suppression_flag", "basis"),
@@ -43,8 +45,14 @@ AUDITS = DETAILS | SUMMARIES
 
 
 def publish_audits(warehouse: Warehouse, layers: Layers) -> dict[str, DataFrame]:
-    """Store the full result of every audit as `audits/<name>`. The build itself is only read."""
-    return publish(warehouse, layers, AUDITS, "audits")
+    """Store the full result of every audit as `audits/<name>`. The build itself is only read.
+
+    Most audits need just the results in scope or the published school codes, which are extracted once for all.
+    """
+    results, codes = run_together(
+        warehouse.spark, lambda: materialize(layers.results), lambda: materialize(layers.result_codes.distinct())
+    )
+    return publish(warehouse, layers.with_stored(results=results, result_codes=codes), AUDITS, "audits")
 
 
 def audit_figures(results: Mapping[str, DataFrame]) -> DataFrame:

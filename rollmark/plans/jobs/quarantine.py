@@ -20,15 +20,6 @@ QUARANTINED_ENROLLMENT = Table("quarantine/enrollment")
 QUARANTINED_RESULTS = Table("quarantine/results")
 
 
-class ScreenedLayers(Layers):
-    """Layers in which only the rows that passed screening go on from staging."""
-
-    def __init__(self, unscreened: Layers, screened_enrollment: DataFrame, screened_results: DataFrame):
-        super().__init__(unscreened.raw_assessments, unscreened.raw_enrollment)
-        self.stg_enrollment = screening.kept(screened_enrollment)
-        self.results = screening.kept(screened_results)
-
-
 def screen_enrollment(staged: DataFrame) -> DataFrame:
     """Judge staged enrollment: a school needs a well-formed code and one set of head counts."""
     code = F.col("school_code")
@@ -51,13 +42,14 @@ def build_quarantined(warehouse: Warehouse, layers: Layers) -> Layers:
         lambda: materialize(screen_enrollment(layers.stg_enrollment)),
         lambda: materialize(screen_results(layers.results)),
     )
+    screened = layers.with_stored(stg_enrollment=screening.kept(enrollment), results=screening.kept(results))
     candidate, _, _ = run_together(
         warehouse.spark,
-        lambda: with_stored_mart(ScreenedLayers(layers, enrollment, results)),
+        lambda: with_stored_mart(screened),
         lambda: warehouse.replace(QUARANTINED_ENROLLMENT, screening.set_aside(enrollment)),
         lambda: warehouse.replace(QUARANTINED_RESULTS, screening.set_aside(results)),
     )
     failed = run_tests(candidate).where(~F.col("passed")).collect()
     if failed:
         raise DataQualityError(f"The mart was not published, because these tests fail after quarantine: {failed}")
-    return candidate.with_mart(warehouse.replace(MART, candidate.mart))
+    return candidate.with_stored(mart=warehouse.replace(MART, candidate.mart))

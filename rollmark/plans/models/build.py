@@ -1,8 +1,9 @@
 """Storing the layers that are tables and naming those that are views."""
 
-from rollmark.plans.models.layers import LAYER_NAMES, RAW_ASSESSMENTS, RAW_ENROLLMENT, VIEW_NAMES, Layers
+from rollmark.plans.models.layers import RAW_ASSESSMENTS, RAW_ENROLLMENT, VIEW_NAMES, Layers
 from rollmark.plans.models.mart import MART
 from rollmark.session import run_together
+from rollmark.sources.scratch import materialize
 from rollmark.sources.warehouse import Warehouse
 
 
@@ -19,14 +20,13 @@ def store_raw(warehouse: Warehouse, layers: Layers) -> Layers:
 
 def store_mart(warehouse: Warehouse, layers: Layers) -> Layers:
     """Replace the mart, and return the layers with the stored one."""
-    return layers.with_mart(warehouse.replace(MART, layers.rebuilt_mart))
+    return layers.with_stored(mart=warehouse.replace(MART, layers.rebuilt_mart))
 
 
 def build_models(warehouse: Warehouse, layers: Layers) -> Layers:
     """Replace the mart and make all seven layers available to SQL under their names."""
-    built = store_mart(warehouse, layers)
-    for name in LAYER_NAMES:
-        built.expose(name)
+    built, _ = run_together(warehouse.spark, lambda: store_mart(warehouse, layers), lambda: _expose_below_mart(layers))
+    built.expose(MART.name)
     return built
 
 
@@ -35,11 +35,19 @@ def attach(warehouse: Warehouse) -> None:
     if warehouse.exists(MART):
         warehouse.read(MART).createOrReplaceTempView(MART.name)
     if warehouse.exists(RAW_ASSESSMENTS) and warehouse.exists(RAW_ENROLLMENT):
-        layers = Layers.loaded(warehouse)
-        for name in (RAW_ASSESSMENTS.name, RAW_ENROLLMENT.name, *VIEW_NAMES):
-            layers.expose(name)
+        _expose_below_mart(Layers.loaded(warehouse))
 
 
 def with_stored_mart(layers: Layers) -> Layers:
     """Store the mart in scratch space, for work that reads it several times."""
     return store_mart(Warehouse.temporary(layers.spark), layers)
+
+
+def with_stored_results(layers: Layers) -> Layers:
+    """Store the results in scope, about a tenth of the raw rows, for work that would else scan those many times."""
+    return layers.with_stored(results=materialize(layers.results))
+
+
+def _expose_below_mart(layers: Layers) -> None:
+    for name in (RAW_ASSESSMENTS.name, RAW_ENROLLMENT.name, *VIEW_NAMES):
+        layers.expose(name)

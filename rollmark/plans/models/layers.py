@@ -4,8 +4,7 @@
     raw_enrollment  -> stg_enrollment  -> served_grades -> universe +-> cells -> mart
 """
 
-from collections.abc import Callable, Collection
-from copy import copy
+from collections.abc import Callable, Collection, Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,9 +43,9 @@ VIEW_NAMES = (STG_ASSESSMENTS, STG_ENROLLMENT, SERVED_GRADES, CELLS)
 
 
 class Layers:
-    """Lazy DataFrames over two raw tables. Where the mart has been stored, the stored rows are used."""
+    """Lazy DataFrames over two raw tables. A layer that has been stored can take the place of its plan."""
 
-    stored_mart: DataFrame | None = None
+    _stored: Mapping[str, DataFrame] = {}
 
     def __init__(self, raw_assessments: DataFrame, raw_enrollment: DataFrame):
         self.raw_assessments = raw_assessments
@@ -72,12 +71,13 @@ class Layers:
     @staticmethod
     def built(warehouse: Warehouse) -> "Layers":
         """The raw tables and the stored mart of a warehouse."""
-        return Layers.loaded(warehouse).with_mart(warehouse.read(MART))
+        return Layers.loaded(warehouse).with_stored(mart=warehouse.read(MART))
 
-    def with_mart(self, stored_mart: DataFrame) -> "Layers":
-        """The same layers, with the given rows as their mart."""
-        layers = copy(self)
-        layers.stored_mart = stored_mart
+    def with_stored(self, **stored: DataFrame) -> "Layers":
+        """The same raw tables with the given rows in place of some layers. What lies downstream is built on them."""
+        layers = Layers(self.raw_assessments, self.raw_enrollment)
+        layers._stored = {**self._stored, **stored}
+        vars(layers).update(layers._stored)
         return layers
 
     @property
@@ -100,6 +100,11 @@ class Layers:
         """The staged results of schools, of any subject, grade or subgroup."""
         return school_level(self.stg_assessments)
 
+    @cached_property
+    def result_codes(self) -> DataFrame:
+        """The school codes under which anything is published, each at least once."""
+        return self.school_results.select("school_code")
+
     @cached_property
     def results(self) -> DataFrame:
         """The results that count for the mart."""
@@ -160,10 +165,10 @@ class Layers:
         """The mart as the raw tables give it now."""
         return school_mart(self.head_counts, SCHOOL_GRID.observed(self.results))
 
-    @property
+    @cached_property
     def mart(self) -> DataFrame:
         """Each school's weighted rate and suppression tier per subject."""
-        return self.rebuilt_mart if self.stored_mart is None else self.stored_mart
+        return self.rebuilt_mart
 
     def named(self, name: str) -> DataFrame:
         """The layer of that name."""

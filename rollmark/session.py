@@ -17,6 +17,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are of a fixed, small size, so a task can hold many before it has to fall back on sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # The jobs run the same stages many times, and the default cache is too small to keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM never compiles a longer method, so such a stage runs faster operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -38,14 +38,17 @@ class CsvFiles:
         return cls(delivery.files(max_bytes=large_file_bytes), delivery.lines_of_larger_files(large_file_bytes))
 
     def records(self, read_header: HeaderReader) -> DataFrame:
-        """One row per `record` below a header, with its `fields` and with what `read_header` derives once per file.
+        """One row per `record` below a header, with its `fields`, their number and what `read_header` derives.
 
-        Empty lines are no records. Every file has at least one row, if need be with a null record.
+        Empty lines are no records. Every file has at least one row, if need be with a null record. `n_fields` does
+        not come from `fields`, so that a reader that only looks for bad records need not split them.
         """
         records = _records_by_file(self.small, read_header)
         if self.large_file_lines is not None:
             records = records.unionByName(_records_by_line(self.large_file_lines, read_header))
-        return records.withColumn("fields", _computed_once(_fields_of(F.col("record"))))
+        record = F.col("record")
+        n_fields = F.when(record.contains('"'), F.size(_fields_of(record))).otherwise(_occurrences(record, ",") + 1)
+        return records.withColumns({"fields": _fields_of(record), "n_fields": n_fields})
 
 
 def text_of(field: Column) -> Column:
@@ -58,6 +61,10 @@ def _computed_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
+def _occurrences(text: Column, ascii_character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(ascii_character)))
+
+
 def _fields_of(record: Column) -> Column:
     """The fields of a record without their enclosing quotes. Most records have none and take the short way."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_AFTER_COMMA))
@@ -105,7 +112,7 @@ def _stitch(lines: DataFrame) -> DataFrame:
     block and then over the blocks of a file, tells every line which record it belongs to.
     """
     block = ["file_name", "block"]
-    lines = lines.withColumn("odd", (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2)
+    lines = lines.withColumn("odd", _occurrences(F.col("line"), '"') % 2)
     blocks = lines.groupBy(*block).agg(F.sum("odd").alias("odd"))
     earlier_blocks = F.sum("odd").over(Window.partitionBy("file_name").orderBy("block")) - F.col("odd")
 

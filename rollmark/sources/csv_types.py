@@ -25,7 +25,7 @@ def type_width(value: Column) -> Column:
 
 def column_types(files: CsvFiles) -> DataFrame:
     """One row per file and header field, with its inferred type. Records of the wrong width are ignored."""
-    fits = F.array_size("fields") == F.array_size("header")
+    fits = F.col("n_fields") == F.array_size("header")
     records = files.records(lambda header: [header.alias("header")])
     cells = records.select("file_name", F.when(fits, F.col("fields")).alias("fields"), F.posexplode("header"))
     value = F.get("fields", F.col("pos"))

@@ -44,7 +44,7 @@ def decode_results(files: CsvFiles) -> Decoded:
     records = files.records(_read_header).select(
         "file_name",
         "record",
-        F.coalesce("reason", F.when(F.array_size("fields") != F.col("width"), BAD_RECORDS)).alias("reason"),
+        F.coalesce("reason", F.when(F.col("n_fields") != F.col("width"), BAD_RECORDS)).alias("reason"),
         *(F.nullif(text_of(F.get("fields", F.col(label))), F.lit("")).alias(label) for label in RESULT_LABELS),
         *(plain_decimal(F.get("fields", F.col(score))).alias(score) for score in RESULT_SCORES),
     )

@@ -36,4 +36,4 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     folder = new_folder(df.sparkSession, "rows")
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(paths.literal(folder))

@@ -33,7 +33,7 @@ FAULTY_ROWS = [
 @pytest.fixture
 def faulty(spark, worked):
     """The worked example with a mart that breaks every rule."""
-    return worked.with_mart(small_table(spark, WORKED_MART + FAULTY_ROWS, worked.mart.schema.toNullable()))
+    return worked.with_stored(mart=small_table(spark, WORKED_MART + FAULTY_ROWS, worked.mart.schema.toNullable()))
 
 
 def test_declared_tests_count_the_failures_of_a_faulty_mart(faulty):
@@ -74,7 +74,7 @@ def test_tier_rules_catch_wrong_labels(faulty):
 
 def test_a_tampered_rate_shows_in_the_recomputation(worked):
     tampered = worked.mart.withColumn("pct_proficient", F.expr("pct_proficient + if(school_name = 'C', 0.5, 0)"))
-    differing = means.recomputed_rates(worked.with_mart(tampered)).where("difference != 0")
+    differing = means.recomputed_rates(worked.with_stored(mart=tampered)).where("difference != 0")
     assert_rows(differing, [("03E003005", "ELA", 30.0, 30.5, -0.5)])
 
 
