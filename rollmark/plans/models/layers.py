@@ -2,6 +2,8 @@
 
     raw_assessments -> stg_assessments -> results ------------------+
     raw_enrollment  -> stg_enrollment  -> served_grades -> universe +-> cells -> mart
+
+That is what the mart means. It is computed from tallies of `head_counts` and `results`, without listing the cells.
 """
 
 from collections.abc import Callable, Collection, Mapping

@@ -13,6 +13,7 @@ from rollmark.plans.models.layers import CELLS, STG_ASSESSMENTS, STG_ENROLLMENT,
 from rollmark.plans.models.mart import MART
 from rollmark.schools import MART_KEY, SCHOOL
 from rollmark.session import run_together
+from rollmark.sources.scratch import materialize
 from rollmark.sources.warehouse import Table, Warehouse
 
 # The columns that identify a row of each model.
@@ -35,35 +36,40 @@ def null_rules() -> dict[str, dict[str, tuple[str, Column]]]:
     }
 
 
-def required_column_counts(layers: Layers) -> DataFrame:
-    """The nulls in each required column."""
-    counts = {model: profiles.null_counts(layers.named(model), columns) for model, columns in REQUIRED_COLUMNS.items()}
-    return stack(counts, "model")
-
-
-def required_column_offenders(layers: Layers) -> dict[str, DataFrame]:
-    """Per model: its rows with a null in a required column."""
-    return {model: checks.null_rows(layers.named(model), columns) for model, columns in REQUIRED_COLUMNS.items()}
-
-
 def null_rule_counts(layers: Layers) -> DataFrame:
     """The breaches of each rule in each direction."""
     return union_all(profiles.null_iff_counts(_rated(layers, model), rules) for model, rules in null_rules().items())
 
 
-def null_rule_offenders(layers: Layers) -> dict[str, DataFrame]:
-    """Per model: its rows that break a rule."""
-    return {model: checks.null_iff_rows(_rated(layers, model), rules) for model, rules in null_rules().items()}
-
-
 def offenders_table(check: str, model: str) -> Table:
     """Where the rows of a model that fail a kind of check are kept."""
     return Table(f"offenders/{check}/{model}")
 
 
-def keep_offenders(warehouse: Warehouse, check: str, offenders: Mapping[str, DataFrame]) -> None:
-    """Store the offending rows of each model."""
-    writes = [partial(warehouse.replace, offenders_table(check, model), rows) for model, rows in offenders.items()]
+def check_required_columns(warehouse: Warehouse, layers: Layers) -> DataFrame:
+    """Count the nulls in each required column, and store each model's offending rows."""
+    per_model = {model: profiles.null_counts(layers.named(model), own) for model, own in REQUIRED_COLUMNS.items()}
+    counts = materialize(stack(per_model, "model"))
+    offenders = {model: checks.null_rows(layers.named(model), own) for model, own in REQUIRED_COLUMNS.items()}
+    _keep(warehouse, "not_null", offenders, failing={check.model for check in counts.collect() if not check.passed})
+    return counts
+
+
+def check_null_rules(warehouse: Warehouse, layers: Layers) -> DataFrame:
+    """Count the breaches of each rule, and store each model's offending rows with their direction."""
+    counts, rules = materialize(null_rule_counts(layers)), null_rules()
+    broken = {rule.check_name for rule in counts.collect() if rule.unexpected_values or rule.unexpected_nulls}
+    offenders = {model: checks.null_iff_rows(_rated(layers, model), own) for model, own in rules.items()}
+    _keep(warehouse, "null_iff", offenders, failing={model for model, own in rules.items() if broken & own.keys()})
+    return counts
+
+
+def _keep(warehouse: Warehouse, check: str, offenders: Mapping[str, DataFrame], failing: set[str]) -> None:
+    """A model that passed gets an empty table without being read again."""
+    writes = [
+        partial(warehouse.replace, offenders_table(check, model), rows.where(F.lit(model in failing)))
+        for model, rows in offenders.items()
+    ]
     run_together(warehouse.spark, *writes)
 
 

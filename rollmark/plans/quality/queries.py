@@ -7,7 +7,7 @@ from rollmark.functions.tiers import TIERS
 from rollmark.operators import checks, profiles
 from rollmark.operators.reconcile import size_of
 from rollmark.operators.reshape import stack
-from rollmark.plans.models.build import build_models, store_mart, store_raw, with_stored_mart, with_stored_results
+from rollmark.plans.models.build import build_models, store_raw, with_stored_mart, with_stored_results
 from rollmark.plans.models.layers import (
     CELLS,
     LAYER_NAMES,
@@ -72,10 +72,7 @@ def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in the columns that identify a row, and store the offending rows."""
-    warehouse = Warehouse.temporary(spark)
-    layers = store_mart(warehouse, Layers.current(spark, data_dir))
-    nulls.keep_offenders(warehouse, "not_null", nulls.required_column_offenders(layers))
-    return nulls.required_column_counts(layers)
+    return nulls.check_required_columns(Warehouse.temporary(spark), Layers.current(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,10 +115,7 @@ def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_null_iff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, in each direction, the breaches of the rules on nulls, and store the offending rows."""
-    warehouse = Warehouse.temporary(spark)
-    layers = store_mart(warehouse, with_stored_results(Layers.current(spark, data_dir)))
-    nulls.keep_offenders(warehouse, "null_iff", nulls.null_rule_offenders(layers))
-    return nulls.null_rule_counts(layers)
+    return nulls.check_null_rules(Warehouse.temporary(spark), with_stored_results(Layers.current(spark, data_dir)))
 
 
 def check_domain_complete(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,14 +107,17 @@ def existing_layers(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def verify(warehouse: Warehouse, expected: Expectations) -> Verification:
-    """Run every check without changing the build. A check on a missing layer fails and stops no other."""
+    """Run every check without changing the build. A check that cannot be evaluated fails and stops no other."""
     layers = existing_layers(warehouse)
 
     def run(group: CheckGroup) -> Sequence[Finding]:
         missing = [name for name in group.reads if name not in layers]
         if missing:
             return [Finding(False, detail=f"missing: {', '.join(missing)}")] * len(group.names)
-        return group.evaluate(*(layers[name] for name in group.reads))
+        try:
+            return group.evaluate(*(layers[name] for name in group.reads))
+        except (PySparkException, Py4JJavaError) as error:
+            return [Finding(False, detail=f"not evaluated: {str(error).splitlines()[0]}")] * len(group.names)
 
     groups = _check_groups(expected)
     outcomes = run_together(warehouse.spark, *(partial(run, group) for group in groups))

@@ -6,12 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollmark.functions.labels import first_match
 from rollmark.functions.times import hours_between, utc_date
-from rollmark.operators.joins import join_lookup
+from rollmark.operators.joins import join_lookup, lacking_keys
 from rollmark.plans.jobs import revisions
 from rollmark.plans.models.staging import stage_enrollment
 from rollmark.schools import SCHOOL, SCHOOL_CODE_LENGTH
 from rollmark.session import run_together
-from rollmark.sources.scratch import materialize
 from rollmark.sources.tables import REVISIONS_SCHEMA
 from rollmark.sources.warehouse import Table, Warehouse
 from rollmark.streaming.batches import CATCH_UP, Pace, held, stream_parquet, write_rows, write_updates
@@ -47,20 +46,20 @@ def count_activity(warehouse: Warehouse, feed_folder: str, pace: Pace = CATCH_UP
     )
 
 
-def judge_revisions(feed: DataFrame, known_codes: DataFrame) -> DataFrame:
-    """Give each revision the `outcome` of the first rule it breaks, or 'ok'. The known codes must be distinct."""
+def judge_revisions(feed: DataFrame, unknown_codes: DataFrame) -> DataFrame:
+    """Give each revision the `outcome` of the first rule it breaks, or 'ok'. The unknown codes must be distinct."""
     of_school = F.col("education_agency_type") == SCHOOL
     # Spark ranks NaN above every number, so it is out of range too.
     scores_fit = F.col("advanced").between(0, 100) & F.col("proficient").between(0, 100)
     implausible = first_match(
         [
             (of_school & (F.length("full_code") != SCHOOL_CODE_LENGTH), "bad_key_length"),
-            (of_school & F.col("_is_known").isNull(), "unknown_school"),
+            (of_school & F.col("_is_unknown"), "unknown_school"),
             ((F.col("change_type") == revisions.UPSERT) & ~scores_fit, "out_of_range"),
         ]
     )
-    looked_up = join_lookup(feed, known_codes.withColumn("_is_known", F.lit(True)), ["full_code"])
-    return looked_up.withColumn("outcome", F.coalesce(revisions.defect(), implausible, F.lit(OK))).drop("_is_known")
+    looked_up = join_lookup(feed, unknown_codes.withColumn("_is_unknown", F.lit(True)), ["full_code"])
+    return looked_up.withColumn("outcome", F.coalesce(revisions.defect(), implausible, F.lit(OK))).drop("_is_unknown")
 
 
 def monitor_quality(
@@ -68,11 +67,12 @@ def monitor_quality(
 ) -> StreamingQuery:
     """Store good revisions, quarantine the others and count both per day of arrival. The stream holds no state."""
     feed = stream_parquet(warehouse.spark, feed_folder, REVISIONS_SCHEMA, pace)
-    known_codes = materialize(stage_enrollment(enrollment).select(F.col("school_code").alias("full_code")).distinct())
+    known_codes = stage_enrollment(enrollment).select(F.col("school_code").alias("full_code"))
 
     def sort_out(batch: DataFrame, label: str) -> None:
-        with held(judge_revisions(batch, known_codes)) as judged:
-            is_ok = F.col("outcome") == OK
+        # Only the batch's distinct codes meet the enrollment. The few that it lacks are then joined back.
+        with held(lacking_keys(batch.select("full_code").distinct(), known_codes, ["full_code"])) as unknown_codes:
+            judged, is_ok = judge_revisions(batch, unknown_codes), F.col("outcome") == OK
             days = judged.groupBy(utc_date(F.col("received_at")).alias("received_date"), "outcome")
             run_together(
                 warehouse.spark,

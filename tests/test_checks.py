@@ -49,8 +49,9 @@ def test_declared_tests_count_the_failures_of_a_faulty_mart(faulty):
 
 
 def test_offending_rows_are_kept_whole(warehouse, faulty):
-    nulls.keep_offenders(warehouse, "not_null", nulls.required_column_offenders(faulty))
-    nulls.keep_offenders(warehouse, "null_iff", nulls.null_rule_offenders(faulty))
+    assert nulls.check_required_columns(warehouse, faulty).where("NOT passed").count() == 3
+    assert_rows(nulls.check_null_rules(warehouse, faulty).where("n_rows = 12"), [("mart_rate", 12, 1, 1)])
+    assert warehouse.read(nulls.offenders_table("not_null", "stg_enrollment")).isEmpty()
     assert_rows(
         warehouse.read(nulls.offenders_table("not_null", MART.name)),
         [(*FAULTY_ROWS[0], column) for column in ("school_code", "subject", "suppression_flag")],
@@ -129,6 +130,12 @@ def test_verification_goes_on_after_a_missing_view_and_a_faulty_mart(sound_build
     assert failed_numbers(verify(warehouse, expected)) == [4, 10, 11, 12, 13, 14, 15, 17, 18, 19]
 
 
+def test_a_check_that_cannot_be_evaluated_fails_alone(sound_build):
+    warehouse, expected = sound_build
+    warehouse.replace(MART, warehouse.read(MART).drop("school_name"))
+    assert failed_numbers(verify(warehouse, expected)) == [19, 20]
+
+
 def test_nothing_passes_in_an_empty_warehouse(spark, tmp_path):
     assert verify(
         Warehouse(spark.newSession(), tmp_path), Expectations(0, 0, "S0")
