@@ -22,6 +22,12 @@ class Summable:
     def __init__(self, table: DataFrame | pd.DataFrame):
         self._table = table
 
+    def with_column(self, name: str, term: Callable[[Any], Any]) -> "Summable":
+        """The table with a term as a further column, so that other terms can share it."""
+        if isinstance(self._table, DataFrame):
+            return Summable(self._table.withColumn(name, term(self._table)))
+        return Summable(self._table.assign(**{name: term}))
+
     def sums(self, terms: Callable[[Any], Sequence]) -> np.ndarray:
         """The sum of each term over all rows."""
         if isinstance(self._table, DataFrame):

@@ -67,6 +67,10 @@ def ladder_mean() -> Column:
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column], k: int, number: str) -> DataFrame:
-    """The first `k` rows, numbered from 1. Each task keeps a heap of `k` rows, so nothing is sorted in full."""
-    chosen = rows.orderBy(*order).limit(k)
-    return chosen.withColumn(number, F.row_number().over(Window.orderBy(*order)))
+    """The `k` rows with the least values of `order`, numbered from 1.
+
+    Each task keeps a heap of `k` rows, so nothing is sorted in full.
+    """
+    entry = F.struct(F.struct(*order).alias("order"), F.struct(*rows.columns).alias("row"))
+    chosen = rows.orderBy(*order).limit(k).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return chosen.select(F.posexplode("entries.row")).select("col.*", (F.col("pos") + 1).alias(number))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmark.functions.aggregates import weighted_mean
@@ -13,11 +13,15 @@ from rollmark.operators.ranking import ladder_mean, quantile, value_ladder
 def shares(df: DataFrame, category: str, within: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Per category and `within` group: its rows `n`, their `weight`, and that as a rounded `pct` of the group.
 
-    The window sees one row per category, so this is meant for a short list of them.
+    A group's counts meet in one row, so this is meant for a short list of categories.
     """
     summed = F.sum(weight) if weight else F.count("*")
     counts = df.groupBy(category, *within).agg(F.count("*").alias("n"), summed.alias("weight"))
-    return counts.withColumn("pct", percent(F.col("weight"), F.sum("weight").over(Window.partitionBy(*within))))
+    groups = counts.groupBy(*within).agg(
+        F.sum("weight").alias("whole"), F.collect_list(F.struct(category, "n", "weight")).alias("categories")
+    )
+    listed = groups.select(*within, "whole", F.inline("categories"))
+    return listed.select(*counts.columns, percent(F.col("weight"), F.col("whole")).alias("pct"))
 
 
 def cohort_delta(df: DataFrame, by: Sequence[str], value: str, weight: str, in_cohort: Column) -> DataFrame:

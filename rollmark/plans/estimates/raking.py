@@ -61,24 +61,24 @@ def _county_slots(layers: Layers) -> DataFrame:
     return rollup(cells, ["subject", county_of("school_code").alias("county"), slot.alias("slot")])
 
 
-def _donors_scaled_to_county(counties, factors: list[float]) -> list:
-    """Each slot's donor weight times the factor that brings its county to full enrollment."""
-    donors = [counties[f"{slot}_donors"] for slot in SLOTS]
-    current = sum(weight * factor for weight, factor in zip(donors, factors, strict=True))
-    # The tiny addend changes nothing, except that a county without donors gives zeros and not a division by zero.
-    scale = sum(counties[f"{slot}_all"] for slot in SLOTS) / (current + 1e-280)
-    return [weight * scale for weight in donors]
+def _county_factor(counties, factors: list[float]):
+    """What brings a county's donors, under the given slot factors, to the county's full enrollment."""
+    current = sum(counties[f"{slot}_donors"] * factor for slot, factor in zip(SLOTS, factors, strict=True))
+    # The tiny addend changes nothing, except that a county without donors keeps its zeros and does not divide by zero.
+    return counties["enrollment"] / (current + 1e-280)
 
 
 def _slot_factors(counties: Summable, passes: int) -> list[np.ndarray]:
     """The slot factors at the start and after each pass over counties, grades and sizes."""
+    counties = counties.with_column("enrollment", lambda rows: sum(rows[f"{slot}_all"] for slot in SLOTS))
     target = counties.sums(lambda rows: [rows[f"{slot}_all"] for slot in SLOTS]).reshape(SLOT_SHAPE)
     history = [np.ones(SLOT_SHAPE)]
     for _ in range(passes):
         factors = history[-1]
-        donors = counties.sums(partial(_donors_scaled_to_county, factors=factors.ravel().tolist())).reshape(SLOT_SHAPE)
+        scaled = counties.with_column("scale", partial(_county_factor, factors=factors.ravel().tolist()))
+        donors = scaled.sums(lambda rows: [rows[f"{slot}_donors"] * rows["scale"] for slot in SLOTS])
         for summed_axis in (1, 0):
-            current = (donors * factors).sum(summed_axis, keepdims=True)
+            current = (donors.reshape(SLOT_SHAPE) * factors).sum(summed_axis, keepdims=True)
             wanted = target.sum(summed_axis, keepdims=True)
             factors = factors * np.divide(wanted, current, out=np.ones_like(current), where=current > 0)
         history.append(factors)

@@ -5,9 +5,10 @@ falls steeply around some class size, in a shape that isotonic regression on las
 """
 
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollmark.functions.labels import rows_of
 from rollmark.plans.models.layers import Layers
 from rollmark.schools import CELL_KEY
 from rollmark.sources.scratch import materialize
@@ -53,31 +54,22 @@ def quality(scored: DataFrame, history: DataFrame) -> DataFrame:
     The baselines are to rank by smaller enrollment, and to predict the earlier suppressed share for every cell.
     """
     positives, negatives = F.col("n") * F.col("share"), F.col("n") * (1 - F.col("share"))
-
-    def outranked(by: Column) -> Column:
-        """The negatives with a lower score, and half of those with the same."""
-        up_to = Window.orderBy(by)
-        return F.sum(negatives).over(up_to) - F.sum(negatives).over(up_to.rangeBetween(0, 0)) / 2
-
-    def area(outranked_column: str) -> Column:
-        return F.try_divide(F.sum(positives * F.col(outranked_column)), F.sum(positives) * F.sum(negatives))
-
-    def squared_error(prediction: str) -> Column:
-        return F.sum(positives * (1 - F.col(prediction)) ** 2 + negatives * F.col(prediction) ** 2) / F.sum("n")
-
-    sizes = _per_size(scored, "risk").withColumns(
-        {
-            "by_risk": outranked(F.col("risk")),
-            "by_size": outranked(-F.col("size")),
-            "earlier_share": history.agg(F.sum(positives) / F.sum("n")).scalar(),
-        }
-    )
-    return sizes.agg(
-        area("by_risk").alias("model_auc"),
-        area("by_size").alias("baseline_auc"),
-        squared_error("risk").alias("model_mse"),
-        squared_error("earlier_share").alias("baseline_mse"),
+    sizes = _per_size(scored, "risk").withColumn("earlier_share", history.agg(F.sum(positives) / F.sum("n")).scalar())
+    methods = [
+        {"method": "model", "score": F.col("risk"), "chance": F.col("risk")},
+        {"method": "baseline", "score": -F.col("size"), "chance": F.col("earlier_share")},
+    ]
+    # A positive outranks the negatives with a lower score, and half of those with the same.
+    up_to = Window.partitionBy("method").orderBy("score")
+    outranked = F.sum(negatives).over(up_to) - F.sum(negatives).over(up_to.rangeBetween(0, 0)) / 2
+    ranked = sizes.select("n", "share", rows_of(methods)).withColumn("outranked", outranked)
+
+    squared_errors = positives * (1 - F.col("chance")) ** 2 + negatives * F.col("chance") ** 2
+    measures = ranked.groupBy().pivot("method", [method["method"] for method in methods]).agg(
+        F.try_divide(F.sum(positives * F.col("outranked")), F.sum(positives) * F.sum(negatives)).alias("auc"),
+        (F.sum(squared_errors) / F.sum("n")).alias("mse"),
     )
+    return measures.select("model_auc", "baseline_auc", "model_mse", "baseline_mse")
 
 
 def publish_risks(warehouse: Warehouse, prior: Layers, current: Layers) -> DataFrame:

@@ -128,7 +128,7 @@ def largest_and_smallest_districts(spark: SparkSession, data_dir: str, k: int =
         F.sum("enrollment").alias("students")
     )
     districts = materialize(districts)
-    orders = {"largest": [students.desc(), code], "smallest": [students, code]}
+    orders = {"largest": [-students, code], "smallest": [students, code]}
     return stack({end: first_rows(districts, order, k, "place") for end, order in orders.items()}, "extreme")
 
 

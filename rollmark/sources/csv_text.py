@@ -11,10 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollmark.operators.joins import join_lookup
 from rollmark.sources.delivery import Delivery, without_byte_order_mark
 from rollmark.sources.scratch import materialize
 
 LARGE_FILE_BYTES = 64 * 2**20
+LONGEST_RECORD_BYTES = 64 * 2**20
 
 # A quote opens only at the start of a field. Possessive quantifiers keep long fields off the regex engine's stack.
 FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -92,7 +94,7 @@ def _records_by_file(files: DataFrame, read_header: HeaderReader) -> DataFrame:
 
 def _records_by_line(lines: DataFrame, read_header: HeaderReader) -> DataFrame:
     """Cut files up across many tasks, at the price of one shuffle and one stored copy."""
-    records = materialize(_stitch(lines))
+    records = _stitch(materialize(_number_spans(lines)))
     filled = F.when(F.col("record").isNotNull(), F.col("place"))
     files = records.groupBy("file_name").agg(
         F.min(filled).alias("first"), F.count(filled).alias("n"), _names_in(F.min_by("record", filled)).alias("names")
@@ -105,35 +107,42 @@ def _records_by_line(lines: DataFrame, read_header: HeaderReader) -> DataFrame:
     return kept.withColumn("record", below_header).drop("place", "first", "n")
 
 
-def _stitch(lines: DataFrame) -> DataFrame:
-    """Turn lines into (file_name, place, record), where an empty record is null and a file starts at place 1.
+def _number_spans(lines: DataFrame) -> DataFrame:
+    """Give each line its `place` in the file, from 1 with gaps, and its `span` if it is part of a longer record.
 
-    A line with an odd number of quotes opens or closes a record of several lines. Counting such lines, within each
-    block and then over the blocks of a file, tells every line which record it belongs to.
+    A line with an odd number of quotes opens or closes such a record. Counting those lines, within each block and
+    then over the blocks of a file, tells every line which record it belongs to.
     """
-    block = ["file_name", "block"]
+    block, odd = ["file_name", "block"], F.col("odd")
     lines = lines.withColumn("odd", _occurrences(F.col("line"), '"') % 2)
-    blocks = lines.groupBy(*block).agg(F.sum("odd").alias("odd"))
-    earlier_blocks = F.sum("odd").over(Window.partitionBy("file_name").orderBy("block")) - F.col("odd")
+    earlier_blocks = F.sum(odd).over(Window.partitionBy("file_name").orderBy("block")) - odd
+    offsets = lines.groupBy(*block).agg(F.sum(odd).alias("odd")).select(*block, earlier_blocks.alias("offset"))
 
     in_block = Window.partitionBy(*block).orderBy("line_id")
-    counted = lines.withColumns(
-        # A block has fewer lines than twice its length, so places rise through the file.
-        {
-            "before": F.sum("odd").over(in_block) - F.col("odd"),
-            "place": 2 * F.col("block") + F.row_number().over(in_block),
-        }
-    ).join(blocks.select(*block, earlier_blocks.alias("offset")), block)
+    # A block has fewer lines than twice its length, so places rise through the file.
+    place = 2 * F.col("block") + F.row_number().over(in_block)
+    counted = lines.withColumns({"before": F.sum(odd).over(in_block) - odd, "place": place}).join(offsets, block)
     odd_before = F.col("offset") + F.col("before")
-    stands_alone = (odd_before % 2 == 0) & (F.col("odd") == 0)
+    span = F.when((odd_before % 2 == 1) | (odd == 1), F.shiftright(odd_before, 1))
+    return counted.select("file_name", "place", "line", span.alias("span"))
+
+
+def _stitch(lines: DataFrame) -> DataFrame:
+    """Turn numbered lines into (file_name, place, record), where an empty line gives a null record.
 
-    parts = F.sort_array(F.collect_list(F.struct("place", "line")))
-    joined = counted.where(~stands_alone).groupBy("file_name", F.shiftright(odd_before, 1))
-    joined = joined.agg(F.min("place").alias("place"), F.array_join(parts["line"], "\n").alias("line"))
+    A stray quote opens a span that is really many records, and that may run to the end of the file. The text of a
+    span is therefore cut up again, and one that is too long to be a record is taken line by line.
+    """
+    line, span = F.col("line"), ["file_name", "span"]
+    spanning = lines.where(F.col("span").isNotNull())
+    sizes = spanning.groupBy(*span).agg(F.sum(F.octet_length(line) + 1).alias("span_bytes"))
+    kept_apart = F.when(F.col("span_bytes") > LONGEST_RECORD_BYTES, F.col("place"))
+    parts = F.sort_array(F.collect_list(F.struct("place", F.concat(line, F.lit("\n")).alias("line"))))
+    texts = join_lookup(spanning, sizes, span).groupBy(*span, kept_apart)
+    texts = texts.agg(F.min("place").alias("place"), F.array_join(parts["line"], "").alias("text"))
+    cut = texts.select("file_name", "place", F.posexplode(F.regexp_extract_all("text", F.lit(RECORD), 0)))
+    stitched = cut.select("file_name", (F.col("place") + F.col("pos")).alias("place"), F.col("col").alias("record"))
 
-    line = F.col("line")
     record = F.nullif(F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line), F.lit(""))
-    whole, stitched = (
-        rows.select("file_name", "place", record.alias("record")) for rows in (counted.where(stands_alone), joined)
-    )
+    whole = lines.where(F.col("span").isNull()).select("file_name", "place", record.alias("record"))
     return whole.unionByName(stitched)

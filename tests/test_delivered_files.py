@@ -72,6 +72,13 @@ def test_whatever_a_csv_writer_quotes_is_read_back(csv_files):
     assert_rows(decode_results(csv_files({"a.csv": text.getvalue()})).rows(), expected)
 
 
+def test_a_stray_quote_does_not_swallow_the_records_after_it(csv_files, monkeypatch):
+    monkeypatch.setattr("rollmark.sources.csv_text.LONGEST_RECORD_BYTES", 500)
+    names = ['5" PIPE' if number in (2, 6, 9) else f"S{number}" for number in range(60)]
+    files = csv_files({"a.csv": samples.results_csv([{**samples.result("1"), "school_name": name} for name in names])})
+    assert_rows(decode_results(files).rows().select("school_name"), [(name,) for name in names])
+
+
 def test_a_very_long_quoted_field_does_not_exhaust_the_stack(spark, tmp_path):
     name = 'a"\n' * 100_000
     quoted = name.replace('"', '""')
