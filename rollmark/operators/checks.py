@@ -74,8 +74,10 @@ def null_iff_rows(df: DataFrame, rules: Mapping[str, tuple[str, Column]]) -> Dat
     """Each row once per named (column, condition) that it breaks, with the `check_name` and the `direction`."""
     breaches = {name: null_iff_breach(*rule) for name, rule in rules.items()}
     offending = df.where(any_of(breach.isNotNull() for breach in breaches.values()))
-    judged = offending.select("*", rows_of({"check_name": name, "direction": way} for name, way in breaches.items()))
-    return judged.where(F.col("direction").isNotNull())
+    classified = offending.select(
+        "*", rows_of({"check_name": name, "direction": way} for name, way in breaches.items())
+    )
+    return classified.where(F.col("direction").isNotNull())
 
 
 def domain_differences(df: DataFrame, column: str, expected: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -18,8 +18,8 @@ def screen(rows: DataFrame, keys: Sequence[str], defect: Column) -> DataFrame:
     """
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies")).withColumn("reason", defect)
     conflicts = repeated_combinations(distinct.where(F.col("reason").isNull()), keys)
-    judged = join_lookup(distinct, conflicts.select(*keys, F.lit(CONFLICT).alias("_conflict")), keys)
-    return judged.withColumn("reason", F.coalesce("reason", "_conflict")).drop("_conflict")
+    classified = join_lookup(distinct, conflicts.select(*keys, F.lit(CONFLICT).alias("_conflict")), keys)
+    return classified.withColumn("reason", F.coalesce("reason", "_conflict")).drop("_conflict")
 
 
 def kept(screened: DataFrame) -> DataFrame:

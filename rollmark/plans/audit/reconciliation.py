@@ -1,4 +1,4 @@
-"""The whole audit of a finished build. It reports and never judges, so no finding stops it."""
+"""The whole audit of a finished build. It only reports, so no finding stops it."""
 
 from collections.abc import Mapping
 

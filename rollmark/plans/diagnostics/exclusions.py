@@ -43,7 +43,7 @@ def unexpected_results(layers: Layers) -> DataFrame:
             (~F.array_contains("served", F.col("grade")), "unserved_grade"),
         ]
     )
-    judged = join_lookup(layers.results, schools, ["school_code"]).select(
+    classified = join_lookup(layers.results, schools, ["school_code"]).select(
         *CELL_KEY, "pct_proficient", reason.alias("reason")
     )
-    return judged.where(F.col("reason").isNotNull())
+    return classified.where(F.col("reason").isNotNull())

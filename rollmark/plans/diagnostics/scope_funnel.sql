@@ -1,5 +1,5 @@
 -- Every staged result under the first rule that keeps it out of the mart.
-WITH judged AS (
+WITH classified AS (
     SELECT CASE WHEN agency_type IS DISTINCT FROM 'School' THEN 'other_agency'
                 WHEN (subject_raw IN ('ELA', 'Mathematics')) IS NOT TRUE THEN 'other_subject'
                 WHEN regexp_full_match(grade, '0[3-8]') IS NOT TRUE THEN 'other_grade'
@@ -13,4 +13,4 @@ WITH judged AS (
         USING (school_code, grade)
 )
 SELECT outcome, count(*) AS n_rows, round(100 * count(*) / max(n_all) + 1e-9, 1) AS pct_of_rows
-FROM judged GROUP BY outcome
+FROM classified GROUP BY outcome

@@ -43,7 +43,7 @@ def load_delivery(warehouse: Warehouse, results_folder: str, workbooks_folder: s
     """
     result_files = open_delivery(warehouse.spark, results_folder)
     workbooks = open_delivery(warehouse.spark, workbooks_folder)
-    # CSV text is cheaper to split twice than to write twice. With workbooks it is the other way round.
+    # CSV text is cheaper to split twice than to write twice. Workbooks are not.
     results = decode_results(CsvFiles.of(result_files))
     enrollment = decode_enrollment(workbooks.files(), strict=strict).once()
 

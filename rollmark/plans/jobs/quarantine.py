@@ -21,14 +21,14 @@ QUARANTINED_RESULTS = Table("quarantine/results")
 
 
 def screen_enrollment(staged: DataFrame) -> DataFrame:
-    """Judge staged enrollment: a school needs a well-formed code and one set of head counts."""
+    """Screen staged enrollment: a school needs a well-formed code and one set of head counts."""
     code = F.col("school_code")
     defect = first_match([(code.isNull(), "null_code"), (F.length(code) != SCHOOL_CODE_LENGTH, "bad_key_length")])
     return screening.screen(staged, ["school_code"], defect)
 
 
 def screen_results(results: DataFrame) -> DataFrame:
-    """Judge results in scope: a cell needs a code and one result, whose rate, if any, lies between 0 and 100."""
+    """Screen results in scope: a cell needs a code and one result, whose rate, if any, lies between 0 and 100."""
     defect = first_match(
         [(F.col("school_code").isNull(), "null_code"), (~within(F.col("pct_proficient")), "out_of_range")]
     )

@@ -46,7 +46,7 @@ def count_activity(warehouse: Warehouse, feed_folder: str, pace: Pace = CATCH_UP
     )
 
 
-def judge_revisions(feed: DataFrame, unknown_codes: DataFrame) -> DataFrame:
+def classify_revisions(feed: DataFrame, unknown_codes: DataFrame) -> DataFrame:
     """Give each revision the `outcome` of the first rule it breaks, or 'ok'. The unknown codes must be distinct."""
     of_school = F.col("education_agency_type") == SCHOOL
     # Spark ranks NaN above every number, so it is out of range too.
@@ -72,12 +72,12 @@ def monitor_quality(
     def sort_out(batch: DataFrame, label: str) -> None:
         # Only the batch's distinct codes meet the enrollment. The few that it lacks are then joined back.
         with held(lacking_keys(batch.select("full_code").distinct(), known_codes, ["full_code"])) as unknown_codes:
-            judged, is_ok = judge_revisions(batch, unknown_codes), F.col("outcome") == OK
-            days = judged.groupBy(utc_date(F.col("received_at")).alias("received_date"), "outcome")
+            classified, is_ok = classify_revisions(batch, unknown_codes), F.col("outcome") == OK
+            days = classified.groupBy(utc_date(F.col("received_at")).alias("received_date"), "outcome")
             run_together(
                 warehouse.spark,
-                lambda: warehouse.add(ACCEPTED_REVISIONS, judged.where(is_ok).drop("outcome"), label),
-                lambda: warehouse.add(REFUSED_REVISIONS, judged.where(~is_ok), label),
+                lambda: warehouse.add(ACCEPTED_REVISIONS, classified.where(is_ok).drop("outcome"), label),
+                lambda: warehouse.add(REFUSED_REVISIONS, classified.where(~is_ok), label),
                 lambda: warehouse.add(OUTCOMES_PER_BATCH, days.agg(F.count("*").alias("n_rows")), label),
             )
 

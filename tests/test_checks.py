@@ -88,7 +88,7 @@ def test_lost_rows_and_bad_weights_are_noticed(spark):
 
 
 @pytest.mark.parametrize(("matched", "passed"), [(9500, True), (9499, False)])
-def test_the_match_rate_is_judged_before_rounding(spark, matched, passed):
+def test_the_match_rate_is_compared_before_rounding(spark, matched, passed):
     assert_rows(
         reconcile.match_rate(spark.range(10_000), spark.range(matched), "id", 95), [(10_000, matched, 95.0, passed)]
     )
