@@ -26,6 +26,8 @@ from rollmark.sources.tables import REVISIONS_SCHEMA, read_parquet
 from rollmark.sources.warehouse import Warehouse
 from rollmark.streaming.batches import Pace, await_all
 from rollmark.streaming.files import load_arriving_results
+from rollmark.streaming.mart import follow_revisions
+from rollmark.streaming.monitors import count_activity, monitor_quality
 
 logger = logging.getLogger(__name__)
 
@@ -100,6 +102,16 @@ def _revise(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _show({"touched": apply_feed(warehouse, read_parquet(warehouse.spark, args.feed, REVISIONS_SCHEMA))})
 
 
+def _follow(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Keep the mart current from a folder of corrections, and monitor their number and quality."""
+    layers, pace = Layers.loaded(warehouse), Pace(every=args.every)
+    await_all(
+        *follow_revisions(warehouse, args.feed, layers, pace),
+        count_activity(warehouse, args.feed, pace),
+        monitor_quality(warehouse, args.feed, layers.raw_enrollment, pace),
+    )
+
+
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run Spark SQL on the named layers of a warehouse."""
     attach(warehouse)
@@ -131,8 +143,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_run, "warehouse", "results", "workbooks")
     load = add(_load, "warehouse", "results", "workbooks")
     load.add_argument("--strict", action="store_true", help="fail on a workbook without the enrollment sheet")
-    watch = add(_watch, "warehouse", "results")
-    watch.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
+    for stream in (add(_watch, "warehouse", "results"), add(_follow, "warehouse", "feed")):
+        stream.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
     build = add(_build, "warehouse")
     build.add_argument("--bad-data", choices=BUILDS, default="stop", help="what to do about data that fails the tests")
     for command in (_test, _report, _audit):

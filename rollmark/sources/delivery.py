@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from rollmark.session import small_table
 from rollmark.sources import paths
+from rollmark.sources.tables import watch_parquet
 
 BUNDLE_SCHEMA = "file_name string, file_text string, file_bytes binary"
 FOLDER_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -106,7 +107,7 @@ class BundledFiles:
 
     def arrivals(self, reader: DataStreamReader) -> DataFrame:
         """A stream that announces each file once. Its batches are for `arrived`."""
-        return reader.schema(BUNDLE_SCHEMA).parquet(paths.as_pattern(paths.without_wildcards(self.folder)))
+        return watch_parquet(reader, self.folder, BUNDLE_SCHEMA)
 
     def arrived(self, batch: DataFrame) -> "BundledFiles":
         """The files of one batch."""

@@ -1,11 +1,9 @@
 """Looking at folders through Hadoop, so that any file system the cluster can read works."""
 
-import re
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-WILDCARD = re.compile(r"[\\*?\[\]{}]")
+WILDCARDS = "*?[]{}\\"
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -40,14 +38,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def literal(path: str) -> str:
     """A path in which Spark's readers take no character for a wildcard."""
-    return WILDCARD.sub(r"\\\g<0>", str(path))
-
-
-def without_wildcards(path: str) -> str:
-    """Refuse a path for a stream of rows if it holds a wildcard character, for which Spark would repeat files."""
-    if WILDCARD.search(str(path)):
-        raise ValueError(f"A stream cannot read from a path with wildcard characters: {path}")
-    return path
+    return str(path).translate({ord(character): f"\\{character}" for character in WILDCARDS})
 
 
 def as_pattern(path: str) -> str:

@@ -1,6 +1,10 @@
 """The input tables and their declared schemas."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import (
     BinaryType,
     DataType,
@@ -12,6 +16,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from rollmark.functions.labels import any_of
 from rollmark.sources import paths
 
 RAW_ASSESSMENTS = "raw_assessments"
@@ -72,6 +77,14 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(paths.literal(path))
 
 
+def watch_parquet(reader: DataStreamReader, path: str, schema: StructType | str) -> DataFrame:
+    """Stream Parquet files. A wildcard character in a file's path is an error, since Spark would repeat its batch."""
+    file_path = F.col("_metadata.file_path")
+    has_wildcard = any_of(file_path.contains(quote(character, safe="*")) for character in paths.WILDCARDS)
+    refusal = F.raise_error(F.concat(F.lit("A stream cannot read a path with wildcard characters: "), file_path))
+    return reader.schema(schema).parquet(paths.as_pattern(path)).where(~has_wildcard | refusal.cast("boolean"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table by name."""
     return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from rollmark.sources import paths
+from rollmark.sources.tables import watch_parquet
 from rollmark.sources.warehouse import Warehouse
 
 BatchWriter = Callable[[DataFrame, str], object]
@@ -40,12 +41,9 @@ CATCH_UP = Pace()
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
-    """The rows of a Parquet file, or of the files that arrive in a folder, under a declared schema.
-
-    The files must be put in place whole, and under names without wildcard characters.
-    """
+    """The rows of a Parquet file, or of the files that are put whole into a folder, under a declared schema."""
     paths.require(spark, path)
-    return pace.reader(spark).schema(schema).parquet(paths.as_pattern(paths.without_wildcards(path)))
+    return watch_parquet(pace.reader(spark), path, schema)
 
 
 def write_rows(rows: DataFrame, warehouse: Warehouse, name: str, pace: Pace, write: BatchWriter) -> StreamingQuery:

@@ -1,7 +1,10 @@
 """The command line, from delivered files to a corrected mart."""
 
 from rollmark.cli import main
+from rollmark.plans.models.build import store_raw
+from rollmark.plans.models.mart import MART
 from rollmark.sources.tables import REVISIONS_SCHEMA
+from rollmark.streaming.monitors import daily_outcomes
 from tests import samples
 from tests.comparison import assert_rows
 
@@ -28,6 +31,15 @@ def test_a_year_from_load_to_corrections(spark, tmp_path, capsys):
     assert_rows(spark.read.parquet(str(tmp_path / "out")), samples.WORKED_MART)
 
 
+def test_corrections_are_followed_and_monitored(warehouse, worked, tmp_path):
+    store_raw(warehouse, worked)
+    withdrawal = samples.revision(1, 0, samples.WORKED_RESULTS[7], "delete")
+    samples.write_parquet(tmp_path / "feed" / "0.parquet", [withdrawal], REVISIONS_SCHEMA)
+    assert main(["follow", warehouse.root, str(tmp_path / "feed")]) == 0
+    assert warehouse.read(MART).where("suppression_flag = 'No Data'").count() == 4
+    assert_rows(daily_outcomes(warehouse).drop("received_date"), [("ok", 1)])
+
+
 def test_queries_are_listed_and_run_by_name(spark, worked_dir, capsys):
     assert main(["list"]) == 0
     assert "tier_totals" in capsys.readouterr().out

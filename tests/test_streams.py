@@ -107,3 +107,10 @@ def test_arriving_files_are_loaded_once_and_all_are_on_record(warehouse, tmp_pat
     deliver([empty])
     assert_matches_definition(reopened(warehouse).read(RAW_ASSESSMENTS), odd_dir, "scan_results_csv")
     assert_matches_definition(files.rows_per_file(reopened(warehouse)), odd_dir, "stream_load_results")
+
+
+def test_a_file_name_that_spark_would_read_twice_fails_the_stream(warehouse, tmp_path):
+    for name in ("a.parquet", "b[1].parquet"):
+        samples.write_parquet(tmp_path / "in" / name, ODD["assessment_revisions"][:3], REVISIONS_SCHEMA)
+    with pytest.raises(Exception, match="wildcard characters.*b%5B1%5D"):
+        await_all(monitors.count_activity(warehouse, str(tmp_path / "in")))
