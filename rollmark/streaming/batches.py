@@ -20,7 +20,7 @@ class Pace:
     """How a stream takes in its files.
 
     With `every`, such as "5 minutes", it keeps watching. Without, it works off what is there and ends. A batch holds
-    `max_files` files or else about `max_bytes`, which also bounds what a hot key can put into one task.
+    `max_files` files or else about `max_bytes`.
     """
 
     every: str | None = None

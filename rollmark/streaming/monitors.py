@@ -21,7 +21,7 @@ OK = "ok"
 DAILY_ACTIVITY = Table("revision_activity", key=("issue_date", "district_name"))
 ACCEPTED_REVISIONS = Table("accepted_revisions")
 REFUSED_REVISIONS = Table("quarantine/monitored_revisions")
-OUTCOMES_PER_BATCH = Table("revision_outcomes")
+DAILY_OUTCOMES = Table("revision_outcomes", key=("received_date", "outcome"))
 
 
 def count_activity(warehouse: Warehouse, feed_folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -34,16 +34,21 @@ def count_activity(warehouse: Warehouse, feed_folder: str, pace: Pace = CATCH_UP
         "change_type",
         (hours_between(F.col("issued_at"), F.col("received_at")) > LATE_AFTER_HOURS).alias("is_late"),
     )
-    days = facts.dropDuplicates(["revision_id"]).groupBy(*DAILY_ACTIVITY.key)
-    counts = days.agg(
-        F.count("*").alias("n_revisions"),
-        F.count_if(F.col("change_type") == revisions.UPSERT).alias("n_upserts"),
-        F.count_if(revisions.is_withdrawal()).alias("n_deletes"),
-        F.count_if("is_late").alias("n_late"),
-    )
-    return write_updates(
-        counts, warehouse, "activity", pace, lambda rows, label: warehouse.add(DAILY_ACTIVITY, rows, label)
-    )
+    # An aggregate folds replays before the shuffle, which `dropDuplicates` on a stream does not. All rows of a batch
+    # have one timestamp, so a revision is new if the first batch that had it is also the latest.
+    deliveries = facts.withColumn("batch_time", F.current_timestamp()).groupBy(*facts.columns)
+    seen = deliveries.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+
+    def count(changed: DataFrame, label: str) -> None:
+        counts = changed.where("is_new").groupBy(*DAILY_ACTIVITY.key).agg(
+            F.count("*").alias("n_revisions"),
+            F.count_if(F.col("change_type") == revisions.UPSERT).alias("n_upserts"),
+            F.count_if(revisions.is_withdrawal()).alias("n_deletes"),
+            F.count_if("is_late").alias("n_late"),
+        )
+        _add_counts(warehouse, DAILY_ACTIVITY, counts, label)
+
+    return write_updates(seen, warehouse, "activity", pace, count)
 
 
 def classify_revisions(feed: DataFrame, unknown_codes: DataFrame) -> DataFrame:
@@ -78,12 +83,18 @@ def monitor_quality(
                 warehouse.spark,
                 lambda: warehouse.add(ACCEPTED_REVISIONS, classified.where(is_ok).drop("outcome"), label),
                 lambda: warehouse.add(REFUSED_REVISIONS, classified.where(~is_ok), label),
-                lambda: warehouse.add(OUTCOMES_PER_BATCH, days.agg(F.count("*").alias("n_rows")), label),
+                lambda: _add_counts(warehouse, DAILY_OUTCOMES, days.agg(F.count("*").alias("n_rows")), label),
             )
 
     return write_rows(feed, warehouse, "quality", pace, sort_out)
 
 
-def daily_outcomes(warehouse: Warehouse) -> DataFrame:
-    """The monitored revisions per day of arrival and outcome, over all batches so far."""
-    return warehouse.read(OUTCOMES_PER_BATCH).groupBy("received_date", "outcome").agg(F.sum("n_rows").alias("n_rows"))
+def _add_counts(warehouse: Warehouse, table: Table, counts: DataFrame, label: str) -> None:
+    """Raise the stored counts by those of a batch, writing only the keys that the batch has."""
+    if warehouse.exists(table):
+        earlier = join_lookup(
+            warehouse.read(table), counts.select(*table.key), table.key, "left_semi", nulls_match=True
+        )
+        sums = [F.sum(column).alias(column) for column in counts.columns if column not in table.key]
+        counts = earlier.unionByName(counts).groupBy(*table.key).agg(*sums)
+    warehouse.add(table, counts, label)

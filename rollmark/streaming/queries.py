@@ -49,4 +49,4 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections per day of arrival by the first data rule that they break."""
     warehouse, enrollment = Warehouse.temporary(spark), read_table(spark, data_dir, RAW_ENROLLMENT)
     await_all(monitors.monitor_quality(warehouse, table_path(data_dir, ASSESSMENT_REVISIONS), enrollment))
-    return monitors.daily_outcomes(warehouse)
+    return warehouse.read(monitors.DAILY_OUTCOMES)

@@ -4,7 +4,7 @@ from rollmark.cli import main
 from rollmark.plans.models.build import store_raw
 from rollmark.plans.models.mart import MART
 from rollmark.sources.tables import REVISIONS_SCHEMA
-from rollmark.streaming.monitors import daily_outcomes
+from rollmark.streaming.monitors import DAILY_OUTCOMES
 from tests import samples
 from tests.comparison import assert_rows
 
@@ -37,7 +37,7 @@ def test_corrections_are_followed_and_monitored(warehouse, worked, tmp_path):
     samples.write_parquet(tmp_path / "feed" / "0.parquet", [withdrawal], REVISIONS_SCHEMA)
     assert main(["follow", warehouse.root, str(tmp_path / "feed")]) == 0
     assert warehouse.read(MART).where("suppression_flag = 'No Data'").count() == 4
-    assert_rows(daily_outcomes(warehouse).drop("received_date"), [("ok", 1)])
+    assert_rows(warehouse.read(DAILY_OUTCOMES).drop("received_date"), [("ok", 1)])
 
 
 def test_queries_are_listed_and_run_by_name(spark, worked_dir, capsys):

@@ -70,12 +70,13 @@ def test_the_mart_follows_the_corrections(warehouse, tmp_path, odd, odd_dir):
     )
 
 
-def test_replays_in_later_batches_count_once(warehouse, tmp_path, odd_dir):
+@pytest.mark.parametrize("finished", [False, True])
+def test_replays_in_later_batches_count_once(warehouse, tmp_path, odd_dir, finished):
     def start(store):
         return [monitors.count_activity(store, str(tmp_path / "in"), FILE_BY_FILE)]
 
     run_with_a_stop(
-        warehouse, tmp_path / "in", "assessment_revisions", REVISIONS_SCHEMA, start, monitors.DAILY_ACTIVITY, True
+        warehouse, tmp_path / "in", "assessment_revisions", REVISIONS_SCHEMA, start, monitors.DAILY_ACTIVITY, finished
     )
     assert_matches_definition(reopened(warehouse).read(monitors.DAILY_ACTIVITY), odd_dir, "stream_revision_activity")
 
@@ -88,7 +89,7 @@ def test_every_monitored_row_is_accepted_or_refused_once(warehouse, tmp_path, od
         warehouse, tmp_path / "in", "assessment_revisions", REVISIONS_SCHEMA, start, monitors.REFUSED_REVISIONS, False
     )
     stored = reopened(warehouse)
-    assert_matches_definition(monitors.daily_outcomes(stored), odd_dir, "stream_quality_monitor")
+    assert_matches_definition(stored.read(monitors.DAILY_OUTCOMES), odd_dir, "stream_quality_monitor")
     accepted, refused = (
         stored.read(table).select("revision_id") for table in (monitors.ACCEPTED_REVISIONS, monitors.REFUSED_REVISIONS)
     )
