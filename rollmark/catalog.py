@@ -19,16 +19,15 @@ from rollmark.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-LOOKUP_MODULES = (enrollment, results, listings, years)
 QUERY_MODULES = (sources, models, reports, quality, audit, analysis, diagnostics, estimates, jobs, streaming)
-QUERY_MODULES += LOOKUP_MODULES
+LOOKUP_MODULES = (enrollment, results, listings, years)
 
 
 def all_queries() -> dict[str, Query]:
     """The public functions of the query modules."""
     return {
         name: member
-        for module in QUERY_MODULES
+        for module in QUERY_MODULES + LOOKUP_MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

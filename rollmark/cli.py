@@ -14,7 +14,7 @@ from rollmark.plans.jobs.gated import build_gated
 from rollmark.plans.jobs.load import load_delivery
 from rollmark.plans.jobs.quarantine import build_quarantined
 from rollmark.plans.jobs.revisions import apply_feed
-from rollmark.plans.models.build import attach, build_models
+from rollmark.plans.models.build import attach, build_models, store_subgroup_mart
 from rollmark.plans.models.layers import Layers
 from rollmark.plans.models.mart import MART
 from rollmark.plans.quality.verification import Expectations, verify
@@ -70,6 +70,11 @@ def _build(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _show({"tier_totals": rows_per_tier(warehouse.read(MART))})
 
 
+def _subgroups(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Build the mart per student subgroup from the raw tables."""
+    _show({"tier_totals": rows_per_tier(store_subgroup_mart(warehouse, Layers.loaded(warehouse)))})
+
+
 def _test(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Run the declared tests and store their outcomes."""
     results = record_tests(warehouse, Layers.built(warehouse))
@@ -147,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
     build = add(_build, "warehouse")
     build.add_argument("--bad-data", choices=BUILDS, default="stop", help="what to do about data that fails the tests")
-    for command in (_test, _report, _audit):
+    for command in (_subgroups, _test, _report, _audit):
         add(command, "warehouse")
     checks = add(_verify, "warehouse")
     checks.add_argument("--assessment-rows", type=int, required=True)

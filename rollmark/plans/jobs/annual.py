@@ -21,8 +21,9 @@ TEST_RESULTS = Table("test_results")
 
 def replace_drop(warehouse: Warehouse, drop: Layers) -> Layers:
     """Replace the raw tables, the views and the mart by those of another year's drop."""
+    loaded = store_raw(warehouse, drop)
     forget_revisions(warehouse)
-    return build_models(warehouse, store_raw(warehouse, drop))
+    return build_models(warehouse, loaded)
 
 
 def record_tests(warehouse: Warehouse, layers: Layers) -> DataFrame:

@@ -1,7 +1,9 @@
 """Storing the layers that are tables and naming those that are views."""
 
+from pyspark.sql import DataFrame
+
 from rollmark.plans.models.layers import RAW_ASSESSMENTS, RAW_ENROLLMENT, VIEW_NAMES, Layers
-from rollmark.plans.models.mart import MART
+from rollmark.plans.models.mart import MART, SUBGROUP_MART, subgroup_mart
 from rollmark.session import run_together
 from rollmark.sources.scratch import materialize
 from rollmark.sources.warehouse import Warehouse
@@ -23,6 +25,11 @@ def store_mart(warehouse: Warehouse, layers: Layers) -> Layers:
     return layers.with_stored(mart=warehouse.replace(MART, layers.rebuilt_mart))
 
 
+def store_subgroup_mart(warehouse: Warehouse, layers: Layers) -> DataFrame:
+    """Replace the mart per subgroup, and return it as stored."""
+    return warehouse.replace(SUBGROUP_MART, subgroup_mart(layers.head_counts, layers.stg_assessments))
+
+
 def build_models(warehouse: Warehouse, layers: Layers) -> Layers:
     """Replace the mart and make all seven layers available to SQL under their names."""
     built, _ = run_together(warehouse.spark, lambda: store_mart(warehouse, layers), lambda: _expose_below_mart(layers))
@@ -44,7 +51,7 @@ def with_stored_mart(layers: Layers) -> Layers:
 
 
 def with_stored_results(layers: Layers) -> Layers:
-    """Store the results in scope, about a tenth of the raw rows, for work that would else scan those many times."""
+    """Store the results in scope, about a tenth of the raw rows, for work that reads them many times."""
     return layers.with_stored(results=materialize(layers.results))
 
 

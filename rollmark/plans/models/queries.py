@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollmark.plans.models.build import build_models
+from rollmark.plans.models.build import build_models, store_subgroup_mart
 from rollmark.plans.models.layers import CELLS, SERVED_GRADES, STG_ASSESSMENTS, STG_ENROLLMENT, Layers
-from rollmark.plans.models.mart import SUBGROUP_MART, subgroup_mart
 from rollmark.sources.warehouse import Warehouse
 
 
@@ -45,5 +44,4 @@ def school_subject_proficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subgroup_proficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the mart per student subgroup, for whom far more is withheld."""
-    layers = Layers.current(spark, data_dir)
-    return Warehouse.temporary(spark).replace(SUBGROUP_MART, subgroup_mart(layers.head_counts, layers.stg_assessments))
+    return store_subgroup_mart(Warehouse.temporary(spark), Layers.current(spark, data_dir))

@@ -22,6 +22,7 @@ def test_a_year_from_load_to_corrections(spark, tmp_path, capsys):
     assert main(["load", warehouse, results, workbooks]) == 0
     assert main(["build", warehouse]) == 1
     assert main(["build", warehouse, "--bad-data", "ignore"]) == 0
+    assert main(["subgroups", warehouse]) == 0
     assert main(["test", warehouse]) == 1
     assert main(["revise", warehouse, str(tmp_path / "feed")]) == 0
     assert main(["test", warehouse]) == 0

@@ -79,6 +79,13 @@ def test_bundled_files_load_like_loose_ones_and_failed_tests_only_warn(spark, od
     assert "unique_combination of int_school_subject_grade" in caplog.text
 
 
+def test_a_drop_with_a_missing_table_writes_nothing(spark, warehouse, tmp_path):
+    samples.write_parquet(tmp_path / "drop" / "raw_assessments.parquet", WORKED_RESULTS, RESULTS_SCHEMA)
+    with pytest.raises(FileNotFoundError, match="raw_enrollment"):
+        replace_drop(warehouse, Layers.current(spark, str(tmp_path / "drop")))
+    assert not Path(warehouse.root).exists()
+
+
 def test_views_show_the_drop_that_was_loaded_last(spark, warehouse, worked):
     replace_drop(warehouse, samples.layers(spark, [result("99X999105")], [school("99X999", 105, 20)]))
     with stopped_at(RAW_ASSESSMENTS, finished=False):
