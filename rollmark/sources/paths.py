@@ -22,6 +22,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, so that libraries other than Hadoop look for it in the same place."""
+    file_system, location = _resolve(spark, str(path))
+    return file_system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they are there."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def require(spark: SparkSession, path: str) -> None:
     """Raise an error that names the path if it is not there."""
     if not exists(spark, path):
