@@ -32,7 +32,7 @@ THRESHOLD = 0.3
 
 WORD_TERMS, SHAPE_TERMS, PAIR_TERMS = 256, 256, 256
 REPEAT_WIDTHS = (1, 3, 8)
-N_TERMS = WORD_TERMS + SHAPE_TERMS + PAIR_TERMS + 2 * len(REPEAT_WIDTHS)
+N_TERMS = WORD_TERMS + SHAPE_TERMS + PAIR_TERMS + 2 * (len(REPEAT_WIDTHS) + 1)
 # What a text is about says less of its quality than how it is written.
 WORD_WEIGHT = 0.5
 DOCUMENTS_PER_PRODUCT = 256
@@ -67,7 +67,8 @@ def term_vectors(texts: pa.Array) -> np.ndarray:
         cells = owners * n_terms + (terms % np.uint64(n_terms)).view(np.int64)
         return np.bincount(cells, minlength=len(texts) * n_terms).reshape(len(texts), n_terms)
 
-    repeats = np.column_stack([_repeats(words, hashes, width) for width in REPEAT_WIDTHS])
+    doubled = np.bincount(owners[1:][(np.diff(words.ids) == 0) & (np.diff(owners) == 0)], minlength=len(texts))
+    repeats = np.column_stack([doubled, *(_repeats(words, hashes, width) for width in REPEAT_WIDTHS)])
     counts = [
         tally(hashes, WORD_TERMS) * WORD_WEIGHT**2,
         tally(shapes, SHAPE_TERMS),
