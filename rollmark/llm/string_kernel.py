@@ -80,7 +80,7 @@ class WordMachine(NamedTuple):
         """The decision value of each word; above zero on the positive side."""
         margins = np.full(len(words), self.bias)
         for part, own in _in_steps(words, CHARACTERS_PER_STEP):
-            margins[part] += np.bincount(own.rows, own.values * self.weights[own.columns])
+            margins[part] += np.bincount(own.rows, own.values * self.weights[own.columns], part.stop - part.start)
         return margins
 
 
