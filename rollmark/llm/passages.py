@@ -2,7 +2,7 @@
 
 Seeds start at minimizers, the places whose k-mer has the least hash in a window. Each place has a short seed, which
 survives between edits, and a long one of a whole passage's least length. Every occurrence of a seed is joined to its
-first occurrence in the corpus, never to all others, so a passage in n documents costs n - 1 alignments. Short seeds
+first occurrence in the corpus, never to all others, so a passage in n documents costs about n alignments. Short seeds
 of a passage may first occur in unrelated documents, but a long one always leads to a document that has the passage.
 """
 
@@ -153,15 +153,21 @@ def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
     pairs = _chained_pairs(texts, search).join(keyed, "doc_id")
     pairs = pairs.join(keyed.toDF("source_doc_id", "source_text", "source_key"), "source_doc_id")
     found = aligned("chains", readable(F.col("text")), readable(F.col("source_text")))
-    return store(pairs.select("row_key", "source_key", "doc_id", "source_doc_id", F.inline(found)))
+    passages = pairs.select("row_key", "source_key", "doc_id", "source_doc_id", F.inline(found))
+
+    # A seed at the edge of a passage depends on the words around it, and may lead to a second source of the same words.
+    earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "source_doc_id", "source_start")
+    reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    adds_words = F.col("end") > F.coalesce(reached, F.lit(0))
+    return store(passages.withColumn("adds_words", adds_words).where("adds_words").drop("adds_words"))
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch | None = None) -> DataFrame:
     """A row per passage of `doc_id` that `source_doc_id`, a smaller id, has too.
 
     `start`, `end`, `source_start` and `source_end` count code points, ends exclusive; `n_words` and `identity`
-    describe the alignment. Null texts and rows without an id have no passages. Of the rows that repeat an id, the
-    greatest text is searched.
+    describe the alignment. No passage lies within another, and of equal ones that with the earliest source is given.
+    Null texts and rows without an id have no passages. Of the rows that repeat an id, the greatest text is searched.
     """
     return _passages(docs, search or PassageSearch()).drop("row_key", "source_key")
 
