@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmark.llm.expressions import ascii_lower, let, sliding
-from rollmark.llm.steps import broadcast_if_small, keyed_rows, row_key, store
+from rollmark.llm.steps import broadcast_if_small, hashed, keyed_rows, row_key, store
 from rollmark.operators.joins import join_lookup
 
 WINDOW_WORDS = 10
@@ -89,7 +89,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WI
     def read_spans(words: Column) -> Column:
         return F.transform("spans", lambda span: span.withField("window", _excerpt(words, span.start, span["length"])))
 
-    texts = join_lookup(docs.select(row_key().alias("row_key"), "text"), suspects, ["row_key"], "inner")
+    texts = join_lookup(docs.select(row_key().alias("row_key"), "text"), hashed(suspects), ["row_key"], "inner")
     excerpts = texts.select("row_key", F.inline(let(words_of(F.col("text")), read_spans)))
     return excerpts.join(windows, "window").select("row_key", "start", "length", "item")
 
@@ -116,4 +116,4 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows of `docs`, with all their columns, in which no benchmark window occurs."""
     contaminated = store(benchmark_hits(docs, benchmark, window_words).select("row_key").distinct())
-    return keyed_rows(docs).join(contaminated, "row_key", "left_anti").select("row.*")
+    return keyed_rows(docs).join(hashed(contaminated), "row_key", "left_anti").select("row.*")

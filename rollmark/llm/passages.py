@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from rollmark.llm.blocks import apply_to_texts, list_array, readable, shingle_hashes, split_words
 from rollmark.llm.chaining import Match, align, chain, merge_seeds
-from rollmark.llm.steps import one_text_per_id, row_key, store
+from rollmark.llm.steps import hashed, one_text_per_id, row_key, store
 from rollmark.operators.joins import join_lookup
 
 _WORD = re.compile(r"(\S+)", re.ASCII)
@@ -118,7 +118,7 @@ def _with_first_occurrence(seeds: DataFrame, kind: str) -> DataFrame:
     seeds = seeds.select("doc_id", "place", "short", "long").dropna(subset=[kind])
     firsts = seeds.groupBy(kind).agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
     shared = store(firsts.where(F.col("first.doc_id") < F.col("last")).drop("last"))
-    return seeds.join(shared, kind)
+    return seeds.join(hashed(shared), kind)
 
 
 def _chained_pairs(texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -150,7 +150,7 @@ def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
 
     texts = one_text_per_id(docs)
     keyed = texts.select("doc_id", "text", row_key().alias("row_key"))
-    pairs = _chained_pairs(texts, search).join(keyed, "doc_id")
+    pairs = hashed(_chained_pairs(texts, search)).join(keyed, "doc_id")
     pairs = pairs.join(keyed.toDF("source_doc_id", "source_text", "source_key"), "source_doc_id")
     found = aligned("chains", readable(F.col("text")), readable(F.col("source_text")))
     passages = pairs.select("row_key", "source_key", "doc_id", "source_doc_id", F.inline(found))
@@ -195,7 +195,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch | None = Non
     sides = sides.unionByName(found.select(F.col("source_key").alias("row_key")), allowMissingColumns=True)
     involved = sides.groupBy("row_key").agg(F.sort_array(F.collect_list("passage")).alias("passages"))
 
-    rows = join_lookup(docs.select(row_key().alias("row_key"), "text"), involved, ["row_key"])
+    rows = join_lookup(docs.select(row_key().alias("row_key"), "text"), hashed(involved), ["row_key"])
     rows = rows.withColumn("kept", F.coalesce(_without(F.col("text"), F.col("passages")), "text"))
     passages = F.coalesce("passages", F.array())
     return rows.select(

@@ -27,6 +27,14 @@ def broadcast_if_small(stored: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
+def hashed(narrow: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join that grows with the corpus. Each task hashes its part of it.
+
+    The wide side then streams past unsorted, and the plan is the same at every size.
+    """
+    return narrow.hint("shuffle_hash")
+
+
 def text_key(text: Column) -> Column:
     """128 bits that stand for a text. Null counts as empty."""
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
