@@ -1,35 +1,57 @@
-"""Token ids from a `tokenizers` file, with each distinct word encoded once per worker."""
+"""The token ids of a `tokenizers` file, with each distinct word of a block encoded once.
+
+A plain byte-level BPE never merges across the space before a word, so words can be encoded on their own. Where its
+ids follow the order of its merges, `tiktoken` gives the same ids several times faster, and encodes the ordinary
+words. Any other tokenizer takes whole texts.
+"""
 
 import json
-from itertools import pairwise
+from functools import cached_property
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from rollmark.llm.blocks import offsets_of, utf8_of
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 600_000
-WORDS_PER_CALL = 256
+LONGEST_ORDINARY_WORD = 256
 
+# How a byte-level tokenizer splits text, and the bytes that its vocabulary spells as themselves.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_VISIBLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
 # The bytes with which a white-space character can begin in UTF-8.
-_WHITE_SPACE_LEADS = b"\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
-
-
-def _splits_at_spaces(settings: dict) -> bool:
-    """Whether this is a plain byte-level BPE, in which a space before a visible character always starts a token."""
-    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
-    return (
-        settings.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and model.get("type", "BPE") == "BPE"
-        and not any(model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and all(token["special"] for token in settings.get("added_tokens", []))
+_MAY_LEAD_SPACE = np.isin(np.arange(256), list(b"\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"))
+
+
+def _merge_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if merging by least id gives just what the tokenizer gives.
+
+    That holds for a plain byte-level BPE whose ids rise with its merges and whose tokens each encode to themselves.
+    """
+    settings = json.loads(tokenizer.to_str())
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    is_plain = (
+        (model["type"], splitter.get("type"), splitter.get("use_regex")) == ("BPE", "ByteLevel", True)
+        and not (settings["normalizer"] or splitter["add_prefix_space"])
+        and not any(model[key] for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+        and all(token["special"] for token in settings["added_tokens"])
     )
+    if not is_plain:
+        return None
+    stand_ins, ids, merged = count(256), model["vocab"], ["".join(pair) for pair in model["merges"]]
+    bytes_of = {chr(byte if byte in _VISIBLE_BYTES else next(stand_ins)): byte for byte in range(256)}
+    in_order = all(ids[earlier] < ids[later] for earlier, later in pairwise(merged))
+    if bytes_of.keys() <= ids.keys() and in_order and all(len(tokenizer.model.tokenize(token)) == 1 for token in merged):
+        return {bytes(map(bytes_of.get, token)): ids[token] for token in [*bytes_of, *merged]}
+    return None
+
+
+def _cut(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
 
 
 class Encoder:
@@ -40,61 +62,53 @@ class Encoder:
 
     def __init__(self, tokenizer_file: str):
         self.settings = Path(tokenizer_file).read_text(encoding="utf-8")
-        self.by_word = _splits_at_spaces(json.loads(self.settings))
-        self._tokenizer = self._token_bytes = None
-        self._known: dict[bytes, bytes] = {}
+        self.ranks = _merge_ranks(Tokenizer.from_str(self.settings))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids, as little-endian unsigned 32-bit numbers."""
-        if self._tokenizer is None:
-            self._load()
-        if not self.by_word:
-            return [self._ids(text).tobytes() for text in texts.to_pylist()]
-
+        if not self.ranks:
+            return self._encode_whole(texts)
         data, offsets = utf8_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces[~np.isin(data[spaces + 1], list(_WHITE_SPACE_LEADS))]] = is_cut[offsets] = True
+        is_cut[spaces[~_MAY_LEAD_SPACE[data[spaces + 1]]]] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, starts = utf8_of(pa.array(self._look_up(distinct), pa.large_binary()).take(words.indices))
+        words = _cut(data, cuts).dictionary_encode()
+        ids, starts = utf8_of(self._encode_words(words.dictionary).take(words.indices))
         return [ids[start:end].tobytes() for start, end in pairwise(starts[np.searchsorted(cuts, offsets)])]
 
-    def _load(self) -> None:
-        self._tokenizer = Tokenizer.from_str(self.settings)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        # A byte-level vocabulary spells each byte as one character.
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word. New words are encoded many at a time and told apart by their length in bytes."""
-        found = list(map(self._known.get, words))
-        calls: list[list[int]] = []
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            word = words[place]
-            can_follow = word[:1] == b" " and word[1:2] not in _WHITE_SPACE_LEADS
-            if can_follow and calls and len(calls[-1]) < WORDS_PER_CALL:
-                calls[-1].append(place)
-            else:
-                calls.append([place])
-
-        for places in calls:
-            new = [words[place] for place in places]
-            ids = self._ids(b"".join(new).decode())
-            cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, new))))
-            packed = ids.tobytes()
-            for place, (start, end) in zip(places, pairwise((cuts * ID_TYPE.itemsize).tolist()), strict=True):
-                found[place] = packed[start:end]
-            if len(self._known) < MAX_REMEMBERED_WORDS:
-                self._known.update((words[place], found[place]) for place in places if len(words[place]) <= 32)
-        return found
+    def _encode_whole(self, texts: pa.Array) -> list[bytes]:
+        texts = texts.cast(pa.large_string()).to_pylist()
+        return [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes() for text in texts]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Those that begin with their space are encoded end to end, and told apart by length."""
+        data, offsets = utf8_of(words)
+        sizes, padded = np.diff(offsets), np.append(data, np.uint8(0))
+        is_ordinary = (padded[offsets[:-1]] == ord(" ")) & ~_MAY_LEAD_SPACE[padded[offsets[:-1] + 1]]
+        is_ordinary &= (sizes > 1) & (sizes <= LONGEST_ORDINARY_WORD)
+
+        joined, ends = utf8_of(words.filter(is_ordinary))
+        ids = self._merger.encode_to_numpy(joined.tobytes().decode(), disallowed_special=()).astype(ID_TYPE)
+        ordinary = _cut(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), ends) * ID_TYPE.itemsize)
+        others = pa.array(self._encode_whole(words.filter(~is_ordinary)), pa.large_binary())
+        places = np.where(is_ordinary, np.cumsum(is_ordinary), len(ordinary) + np.cumsum(~is_ordinary)) - 1
+        return pa.concat_arrays([ordinary, others]).take(places)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.settings)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        # It is never allowed, but without any special token the search for one would stop at every character.
+        unused = {"<|unused|>": max(self.ranks.values()) + 1}
+        return tiktoken.Encoding("merges", pat_str=_SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=unused)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        return np.bincount(list(self.ranks.values()), list(map(len, self.ranks))).astype(np.int64)
