@@ -1,11 +1,17 @@
 """Connected components by repeated contraction."""
 
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollmark.llm.steps import store
 from rollmark.operators.joins import join_lookup
 
+LINKS_PER_TASK = 250_000
+
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the node in a column by its component. A node that has none stays."""
@@ -13,22 +19,41 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     return join_lookup(rows, lookup, [column]).withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's links by one from each node to the least node that those links lead to, by union-find."""
+    parents, schema = {}, None
+
+    def root(node):
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = node = parents[parent]
+        return node
+
+    for batch in batches:
+        schema = batch.schema
+        for ends in zip(*batch.to_pydict().values(), strict=True):
+            low, high = sorted(map(root, ends))
+            parents[high] = low
+    if parents:
+        yield pa.record_batch([list(parents), list(map(root, parents))], schema)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component`, the least node that it can reach, for both ends of the links (`a`, `b`).
 
-    Each round merges every node into its least neighbour, and is stored. A star of any size takes two rounds.
-    Nodes should be hashes: in their random order a long chain shrinks by a share of its length in every round.
+    In each round the links are dealt out evenly, and every node is merged into the least one that any task leads it
+    to. Each round is stored. A star of any size takes two rounds. Nodes should be hashes: in their random order a
+    long chain shrinks by a share of its length in every round.
     """
-    ends = F.array(F.struct(F.col("a").alias("node")), F.struct(F.col("b").alias("node")))
-    rounds = []
-    links = store(links.select("a", "b"))
-    while not links.isEmpty():
-        neighbours = links.select(F.inline(ends), F.least("a", "b").alias("component"))
-        rounds.append(store(neighbours.groupBy("node").agg(F.min("component").alias("component"))))
-        merged = relabel(relabel(links, "a", rounds[-1]), "b", rounds[-1]).where(F.col("a") != F.col("b"))
-        links = store(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
-    components = rounds.pop() if rounds else links.toDF("node", "component")
+    links, rounds = links.select(F.col("a").alias("node"), F.col("b").alias("component")), []
+    while True:
+        n_tasks = max(math.ceil(links.count() / LINKS_PER_TASK), 1)
+        stars = store(links.repartition(n_tasks).mapInArrow(_as_stars, links.schema))
+        if n_tasks == 1:
+            break
+        rounds.append(store(stars.groupBy("node").agg(F.min("component").alias("component"))))
+        merged = relabel(relabel(stars, "node", rounds[-1]), "component", rounds[-1])
+        links = store(merged.where(F.col("node") != F.col("component")).distinct())
+
     for earlier in reversed(rounds):
-        components = store(relabel(earlier, "component", components))
-    return components
+        stars = store(relabel(earlier, "component", stars))
+    return stars

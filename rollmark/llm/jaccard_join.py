@@ -4,11 +4,13 @@
 2. The nodes with the same signature form a *bucket*. Each is compared with the bucket's most typical member only,
    which joins a group of near copies of any size with one comparison or a few per member.
 3. Where a bucket still spans several components, its members are compared across components, except for the pairs
-   that a count of shingles proves dissimilar.
+   that a count of shingles or a few words of parity bits prove dissimilar.
 
 So no link that could join two components is missed, and a group of copies is never expanded into all its pairs.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,8 +18,8 @@ from pyspark.sql import functions as F
 
 from rollmark.llm.blocks import apply_to_texts, list_array, offsets_of
 from rollmark.llm.components import connected_components, relabel
-from rollmark.llm.partenum import PartEnum
-from rollmark.llm.steps import keyed_rows, row_key, store
+from rollmark.llm.partenum import PARITY_WORDS, PartEnum, parities
+from rollmark.llm.steps import hashed, keyed_rows, row_key, store
 from rollmark.operators.joins import join_lookup
 
 
@@ -25,19 +27,15 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return list_array(offsets_of([len(array) for array in arrays]), np.concatenate(arrays).view(np.int64))
 
 
-def _described(text: Column, scheme: PartEnum, with_shingles: bool) -> Column:
-    """A struct of a text's `size` and `signatures`, and its `shingles` if they are wanted."""
+def _described(text: Column, scheme: PartEnum, **derived: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """A struct of the `size` of a text's shingle set and of some named arrays that are derived from that set."""
 
     def describe(texts: pa.Array) -> pa.Array:
         sets = scheme.shingle_sets(texts)
-        fields = {
-            "size": pa.array([len(shingles) for shingles in sets], pa.int64()),
-            "signatures": _lists([scheme.signatures(shingles) for shingles in sets]),
-            "shingles": _lists(sets) if with_shingles else pa.nulls(len(sets), pa.list_(pa.int64())),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        arrays = [_lists(list(map(function, sets))) for function in derived.values()]
+        return pa.StructArray.from_arrays([pa.array(map(len, sets), pa.int64()), *arrays], ["size", *derived])
 
-    return apply_to_texts(describe, text, "struct<size long, signatures array<long>, shingles array<long>>")
+    return apply_to_texts(describe, text, f"struct<size long, {', '.join(f'{name} array<long>' for name in derived)}>")
 
 
 def _first_row() -> Column:
@@ -60,13 +58,13 @@ def _candidates(signed: DataFrame, nodes: DataFrame) -> DataFrame:
     return counted.where(F.col("n_unshared") != F.col("n_signatures")).select("row_key", "n_unshared")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of nodes (`a`, `b`) whose shingle sets reach the threshold."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes (`a`, `b`), stored with whether their shingle sets reach the threshold as `is_link`."""
     for end in ("a", "b"):
         pairs = join_lookup(pairs, sets.select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}")), [end])
     shared = F.size(F.array_intersect("of_a", "of_b")).cast("long")
     both_sizes = F.size("of_a").cast("long") + F.size("of_b")
-    return pairs.where((100 + percent) * shared >= percent * both_sizes).select("a", "b")
+    return store(pairs.select("a", "b", ((100 + percent) * shared >= percent * both_sizes).alias("is_link")))
 
 
 def _pivot_pairs(sets: DataFrame) -> DataFrame:
@@ -75,15 +73,18 @@ def _pivot_pairs(sets: DataFrame) -> DataFrame:
     pivots = members.groupBy("signature").agg(
         F.min(F.struct("n_unshared", "node"))["node"].alias("b"), F.count("*").alias("n_members")
     )
-    paired = join_lookup(members, pivots.where(F.col("n_members") > 1), ["signature"], "inner")
+    paired = join_lookup(members, hashed(pivots.where(F.col("n_members") > 1)), ["signature"], "inner")
     return paired.select(F.col("node").alias("a"), "b").where(F.col("a") != F.col("b")).distinct()
 
 
-def _in_mixed_buckets(nodes: DataFrame, *summaries: Column) -> DataFrame:
-    """A row per node and signature, for the buckets that span several components, with summaries of the bucket."""
-    members = nodes.withColumn("signature", F.explode("signatures")).drop("signatures")
-    mixed = members.groupBy("signature").agg(_varies("component").alias("is_mixed"), *summaries).where("is_mixed")
-    return join_lookup(members, mixed, ["signature"], "inner")
+def _unsettled(pivot_pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """`node` and `component` of the members whose pivot has other members in another component.
+
+    Any other pair in a bucket has been compared, or is joined already.
+    """
+    members = relabel(pivot_pairs.select(F.col("a").alias("node"), "a", "b"), "a", components)
+    mixed = members.groupBy("b").agg(_varies("a").alias("is_mixed")).where("is_mixed")
+    return join_lookup(members, mixed, ["b"], "left_semi").select("node", F.col("a").alias("component")).distinct()
 
 
 def _reach(unsettled: DataFrame, percent: int) -> DataFrame:
@@ -94,24 +95,27 @@ def _reach(unsettled: DataFrame, percent: int) -> DataFrame:
     """
     owned = unsettled.select("node", "component", "size", F.explode("shingles").alias("shingle"))
     crossing = owned.groupBy("shingle").agg(_varies("component").alias("crosses")).where("crosses")
-    counts = join_lookup(owned, crossing, ["shingle"], "left_semi").groupBy("node", "size").count()
+    counts = join_lookup(owned, hashed(crossing), ["shingle"], "left_semi").groupBy("node", "size").count()
     reach = F.floor(F.col("count") * (100 + percent) / percent) - F.col("size")
     return counts.where(100 * F.col("count") >= percent * F.col("size")).select("node", reach.alias("reach"))
 
 
-def _crossing_pairs(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def _crossing_pairs(unsettled: DataFrame, percent: int) -> DataFrame:
     """The pairs of nodes that share a bucket, lie in different components and may be similar."""
-    placed = relabel(sets.withColumn("component", F.col("node")), "component", components)
-    unsettled = _in_mixed_buckets(placed.select("node", "component", "signatures")).select("node", "component")
-    unsettled = sets.join(store(unsettled.distinct()), "node")
-    hopeful = unsettled.drop("shingles").join(store(_reach(unsettled, percent)), "node")
-
-    main = F.min(F.struct("n_unshared", "component"))["component"]
-    members = _in_mixed_buckets(hopeful, F.min("size").alias("smallest"), main.alias("main"))
+    hopeful = unsettled.drop("shingles").join(hashed(store(_reach(unsettled, percent))), "node")
+    members = hopeful.withColumn("signature", F.explode("signatures")).drop("signatures")
+    buckets = members.groupBy("signature").agg(
+        _varies("component").alias("is_mixed"),
+        F.min("size").alias("smallest"),
+        F.min(F.struct("n_unshared", "component"))["component"].alias("main"),
+    )
+    members = join_lookup(members, hashed(buckets.where("is_mixed")), ["signature"], "inner")
     members = store(members.where(F.col("reach") >= F.col("smallest")))
     strays = members.where(F.col("component") != F.col("main"))
     pairs = strays.alias("x").join(members.alias("y"), "signature")
     pairs = pairs.where("x.component != y.component AND x.size <= y.reach AND y.size <= x.reach")
+    differences = F.expr(" + ".join(f"bit_count(x.parities[{word}] ^ y.parities[{word}])" for word in range(PARITY_WORDS)))
+    pairs = pairs.where((100 + percent) * differences <= (100 - percent) * (F.col("x.size") + F.col("y.size")))
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
@@ -119,21 +123,21 @@ def _grouped_rows(docs: DataFrame, scheme: PartEnum) -> DataFrame:
     """Per row of `docs`: its `row_key`, its `size`, and `first`, the row that stands for its component."""
     texts = docs.select(row_key().alias("row_key"), "text")
     node = F.col("row_key.text_key").alias("node")
-    signed = texts.select("row_key", _described(F.col("text"), scheme, with_shingles=False).alias("set"))
+    signed = texts.select("row_key", _described(F.col("text"), scheme, signatures=scheme.signatures).alias("set"))
     signed = store(signed.select("row_key", node, "set.size", "set.signatures"))
     nodes = signed.where(F.col("size") > 0).groupBy("node")
     nodes = store(nodes.agg(_first_row().alias("row_key"), F.max(F.size("signatures")).alias("n_signatures")))
 
-    sets = texts.join(store(_candidates(signed, nodes)), "row_key").dropDuplicates(["row_key"])
-    sets = sets.select(node, "n_unshared", _described(F.col("text"), scheme, with_shingles=True).alias("set"))
-    sets = store(sets.select("node", "n_unshared", "set.*"))
+    sets = texts.join(hashed(store(_candidates(signed, nodes))), "row_key").dropDuplicates(["row_key"])
+    in_full = _described(F.col("text"), scheme, signatures=scheme.signatures, parities=parities, shingles=np.asarray)
+    sets = store(sets.withColumn("set", in_full).select(node, "n_unshared", "set.*"))
 
-    around_pivots = connected_components(_similar(_pivot_pairs(sets), sets, scheme.percent))
-    bridges = _similar(store(_crossing_pairs(sets, around_pivots, scheme.percent)), sets, scheme.percent)
-    bridged = connected_components(relabel(relabel(bridges, "a", around_pivots), "b", around_pivots))
+    with_pivots = _compared(_pivot_pairs(sets), sets, scheme.percent)
+    unsettled = store(_unsettled(with_pivots, connected_components(with_pivots.where("is_link"))))
+    across = _compared(_crossing_pairs(sets.join(hashed(unsettled), "node"), scheme.percent), sets, scheme.percent)
+    components = connected_components(with_pivots.union(across).where("is_link"))
 
-    placed = nodes.select("node", "row_key", F.col("node").alias("component"))
-    placed = store(relabel(relabel(placed, "component", around_pivots), "component", bridged))
+    placed = relabel(nodes.select("node", "row_key", F.col("node").alias("component")), "component", components)
     firsts = join_lookup(placed, placed.groupBy("component").agg(_first_row().alias("first")), ["component"])
     rows = join_lookup(signed, firsts.select("node", "first"), ["node"])
     return rows.select("row_key", "size", F.coalesce("first", "row_key").alias("first"))

@@ -19,6 +19,17 @@ PARTS_PER_GROUP = 3
 SUBSETS = np.array(list(combinations(range(PARTS_PER_GROUP), PARTS_PER_GROUP - 1)))
 # Groups beyond those that the guarantee needs let each set leave out its emptiest signatures, which many would share.
 GROUPS_PER_DIFFERENCE = 0.625
+PARITY_WORDS = 16
+
+
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """A bit per slice of the domain that says whether a set has an odd number of elements there.
+
+    Two sets differ in at least as many elements as these bits do (Sandes, Teodoro and Melo, 2020).
+    """
+    n_bits = 64 * PARITY_WORDS
+    counts = np.bincount((shingles >> 32).view(np.int64) % n_bits, minlength=n_bits)
+    return np.packbits(counts & 1).view(np.uint64)
 
 
 @dataclass(frozen=True)
