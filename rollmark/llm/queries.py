@@ -32,7 +32,7 @@ def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that never saw the labels of the held-out fold."""
     docs = read_table(spark, sf_dir, "documents")
-    model = toxicity.fit_toxicity(toxicity.label_sentences(docs, training_labels(spark, sf_dir, "toxic")))
+    model = toxicity.fit_on_documents(docs, training_labels(spark, sf_dir, "toxic"))
     return _predictions(docs, model.score(F.col("text")), 0.5)
 
 

@@ -1,14 +1,15 @@
 """Toxicity scores from a subsequence-kernel support vector machine, trained on labelled sentences.
 
-A sentence is as toxic as its worst word, and a document as its worst sentence, so one insult counts the same in a
-text of any length. This is multiple-instance learning (Andrews, Tsochantaridis and Hofmann, 2002): every word of a
-clean sentence must fall on the clean side, and one word of a toxic sentence, its *witness*, on the other.
+A sentence is as toxic as its worst word. This is multiple-instance learning (Andrews, Tsochantaridis and Hofmann,
+2002): every word of a clean sentence must fall on the clean side, and one word of a toxic sentence, its *witness*,
+on the other. A logistic curve turns a text's worst margin, the weight of all its doubtful words and its length into
+a probability.
 
 Signs inside a word are dropped and spaced-out letters are joined; the kernel tolerates further inserted characters.
 """
 
 import math
-from collections import Counter
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,17 @@ ROUNDS = 3
 MAX_WITNESSES = 1_500
 NEGATIVES_PER_ROUND = 2_000
 
+# Until it is fitted to documents, the curve looks at the worst margin alone.
+PLAIN_CURVE = (0.0, 3.0, 0.0, 0.0)
+DOUBTFUL_MARGIN = -0.5
+CURVE_STEPS = 100
+
+# The share of a telling cue's occurrences that lie in toxic texts, and how weak it may be beside its text's best.
+CUE_PURITY = 0.9
+LEAST_SHARE_OF_BEST = 1 / 3
 STEM_LETTERS = 4
+# Digits that stand in for letters.
+LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s"}
 MIN_SPACED_LETTERS = 4
 LONGEST_WORD = 40
 MAX_REMEMBERED_WORDS = 500_000
@@ -43,7 +54,10 @@ def normal_words(texts: pa.Array) -> Words:
     words = split_words(texts)
     if len(words.ids) and pc.max(pc.utf8_length(words.vocabulary)).as_py() > 2 * LONGEST_WORD:
         words = split_words(pa.array([_broken_up(text) for text in texts.to_pylist()], pa.string()))
-    plain = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pN]+", "").dictionary_encode()
+    plain = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pN]+", "")
+    for digit, letter in LOOKALIKES.items():
+        plain = pc.replace_substring(plain, digit, letter)
+    plain = plain.dictionary_encode()
     words = Words(plain.dictionary, plain.indices.to_numpy()[words.ids], words.offsets).without_empty()
 
     letters = np.flatnonzero((pc.utf8_length(words.vocabulary).to_numpy() == 1)[words.ids])
@@ -71,27 +85,38 @@ def _broken_up(text: str) -> str:
 
 
 class ToxicityModel:
-    """Scores texts by their worst word. Each worker remembers the margins of the words that it met first."""
+    """A machine for words, and the `curve` over a text's summary. Workers remember the margins that they met first."""
 
-    def __init__(self, machine: WordMachine | None):
-        self.machine = machine
+    def __init__(self, machine: WordMachine | None, curve: Sequence[float] = PLAIN_CURVE):
+        self.machine, self.curve = machine, np.array(curve)
         self._known: dict[str, float] = {}
 
+    def summaries(self, texts: pa.Array) -> np.ndarray:
+        """Per text: 1, its worst margin, and the logarithms of its doubt and its length. All are 0 without words.
+
+        Doubt adds up over the distinct words, from nothing at `DOUBTFUL_MARGIN` to 1 at a margin of 1.
+        """
+        words = normal_words(texts)
+        margins, n_words = self._margins(words.vocabulary.to_numpy(zero_copy_only=False)), np.diff(words.offsets)
+        in_order, worst = margins[words.ids], np.zeros(len(texts))
+        worst[n_words > 0] = np.maximum.reduceat(in_order, words.offsets[:-1][n_words > 0])
+
+        places = np.flatnonzero(in_order > DOUBTFUL_MARGIN)
+        pairs = np.unique((np.searchsorted(words.offsets, places, side="right") - 1) << 32 | words.ids[places])
+        doubt = np.bincount(pairs >> 32, np.interp(margins[pairs & 0xFFFFFFFF], [DOUBTFUL_MARGIN, 1], [0, 1]), len(texts))
+        return np.column_stack([n_words > 0, worst, np.log1p(doubt), np.log1p(n_words)])
+
     def score_block(self, texts: pa.Array) -> pa.Array:
         """The score of each text of a block."""
-        scores = np.zeros(len(texts))
-        if self.machine:
-            words = normal_words(texts)
-            has_words = np.diff(words.offsets) > 0
-            margins = self._margins(words.vocabulary.to_numpy(zero_copy_only=False))
-            worst = np.maximum.reduceat(margins[words.ids], words.offsets[:-1][has_words])
-            scores[has_words] = (1 + np.tanh(1.5 * worst)) / 2
-        return pa.array(scores)
+        if not self.machine:
+            return pa.array(np.zeros(len(texts)))
+        summaries = self.summaries(texts)
+        return pa.array(summaries[:, 0] * _logistic(summaries @ self.curve))
 
     def score(self, text: Column) -> Column:
-        """From 0 to 1, and 0.5 or more where the machine finds a word toxic. It depends on nothing else in the row.
+        """From 0 to 1, how likely a whole text is to be toxic. It depends on nothing else in the row.
 
-        A null text or one without words scores 0, and so does any text if training saw nothing toxic.
+        A null text or one without words scores 0, and so does any text if training found nothing toxic.
         """
         return apply_model(self.score_block, text, "double")
 
@@ -104,6 +129,10 @@ class ToxicityModel:
         return margins
 
 
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(values / 2)) / 2
+
+
 def _words(text: Column) -> Column:
     def as_lists(texts: pa.Array) -> pa.Array:
         words = normal_words(texts)
@@ -112,44 +141,45 @@ def _words(text: Column) -> Column:
     return F.array_distinct(apply_to_texts(as_lists, text, "array<string>"))
 
 
-def _cues(word: Column) -> Column:
-    return F.array(word, F.concat(F.substring(word, 1, STEM_LETTERS), F.lit("-")))
+def _cues() -> Column:
+    return F.array("word", F.concat(F.substring("word", 1, STEM_LETTERS), F.lit("-")))
 
 
-def _with_evidence(bags: DataFrame, rows: DataFrame) -> tuple[DataFrame, float]:
-    """Give each of the `words` of some rows a row with its `evidence`, and say how much of it is beyond chance.
+def _telling_words(bags: DataFrame, rows: DataFrame) -> DataFrame:
+    """A row for each of the `words` of some rows and each of its cues whose `evidence` of toxicity is beyond chance.
 
     `bags` have `words` and a `label`. A word's cues are itself and its stem. A cue's evidence is the logarithm of
-    the likelihood ratio between "only toxic bags have it, but for rare mislabelling" and "it falls on any bag".
+    the likelihood ratio between "it is telling" and "it falls on any bag", and has to make up for the number of cues.
     """
-    cues = F.array_distinct(F.flatten(F.transform("words", _cues)))
-    counts = bags.select(F.explode(cues).alias("cue"), "label").groupBy("cue")
-    counts = store(counts.agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")))
-    n_toxic, n_clean, n_cues = (total or 0 for total in counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first())
+    label = F.col("label")
+    counts = bags.select(F.explode("words").alias("word"), "label").select(F.explode(_cues()).alias("cue"), "label")
+    counts = store(counts.groupBy("cue").agg(F.count_if(label == 1).alias("toxic"), F.count_if(label == 0).alias("clean")))
+    n_toxic, n_clean, n_cues = (n or 0 for n in counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first())
 
     share = (n_toxic + 1) / (n_toxic + n_clean + 2)
-    purity = 1 - 0.02 * (1 - share)
-    evidence = F.col("toxic") * math.log(purity / share) + F.col("clean") * math.log((1 - purity) / (1 - share))
-    telling = counts.select("cue", evidence.alias("evidence")).where(F.col("evidence") > 0)
-    words = rows.withColumn("word", F.explode("words")).drop("words").withColumn("cue", F.explode(_cues(F.col("word"))))
-    return words.join(broadcast_if_small(telling, MAX_BROADCAST_CUES), "cue"), math.log(n_cues + 1)
+    purity = 1 - (1 - CUE_PURITY) * (1 - share)
+    evidence = F.col("toxic") * math.log(purity / share) + F.col("clean") * math.log(1 - CUE_PURITY)
+    telling = counts.select("cue", evidence.alias("evidence")).where(F.col("evidence") > math.log(n_cues + 1))
+    words = rows.withColumn("word", F.explode("words")).drop("words").withColumn("cue", F.explode(_cues()))
+    return words.join(broadcast_if_small(telling, MAX_BROADCAST_CUES), "cue")
 
 
-def label_sentences(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """Sentences (`text`, `label`) from at most `max_documents` of those that `labels` (`doc_id`, `label`) marks.
+def training_documents(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """The distinct texts among at most `max_documents` that `labels` (`doc_id`, `label`) marks, with their `words`."""
+    sample = labelled_sample(docs, labels, max_documents).groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
+    return store(over_all_cores(sample).withColumn("words", _words(F.col("text"))))
 
-    All sentences of a clean document are clean. Of a toxic one, the sentence with the strongest evidence is toxic,
-    and so is any other whose evidence is beyond chance; nothing is known of the rest, which are left out.
-    """
-    sample = over_all_cores(labelled_sample(docs, labels, max_documents))
-    sample = store(sample.withColumn("words", _words(F.col("text"))))
-    sentences = sample.select("doc_id", "label", F.explode(F.split("text", SENTENCE_BREAK)).alias("text"))
 
+def label_sentences(training: DataFrame) -> DataFrame:
+    """Sentences (`text`, `label`) from `training_documents`.
+
+    All sentences of a clean document are clean. Those of a toxic one are toxic if they have a telling word, and one
+    not far weaker than the document's best. Nothing is known of the rest, which are left out.
+    """
+    sentences = training.select("doc_id", "label", F.explode(F.split("text", SENTENCE_BREAK)).alias("text"))
     suspects = store(sentences.where(F.col("label") == 1).withColumn("words", _words(F.col("text"))))
-    weighed, beyond_chance = _with_evidence(sample, suspects)
-    weighed = weighed.groupBy("doc_id", "label", "text").agg(F.max("evidence").alias("evidence"))
-    needed = F.least(F.max("evidence").over(Window.partitionBy("doc_id")), F.lit(beyond_chance))
-    toxic = weighed.withColumn("needed", needed).where(F.col("evidence") >= F.col("needed"))
+    weighed = _telling_words(training, suspects).withColumn("best", F.max("evidence").over(Window.partitionBy("doc_id")))
+    toxic = weighed.where(F.col("evidence") >= LEAST_SHARE_OF_BEST * F.col("best")).dropDuplicates(["doc_id", "text"])
     return toxic.select("text", "label").union(sentences.where(F.col("label") == 0).select("text", "label"))
 
 
@@ -163,22 +193,22 @@ def _top(words: DataFrame, by: Column, n: int) -> list[str]:
 
 
 def fit_toxicity(sentences: DataFrame, landmarks: int = LANDMARKS, cost: float = COST) -> ToxicityModel:
-    """Fit on any number of sentences with `text` and a `label` of 0 or 1; other labels are ignored.
+    """Fit on any number of sentences with `text` and a `label` of 0 or 1; repeats and other labels are ignored.
 
     Spark picks the witnesses, and in each round the clean words that the machine so far finds most toxic. Only those
     are fetched: at most `MAX_WITNESSES` and `NEGATIVES_PER_ROUND`. Ties go by spelling, so reruns agree.
     """
-    bags = sentences.where(F.col("label").isin(0, 1))
+    bags = over_all_cores(sentences.where(F.col("label").isin(0, 1)).select("text", "label").distinct())
     bags = store(bags.select(F.xxhash64("text").alias("sentence"), "label", _words(F.col("text")).alias("words")))
     clean = bags.where(F.col("label") == 0).select(F.explode("words").alias("word")).groupBy("word").count()
     clean = store(over_all_cores(clean))
 
-    weighed, _ = _with_evidence(bags, bags.where(F.col("label") == 1).dropDuplicates(["sentence"]))
+    weighed = _telling_words(bags, bags.where(F.col("label") == 1))
     weighed = weighed.groupBy("sentence", "word").agg(F.sum("evidence").alias("evidence"))
     chosen = weighed.groupBy("sentence").agg(F.max(F.struct("evidence", "word"))["word"].alias("word"))
     chosen = chosen.groupBy("word").agg(F.count("*").alias("n")).join(clean, "word", "left")
     chosen = chosen.where(F.col("n") > F.coalesce("count", F.lit(0))).orderBy(F.desc("n"), "word")
-    witnesses = Counter({row.word: row.n for row in chosen.take(MAX_WITNESSES)})
+    witnesses = {row.word: row.n for row in chosen.take(MAX_WITNESSES)}
     if not witnesses:
         return ToxicityModel(None)
 
@@ -197,3 +227,29 @@ def fit_toxicity(sentences: DataFrame, landmarks: int = LANDMARKS, cost: float =
         basis = (list(witnesses)[: landmarks // 2] + hardest)[:landmarks]
         model = ToxicityModel(fit_machine(positives + hardest, signs, costs, basis))
     return model
+
+
+def _fit_curve(model: ToxicityModel, training: DataFrame) -> np.ndarray:
+    """Logistic regression on the summaries of the training documents, by Newton steps, held towards the plain curve."""
+    width = len(PLAIN_CURVE)
+
+    def as_lists(texts: pa.Array) -> pa.Array:
+        return list_array(np.arange(len(texts) + 1) * width, model.summaries(texts).ravel())
+
+    summaries = apply_model(as_lists, F.col("text"), "array<double>").alias("summary")
+    examples = training.select("doc_id", "label", summaries).toArrow().sort_by("doc_id")
+    points, labels = pc.list_flatten(examples["summary"]).to_numpy().reshape(-1, width), examples["label"].to_numpy()
+    curve = np.array(PLAIN_CURVE)
+    for _ in range(CURVE_STEPS):
+        chances = _logistic(points @ curve)
+        curvature = np.eye(width) + points.T * (chances * (1 - chances)) @ points
+        step = np.linalg.solve(curvature, points.T @ (labels - chances) + PLAIN_CURVE - curve)
+        curve += step / max(1, np.abs(points @ step).max())
+    return curve
+
+
+def fit_on_documents(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS) -> ToxicityModel:
+    """Fit the machine on the sentences of at most `max_documents` labelled documents, and the curve on those."""
+    training = training_documents(docs, labels, max_documents)
+    model = fit_toxicity(label_sentences(training))
+    return ToxicityModel(model.machine, _fit_curve(model, training)) if model.machine else model

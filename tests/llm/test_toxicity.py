@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollmark.llm.string_kernel import DECAY, MAX_SKIPPED, fit_machine, kernel
-from rollmark.llm.toxicity import fit_toxicity, label_sentences
+from rollmark.llm.toxicity import fit_on_documents, fit_toxicity, label_sentences, training_documents
 from rollmark.session import small_table
 from tests.llm.corpora import documents, odd_rows, prose, words
 
@@ -35,7 +35,7 @@ def sentences(spark):
         rows.append((doc_id, ". ".join(own)))
     known = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(300)]
     known += [*((doc_id, 0) for doc_id, _ in odd_rows()), known[0], (1, 1), (2, None), (3, 7), (777, 1)]
-    return label_sentences(documents(spark, rows + odd_rows()), labels(spark, known))
+    return label_sentences(training_documents(documents(spark, rows + odd_rows()), labels(spark, known)))
 
 
 @pytest.fixture(scope="module")
@@ -85,5 +85,5 @@ def test_odd_texts_have_low_scores(spark, model):
 
 @pytest.mark.parametrize("known", [[], [(1, 0)]], ids=["no labels", "nothing toxic"])
 def test_without_toxic_examples_nothing_is_toxic(spark, known):
-    model = fit_toxicity(label_sentences(documents(spark, [(1, "plain words")]), labels(spark, known)))
+    model = fit_on_documents(documents(spark, [(1, "plain words")]), labels(spark, known))
     assert scores(spark, model, ["grobnik", None]).tolist() == [0, 0]
