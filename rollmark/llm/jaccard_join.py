@@ -58,13 +58,26 @@ def _candidates(signed: DataFrame, nodes: DataFrame) -> DataFrame:
     return counted.where(F.col("n_unshared") != F.col("n_signatures")).select("row_key", "n_unshared")
 
 
+def _may_be_similar(percent: int) -> Column:
+    """Whether the parity bits of the sets `x` and `y` leave that possible."""
+    differences = " + ".join(f"bit_count(x.parities[{word}] ^ y.parities[{word}])" for word in range(PARITY_WORDS))
+    return (100 + percent) * F.expr(differences) <= (100 - percent) * (F.col("x.size") + F.col("y.size"))
+
+
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes (`a`, `b`), stored with whether their shingle sets reach the threshold as `is_link`."""
-    for end in ("a", "b"):
-        pairs = join_lookup(pairs, sets.select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}")), [end])
-    shared = F.size(F.array_intersect("of_a", "of_b")).cast("long")
-    both_sizes = F.size("of_a").cast("long") + F.size("of_b")
-    return store(pairs.select("a", "b", ((100 + percent) * shared >= percent * both_sizes).alias("is_link")))
+    """Pairs of nodes (`a`, `b`), stored with whether their shingle sets reach the threshold as `is_link`.
+
+    A set travels to its partner only if their parity bits have not ruled the link out.
+    """
+
+    def with_set(rows: DataFrame, end: str, name: str, *columns: str) -> DataFrame:
+        return join_lookup(rows, sets.select(F.col("node").alias(end), F.struct(*columns).alias(name)), [end])
+
+    pairs = with_set(with_set(pairs, "b", "y", "size", "parities"), "a", "x", "size", "parities", "shingles")
+    pairs = with_set(pairs.select("a", "b", F.when(_may_be_similar(percent), F.col("x")).alias("x")), "b", "y", "shingles")
+    shared = F.size(F.array_intersect("x.shingles", "y.shingles")).cast("long")
+    is_link = (100 + percent) * shared >= percent * (F.col("x.size") + F.size("y.shingles"))
+    return store(pairs.select("a", "b", is_link.eqNullSafe(True).alias("is_link")))
 
 
 def _pivot_pairs(sets: DataFrame) -> DataFrame:
@@ -114,8 +127,7 @@ def _crossing_pairs(unsettled: DataFrame, percent: int) -> DataFrame:
     strays = members.where(F.col("component") != F.col("main"))
     pairs = strays.alias("x").join(members.alias("y"), "signature")
     pairs = pairs.where("x.component != y.component AND x.size <= y.reach AND y.size <= x.reach")
-    differences = F.expr(" + ".join(f"bit_count(x.parities[{word}] ^ y.parities[{word}])" for word in range(PARITY_WORDS)))
-    pairs = pairs.where((100 + percent) * differences <= (100 - percent) * (F.col("x.size") + F.col("y.size")))
+    pairs = pairs.where(_may_be_similar(percent))
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
