@@ -28,7 +28,7 @@ def apply_to_texts(function: Callable[[pa.Array], pa.Array], text: Column, retur
 
 
 def apply_model(method: Callable[[pa.Array], pa.Array], text: Column, return_type: str) -> Column:
-    """`apply_to_texts` for a function that holds a model of bounded size. It is broadcast and loaded once per worker."""
+    """`apply_to_texts` for a function with a model of bounded size, which is broadcast and loaded once per worker."""
     shared = SparkSession.active().sparkContext.broadcast(_WithCode(method))
     return apply_to_texts(lambda texts: shared.value(texts), text, return_type)
 

@@ -154,7 +154,8 @@ def align(
         back, source_back, edits_before = extend(words, source, core.start, core.source_start, -1)
         on, source_on, edits_after = extend(words, source, core.end, core.source_end, 1)
         edits = core.edits + edits_before + edits_after
-        whole = Match(core.start - back, core.end + on, core.source_start - source_back, core.source_end + source_on, edits)
+        source_span = core.source_start - source_back, core.source_end + source_on
+        whole = Match(core.start - back, core.end + on, *source_span, edits)
         yield whole if whole.identity >= min_identity else _extended_exactly(core, words, source)
 
 

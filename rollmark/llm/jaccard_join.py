@@ -74,7 +74,8 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return join_lookup(rows, sets.select(F.col("node").alias(end), F.struct(*columns).alias(name)), [end])
 
     pairs = with_set(with_set(pairs, "b", "y", "size", "parities"), "a", "x", "size", "parities", "shingles")
-    pairs = with_set(pairs.select("a", "b", F.when(_may_be_similar(percent), F.col("x")).alias("x")), "b", "y", "shingles")
+    pairs = pairs.select("a", "b", F.when(_may_be_similar(percent), F.col("x")).alias("x"))
+    pairs = with_set(pairs, "b", "y", "shingles")
     shared = F.size(F.array_intersect("x.shingles", "y.shingles")).cast("long")
     is_link = (100 + percent) * shared >= percent * (F.col("x.size") + F.size("y.shingles"))
     return store(pairs.select("a", "b", is_link.eqNullSafe(True).alias("is_link")))

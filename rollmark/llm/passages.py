@@ -28,7 +28,8 @@ _WORD = re.compile(r"(\S+)", re.ASCII)
 _CHAINS = pa.list_(pa.list_(pa.list_(pa.int32())))
 _PASSAGES = pa.list_(
     pa.struct(
-        dict.fromkeys(("start", "end", "source_start", "source_end", "n_words"), pa.int32()) | {"identity": pa.float64()}
+        dict.fromkeys(("start", "end", "source_start", "source_end", "n_words"), pa.int32())
+        | {"identity": pa.float64()}
     )
 )
 
@@ -94,9 +95,10 @@ class PassageSearch:
         for listed in chains:
             # Seeds agree in their hashes; here they are compared as words.
             runs = [run for run in (Match(*run) for run in listed) if covered.find(0, run.start, run.end) >= 0]
-            runs = [run for run in runs if text.words[run.start : run.end] == source.words[run.source_start : run.source_end]]
+            runs = [run for run in runs if text.words[slice(*run[:2])] == source.words[slice(*run[2:4])]]
             for match in align(runs, text.words, source.words, self.min_identity, self.max_gap_edits) if runs else ():
-                if (n_words := match.end - match.start) >= self.min_words and covered.find(0, match.start, match.end) >= 0:
+                n_words = match.end - match.start
+                if n_words >= self.min_words and covered.find(0, match.start, match.end) >= 0:
                     covered[match.start : match.end] = b"\1" * n_words
                     spans = text.span(match.start, match.end) + source.span(match.source_start, match.source_end)
                     yield *spans, n_words, match.identity
@@ -177,7 +179,8 @@ def _without(text: Column, passages: Column) -> Column:
 
     def skip(so_far: Column, passage: Column) -> Column:
         between = F.substring(text, so_far.done + 1, passage.start - so_far.done)
-        return F.struct(F.concat(so_far.kept, between).alias("kept"), F.greatest(so_far.done, passage.end).alias("done"))
+        done = F.greatest(so_far.done, passage.end)
+        return F.struct(F.concat(so_far.kept, between).alias("kept"), done.alias("done"))
 
     nothing = F.struct(F.lit("").alias("kept"), F.lit(0).alias("done"))
     return F.aggregate(passages, nothing, skip, lambda so_far: F.concat(so_far.kept, F.substr(text, so_far.done + 1)))

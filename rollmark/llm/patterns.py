@@ -97,7 +97,7 @@ def best_fit(counts: np.ndarray) -> Plan:
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Plan:
-    """Patterns that hold exactly the pieces of a histogram: the fitted repeats rounded down, and the rest by best fit."""
+    """Patterns that hold exactly the pieces of a histogram: the fitted repeats rounded down, the rest by best fit."""
     if any(length is None or not 1 <= length <= capacity for length in histogram):
         raise ValueError(f"Every piece must have between 1 and {capacity} tokens")
     left = np.zeros(capacity + 1, np.int64)

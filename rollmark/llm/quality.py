@@ -96,7 +96,7 @@ class QualityModel(NamedTuple):
         return _unit_rows(term_vectors(texts) @ self.basis)
 
     def vote(self, queries: np.ndarray) -> np.ndarray:
-        """The mean label of each vector's nearest examples, weighted by cosine. All that tie for the last place vote."""
+        """The mean label of each vector's nearest examples, weighted by cosine. All that tie for last place vote."""
         cosines = queries @ self.vectors.T
         last = max(len(self.labels) - self.neighbours, 0)
         least = np.maximum(np.partition(cosines, last, axis=1)[:, last] - TIE_WIDTH, TIE_WIDTH)

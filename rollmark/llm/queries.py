@@ -109,7 +109,8 @@ def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
     urls = pages.select("url", listed.alias("blocked"), doc_id.alias("doc_id"))
     unwanted = labels.groupBy("doc_id").agg(F.bool_or((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked"))
     unlisted = urls.where(F.col("blocked").isNull() & F.col("doc_id").isNotNull()).drop("blocked")
-    return urls.dropna(subset=["blocked"]).unionByName(join_lookup(unlisted, unwanted, ["doc_id"], "inner")).drop("doc_id")
+    by_document = join_lookup(unlisted, unwanted, ["doc_id"], "inner")
+    return urls.dropna(subset=["blocked"]).unionByName(by_document).drop("doc_id")
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,7 +122,8 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in a ten-word window of the benchmark, and a digest of the items met."""
-    found = decontamination.contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    found = decontamination.contamination(docs, benchmark)
     return found.select(
         "doc_id",
         "n_words",

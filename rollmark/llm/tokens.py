@@ -37,7 +37,8 @@ def _merge_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
     is_plain = (
         (model["type"], splitter.get("type"), splitter.get("use_regex")) == ("BPE", "ByteLevel", True)
         and not (settings["normalizer"] or splitter["add_prefix_space"])
-        and not any(model[key] for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+        and not (model["dropout"] or model["ignore_merges"])
+        and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
         and all(token["special"] for token in settings["added_tokens"])
     )
     if not is_plain:
@@ -45,7 +46,8 @@ def _merge_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
     stand_ins, ids, merged = count(256), model["vocab"], ["".join(pair) for pair in model["merges"]]
     bytes_of = {chr(byte if byte in _VISIBLE_BYTES else next(stand_ins)): byte for byte in range(256)}
     in_order = all(ids[earlier] < ids[later] for earlier, later in pairwise(merged))
-    if bytes_of.keys() <= ids.keys() and in_order and all(len(tokenizer.model.tokenize(token)) == 1 for token in merged):
+    are_reached = all(len(tokenizer.model.tokenize(token)) == 1 for token in merged)
+    if bytes_of.keys() <= ids.keys() and in_order and are_reached:
         return {bytes(map(bytes_of.get, token)): ids[token] for token in [*bytes_of, *merged]}
     return None
 
@@ -79,7 +81,8 @@ class Encoder:
 
     def _encode_whole(self, texts: pa.Array) -> list[bytes]:
         texts = texts.cast(pa.large_string()).to_pylist()
-        return [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes() for text in texts]
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
+        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Those that begin with their space are encoded end to end, and told apart by length."""

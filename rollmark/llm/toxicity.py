@@ -103,7 +103,8 @@ class ToxicityModel:
 
         places = np.flatnonzero(in_order > DOUBTFUL_MARGIN)
         pairs = np.unique((np.searchsorted(words.offsets, places, side="right") - 1) << 32 | words.ids[places])
-        doubt = np.bincount(pairs >> 32, np.interp(margins[pairs & 0xFFFFFFFF], [DOUBTFUL_MARGIN, 1], [0, 1]), len(texts))
+        shares = np.interp(margins[pairs & 0xFFFFFFFF], [DOUBTFUL_MARGIN, 1], [0, 1])
+        doubt = np.bincount(pairs >> 32, shares, len(texts))
         return np.column_stack([n_words > 0, worst, np.log1p(doubt), np.log1p(n_words)])
 
     def score_block(self, texts: pa.Array) -> pa.Array:
@@ -153,7 +154,8 @@ def _telling_words(bags: DataFrame, rows: DataFrame) -> DataFrame:
     """
     label = F.col("label")
     counts = bags.select(F.explode("words").alias("word"), "label").select(F.explode(_cues()).alias("cue"), "label")
-    counts = store(counts.groupBy("cue").agg(F.count_if(label == 1).alias("toxic"), F.count_if(label == 0).alias("clean")))
+    counts = counts.groupBy("cue").agg(F.count_if(label == 1).alias("toxic"), F.count_if(label == 0).alias("clean"))
+    counts = store(counts)
     n_toxic, n_clean, n_cues = (n or 0 for n in counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first())
 
     share = (n_toxic + 1) / (n_toxic + n_clean + 2)
@@ -178,7 +180,8 @@ def label_sentences(training: DataFrame) -> DataFrame:
     """
     sentences = training.select("doc_id", "label", F.explode(F.split("text", SENTENCE_BREAK)).alias("text"))
     suspects = store(sentences.where(F.col("label") == 1).withColumn("words", _words(F.col("text"))))
-    weighed = _telling_words(training, suspects).withColumn("best", F.max("evidence").over(Window.partitionBy("doc_id")))
+    best = F.max("evidence").over(Window.partitionBy("doc_id"))
+    weighed = _telling_words(training, suspects).withColumn("best", best)
     toxic = weighed.where(F.col("evidence") >= LEAST_SHARE_OF_BEST * F.col("best")).dropDuplicates(["doc_id", "text"])
     return toxic.select("text", "label").union(sentences.where(F.col("label") == 0).select("text", "label"))
 

@@ -106,7 +106,8 @@ def mine_rules(
     rarest = [row.token for row in sorted(frequent, key=lambda row: (row.n, row.token))]
 
     basket = F.slice(F.array_intersect(_ranked(most_telling), "tokens"), 1, max_basket_tokens)
-    baskets = examples.select(F.when(F.col("blocked"), F.array_append(basket, _BLOCKED)).otherwise(basket).alias("items"))
+    with_label = F.when(F.col("blocked"), F.array_append(basket, _BLOCKED)).otherwise(basket)
+    baskets = examples.select(with_label.alias("items"))
     growth = FPGrowth(minSupport=min((min_count - 0.5) / n_examples, 1.0), minConfidence=min_confidence)
     found = growth.fit(store(baskets)).associationRules.where(F.array_contains("consequent", _BLOCKED))
     found = found.where(F.round(F.col("support") * n_examples) >= min_count).select(

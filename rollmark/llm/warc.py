@@ -82,7 +82,8 @@ def _in_writing_order(pages: DataFrame, settings: ArchiveSettings) -> DataFrame:
     repeated = groups.agg(F.max("page").alias("response"), F.count("*").alias("n")).where(F.col("n") > 1)
     verdicts = join_lookup(listed, repeated, ["digest"], "inner").select("position", "page", "response")
 
-    n_shards = max(settings.min_shards, math.ceil((listed.agg(F.sum("n_bytes")).first()[0] or 0) / settings.shard_bytes))
+    total_bytes = listed.agg(F.sum("n_bytes")).first()[0] or 0
+    n_shards = max(settings.min_shards, math.ceil(total_bytes / settings.shard_bytes))
     shard = range_number(F.col("position"), range_starts(listed, "position", n_shards))
     n_tasks = min(n_shards, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     sharded = records.unionByName(verdicts, allowMissingColumns=True).withColumn("shard", shard)
@@ -221,6 +222,6 @@ def resolve_revisits(records: DataFrame, inherited: str = "payload") -> DataFram
     """Give each revisit the column `inherited` of its response, and that response's page id as `refers_to`."""
     records = store(records)
     responses = records.where(F.col("original_id").isNull())
-    originals = responses.select(F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), inherited)
+    originals = responses.select("record_id", "page_id", inherited).toDF("original_id", "refers_to", inherited)
     revisits = records.drop(inherited).join(originals, "original_id")
     return responses.unionByName(revisits, allowMissingColumns=True)

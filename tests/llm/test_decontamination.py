@@ -29,7 +29,8 @@ def every_window(rows: list[tuple], items: list[tuple]) -> list[tuple]:
         spans = [(start, start + n) for n in range(1, 11) for start in range(len(own) - n + 1)]
         spans = [(start, end) for start, end in spans if own[start:end] in owners]
         met = {str(item) for start, end in spans for item in owners[own[start:end]] if item is not None}
-        expected.append((doc_id, len(own), len({place for span in spans for place in range(*span)}), ",".join(sorted(met))))
+        hit = {place for span in spans for place in range(*span)}
+        expected.append((doc_id, len(own), len(hit), ",".join(sorted(met))))
     return expected
 
 
@@ -43,9 +44,10 @@ def test_hits_equal_those_of_every_window(spark, monkeypatch, many_partitions, m
 
     quoted = words(chance, 30)
     items = [(item_id, repetitive(n)) for item_id, n in enumerate([6, 7, 9, 10, 11, 200], start=8)]
-    items += [(1, " ".join(quoted)), (1, "lone"), (2, "two words"), (3, None), (4, "?!"), (None, "again " * 12), items[0]]
+    items += [(1, " ".join(quoted)), (1, "lone"), (2, "two words"), (3, None), (4, "?!")]
+    items += [(None, "again " * 12), items[0]]
     texts = [repetitive(chance.randrange(300)) for _ in range(40)] + ["Lone", "alone", "TWO-words two"]
-    texts += [f"{prose(chance, start)} {' '.join(quoted[start : start + n])}" for start in range(8) for n in (9, 10, 17)]
+    texts += [f"{prose(chance, at)} {' '.join(quoted[at : at + n])}" for at in range(8) for n in (9, 10, 17)]
     rows = [*enumerate(texts), *odd_rows()]
 
     found = contamination(documents(spark, rows), benchmark(spark, items))

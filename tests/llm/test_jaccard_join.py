@@ -48,7 +48,8 @@ def corpus_around_the_threshold() -> list[tuple]:
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
 def test_components_equal_those_of_all_pairs(spark, width, percent):
     rows = corpus_around_the_threshold() + odd_rows()
-    assert_rows(similarity_components(documents(spark, rows), width, percent), all_pairs_components(rows, width, percent))
+    found = similarity_components(documents(spark, rows), width, percent)
+    assert_rows(found, all_pairs_components(rows, width, percent))
 
 
 def test_links_that_no_pivot_shows_are_found_across_components(spark, monkeypatch):

@@ -27,8 +27,10 @@ def test_words_encoded_once_give_the_ids_of_whole_texts(tokenizer_file, name):
     chance, path = random.Random(1), str(Path(tokenizer_file).with_name(name))
     pieces = [*"    \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\0é«あ.!7\U0001f600", "'s", "'", "the", "Word", "<|endoftext|>"]
     encoder = Encoder(path)
-    for texts in ([""], *(["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(1500)] for _ in "ab")):
-        assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoder.encode(pa.array(texts))] == plain_ids(path, texts)
+    mixtures = ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(3000)]
+    for texts in ([""], mixtures[:1500], mixtures[1500:]):
+        found = [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoder.encode(pa.array(texts))]
+        assert found == plain_ids(path, texts)
 
 
 @pytest.mark.parametrize("seed", range(12))

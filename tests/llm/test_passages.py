@@ -56,13 +56,14 @@ def test_every_exact_repeat_of_fifty_words_is_met_and_every_passage_is_real(spar
     texts = []
     for _ in range(80):
         starts = [chance.randrange(850) for _ in range(2)]
-        texts.append([word for start in starts for word in pool[start : start + chance.randrange(90)] + words(chance, 20)])
+        texts.append([word for at in starts for word in pool[at : at + chance.randrange(90)] + words(chance, 20)])
     found = repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
 
     covered = set()
     for passage in found:
         text, source = (" ".join(texts[doc_id]) for doc_id in (passage.doc_id, passage.source_doc_id))
-        own, other = text[passage.start : passage.end].split(), source[passage.source_start : passage.source_end].split()
+        own = text[passage.start : passage.end].split()
+        other = source[passage.source_start : passage.source_end].split()
         assert passage.source_doc_id < passage.doc_id and len(own) == passage.n_words >= 40
         assert 1 - table_distance(own, other) / max(len(own), len(other)) >= passage.identity >= 0.8
         first = len(text[: passage.start].split())

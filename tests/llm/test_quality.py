@@ -31,7 +31,8 @@ def labels(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    known = [(doc_id, int(doc_id % 6 < 3)) for doc_id in range(300)] + [(9000, 1), (9020, 1), (None, 1), (1, 0), (2, None)]
+    known = [(doc_id, int(doc_id % 6 < 3)) for doc_id in range(300)]
+    known += [(9000, 1), (9020, 1), (None, 1), (1, 0), (2, None)]
     return fit_quality(documents(spark, corpus(1, 300) + odd_rows()), labels(spark, known), max_examples=250)
 
 
@@ -45,7 +46,8 @@ def test_junk_and_blank_texts_go_and_the_rest_stays(spark, model):
 def test_a_score_does_not_depend_on_the_other_texts_of_its_block(spark, model):
     scored = documents(spark, corpus(3, 30) + odd_rows()).select("text", model.score(F.col("text"))).collect()
     for text, score in scored:
-        assert 0 <= score <= 1 and score == pytest.approx(model.score_block(pa.array([text or ""]))[0].as_py(), abs=1e-4)
+        alone = model.score_block(pa.array([text or ""]))[0].as_py()
+        assert 0 <= score <= 1 and score == pytest.approx(alone, abs=1e-4)
 
 
 def test_the_nearest_examples_vote_by_their_cosines():

@@ -33,7 +33,8 @@ def one_rule_at_a_time(text: str) -> list[tuple]:
 
 def test_spans_equal_those_of_one_rule_at_a_time():
     chance = random.Random(1)
-    pieces = ["token", "ToKeN=", "api_key:", "passwd", "AKIA", "Q7Q7Q7Q7", "0f3a9c", "abcdef012345", *"=: '\"éx\n\U0001f511"]
+    pieces = ["token", "ToKeN=", "api_key:", "passwd", "AKIA", "Q7Q7Q7Q7", "0f3a9c", "abcdef012345"]
+    pieces += "=: '\"éx\n\U0001f511"
     texts = ["".join(chance.choices(pieces, k=chance.randrange(60))) for _ in range(3000)]
     texts += ["token=token:abcdefg", "f" * 23, "f" * 24, "é" + "0" * 5000, "secret" + " " * 3000 + "=" + "Z" * 3000]
     found = Scanner(BASE_RULES).scan_block(pa.array(texts)).to_pylist()
@@ -65,7 +66,8 @@ def test_a_rule_that_an_automaton_cannot_serve_is_refused(pattern):
 
 
 def test_further_formats_add_spans(spark):
-    texts = ["ghp_" + "Z" * 36, "eyJzz.eyJ" + "z" * 30 + ".zz", "-----BEGIN PRIVATE KEY-----\nZZ\n-----END PRIVATE KEY-----"]
+    key = "-----BEGIN PRIVATE KEY-----\nZZ\n-----END PRIVATE KEY-----"
+    texts = ["ghp_" + "Z" * 36, "eyJzz.eyJ" + "z" * 30 + ".zz", key]
     spans = documents(spark, enumerate(texts)).select("doc_id", F.inline(Scanner().spans(F.col("text"))))
     kinds = ["github", "jwt", "private_key"]
     assert_rows(spans, [(number, kinds[number], 0, len(text), 0) for number, text in enumerate(texts)])

@@ -58,7 +58,8 @@ def test_mined_rules_are_the_smallest_confident_combinations(spark):
 
     rules = mine_rules(examples, min_support=0.02)
     assert {tuple(rule.condition): rule.confidence for rule in rules.collect()} == smallest and len(smallest) == 2
-    urls = ["http://bets.free.test/", "http://free.test/bets", "http://shop.free-bets.test/win", "http://free-bets.com/"]
+    sites = ("bets.free.test/", "free.test/bets", "shop.free-bets.test/win", "free-bets.com/")
+    urls = [f"http://{site}" for site in sites]
     assert_rows(
         judge_urls(pages(spark, urls), URL_LIST, rules).select("host", "verdict", "mined_rule"),
         [
