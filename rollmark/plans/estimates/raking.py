@@ -5,15 +5,15 @@ table. The factor is a product of one per county and one per slot, a slot being
 from those of the slots, so that a pass only has to carry the 30 slot factors forward.
 """
 
-from functools import partial
+from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollmark.functions.aggregates import total
 from rollmark.functions.codes import county_of
 from rollmark.functions.labels import bucket, place_in, recode
-from rollmark.operators.fitting import Summable, summable_groups
 from rollmark.operators.tallies import rollup
 from rollmark.plans.models.layers import Layers
 from rollmark.schools import GRADES, MART_KEY, SIZE_BOUNDS, SIZE_LABELS, SUBJECTS
@@ -27,15 +27,10 @@ SLOTS = range(len(GRADES) * len(SIZE_LABELS))
 def raked_rate(layers: Layers, passes: int = PASSES) -> DataFrame:
     """Per subject: the mean rate of the donors, the cells with a credible rate, before and after raking."""
     table = materialize(_county_slots(layers))
-    counties = table.groupBy("subject", "county").pivot("slot", list(SLOTS))
-    counties = counties.agg(F.sum("weight").alias("all"), F.sum("weight_with_data").alias("donors")).fillna(0)
-    fits = {subject: _slot_factors(rows, passes) for subject, rows in summable_groups(counties, "subject").items()}
+    history = _slot_factors(table, passes)
 
     def slot_factor(after_pass: int) -> Column:
-        factors = {
-            subject: fits[subject][after_pass] if subject in fits else np.ones(SLOT_SHAPE) for subject in SUBJECTS
-        }
-        return recode(F.col("subject"), {name: F.lit(own.ravel()) for name, own in factors.items()})[F.col("slot")]
+        return _factors_of_subject(history[after_pass])[F.col("slot")]
 
     # In the last pass, counties were adjusted while the slots still had the factors of the pass before.
     county, donors = Window.partitionBy("subject", "county"), F.col("weight_with_data")
@@ -61,25 +56,45 @@ def _county_slots(layers: Layers) -> DataFrame:
     return rollup(cells, ["subject", county_of("school_code").alias("county"), slot.alias("slot")])
 
 
-def _county_factor(counties, factors: list[float]):
-    """What brings a county's donors, under the given slot factors, to the county's full enrollment."""
-    current = sum(counties[f"{slot}_donors"] * factor for slot, factor in zip(SLOTS, factors, strict=True))
-    # The tiny addend changes nothing, except that a county without donors keeps its zeros and does not divide by zero.
-    return counties["enrollment"] / (current + 1e-280)
+def _factors_of_subject(factors: Mapping[str, np.ndarray]) -> Column:
+    return recode(F.col("subject"), {subject: F.lit(own.ravel()) for subject, own in factors.items()})
 
 
-def _slot_factors(counties: Summable, passes: int) -> list[np.ndarray]:
-    """The slot factors at the start and after each pass over counties, grades and sizes."""
-    counties = counties.with_column("enrollment", lambda rows: sum(rows[f"{slot}_all"] for slot in SLOTS))
-    target = counties.sums(lambda rows: [rows[f"{slot}_all"] for slot in SLOTS]).reshape(SLOT_SHAPE)
-    history = [np.ones(SLOT_SHAPE)]
+def _slot_sums(counties: DataFrame, slots: str, scale: Column) -> dict[str, np.ndarray]:
+    """Per subject: the sum over all counties of an array of slots, times each county's scale."""
+    scaled = counties.select("subject", scale.alias("scale"), slots).select("subject", "scale", F.posexplode(slots))
+    sums = {subject: np.zeros(SLOT_SHAPE) for subject in SUBJECTS}
+    for subject, slot, value in scaled.groupBy("subject", "pos").agg(F.sum(F.col("col") * F.col("scale"))).collect():
+        sums[subject].flat[slot] = value or 0
+    return sums
+
+
+def _slot_factors(table: DataFrame, passes: int) -> list[dict[str, np.ndarray]]:
+    """The slot factors of each subject at the start and after each pass, which is one aggregation over the counties."""
+
+    def per_slot(column: str) -> Column:
+        return F.array(*(total(F.when(F.col("slot") == slot, F.col(column))) for slot in SLOTS))
+
+    counties = table.groupBy("subject", "county").agg(
+        per_slot("weight").alias("all"),
+        per_slot("weight_with_data").alias("donors"),
+        F.sum("weight").alias("enrollment"),
+    )
+    counties = materialize(counties)
+    targets = _slot_sums(counties, "all", F.lit(1))
+    history = [{subject: np.ones(SLOT_SHAPE) for subject in SUBJECTS}]
     for _ in range(passes):
-        factors = history[-1]
-        scaled = counties.with_column("scale", partial(_county_factor, factors=factors.ravel().tolist()))
-        donors = scaled.sums(lambda rows: [rows[f"{slot}_donors"] * rows["scale"] for slot in SLOTS])
-        for summed_axis in (1, 0):
-            current = (donors.reshape(SLOT_SHAPE) * factors).sum(summed_axis, keepdims=True)
-            wanted = target.sum(summed_axis, keepdims=True)
-            factors = factors * np.divide(wanted, current, out=np.ones_like(current), where=current > 0)
-        history.append(factors)
+        weighted = F.zip_with("donors", _factors_of_subject(history[-1]), lambda weight, factor: weight * factor)
+        county_factor = F.try_divide("enrollment", F.aggregate(weighted, F.lit(0.0), lambda so_far, own: so_far + own))
+        donors = _slot_sums(counties, "donors", county_factor)
+        history.append({name: _adjusted(history[-1][name], donors[name], targets[name]) for name in SUBJECTS})
     return history
+
+
+def _adjusted(factors: np.ndarray, donors: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The slot factors after matching first the enrollment of each grade and then that of each size."""
+    for summed_axis in (1, 0):
+        current = (donors * factors).sum(summed_axis, keepdims=True)
+        wanted = target.sum(summed_axis, keepdims=True)
+        factors = factors * np.divide(wanted, current, out=np.ones_like(current), where=current > 0)
+    return factors

@@ -4,15 +4,15 @@ The mean and the true spread between schools are fitted by expectation-maximisat
 equally hard, so the passes need only the count, mean and variance of the rates at each size.
 """
 
-from functools import partial
-from typing import Any, NamedTuple
+from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rollmark.functions.labels import recode
 from rollmark.functions.numbers import within
-from rollmark.operators.fitting import Summable, summable_groups
 from rollmark.schools import MART_KEY, SUBJECTS
 from rollmark.sources.scratch import materialize
 
@@ -23,53 +23,48 @@ STARTING_SPREAD = 100.0
 
 
 class Prior(NamedTuple):
-    """The mean and the variance of true school rates. Works on numbers, pandas columns and Spark columns alike."""
+    """The mean and the variance of the true school rates of a subject."""
 
-    mean: Any
-    spread: Any
-
-    def reliability(self, students):
-        """The share of a school's distance from the mean that is taken to be real."""
-        return self.spread / (self.spread + STUDENT_VARIANCE / students)
-
-    def shrink(self, rate, students):
-        """The expected true rate of a school."""
-        return self.mean + self.reliability(students) * (rate - self.mean)
+    mean: float = 0.0
+    spread: float = STARTING_SPREAD
 
 
 def shrunken_rates(mart: DataFrame, passes: int = PASSES) -> DataFrame:
     """Each credible school rate with its reliability and its shrunken value."""
-    rate, students = F.col("pct_proficient"), F.col("enrollment_with_data")
+    rate, students = F.col("pct_proficient"), F.col("enrollment_with_data").alias("students")
     schools = materialize(mart.where(within(rate)).select(*MART_KEY, rate, students))
-    sizes = schools.groupBy("subject", students.alias("students"))
+    sizes = schools.groupBy("subject", "students")
     sizes = sizes.agg(F.count("*").alias("n"), F.avg(rate).alias("rate"), F.var_pop(rate).alias("variance"))
 
     # The last pass shrinks with what the passes before it have fitted.
-    fitted = {subject: _fit(rows, passes - 1) for subject, rows in summable_groups(sizes, "subject").items()}
-    priors = [fitted.get(subject, Prior(0.0, STARTING_SPREAD)) for subject in SUBJECTS]
-    prior = Prior(
-        *(recode(F.col("subject"), dict(zip(SUBJECTS, values, strict=True))) for values in zip(*priors, strict=True))
-    )
-    return schools.select(
-        *MART_KEY,
-        rate,
-        prior.reliability(students).alias("reliability"),
-        prior.shrink(rate, students).alias("shrunken_rate"),
-    )
-
-
-def _moments(sizes, prior: Prior) -> list:
-    """Per size, summed over its schools: the shrunken distance from the mean, and its expected square."""
-    kept = prior.reliability(sizes["students"])
-    distance = kept * (sizes["rate"] - prior.mean)
-    square = distance * distance + kept * kept * sizes["variance"] + kept * STUDENT_VARIANCE / sizes["students"]
-    return [sizes["n"] * distance, sizes["n"] * square]
-
-
-def _fit(sizes: Summable, passes: int) -> Prior:
-    n_schools, rate_sum = sizes.sums(lambda rows: [rows["n"], rows["n"] * rows["rate"]]).tolist()
-    prior = Prior(rate_sum / n_schools, STARTING_SPREAD)
+    mean, kept = _mean_and_reliability(_fit(materialize(sizes), passes - 1))
+    shrunken = mean + kept * (rate - mean)
+    return schools.select(*MART_KEY, rate, kept.alias("reliability"), shrunken.alias("shrunken_rate"))
+
+
+def _mean_and_reliability(priors: Mapping[str, Prior]) -> tuple[Column, Column]:
+    """A row's prior mean, and the share of its distance from that which is taken to be real.
+
+    The numbers go in as arrays, which unlike single ones are not written into the generated code of each pass.
+    """
+    prior = recode(F.col("subject"), {subject: F.lit(np.array(priors.get(subject, Prior()))) for subject in SUBJECTS})
+    mean, spread = prior[0], prior[1]
+    return mean, spread / (spread + STUDENT_VARIANCE / F.col("students"))
+
+
+def _fit(sizes: DataFrame, passes: int) -> dict[str, Prior]:
+    """Each pass is one aggregation: the mean shrunken distance of the schools, and its mean expected square."""
+
+    def means(*terms: Column) -> list[Row]:
+        return sizes.groupBy("subject").agg(*(F.sum(term * F.col("n")) / F.sum("n") for term in terms)).collect()
+
+    priors = {subject: Prior(mean) for subject, mean in means(F.col("rate"))}
     for _ in range(passes):
-        shift, square = (sizes.sums(partial(_moments, prior=prior)) / n_schools).tolist()
-        prior = Prior(prior.mean + shift, square - shift * shift)
-    return prior
+        mean, kept = _mean_and_reliability(priors)
+        distance = kept * (F.col("rate") - mean)
+        square = distance * distance + kept * kept * F.col("variance") + kept * STUDENT_VARIANCE / F.col("students")
+        priors = {
+            subject: Prior(priors[subject].mean + shift, mean_square - shift * shift)
+            for subject, shift, mean_square in means(distance, square)
+        }
+    return priors
