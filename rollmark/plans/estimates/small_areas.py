@@ -7,6 +7,10 @@ A published subgroup cell counts as it is. A withheld one is predicted from two
 * the subgroup's gap to all students, from the district's cells of both years where both are published, pooled likewise.
   Gaps are taken to be constant in log odds, so that in points they narrow toward rates of 0 and 100.
 
+The uncertainty of the gap is calibrated per subgroup: the published cells of a third of the schools are masked and
+predicted, and the variance is scaled until 95% of those predictions hold. Withheld groups are smaller than any
+published one, so their chance variation is also held to at least the binomial one at their likely size.
+
 Only school rows are used, which leaves the publisher's district totals free to check the estimates against.
 """
 
@@ -28,8 +32,9 @@ from rollmark.sources.scratch import materialize
 DISTRICT_KEY = ["district_code", "subject"]
 AREA_KEY = [*DISTRICT_KEY, "subgroup"]
 RATE_COLUMNS = {ALL_STUDENTS: "all_rate", **{name: f"rate_{place}" for place, name in enumerate(SUBGROUPS)}}
-# A withheld subgroup is below the publisher's limit, and is taken to lie halfway to it.
-WITHHELD_GROUP_SIZE = SMALLEST_PUBLISHED_GROUP / 2
+N_FOLDS, TUNING_FOLD = 3, 0
+# Fewer masked districts than this cannot place a 95th percentile, and leave a subgroup's variance as it is.
+LEAST_TUNING_AREAS = 40
 
 
 def subgroup_estimates(prior: Layers, current: Layers) -> DataFrame:
@@ -39,29 +44,80 @@ def subgroup_estimates(prior: Layers, current: Layers) -> DataFrame:
     grade's enrollment. Its standard error and 95% interval reflect what is withheld, and vanish when nothing is.
     Where no district publishes a subgroup there is nothing to pool, and the estimate is null.
     """
-    cells = _with_typical_rate(
-        materialize(stack({"prior": _cell_rates(prior), "current": _cell_rates(current)}, "year"))
-    )
+    cells = _cells(prior, current)
+    levels, gaps = _calibrated_pieces(cells, _parts(cells))
+    return _estimates(_with_smallness(_parts(cells).where(F.col("year") == "current")), levels, gaps)
+
+
+def masked_trial(prior: Layers, current: Layers, fold: int) -> DataFrame:
+    """Mask the published subgroup cells of one fold of schools, and estimate their mean per district and subject.
+
+    The columns are those of `subgroup_estimates`, and the `truth`. Any fold but `TUNING_FOLD` is a fair test.
+    """
+    cells = _cells(prior, current)
+    return _trial(cells, fold, *_calibrated_pieces(cells, _parts(cells, fold)))
+
+
+def _cells(prior: Layers, current: Layers) -> DataFrame:
+    years = {"prior": _cell_rates(prior), "current": _cell_rates(current)}
+    return _with_typical_rate(materialize(stack(years, "year")))
+
+
+def _parts(cells: DataFrame, masked_fold: int | None = None) -> DataFrame:
+    """A row per cell and subgroup with its `rate`, which moves to `masked_rate` in the schools of one fold."""
     parts = cells.select("*", rows_of({"subgroup": name, "rate": F.col(RATE_COLUMNS[name])} for name in SUBGROUPS))
-    rate, all_rate, weight = F.col("rate"), F.col("all_rate"), F.col("enrollment")
-    base = F.coalesce(all_rate, "typical")
-    slope = base * (100 - base) / 100
-    levels, gaps = run_together(
-        current.spark,
-        lambda: _pooled_piece("level", cells, DISTRICT_KEY, all_rate - F.col("typical"), weight),
-        lambda: _pooled_piece("gap", parts, AREA_KEY, F.try_divide(rate - all_rate, slope), weight * slope),
+    is_masked, rate = F.col("fold").eqNullSafe(F.lit(masked_fold)), F.col("rate")
+    base = F.coalesce("all_rate", "typical")
+    return parts.withColumns(
+        {
+            "rate": F.when(~is_masked, rate),
+            "masked_rate": F.when(is_masked, rate),
+            "base": base,
+            "slope": base * (100 - base) / 100,
+        }
     )
 
-    areas = parts.where(F.col("year") == "current").groupBy(*AREA_KEY)
-    areas = areas.agg(
+
+def _gaps(parts: DataFrame) -> DataFrame:
+    gap = F.try_divide(F.col("rate") - F.col("all_rate"), "slope")
+    return _pooled_piece("gap", parts, AREA_KEY, gap, F.col("enrollment") * F.col("slope"))
+
+
+def _calibrated_pieces(cells: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pooled levels, and the pooled gaps of some parts with their variances scaled by the tuning fold."""
+    levels, gaps, tuning_gaps = run_together(
+        cells.sparkSession,
+        lambda: _pooled_piece("level", cells, DISTRICT_KEY, F.col("all_rate") - F.col("typical"), F.col("enrollment")),
+        lambda: _gaps(parts),
+        lambda: _gaps(_parts(cells, TUNING_FOLD)),
+    )
+    miss = F.try_divide(F.abs(F.col("truth") - F.col("estimated_rate")), NORMAL_95 * F.col("std_error"))
+    factor = F.when(F.count(miss) >= LEAST_TUNING_AREAS, F.percentile_approx(miss, 0.95) ** 2)
+    factors = _trial(cells, TUNING_FOLD, levels, tuning_gaps).groupBy("subgroup").agg(factor.alias("factor"))
+
+    gap, scale = F.col("gap"), F.coalesce("factor", F.lit(1.0))
+    scaled = gap.withField("variance", gap["variance"] * scale).withField("noise", gap["noise"] * scale)
+    return levels, gaps.join(materialize(factors), "subgroup", "left").select(*AREA_KEY, scaled.alias("gap"))
+
+
+def _trial(cells: DataFrame, fold: int, levels: DataFrame, gaps: DataFrame) -> DataFrame:
+    masked = _parts(cells, fold).where((F.col("year") == "current") & F.col("masked_rate").isNotNull())
+    return _estimates(masked.withColumn("smallness", F.lit(0.0)), levels, gaps, "truth")
+
+
+def _estimates(parts: DataFrame, levels: DataFrame, gaps: DataFrame, *further: str) -> DataFrame:
+    """The mean rate of some parts per area, with its uncertainty."""
+    rate, all_rate, weight = F.col("rate"), F.col("all_rate"), F.col("enrollment")
+    areas = parts.groupBy(*AREA_KEY).agg(
         F.sum(weight).alias("enrollment"),
         F.count("*").alias("cells_expected"),
         F.count(rate).alias("cells_published"),
         weighted_mean(rate, weight).alias("published_rate"),
-        weighted_mean(F.coalesce(rate, base), weight).alias("best_known"),
-        (total(F.when(rate.isNull(), weight * slope)) / F.sum(weight)).alias("needs_gap"),
+        weighted_mean(F.col("masked_rate"), weight).alias("truth"),
+        weighted_mean(F.coalesce(rate, "base"), weight).alias("best_known"),
+        (total(F.when(rate.isNull(), weight * F.col("slope"))) / F.sum(weight)).alias("needs_gap"),
         (total(F.when(rate.isNull() & all_rate.isNull(), weight)) / F.sum(weight)).alias("needs_level"),
-        (total(F.when(rate.isNull(), weight**2 * _small_group_factor(weight))) / F.sum(weight) ** 2).alias("smallness"),
+        (total(F.when(rate.isNull(), weight**2 * F.col("smallness"))) / F.sum(weight) ** 2).alias("smallness"),
     )
     estimate = F.col("best_known") + _shift("gap") + _shift("level")
     binomial = clipped(estimate) * (100 - clipped(estimate)) * F.col("smallness")
@@ -76,6 +132,7 @@ def subgroup_estimates(prior: Layers, current: Layers) -> DataFrame:
         error.alias("std_error"),
         clipped(estimate - NORMAL_95 * error).alias("ci_low"),
         clipped(estimate + NORMAL_95 * error).alias("ci_high"),
+        *further,
     )
 
 
@@ -92,7 +149,8 @@ def _cell_rates(layers: Layers) -> DataFrame:
     )
     expected = layers.universe.dropna().groupBy(*CELL_KEY).agg(F.max("enrollment").alias("enrollment"))
     cells = expected.join(rates, list(CELL_KEY), "left")
-    return cells.withColumn("district_code", district_of("school_code")).drop("school_code")
+    fold = F.pmod(F.xxhash64("school_code"), F.lit(N_FOLDS))
+    return cells.withColumns({"district_code": district_of("school_code"), "fold": fold}).drop("school_code")
 
 
 def _with_typical_rate(cells: DataFrame) -> DataFrame:
@@ -113,9 +171,18 @@ def _shift(piece: str) -> Column:
     return F.when(share > 0, share * F.col(f"{piece}.estimate")).otherwise(0.0)
 
 
-def _small_group_factor(enrollment: Column) -> Column:
-    """The share of one student's variance by which a withheld group's rate scatters around that of its whole grade."""
-    return F.greatest(1 / WITHHELD_GROUP_SIZE - 1 / enrollment, F.lit(0.0))
+def _with_smallness(parts: DataFrame) -> DataFrame:
+    """Add the share of one student's variance by which a withheld group's rate scatters around that of its grade.
+
+    A subgroup's size follows from how often it is published. The odds of that are taken to grow with the square of
+    the head count, and where they are even the subgroup just reaches the publisher's limit.
+    """
+    students, rate = F.col("enrollment"), F.col("rate")
+    even_at = F.sqrt(F.try_divide(total(F.when(rate.isNull(), students**2)), F.count(rate)))
+    # One row per subgroup.
+    parts = parts.join(F.broadcast(parts.groupBy("subgroup").agg(even_at.alias("even_at"))), "subgroup")
+    group_size = F.greatest(SMALLEST_PUBLISHED_GROUP * students / (students + F.col("even_at")), F.lit(1.0))
+    return parts.withColumn("smallness", 1 / group_size - F.least(1 / students, 1 / group_size))
 
 
 def _variance(piece: str, least_chance: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import math
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -9,8 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollmark.catalog import all_queries
-from rollmark.operators import fitting
-from rollmark.plans.estimates import clusters, imputation, queries, resampling, risk
+from rollmark.plans.estimates import clusters, imputation, queries, resampling, risk, small_areas
 from rollmark.plans.models.layers import Layers
 from rollmark.schools import CELL_KEY, MART_KEY, SIZE_BOUNDS
 from tests.comparison import assert_rows, run_sql
@@ -33,17 +33,9 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(params=[("given_dir", fitting.MAX_LOCAL_ROWS), ("odd_dir", 0)], ids=["fetched", "kept in Spark"])
-def fitted_dir(request, monkeypatch):
-    """A data folder, with the passes of a fit running on a fetched table or, as if it were too large, in Spark."""
-    folder, max_local_rows = request.param
-    monkeypatch.setattr(fitting, "MAX_LOCAL_ROWS", max_local_rows)
-    return request.getfixturevalue(folder)
-
-
-def test_raking_equals_adjusting_every_cell_in_turn(spark, fitted_dir):
+def test_raking_equals_adjusting_every_cell_in_turn(spark, data_dir):
     expected = []
-    for subject, cells in fetch(fitted_dir, "FROM $credible_cells").groupby("subject"):
+    for subject, cells in fetch(data_dir, "FROM $credible_cells").groupby("subject"):
         size = np.searchsorted(SIZE_BOUNDS, cells.groupby("school_code").enrollment.transform("sum"), side="right")
         start = weight = cells.enrollment.where(cells.rate.notna())
         for margin in [cells.school_code.str[:2], cells.grade, size] * 20:
@@ -52,12 +44,12 @@ def test_raking_equals_adjusting_every_cell_in_turn(spark, fitted_dir):
             )
         means = [(own * cells.rate).sum() / own.sum() for own in (start, weight)]
         expected.append((subject, int(start.count()), *means, weight.sum(), (weight / start).max()))
-    assert_rows(queries.raked_state_rate(spark, fitted_dir), expected)
+    assert_rows(queries.raked_state_rate(spark, data_dir), expected)
 
 
-def test_shrinkage_equals_updating_every_school_in_turn(spark, fitted_dir):
+def test_shrinkage_equals_updating_every_school_in_turn(spark, data_dir):
     expected = []
-    mart = fetch(fitted_dir, "FROM $school_subject_proficiency WHERE pct_proficient BETWEEN -1e-9 AND 100 + 1e-9")
+    mart = fetch(data_dir, "FROM $school_subject_proficiency WHERE pct_proficient BETWEEN -1e-9 AND 100 + 1e-9")
     for _, schools in mart.groupby("subject"):
         rate, noise = schools.pct_proficient, 2500 / schools.enrollment_with_data
         mean, spread = rate.mean(), 100
@@ -67,7 +59,7 @@ def test_shrinkage_equals_updating_every_school_in_turn(spark, fitted_dir):
             mean = shrunken.mean()
             spread = ((shrunken - mean) ** 2 + kept * noise).mean()
         expected += as_rows(schools[[*MART_KEY, "pct_proficient"]].assign(kept=kept, shrunken=shrunken))
-    assert_rows(queries.shrunken_school_rates(spark, fitted_dir), expected)
+    assert_rows(queries.shrunken_school_rates(spark, data_dir), expected)
 
 
 def test_grade_adjustment_equals_alternating_over_all_cells(spark, data_dir):
@@ -223,6 +215,16 @@ def test_small_area_estimates_come_close_to_district_totals_that_they_never_saw(
     assert thin.truth.between(thin.ci_low, thin.ci_high).mean() > 0.9
 
 
+def test_intervals_hold_for_each_subgroup_on_masked_cells_that_were_not_used_for_tuning(spark, given_dir):
+    larger_dir = str(Path(given_dir).with_name("sf0.1"))
+    years = Layers.prior(spark, larger_dir), Layers.current(spark, larger_dir)
+    trial = small_areas.masked_trial(*years, fold=small_areas.TUNING_FOLD + 1).toArrow().to_pandas()
+    held = trial.truth.between(trial.ci_low, trial.ci_high).groupby(trial.subgroup).agg(["mean", "size"])
+    # Both the tuning fold and this one are samples, so the standard error has twice the binomial variance.
+    assert ((held["mean"] - 0.95).abs() < 3 * np.sqrt(2 * 0.95 * 0.05 / held["size"])).all(), held
+    assert len(held) == 7
+
+
 def test_small_area_estimates_keep_what_is_published(spark, odd_dir):
     estimates = queries.small_area_subgroup_estimates(spark, odd_dir).toArrow().to_pandas()
     districts = fetch(odd_dir, "SELECT DISTINCT left(school_code, 6) FROM $credible_cells")
