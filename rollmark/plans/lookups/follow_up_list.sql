@@ -1,7 +1,7 @@
 -- The mart rows that are not Complete, worst first.
-SELECT school_code, subject, suppression_flag,
-       enrollment_in_universe - coalesce(enrollment_with_data, 0) AS students_withheld
-FROM $school_subject_proficiency
+SELECT mart.school_code, mart.subject, suppression_flag, students_withheld
+FROM $school_subject_proficiency AS mart
+JOIN $withheld_students AS own ON own.school_code IS NOT DISTINCT FROM mart.school_code AND own.subject = mart.subject
 WHERE suppression_flag <> 'Complete'
 ORDER BY list_position(['No Data', 'Severely Suppressed', 'Partial'], suppression_flag), students_withheld DESC,
-         school_code, subject
+         mart.school_code, mart.subject

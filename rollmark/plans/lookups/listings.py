@@ -1,25 +1,31 @@
 """Lists of schools from the mart."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollmark.functions.labels import bucket, place_in
 from rollmark.functions.numbers import rounded
 from rollmark.functions.tiers import TIERS
+from rollmark.operators.coverage import universe
+from rollmark.operators.joins import join_lookup
 from rollmark.operators.ranking import first_rows
 from rollmark.plans.audit.keys import schools_without_results
 from rollmark.plans.models.build import with_stored_mart
 from rollmark.plans.models.layers import Layers
 from rollmark.plans.models.mart import coverage_bases, is_complete
-from rollmark.schools import ELA, MART_KEY, MATH, SIZE_BOUNDS, SIZE_LABELS
+from rollmark.schools import CELL_KEY, ELA, MART_KEY, MATH, SIZE_BOUNDS, SIZE_LABELS, SUBJECTS
 
 # From this many students on, a school hardly ever has a grade small enough to be withheld.
 LARGE_SCHOOL = 300
 
 
-def _withheld_students() -> Column:
-    reported, expected = coverage_bases()["enrollment"]
-    return (expected - reported).alias("students_withheld")
+def _classes(layers: Layers) -> DataFrame:
+    """The `students` of each served grade, once. A school that is listed twice counts at its higher figure.
+
+    Rows without a code are different schools, so they add up.
+    """
+    students = F.when(F.col("school_code").isNull(), F.sum("enrollment")).otherwise(F.max("enrollment"))
+    return layers.served_grades.groupBy("school_code", "grade").agg(students.alias("students"))
 
 
 def coverage_ratios_per_school(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +36,11 @@ def coverage_ratios_per_school(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def withheld_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per school and subject: the students whose grade has no rate. In a No Data school that is all of them."""
-    return Layers.current(spark, data_dir).mart.select(*MART_KEY, _withheld_students())
+    layers = Layers.current(spark, data_dir)
+    rated = layers.results.groupBy(*CELL_KEY).agg(F.count("pct_proficient").alias("n_rates"))
+    classes = universe(_classes(layers), {"subject": SUBJECTS}).join(rated, list(CELL_KEY), "left")
+    withheld = F.when(F.col("n_rates") > 0, 0).otherwise(F.col("students"))
+    return classes.groupBy(*MART_KEY).agg(F.sum(withheld).alias("students_withheld"))
 
 
 def rates_for_publication(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +57,9 @@ def school_captions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def school_size_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each school's students in grades 3 to 8, and the size bucket under which the reports count it."""
-    schools = Layers.current(spark, data_dir).mart.where(F.col("subject") == ELA)
-    students = F.col("enrollment_in_universe")
-    return schools.select(
-        "school_code", students.alias("students"), bucket(students, SIZE_BOUNDS, SIZE_LABELS).alias("size_bucket")
-    )
+    """Each school's students in grades 3 to 8, by the head counts alone, and its size bucket."""
+    schools = _classes(Layers.current(spark, data_dir)).groupBy("school_code").agg(F.sum("students").alias("students"))
+    return schools.withColumn("size_bucket", bucket(F.col("students"), SIZE_BOUNDS, SIZE_LABELS))
 
 
 def surprising_schools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +85,8 @@ def district_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def follow_up_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart rows to ask the publisher about, from the worst tier and the most students down."""
-    incomplete = Layers.current(spark, data_dir).mart.where(~is_complete())
-    listed = incomplete.select(*MART_KEY, "suppression_flag", _withheld_students())
+    incomplete = Layers.current(spark, data_dir).mart.where(~is_complete()).select(*MART_KEY, "suppression_flag")
+    listed = join_lookup(incomplete, withheld_students(spark, data_dir), MART_KEY, nulls_match=True)
     return listed.orderBy(place_in(F.col("suppression_flag"), TIERS[::-1]), F.desc("students_withheld"), *MART_KEY)
 
 

@@ -1,5 +1,4 @@
 -- Each school's students and size bucket.
-SELECT school_code, enrollment_in_universe AS students, size_bucket
-FROM $school_subject_proficiency
-JOIN $size_buckets ON enrollment_in_universe >= first_size AND enrollment_in_universe < end_size
-WHERE subject = 'ELA'
+SELECT school_code, students, size_bucket
+FROM (SELECT school_code, sum(students)::BIGINT AS students FROM $classes GROUP BY ALL)
+JOIN $size_buckets ON students >= first_size AND students < end_size
