@@ -31,7 +31,7 @@ PATTERN = ("hidden", "has_total")
 
 def exposure(layers: Layers) -> DataFrame:
     """One row per hidden cell, with the step of subtraction that exposes it, if any does."""
-    schools = materialize(_hiding_schools(layers))
+    schools = materialize(hiding_schools(layers))
     played = join_lookup(schools, _histories(schools, _district_totals(layers)), [*DISTRICT_KEY, *PATTERN])
     cells = played.select("*", rows_of({"grade": grade, "bit": bit} for grade, bit in GRADE_BITS.items()))
 
@@ -48,7 +48,7 @@ def _grade_bit() -> Column:
     return recode(F.col("grade"), GRADE_BITS)
 
 
-def _scored(scope: Scope, layers: Layers) -> DataFrame:
+def scored(scope: Scope, layers: Layers) -> DataFrame:
     return scope.results(layers.stg_assessments).where(F.col("pct_proficient").isNotNull())
 
 
@@ -56,10 +56,10 @@ def _without(grades: Column, others: Column) -> Column:
     return grades.bitwiseAND(F.bitwise_not(others))
 
 
-def _hiding_schools(layers: Layers) -> DataFrame:
+def hiding_schools(layers: Layers) -> DataFrame:
     """Per school and subject that hides anything: the set of `hidden` grades, and whether it `has_total`."""
     served = layers.universe.select(*MART_KEY, _grade_bit().alias("served"))
-    published = _scored(Scope(grades=(*GRADES, ALL_GRADES)), layers).select(*MART_KEY, "grade")
+    published = scored(Scope(grades=(*GRADES, ALL_GRADES)), layers).select(*MART_KEY, "grade")
     schools = union_all([served, published]).where(F.col("school_code").isNotNull()).groupBy(*MART_KEY)
     patterns = schools.agg(
         _without(F.bit_or("served"), F.coalesce(F.bit_or(_grade_bit()), F.lit(0))).alias("hidden"),
@@ -70,7 +70,7 @@ def _hiding_schools(layers: Layers) -> DataFrame:
 
 def _district_totals(layers: Layers) -> DataFrame:
     """Per district and subject: the set of grades that are `totalled`."""
-    totals = _scored(Scope(agency_type=DISTRICT), layers).withColumnRenamed("school_code", "district_code")
+    totals = scored(Scope(agency_type=DISTRICT), layers).withColumnRenamed("school_code", "district_code")
     return totals.groupBy(*DISTRICT_KEY).agg(F.bit_or(_grade_bit()).alias("totalled"))
 
 

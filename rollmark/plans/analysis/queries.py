@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollmark.plans.analysis import areas, comparisons, disclosure, method
+from rollmark.plans.analysis import areas, comparisons, disclosure, method, protection
 from rollmark.plans.models.layers import Layers
 
 
@@ -59,3 +59,8 @@ def suppression_by_cell_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def disclosure_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which withheld cells the published totals leave open to subtraction."""
     return disclosure.exposure(Layers.current(spark, data_dir))
+
+
+def complementary_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest further totals to withhold so that no hidden cell is left open to subtraction."""
+    return protection.totals_to_withhold(Layers.current(spark, data_dir))
