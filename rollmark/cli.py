@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,11 @@ from rollmark.operators.suites import DataQualityError
 from rollmark.plans.audit.reconciliation import publish_audits
 from rollmark.plans.jobs.annual import record_tests, run_delivery
 from rollmark.plans.jobs.gated import build_gated
+from rollmark.plans.jobs.history import mart_as_of, publish_history
+from rollmark.plans.jobs.inventory import column_catalog, layer_inventory
 from rollmark.plans.jobs.load import load_delivery
 from rollmark.plans.jobs.quarantine import build_quarantined
-from rollmark.plans.jobs.revisions import apply_feed
+from rollmark.plans.jobs.revisions import apply_feed, merge_all_winners
 from rollmark.plans.models.build import attach, build_models, store_subgroup_mart
 from rollmark.plans.models.layers import Layers
 from rollmark.plans.models.mart import MART
@@ -26,7 +29,7 @@ from rollmark.sources.tables import REVISIONS_SCHEMA, read_parquet
 from rollmark.sources.warehouse import Warehouse
 from rollmark.streaming.batches import Pace, await_all
 from rollmark.streaming.files import load_arriving_results
-from rollmark.streaming.mart import follow_revisions
+from rollmark.streaming.mart import REVISIONS_STREAM, follow_revisions
 from rollmark.streaming.monitors import count_activity, monitor_quality
 
 logger = logging.getLogger(__name__)
@@ -65,7 +68,9 @@ def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _build(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Build the mart from the raw tables."""
+    """Build the mart from the raw tables, with any corrections that were followed."""
+    if warehouse.has_checkpoint(REVISIONS_STREAM):
+        merge_all_winners(warehouse)
     BUILDS[args.bad_data](warehouse, Layers.loaded(warehouse))
     _show({"tier_totals": rows_per_tier(warehouse.read(MART))})
 
@@ -90,7 +95,6 @@ def _report(warehouse: Warehouse, _: argparse.Namespace) -> None:
 
 def _verify(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Verify a finished build with twenty checks."""
-    attach(warehouse)
     expected = Expectations(args.assessment_rows, args.enrollment_rows, args.spot_check, args.mart_rows_above)
     verification = verify(warehouse, expected)
     _show({verification.summary(): verification.report(warehouse.spark)})
@@ -111,12 +115,30 @@ def _follow(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Keep the mart current from a folder of corrections, and monitor their number and quality."""
     layers, pace = Layers.loaded(warehouse), Pace(every=args.every)
     await_all(
-        *follow_revisions(warehouse, args.feed, layers, pace),
+        follow_revisions(warehouse, args.feed, pace),
         count_activity(warehouse, args.feed, pace),
         monitor_quality(warehouse, args.feed, layers.raw_enrollment, pace),
     )
 
 
+def _history(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Store every version of each mart row under a whole feed of corrections that has not been merged yet."""
+    feed = read_parquet(warehouse.spark, args.feed, REVISIONS_SCHEMA)
+    _show({"history": publish_history(warehouse, Layers.loaded(warehouse), feed)})
+
+
+def _recall(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show the mart rows as they were known on a date, from the stored history."""
+    _deliver(f"mart as of {args.day}", mart_as_of(warehouse, args.day), args.output)
+
+
+def _describe(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """List the layers of a warehouse and, if it is built, the columns of its models."""
+    _show({"layers": layer_inventory(warehouse)})
+    if warehouse.exists(MART):
+        column_catalog(warehouse).orderBy("model", "column_no").drop("model_description").show(100, truncate=False)
+
+
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run Spark SQL on the named layers of a warehouse."""
     attach(warehouse)
@@ -136,6 +158,7 @@ def _list() -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollmark", description=__doc__)
+    parser.add_argument("--buckets", type=int, help="the buckets of a new warehouse's tables; by default one per core")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *positional: str) -> argparse.ArgumentParser:
@@ -152,18 +175,21 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
     build = add(_build, "warehouse")
     build.add_argument("--bad-data", choices=BUILDS, default="stop", help="what to do about data that fails the tests")
-    for command in (_subgroups, _test, _report, _audit):
+    for command in (_subgroups, _test, _report, _audit, _describe):
         add(command, "warehouse")
     checks = add(_verify, "warehouse")
     checks.add_argument("--assessment-rows", type=int, required=True)
     checks.add_argument("--enrollment-rows", type=int, required=True)
     checks.add_argument("--mart-rows-above", type=int, default=Expectations.mart_rows_above)
     checks.add_argument("--spot-check", default=SPOT_CHECK_SCHOOL, help="the name of a school that must be Complete")
-    add(_revise, "warehouse", "feed")
+    for command in (_revise, _history):
+        add(command, "warehouse", "feed")
+    recall = add(_recall, "warehouse")
+    recall.add_argument("day", type=date.fromisoformat)
     query = add(_query)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
-    for command in (add(_sql, "warehouse", "statement"), query):
+    for command in (add(_sql, "warehouse", "statement"), recall, query):
         command.add_argument("--output", help="a new folder for the whole result as Parquet")
     add(_list)
     return parser
@@ -179,7 +205,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         elif args.command is _query:
             _query(start_session(), args)
         else:
-            args.command(Warehouse(start_session(), args.warehouse), args)
+            args.command(Warehouse(start_session(), args.warehouse, args.buckets), args)
     except (DataQualityError, FileNotFoundError) as error:
         logger.error(error)
         return 1 if isinstance(error, DataQualityError) else 2

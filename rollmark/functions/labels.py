@@ -48,6 +48,11 @@ def each_of(values: Iterable[Any]) -> Column:
     return F.explode(F.array(*map(F.lit, values)))
 
 
+def array_of(rows: Iterable[Mapping[str, Any]]) -> Column:
+    """An array of structs, each given as a mapping of field names to columns or constants."""
+    return F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows))
+
+
 def rows_of(rows: Iterable[Mapping[str, Any]]) -> Column:
     """Turn one row into several, each given as a mapping of column names to columns or constants."""
-    return F.inline(F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)))
+    return F.inline(array_of(rows))

@@ -7,7 +7,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollmark.functions.labels import all_of, rows_of
+from rollmark.functions.labels import all_of, array_of, rows_of
 from rollmark.functions.numbers import rounded, within
 from rollmark.operators.checks import UNEXPECTED_NULL, UNEXPECTED_VALUE, count_rows, null_iff_breach
 
@@ -34,8 +34,8 @@ def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.agg(rows_of(rows))
 
 
-def null_iff_counts(df: DataFrame, rules: Mapping[str, tuple[str, Column]]) -> DataFrame:
-    """Per named (column, condition): the rows that break "null exactly when the condition holds", each way."""
+def null_iff_counts(df: DataFrame, rules: Mapping[str, tuple[str, Column]]) -> Column:
+    """An aggregate with an entry per named (column, condition): its breaches of "null exactly when it holds"."""
     rows = [
         {
             "check_name": name,
@@ -45,7 +45,7 @@ def null_iff_counts(df: DataFrame, rules: Mapping[str, tuple[str, Column]]) -> D
         }
         for name, rule in rules.items()
     ]
-    return df.agg(rows_of(rows))
+    return array_of(rows)
 
 
 def implication_counts(df: DataFrame, rules: Sequence[Implication]) -> DataFrame:
@@ -63,8 +63,8 @@ def predicate_profile(df: DataFrame, condition: Column) -> DataFrame:
     return df.agg(everything.alias("total_rows"), good.alias("good_rows"), (everything - good).alias("bad_rows"))
 
 
-def range_profile(df: DataFrame, columns: Sequence[str], low: float = 0.0, high: float = 100.0) -> DataFrame:
-    """Per column: its extremes and the number of rows outside the bounds."""
+def range_profile(df: DataFrame, columns: Sequence[str], low: float = 0.0, high: float = 100.0) -> Column:
+    """An aggregate with an entry per column: its extremes and the number of rows outside the bounds."""
     rows = [
         {
             "column_name": column,
@@ -74,7 +74,7 @@ def range_profile(df: DataFrame, columns: Sequence[str], low: float = 0.0, high:
         }
         for column in columns
     ]
-    return df.agg(rows_of(rows))
+    return array_of(rows)
 
 
 def length_profile(df: DataFrame, column: str) -> DataFrame:

@@ -25,13 +25,14 @@ CELL_SUMS = {
     "weighted_sum": ("weight_sum", "observed_sum"),
 }
 
-# Each tally as a factor that is never null. An expected row without any observation is still one cell.
+# Each tally as a factor that is never null. An expected row without any observation is still one cell. The
+# values of a slot that nobody expects are left out, not multiplied by zero, which would make NaN of an infinite sum.
 FACTORS = {
-    "n_expected": "{}",
-    "weight_sum": "coalesce({}, 0)",
-    "n_observed": "greatest({}, 1)",
-    "n_values": "coalesce({}, 0)",
-    "observed_sum": "coalesce({}, 0)",
+    "n_expected": "n_expected{0}",
+    "weight_sum": "coalesce(weight_sum{0}, 0)",
+    "n_observed": "greatest(n_observed{0}, 1)",
+    "n_values": "coalesce(n_values{0}, 0)",
+    "observed_sum": "if(n_expected{0} > 0, coalesce(observed_sum{0}, 0), 0)",
 }
 
 
@@ -71,6 +72,31 @@ class Grid:
 
     def group_sums(self, expected: DataFrame, observed: DataFrame) -> DataFrame:
         """One row per expected group, with the carried attributes and the `CELL_SUMS` over all its cells."""
+        return self.sums_of(self.paired(expected, observed))
+
+    def paired(self, expected: DataFrame, observed: DataFrame) -> DataFrame:
+        """One row per expected group, with the tallies of both sides."""
+        return expected.join(observed, list(self.key), "left")
+
+    def with_replaced(self, paired: DataFrame, replacements: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+        """Replace all observations of a slot by one with a value, or by none, given as (is there one, value).
+
+        Where the first of the two is null, the slot stays as it is. Carried attributes are not replaced.
+        """
+        changed = {}
+        for label, own in zip(self.labels, self._suffixes(), strict=True):
+            exists, value = replacements[label]
+            new = {
+                "n_observed": exists.cast("long"),
+                "n_values": (exists & value.isNotNull()).cast("long"),
+                "observed_sum": F.when(exists, value),
+            }
+            for name, tally in new.items():
+                changed[name + own] = F.when(exists.isNull(), F.col(name + own)).otherwise(tally)
+        return paired.withColumns(changed)
+
+    def sums_of(self, paired: DataFrame, *kept: str) -> DataFrame:
+        """`group_sums` of tallies that are paired already, with some of their other columns."""
 
         def least(column: str) -> str:
             candidates = [f"if(n_expected{own} > 0, `{column}{own}`, NULL)" for own in self._suffixes()]
@@ -78,7 +104,7 @@ class Grid:
 
         carried = [f"{least(column)} AS `{column}`" for column in self.carry]
         sums = [f"{' + '.join(_product(name, own) for own in self._suffixes())} AS {name}" for name in CELL_SUMS]
-        return self._paired(expected, observed).selectExpr(*self._quoted_key(), *carried, *sums)
+        return paired.selectExpr(*self._quoted_key(), *kept, *carried, *sums)
 
     def slot_sums(self, expected: DataFrame, observed: DataFrame) -> DataFrame:
         """One row per expected group and label, with the `CELL_SUMS` and the `largest_weight` of its cells."""
@@ -88,7 +114,7 @@ class Grid:
             for label, own in zip(self.labels, self._suffixes(), strict=True)
         ]
         unstacked = f"stack({len(slots)}, {', '.join(slots)}) AS (`{self.slot}`, {', '.join(tallies)})"
-        served = self._paired(expected, observed).selectExpr(*self._quoted_key(), unstacked).where("n_expected > 0")
+        served = self.paired(expected, observed).selectExpr(*self._quoted_key(), unstacked).where("n_expected > 0")
         sums = [f"{_product(name)} AS {name}" for name in CELL_SUMS]
         return served.selectExpr(*self._quoted_key(), f"`{self.slot}`", *sums, "largest_weight")
 
@@ -98,9 +124,6 @@ class Grid:
     def _quoted_key(self) -> list[str]:
         return [f"`{column}`" for column in self.key]
 
-    def _paired(self, expected: DataFrame, observed: DataFrame) -> DataFrame:
-        return expected.join(observed, list(self.key), "left")
-
     def _tally(self, rows: DataFrame, slots: Sequence[tuple[str, Mapping[str, str]]]) -> DataFrame:
         """Per group and slot: the slot's named aggregates over the rows that meet its condition."""
         tallies = [
@@ -117,7 +140,7 @@ def _product(name: str, suffix: str = "") -> str:
     The factors are written out and not given columns of their own: behind so many aliases, a filter on a sum would
     have the optimizer derive a constraint for every subset of them, and planning would never end.
     """
-    return " * ".join(FACTORS[tally].format(tally + suffix) for tally in CELL_SUMS[name])
+    return " * ".join(FACTORS[tally].format(suffix) for tally in CELL_SUMS[name])
 
 
 def rollup(sums: DataFrame, by: Sequence[str | Column]) -> DataFrame:

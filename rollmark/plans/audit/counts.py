@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from rollmark.operators import profiles, reconcile
 from rollmark.operators.reshape import stack, to_long
-from rollmark.plans.models.layers import CELLS, LAYER_NAMES, SERVED_GRADES, STG_ASSESSMENTS, STG_ENROLLMENT, Layers
-from rollmark.plans.models.mart import MART
-from rollmark.plans.models.staging import GRADE_COLUMNS, STAGED_SCORES, site_number
+from rollmark.plans.models.layers import CELLS, LAYER_NAMES, SERVED_GRADES, STG_ENROLLMENT, Layers
+from rollmark.plans.models.staging import GRADE_COLUMNS, site_number
+from rollmark.plans.quality.summaries import PERCENTAGES, summary
 from rollmark.schools import SUBJECTS
 
 
@@ -49,6 +49,4 @@ def coverage_extremes(mart: DataFrame) -> DataFrame:
 
 def percentage_extremes(layers: Layers) -> DataFrame:
     """The extremes of every percentage column, and how many rows lie outside 0 to 100."""
-    columns = {MART.name: ["pct_proficient"], CELLS: ["pct_proficient"], STG_ASSESSMENTS: list(STAGED_SCORES.values())}
-    extremes = {model: profiles.range_profile(layers.countable(model, own), own) for model, own in columns.items()}
-    return stack(extremes, "model")
+    return stack({model: summary(layers, model).select(F.inline("ranges")) for model in PERCENTAGES}, "model")

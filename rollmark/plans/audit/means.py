@@ -26,7 +26,7 @@ def contributions(layers: Layers) -> DataFrame:
 def recomputed_rates(layers: Layers) -> DataFrame:
     """Each school's rate from its joined cells, beside the mart's, which comes from tallies by another route."""
     rate = F.col("pct_proficient")
-    reported = layers.folded_cells().where(~F.col("is_suppressed"))
+    reported = layers.rated_cells.where(~F.col("is_suppressed"))
     recomputed = reported.groupBy(*MART_KEY).agg(weighted_mean(rate, F.col("enrollment")).alias("recomputed"))
     compared = layers.mart.where(F.col("school_code").isNotNull()).join(recomputed, list(MART_KEY), "left")
     return compared.select(

@@ -5,10 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollmark.operators.checks import COPIES, count_rows
 from rollmark.plans.audit import counts, keys, means
 from rollmark.plans.bundles import Output, all_figures, of_mart, publish
-from rollmark.plans.models.layers import Layers
+from rollmark.plans.models.layers import CELLS, RAW_ASSESSMENTS, STG_ASSESSMENTS, Layers
 from rollmark.plans.quality import nulls, rules
+from rollmark.plans.quality.summaries import summary
 from rollmark.plans.reports.analysis import REPORTS
 from rollmark.plans.reports.rates import statewide_rate
 from rollmark.session import run_together
@@ -44,15 +46,49 @@ DETAILS = {
 AUDITS = DETAILS | SUMMARIES
 
 
+def _with_shared_work(layers: Layers) -> Layers:
+    """Extract once what several audits need, so that no audit reads the raw results or joins the cells itself.
+
+    The raw results are scanned four times: for the results in scope, the school codes, their summary, and a count
+    that does not go through staging.
+    """
+    raw = layers.raw_assessments
+
+    def cells() -> Layers:
+        results, enrollment = run_together(
+            layers.spark, lambda: materialize(layers.results), lambda: materialize(layers.stg_enrollment)
+        )
+        narrow = layers.with_stored(results=results, stg_enrollment=enrollment)
+        return narrow.with_stored(rated_cells=materialize(narrow.rated_cells))
+
+    shared, codes, staged, counted = run_together(
+        layers.spark,
+        cells,
+        lambda: materialize(layers.result_codes.distinct()),
+        lambda: _fetched(summary(layers, STG_ASSESSMENTS)),
+        lambda: _fetched(raw.agg(count_rows(raw).alias(COPIES))),
+    )
+    summaries = {RAW_ASSESSMENTS.name: counted, STG_ASSESSMENTS: staged, CELLS: _fetched(summary(shared, CELLS))}
+    return shared.with_stored(result_codes=codes, summaries=summaries)
+
+
+def _fetched(single_row: DataFrame) -> DataFrame:
+    return single_row.sparkSession.createDataFrame(single_row.toArrow())
+
+
 def publish_audits(warehouse: Warehouse, layers: Layers) -> dict[str, DataFrame]:
     """Store the full result of every audit as `audits/<name>`. The build itself is only read.
 
-    Most audits need just the results in scope or the published school codes, which are extracted once for all.
+    The audits of the mart alone run while the work that the others share is being done.
     """
-    results, codes = run_together(
-        warehouse.spark, lambda: materialize(layers.results), lambda: materialize(layers.result_codes.distinct())
+    of_the_mart = {name: audit for name, audit in AUDITS.items() if audit.needs_only_mart}
+    others = {name: audit for name, audit in AUDITS.items() if name not in of_the_mart}
+    first, second = run_together(
+        warehouse.spark,
+        lambda: publish(warehouse, _with_shared_work(layers), others, "audits"),
+        lambda: publish(warehouse, layers, of_the_mart, "audits"),
     )
-    return publish(warehouse, layers.with_stored(results=results, result_codes=codes), AUDITS, "audits")
+    return first | second
 
 
 def audit_figures(results: Mapping[str, DataFrame]) -> DataFrame:

@@ -17,11 +17,12 @@ class Output(NamedTuple):
 
     compute: Callable[[Layers], DataFrame]
     key: tuple[str, ...] = ()
+    needs_only_mart: bool = False
 
 
 def of_mart(report: Callable[[DataFrame], DataFrame], *key: str) -> Output:
     """An output that needs only the mart."""
-    return Output(lambda layers: report(layers.mart), key)
+    return Output(lambda layers: report(layers.mart), key, needs_only_mart=True)
 
 
 def publish(warehouse: Warehouse, layers: Layers, outputs: Mapping[str, Output], folder: str) -> dict[str, DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollmark.operators.checks import count_rows
 from rollmark.operators.suites import DataQualityError
-from rollmark.plans.models.build import store_mart
+from rollmark.plans.models.build import record_models, store_mart
 from rollmark.plans.models.layers import CELLS, SERVED_GRADES, STG_ASSESSMENTS, STG_ENROLLMENT, Layers
 from rollmark.plans.models.mart import MART
 from rollmark.plans.quality.declared import declared_tests, run_tests
@@ -81,6 +81,7 @@ def build_gated(warehouse: Warehouse, layers: Layers) -> BuildOutcome:
         n_rows, failed_tests = rows.agg(count_rows(rows)).withColumn("failed_tests", failures).first()
         outcomes[model] = ModelOutcome(FAILED if failed_tests else PASSED, n_rows, failed_tests)
 
+    record_models(warehouse, [model for model, outcome in outcomes.items() if outcome.status != SKIPPED])
     outcome = BuildOutcome(outcomes)
     if not outcome.passed:
         raise BuildFailed(outcome)

@@ -11,14 +11,15 @@ from rollmark.plans.jobs.revisions import forget_revisions
 from rollmark.plans.models.layers import RAW_ASSESSMENTS, RAW_ENROLLMENT, Layers
 from rollmark.session import run_together
 from rollmark.sources import layout
-from rollmark.sources.csv_text import CsvFiles
-from rollmark.sources.delivery import Delivery, open_delivery
+from rollmark.sources.delivery import open_delivery
 from rollmark.sources.results_csv import decode_results
 from rollmark.sources.warehouse import Table, Warehouse
 from rollmark.sources.workbooks import decode_enrollment
 
 REJECTED_RECORDS = Table("quarantine/delivered_records")
 REJECTED_FILES = Table("rejected_files")
+# Every result file behind the raw table, with the load or the batch that took it as `taken_by`.
+SEEN_FILES = Table("seen_result_files")
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,27 +44,28 @@ def load_delivery(warehouse: Warehouse, results_folder: str, workbooks_folder: s
     """
     result_files = open_delivery(warehouse.spark, results_folder)
     workbooks = open_delivery(warehouse.spark, workbooks_folder)
-    # CSV text is cheaper to split twice than to write twice. Workbooks are not.
-    results = decode_results(CsvFiles.of(result_files))
-    enrollment = decode_enrollment(workbooks.files(), strict=strict).once()
+    results, enrollment = run_together(
+        warehouse.spark,
+        lambda: decode_results(result_files).once(),
+        lambda: decode_enrollment(workbooks, strict=strict).once(),
+    )
 
     forget_revisions(warehouse)
-    raw_assessments, raw_enrollment, rejected = run_together(
+    raw_assessments, raw_enrollment, seen, rejected = run_together(
         warehouse.spark,
         lambda: warehouse.replace(RAW_ASSESSMENTS, results.rows()),
         lambda: warehouse.replace(RAW_ENROLLMENT, enrollment.rows()),
+        lambda: warehouse.replace(SEEN_FILES, results.file_names().withColumn("taken_by", F.lit("load"))),
         lambda: quarantine_rejects(warehouse, results, enrollment),
     )
 
-    def counts(stored: DataFrame, files: Delivery, decoded: layout.Decoded) -> DataFrame:
-        whole_files = (F.col("file_kind") == decoded.file_kind) & (F.col("reason") != layout.BAD_RECORDS)
+    def counts(stored: DataFrame, file_names: DataFrame, file_kind: str) -> DataFrame:
+        whole_files = (F.col("file_kind") == file_kind) & (F.col("reason") != layout.BAD_RECORDS)
         n_rejected = rejected.agg(F.count_if(whole_files).alias("n_files_rejected"))
-        return n_rejected.select(
-            size_of(stored).alias("n"), size_of(files.names()).alias("n_files"), "n_files_rejected"
-        )
+        return n_rejected.select(size_of(stored).alias("n"), size_of(file_names).alias("n_files"), "n_files_rejected")
 
     summary = {
-        RAW_ASSESSMENTS.name: counts(raw_assessments, result_files, results),
-        RAW_ENROLLMENT.name: counts(raw_enrollment, workbooks, enrollment),
+        RAW_ASSESSMENTS.name: counts(raw_assessments, seen, results.file_kind),
+        RAW_ENROLLMENT.name: counts(raw_enrollment, enrollment.file_names(), enrollment.file_kind),
     }
     return Load(Layers(raw_assessments, raw_enrollment), rejected, stack(summary, "table_name"))

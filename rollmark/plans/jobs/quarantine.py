@@ -1,55 +1,69 @@
 """A build that passes its tests because the rows that would break them are set aside first."""
 
+from collections.abc import Collection
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollmark.functions.labels import first_match
-from rollmark.functions.numbers import within
 from rollmark.operators import screening
+from rollmark.operators.joins import lacking_keys
 from rollmark.operators.suites import DataQualityError
-from rollmark.plans.models.build import with_stored_mart
+from rollmark.plans.models.build import record_models, with_stored_mart
 from rollmark.plans.models.layers import Layers
 from rollmark.plans.models.mart import MART
+from rollmark.plans.models.screens import screen_enrollment, screen_results
 from rollmark.plans.quality.declared import run_tests
-from rollmark.schools import CELL_KEY, SCHOOL_CODE_LENGTH
+from rollmark.schools import MART_KEY
 from rollmark.session import run_together
 from rollmark.sources.scratch import materialize
 from rollmark.sources.warehouse import Table, Warehouse
 
 QUARANTINED_ENROLLMENT = Table("quarantine/enrollment")
-QUARANTINED_RESULTS = Table("quarantine/results")
-
+QUARANTINED_RESULTS = Table("quarantine/results", bucketed_by="school_code")
 
-def screen_enrollment(staged: DataFrame) -> DataFrame:
-    """Screen staged enrollment: a school needs a well-formed code and one set of head counts."""
-    code = F.col("school_code")
-    defect = first_match([(code.isNull(), "null_code"), (F.length(code) != SCHOOL_CODE_LENGTH, "bad_key_length")])
-    return screening.screen(staged, ["school_code"], defect)
 
+class _Screened(NamedTuple):
+    """A mart that has passed all declared tests, and the rows that were set aside for it."""
 
-def screen_results(results: DataFrame) -> DataFrame:
-    """Screen results in scope: a cell needs a code and one result, whose rate, if any, lies between 0 and 100."""
-    defect = first_match(
-        [(F.col("school_code").isNull(), "null_code"), (~within(F.col("pct_proficient")), "out_of_range")]
-    )
-    return screening.screen(results, CELL_KEY, defect)
+    mart: DataFrame
+    bad_enrollment: DataFrame
+    bad_results: DataFrame
 
 
-def build_quarantined(warehouse: Warehouse, layers: Layers) -> Layers:
-    """Quarantine bad rows with their reasons, build the mart from the rest, and store it once all tests pass."""
+def _screen_and_test(layers: Layers) -> _Screened:
     enrollment, results = run_together(
-        warehouse.spark,
+        layers.spark,
         lambda: materialize(screen_enrollment(layers.stg_enrollment)),
         lambda: materialize(screen_results(layers.results)),
     )
     screened = layers.with_stored(stg_enrollment=screening.kept(enrollment), results=screening.kept(results))
-    candidate, _, _ = run_together(
-        warehouse.spark,
-        lambda: with_stored_mart(screened),
-        lambda: warehouse.replace(QUARANTINED_ENROLLMENT, screening.set_aside(enrollment)),
-        lambda: warehouse.replace(QUARANTINED_RESULTS, screening.set_aside(results)),
-    )
+    candidate = with_stored_mart(screened)
     failed = run_tests(candidate).where(~F.col("passed")).collect()
     if failed:
         raise DataQualityError(f"The mart was not published, because these tests fail after quarantine: {failed}")
-    return candidate.with_stored(mart=warehouse.replace(MART, candidate.mart))
+    return _Screened(candidate.mart, screening.set_aside(enrollment), screening.set_aside(results))
+
+
+def build_quarantined(warehouse: Warehouse, layers: Layers) -> DataFrame:
+    """Quarantine bad rows with their reasons, build the mart from the rest, and store it once all tests pass."""
+    screened = _screen_and_test(layers)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.replace(QUARANTINED_ENROLLMENT, screened.bad_enrollment),
+        lambda: warehouse.replace(QUARANTINED_RESULTS, screened.bad_results),
+        lambda: record_models(warehouse, is_screened=True),
+    )
+    return warehouse.replace(MART, screened.mart)
+
+
+def rescreen(warehouse: Warehouse, revised: Layers, touched: DataFrame, buckets: Collection[int]) -> DataFrame:
+    """Screen the revised results of some mart rows again, update their quarantine, and return the tested mart.
+
+    Every rule and every test looks at one school at a time, so the rest of the stored mart still passes.
+    """
+    screened = _screen_and_test(revised)
+    warehouse.rewrite(
+        QUARANTINED_RESULTS, buckets, lambda old: lacking_keys(old, touched, MART_KEY).unionByName(screened.bad_results)
+    )
+    return screened.mart

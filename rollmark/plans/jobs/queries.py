@@ -1,7 +1,5 @@
 """The batch jobs on a data folder. Each writes to a warehouse of its own in scratch space, never to the folder."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rollmark.operators.reshape import stack
@@ -9,13 +7,14 @@ from rollmark.plans.audit.counts import rows_per_layer
 from rollmark.plans.jobs import revisions
 from rollmark.plans.jobs.annual import replace_drop, run_delivery
 from rollmark.plans.jobs.gated import BuildFailed, build_gated
+from rollmark.plans.jobs.history import publish_history
+from rollmark.plans.jobs.inventory import column_catalog, layer_inventory
 from rollmark.plans.jobs.load import load_delivery, quarantine_rejects
 from rollmark.plans.jobs.quarantine import build_quarantined
-from rollmark.plans.models.build import store_mart
-from rollmark.plans.models.layers import Layers
-from rollmark.session import run_together
+from rollmark.plans.models.build import build_models, link_raw, store_mart, store_raw
+from rollmark.plans.models.layers import RAW_ASSESSMENTS, Layers
+from rollmark.session import run_together, small_table
 from rollmark.sources import tables
-from rollmark.sources.csv_text import CsvFiles
 from rollmark.sources.delivery import open_delivery
 from rollmark.sources.results_csv import decode_results
 from rollmark.sources.warehouse import Warehouse
@@ -26,6 +25,10 @@ def _delivery_folders(data_dir: str) -> list[str]:
     return [tables.table_path(data_dir, name) for name in (tables.ASSESSMENT_FILES, tables.ENROLLMENT_WORKBOOKS)]
 
 
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_table(spark, data_dir, tables.ASSESSMENT_REVISIONS)
+
+
 def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files into the two raw tables, and count stored rows, offered files and rejected files."""
     return load_delivery(Warehouse.temporary(spark), *_delivery_folders(data_dir)).summary
@@ -34,7 +37,7 @@ def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine what cannot be loaded from the delivered files, and list those files with the reason."""
     result_files, workbooks = (open_delivery(spark, folder) for folder in _delivery_folders(data_dir))
-    decoded = [decode_results(CsvFiles.of(result_files)), decode_enrollment(workbooks.files())]
+    decoded = [decode_results(result_files), decode_enrollment(workbooks)]
     return quarantine_rejects(Warehouse.temporary(spark), *decoded)
 
 
@@ -66,22 +69,64 @@ def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the rows that would fail the declared tests, and publish the mart of the rest."""
-    return build_quarantined(Warehouse.temporary(spark), Layers.current(spark, data_dir)).mart
+    return build_quarantined(Warehouse.temporary(spark), Layers.current(spark, data_dir))
 
 
 def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the results with all corrections and withdrawals applied, and return them."""
-    warehouse, read = Warehouse.temporary(spark), partial(tables.read_table, spark, data_dir)
-    winners = revisions.record_revisions(warehouse, read(tables.ASSESSMENT_REVISIONS))
-    return revisions.merge_into_results(warehouse, read(tables.RAW_ASSESSMENTS), winners)
+    warehouse = Warehouse.temporary(spark)
+    warehouse.link(RAW_ASSESSMENTS, tables.table_path(data_dir, RAW_ASSESSMENTS.name), tables.RESULTS_SCHEMA)
+    revisions.merge_into_results(warehouse, revisions.record_revisions(warehouse, _feed(spark, data_dir)))
+    return warehouse.read(RAW_ASSESSMENTS)
 
 
 def refresh_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart, update only the rows that corrections touch, and report them before and after."""
-    warehouse, feed = Warehouse.temporary(spark), tables.read_table(spark, data_dir, tables.ASSESSMENT_REVISIONS)
-    layers, winners = run_together(
+    warehouse, layers = Warehouse.temporary(spark), Layers.current(spark, data_dir)
+    corrections, _, _ = run_together(
         spark,
-        lambda: store_mart(warehouse, Layers.current(spark, data_dir)),
-        lambda: revisions.record_revisions(warehouse, feed),
+        lambda: revisions.record_revisions(warehouse, _feed(spark, data_dir)),
+        lambda: store_raw(warehouse, layers),
+        lambda: store_mart(warehouse, layers),
     )
-    return revisions.refresh_touched_rows(warehouse, layers, feed, winners)
+    return revisions.refresh_touched_rows(warehouse, corrections)
+
+
+def rescreen_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry a quarantined build through the corrections, and report which results enter and leave the quarantine."""
+    warehouse, layers = Warehouse.temporary(spark), Layers.current(spark, data_dir)
+    run_together(spark, lambda: store_raw(warehouse, layers), lambda: build_quarantined(warehouse, layers))
+    return revisions.apply_feed_to_quarantine(warehouse, _feed(spark, data_dir))
+
+
+def mart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version that each mart row goes through as the corrections arrive, and return them."""
+    return publish_history(Warehouse.temporary(spark), Layers.current(spark, data_dir), _feed(spark, data_dir))
+
+
+def durable_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, build and correct a warehouse, and list what a new session finds there after each step."""
+    warehouse, found = Warehouse.temporary(spark), {}
+    steps = {
+        "loaded": lambda: store_raw(warehouse, Layers.current(spark, data_dir)),
+        "built": lambda: build_models(warehouse, Layers.loaded(warehouse)),
+        "revised": lambda: revisions.apply_feed(warehouse, _feed(spark, data_dir)),
+    }
+
+    def seen_from(session: SparkSession, root: str) -> DataFrame:
+        one_row_per_layer = layer_inventory(Warehouse(session, root))
+        return small_table(spark, one_row_per_layer.collect(), one_row_per_layer.schema.toNullable())
+
+    for stage, step in steps.items():
+        step()
+        later_session = spark.newSession()
+        found[stage] = seen_from(later_session, warehouse.root)
+    found["other"] = seen_from(later_session, Warehouse.temporary(spark).root)
+    return stack(found, "stage")
+
+
+def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the five models with their descriptions, and list every column as the stored build has it."""
+    warehouse = Warehouse.temporary(spark)
+    build_models(warehouse, link_raw(warehouse, data_dir))
+    return column_catalog(Warehouse(spark, warehouse.root))

@@ -2,17 +2,22 @@
 
 Per result, the valid revision issued last wins. The winners are kept, withdrawals included, so that a feed may come
 in any number of runs and an old correction that arrives late cannot bring a withdrawn result back.
+
+A feed costs what it touches: every table is read and written only in the buckets of the schools that it names.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmark.functions.labels import all_of, first_match
-from rollmark.operators.joins import having_keys
+from rollmark.operators.joins import having_keys, rows_per_side
 from rollmark.operators.merge import latest_per_key, upsert
 from rollmark.operators.reshape import union_all
-from rollmark.plans.models.layers import RAW_ASSESSMENTS, Layers
-from rollmark.plans.models.mart import MART, NAMES, SCHOOL_GRID, school_mart
+from rollmark.plans.jobs.quarantine import QUARANTINED_RESULTS, rescreen
+from rollmark.plans.models.layers import RAW_ASSESSMENTS, Layers, is_screened
+from rollmark.plans.models.mart import MART
 from rollmark.plans.models.scope import MART_SCOPE
 from rollmark.plans.models.staging import staged_result_columns
 from rollmark.schools import CELL_KEY, MART_KEY
@@ -22,10 +27,17 @@ from rollmark.sources.warehouse import Table, Warehouse
 
 UPSERT, DELETE = "upsert", "delete"
 RESULT_KEY = ("full_code", "education_agency_type", "indicator_subtype", "grade_level", "report_subgroup")
-RESULT_VALUES = (*NAMES, "pct_proficient")
 
-WINNING_REVISIONS = Table("winning_revisions")
-INVALID_REVISIONS = Table("quarantine/merged_revisions")
+WINNING_REVISIONS = Table("winning_revisions", bucketed_by="full_code")
+INVALID_REVISIONS = Table("quarantine/merged_revisions", key=("revision_id",))
+
+
+class Corrections(NamedTuple):
+    """A `feed`, the `buckets` that it touches, and the `winners` there of all feeds so far."""
+
+    feed: DataFrame
+    buckets: list[int]
+    winners: DataFrame
 
 
 def defect() -> Column:
@@ -56,22 +68,35 @@ def invalid(feed: DataFrame) -> DataFrame:
 def concerning_mart(feed: DataFrame) -> DataFrame:
     """The valid revisions of results in scope, under the column names of those results."""
     valid = feed.where(defect().isNull())
-    return MART_SCOPE.results(valid.select("revision_id", "issued_at", "change_type", *staged_result_columns()))
+    staged = valid.select("revision_id", "issued_at", "received_at", "change_type", *staged_result_columns())
+    return MART_SCOPE.results(staged).withColumn("is_explicitly_suppressed", F.col("pct_proficient").isNull())
 
 
-def record_revisions(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Add a feed to the stored winners and to the quarantine, and return the winners of all feeds so far."""
-
-    def with_earlier(table: Table, rows: DataFrame) -> DataFrame:
-        return rows.unionByName(warehouse.read(table)) if warehouse.exists(table) else rows
-
-    candidates = with_earlier(WINNING_REVISIONS, feed.where(defect().isNull()))
-    winners, _ = run_together(
+def record_winners(warehouse: Warehouse, feed: DataFrame) -> Corrections:
+    """Add the valid revisions of a feed to the stored winners. Doing so twice changes nothing."""
+    valid = feed.where(defect().isNull())
+    if warehouse.exists(WINNING_REVISIONS):
+        buckets = warehouse.buckets_of(valid, "full_code")
+        winners = warehouse.rewrite(
+            WINNING_REVISIONS, buckets, lambda old: latest_per_key(old.unionByName(valid), RESULT_KEY, precedence())
+        )
+    else:
+        buckets, winners = run_together(
+            warehouse.spark,
+            lambda: warehouse.buckets_of(valid, "full_code"),
+            lambda: warehouse.replace(WINNING_REVISIONS, latest_per_key(valid, RESULT_KEY, precedence())),
+        )
+    return Corrections(feed, buckets, winners)
+
+
+def record_revisions(warehouse: Warehouse, feed: DataFrame) -> Corrections:
+    """Add a feed to the stored winners, and its invalid revisions, each once, to the quarantine."""
+    corrections, _ = run_together(
         warehouse.spark,
-        lambda: warehouse.replace(WINNING_REVISIONS, latest_per_key(candidates, RESULT_KEY, precedence())),
-        lambda: warehouse.replace(INVALID_REVISIONS, with_earlier(INVALID_REVISIONS, invalid(feed)).distinct()),
+        lambda: record_winners(warehouse, feed),
+        lambda: warehouse.add(INVALID_REVISIONS, invalid(feed).distinct()),
     )
-    return winners
+    return corrections
 
 
 def forget_revisions(warehouse: Warehouse) -> None:
@@ -80,44 +105,81 @@ def forget_revisions(warehouse: Warehouse) -> None:
         warehouse.replace(WINNING_REVISIONS, warehouse.read(WINNING_REVISIONS).where(F.lit(False)))
 
 
-def merge_into_results(warehouse: Warehouse, results: DataFrame, winners: DataFrame) -> DataFrame:
-    """Store `results` with the winners applied as the raw results table. A revised row has its `revision_id`."""
-    # Columns that only one side has, such as the name of the delivered file, are null on the other.
-    nothing = F.lit(False)
-    rows = union_all([results, winners.select("revision_id").where(nothing)])
-    changes = union_all([winners, results.where(nothing)])
-    return warehouse.replace(RAW_ASSESSMENTS, upsert(rows, changes, RESULT_KEY, is_withdrawal()))
+def merge_into_results(warehouse: Warehouse, corrections: Corrections) -> None:
+    """Apply the winners to the stored results. A revised row has its `revision_id`."""
 
+    def merged(results: DataFrame) -> DataFrame:
+        # Columns that only one side has, such as the name of the delivered file, are null on the other.
+        nothing = F.lit(False)
+        rows = union_all([results, corrections.winners.select("revision_id").where(nothing)])
+        return upsert(rows, union_all([corrections.winners, results.where(nothing)]), RESULT_KEY, is_withdrawal())
 
-def revised_mart_rows(head_counts: DataFrame, results: DataFrame, winners: DataFrame) -> DataFrame:
-    """Rebuild just the mart rows that have winners. `winners` holds all of theirs, at most one per cell."""
-    affected = having_keys(results.select(*CELL_KEY, *RESULT_VALUES), winners, MART_KEY)
-    revised = upsert(affected, winners, CELL_KEY, is_withdrawal())
-    return school_mart(having_keys(head_counts, winners, MART_KEY), SCHOOL_GRID.observed(revised))
+    warehouse.rewrite(RAW_ASSESSMENTS, corrections.buckets, merged)
 
 
-def refresh_touched_rows(warehouse: Warehouse, layers: Layers, feed: DataFrame, winners: DataFrame) -> DataFrame:
-    """Upsert the stored mart's rows that a feed touches, and return each one's tier and rate before and after."""
-    touched = concerning_mart(feed).groupBy(*MART_KEY).agg(F.count_distinct("revision_id").alias("n_revisions"))
-    their_winners = having_keys(concerning_mart(winners), touched, MART_KEY)
-    before = warehouse.read(MART)
-    after = warehouse.add(MART, revised_mart_rows(layers.head_counts, layers.results, materialize(their_winners)))
+def merge_all_winners(warehouse: Warehouse) -> None:
+    """Let the stored results catch up with the corrections that a stream has applied to the mart alone."""
+    if warehouse.exists(WINNING_REVISIONS):
+        winners = warehouse.read(WINNING_REVISIONS)
+        merge_into_results(warehouse, Corrections(winners, warehouse.buckets_of(winners, "full_code"), winners))
+
+
+def update_mart(warehouse: Warehouse, corrections: Corrections, label: str | None = None) -> DataFrame:
+    """Rebuild the mart rows that a feed touches the way the mart was built, and return them as stored.
+
+    The winners are applied afresh, so it does not matter whether the stored results have them yet.
+    """
+    in_feed = concerning_mart(corrections.feed)
+    winners = materialize(having_keys(concerning_mart(corrections.winners), in_feed, MART_KEY))
+    stored = Layers.loaded(warehouse, corrections.buckets)
+    revised = stored.with_stored(
+        stg_enrollment=having_keys(stored.stg_enrollment, winners, ["school_code"]),
+        results=upsert(having_keys(stored.results, winners, MART_KEY), winners, CELL_KEY, is_withdrawal()),
+    )
+    rows = rescreen(warehouse, revised, winners, corrections.buckets) if is_screened(warehouse) else revised.mart
+    return warehouse.add(MART, having_keys(rows, winners, MART_KEY), label)
 
-    def state(mart: DataFrame, age: str) -> DataFrame:
+
+def _before_and_after(rows: DataFrame, old_mart: DataFrame, new_mart: DataFrame, how: str) -> DataFrame:
+    """Add the tier and the rate that each row's school and subject have in two marts."""
+    columns = rows.columns
+    for age, mart in (("old", old_mart), ("new", new_mart)):
         flag, rate = F.col("suppression_flag").alias(f"{age}_flag"), F.col("pct_proficient").alias(f"{age}_rate")
-        return mart.select(*MART_KEY, flag, rate)
+        rows = rows.join(mart.select(*MART_KEY, flag, rate), list(MART_KEY), how)
+    return rows.select(*columns, "old_flag", "new_flag", "old_rate", "new_rate")
+
 
-    compared = touched.join(state(before, "old"), list(MART_KEY)).join(state(after, "new"), list(MART_KEY))
-    return compared.select(*MART_KEY, "n_revisions", "old_flag", "new_flag", "old_rate", "new_rate")
+def refresh_touched_rows(warehouse: Warehouse, corrections: Corrections) -> DataFrame:
+    """Upsert the stored mart's rows that a feed touches, and return each one's tier and rate before and after."""
+    touched = concerning_mart(corrections.feed).groupBy(*MART_KEY)
+    touched = touched.agg(F.count_distinct("revision_id").alias("n_revisions"))
+    before = warehouse.read(MART, corrections.buckets)
+    return _before_and_after(touched, before, update_mart(warehouse, corrections), "inner")
 
 
 def apply_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Bring both the results and the mart of a built warehouse up to date, and return the touched mart rows."""
-    layers = Layers.built(warehouse)
-    winners = record_revisions(warehouse, feed)
+    if not (warehouse.exists(RAW_ASSESSMENTS) and warehouse.exists(MART)):
+        raise FileNotFoundError(f"Nothing has been loaded and built in {warehouse.root}")
+    corrections = record_revisions(warehouse, feed)
     _, touched = run_together(
         warehouse.spark,
-        lambda: merge_into_results(warehouse, layers.raw_assessments, winners),
-        lambda: refresh_touched_rows(warehouse, layers, feed, winners),
+        lambda: merge_into_results(warehouse, corrections),
+        lambda: refresh_touched_rows(warehouse, corrections),
     )
     return touched
+
+
+def apply_feed_to_quarantine(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Apply a feed to a quarantined build, and say what became of each result key that is or was set aside."""
+    old_quarantine, old_mart = warehouse.read(QUARANTINED_RESULTS), warehouse.read(MART)
+    apply_feed(warehouse, feed)
+    sides = {
+        "before": old_quarantine,
+        "after": warehouse.read(QUARANTINED_RESULTS),
+        "remaining": Layers.loaded(warehouse).results,
+    }
+    before, after, remaining = (F.col(side) > 0 for side in sides)
+    status = first_match([(~before, "new"), (after, "held"), (~remaining, "withdrawn")], "released")
+    keys = rows_per_side(sides, CELL_KEY).where(before | after).select(*CELL_KEY, status.alias("status"))
+    return _before_and_after(keys, old_mart, warehouse.read(MART), "left")

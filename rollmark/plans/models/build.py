@@ -1,13 +1,42 @@
-"""Storing the layers that are tables and naming those that are views."""
+"""Storing the layers that are tables, and keeping on record those that are views.
+
+A view stores no rows. Once built, it belongs to its warehouse and shows what the raw tables there hold now.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from rollmark.plans.models.layers import RAW_ASSESSMENTS, RAW_ENROLLMENT, VIEW_NAMES, Layers
+from rollmark.plans.models.layers import (
+    BUILT_MODELS,
+    CELLS,
+    LAYER_NAMES,
+    MODEL_NAMES,
+    RAW_ASSESSMENTS,
+    RAW_ENROLLMENT,
+    SERVED_GRADES,
+    STG_ASSESSMENTS,
+    STG_ENROLLMENT,
+    VIEW_NAMES,
+    Layers,
+    built_models,
+)
 from rollmark.plans.models.mart import MART, SUBGROUP_MART, subgroup_mart
-from rollmark.session import run_together
+from rollmark.session import run_together, small_table
+from rollmark.sources import tables
 from rollmark.sources.scratch import materialize
 from rollmark.sources.warehouse import Warehouse
 
+RAW_TABLES = (RAW_ASSESSMENTS, RAW_ENROLLMENT)
+
+MODEL_DESCRIPTIONS = {
+    STG_ASSESSMENTS: "A published result of a school, a district or the state, for a subject, grade and subgroup.",
+    STG_ENROLLMENT: "A school's line of the enrollment sheet, with a head count for each grade from 3 to 8.",
+    SERVED_GRADES: "A grade in which a school has students, with their number.",
+    CELLS: "A result that a school should have for a subject and grade, with what was published for it, if anything.",
+    MART.name: "A school's weighted rate in one subject, with a tier for how much of its data was withheld.",
+}
+
 
 def store_raw(warehouse: Warehouse, layers: Layers) -> Layers:
     """Open both inputs, replace both raw tables, and return the layers over the stored rows."""
@@ -20,6 +49,13 @@ def store_raw(warehouse: Warehouse, layers: Layers) -> Layers:
     return Layers(*stored)
 
 
+def link_raw(warehouse: Warehouse, data_dir: str) -> Layers:
+    """Let the raw tables of a data folder be those of the warehouse, without copying them."""
+    for table in RAW_TABLES:
+        warehouse.link(table, tables.table_path(data_dir, table.name), tables.SCHEMAS[table.name])
+    return Layers.loaded(warehouse)
+
+
 def store_mart(warehouse: Warehouse, layers: Layers) -> Layers:
     """Replace the mart, and return the layers with the stored one."""
     return layers.with_stored(mart=warehouse.replace(MART, layers.rebuilt_mart))
@@ -30,24 +66,46 @@ def store_subgroup_mart(warehouse: Warehouse, layers: Layers) -> DataFrame:
     return warehouse.replace(SUBGROUP_MART, subgroup_mart(layers.head_counts, layers.stg_assessments))
 
 
+def record_models(warehouse: Warehouse, models: Iterable[str] = MODEL_NAMES, is_screened: bool = False) -> None:
+    """Keep in the warehouse that some models, by default all, have been built."""
+    rows = [(model, MODEL_DESCRIPTIONS[model], is_screened) for model in models]
+    record = small_table(warehouse.spark, rows, "model string, description string, is_screened boolean")
+    write = warehouse.replace if len(rows) == len(MODEL_NAMES) else warehouse.add
+    write(BUILT_MODELS, record.coalesce(1))
+
+
 def build_models(warehouse: Warehouse, layers: Layers) -> Layers:
-    """Replace the mart and make all seven layers available to SQL under their names."""
+    """Replace the mart, record the build, and make all seven layers available to SQL under their names."""
     built, _ = run_together(warehouse.spark, lambda: store_mart(warehouse, layers), lambda: _expose_below_mart(layers))
+    record_models(warehouse)
     built.expose(MART.name)
     return built
 
 
-def attach(warehouse: Warehouse) -> None:
-    """Give a new session the named layers of an earlier build, as far as the stored tables allow."""
-    if warehouse.exists(MART):
-        warehouse.read(MART).createOrReplaceTempView(MART.name)
-    if warehouse.exists(RAW_ASSESSMENTS) and warehouse.exists(RAW_ENROLLMENT):
-        _expose_below_mart(Layers.loaded(warehouse))
+def existing_layers(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The layers that were loaded or built in this very warehouse, by name. The session's views play no part."""
+    found = {table.name: warehouse.read(table) for table in (*RAW_TABLES, MART) if warehouse.exists(table)}
+    if all(table.name in found for table in RAW_TABLES):
+        plain = Layers(*(found[table.name] for table in RAW_TABLES))
+        views = [record for record in built_models(warehouse).values() if record.model in VIEW_NAMES]
+        found |= {view.model: (plain.screened() if view.is_screened else plain).named(view.model) for view in views}
+    return found
+
+
+def attach(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Let the layer names of the session stand for the layers of a warehouse, and for nothing where it has none."""
+    found = existing_layers(warehouse)
+    for name in LAYER_NAMES:
+        if name in found:
+            found[name].createOrReplaceTempView(name)
+        else:
+            warehouse.spark.catalog.dropTempView(name)
+    return found
 
 
 def with_stored_mart(layers: Layers) -> Layers:
     """Store the mart in scratch space, for work that reads it several times."""
-    return store_mart(Warehouse.temporary(layers.spark), layers)
+    return layers.with_stored(mart=materialize(layers.rebuilt_mart))
 
 
 def with_stored_results(layers: Layers) -> Layers:

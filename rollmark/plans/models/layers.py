@@ -9,21 +9,24 @@ That is what the mart means. It is computed from tallies of `head_counts` and `r
 from collections.abc import Callable, Collection, Mapping
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rollmark.functions.numbers import within
-from rollmark.operators import coverage
+from rollmark.operators import coverage, screening
 from rollmark.operators.checks import COPIES
 from rollmark.plans.models.mart import MART, NAMES, SCHOOL_GRID, expected_tallies, school_mart
 from rollmark.plans.models.scope import MART_SCOPE, school_level
-from rollmark.plans.models.staging import GRADE_COLUMNS, stage_assessments, stage_enrollment
+from rollmark.plans.models.screens import screen_enrollment, screen_results
+from rollmark.plans.models.staging import GRADE_COLUMNS, enrollment_code, stage_assessments, stage_enrollment
 from rollmark.schools import CELL_KEY, SUBJECTS
 from rollmark.sources import tables
 from rollmark.sources.warehouse import Table, Warehouse
 
-RAW_ASSESSMENTS = Table(tables.RAW_ASSESSMENTS)
-RAW_ENROLLMENT = Table(tables.RAW_ENROLLMENT)
+RAW_ASSESSMENTS = Table(tables.RAW_ASSESSMENTS, bucketed_by="full_code")
+RAW_ENROLLMENT = Table(tables.RAW_ENROLLMENT, bucketed_by=enrollment_code)
+# The models that were built in a warehouse: each with its `description`, and whether its rows were screened.
+BUILT_MODELS = Table("built_models", key=("model",))
 
 STG_ASSESSMENTS = "stg_assessments"
 STG_ENROLLMENT = "stg_enrollment"
@@ -42,12 +45,26 @@ LAYER_ATTRIBUTES = {
 }
 LAYER_NAMES = tuple(LAYER_ATTRIBUTES)
 VIEW_NAMES = (STG_ASSESSMENTS, STG_ENROLLMENT, SERVED_GRADES, CELLS)
+MODEL_NAMES = (*VIEW_NAMES, MART.name)
+
+
+def built_models(warehouse: Warehouse) -> dict[str, Row]:
+    """What a warehouse has on record about each model that was built in it."""
+    return {row.model: row for row in warehouse.read(BUILT_MODELS).collect()} if warehouse.exists(BUILT_MODELS) else {}
+
+
+def is_screened(warehouse: Warehouse) -> bool:
+    """Whether the stored mart was built from screened rows, as every later change to it then has to be."""
+    record = built_models(warehouse).get(MART.name)
+    return bool(record and record.is_screened)
 
 
 class Layers:
     """Lazy DataFrames over two raw tables. A layer that has been stored can take the place of its plan."""
 
     _stored: Mapping[str, DataFrame] = {}
+    # Single rows that sum up a layer, by its name, where a job has stored them for several readers.
+    summaries: Mapping[str, DataFrame] = {}
 
     def __init__(self, raw_assessments: DataFrame, raw_enrollment: DataFrame):
         self.raw_assessments = raw_assessments
@@ -66,14 +83,22 @@ class Layers:
         return _FolderLayers(read, tables.PRIOR_ASSESSMENTS, tables.PRIOR_ENROLLMENT)
 
     @staticmethod
-    def loaded(warehouse: Warehouse) -> "Layers":
-        """The raw tables of a warehouse, whether or not a mart has been built from them."""
-        return Layers(warehouse.read(RAW_ASSESSMENTS), warehouse.read(RAW_ENROLLMENT))
+    def loaded(warehouse: Warehouse, buckets: Collection[int] | None = None) -> "Layers":
+        """The raw tables of a warehouse, or some of their buckets, whether or not a mart has been built from them."""
+        return Layers(warehouse.read(RAW_ASSESSMENTS, buckets), warehouse.read(RAW_ENROLLMENT, buckets))
 
     @staticmethod
     def built(warehouse: Warehouse) -> "Layers":
-        """The raw tables and the stored mart of a warehouse."""
-        return Layers.loaded(warehouse).with_stored(mart=warehouse.read(MART))
+        """The stored mart of a warehouse over its raw tables, which are screened if they were for the build."""
+        layers = Layers.loaded(warehouse).with_stored(mart=warehouse.read(MART))
+        return layers.screened() if is_screened(warehouse) else layers
+
+    def screened(self) -> "Layers":
+        """The same layers without the enrollment rows and the results that would fail the declared tests."""
+        return self.with_stored(
+            stg_enrollment=screening.kept(screen_enrollment(self.stg_enrollment)),
+            results=screening.kept(screen_results(self.results)),
+        )
 
     def with_stored(self, **stored: DataFrame) -> "Layers":
         """The same raw tables with the given rows in place of some layers. What lies downstream is built on them."""
@@ -143,6 +168,11 @@ class Layers:
         folded = {COPIES: F.col("n") * matches, "enrollment": F.col("enrollment") * matches}
         return cells.withColumns(folded).drop("n", "count")
 
+    @cached_property
+    def rated_cells(self) -> DataFrame:
+        """The folded cells without names."""
+        return self.folded_cells()
+
     @cached_property
     def credible_results(self) -> DataFrame:
         """The results with rates outside 0 to 100 blanked, for estimates that such rates would ruin."""
@@ -178,10 +208,13 @@ class Layers:
 
     def countable(self, name: str, columns: Collection[str] = ()) -> DataFrame:
         """The layer of that name in the cheapest form that has some columns, for checks that count `COPIES`."""
+        if not columns and name in self.summaries:
+            return self.summaries[name]
         if name != CELLS or "enrollment" in columns:
             return self.named(name)
         if not set(columns) <= set(CELL_KEY):
-            return self.folded_cells(*(column for column in NAMES if column in columns))
+            names = [column for column in NAMES if column in columns]
+            return self.folded_cells(*names) if names else self.rated_cells
         return (self.grade_sums() if "grade" in columns else self.school_sums()).withColumnRenamed("cells", COPIES)
 
     def expose(self, name: str) -> DataFrame:

@@ -13,7 +13,26 @@ from rollmark.plans.models.staging import GRADE_COLUMNS
 from rollmark.schools import GRADES, MART_KEY, SUBGROUPS
 from rollmark.sources.warehouse import Table
 
-MART = Table("school_subject_proficiency", key=MART_KEY)
+MART = Table(
+    "school_subject_proficiency",
+    key=MART_KEY,
+    bucketed_by="school_code",
+    comments={
+        "school_code": "Nine characters that identify the school: those of its district, then its site number.",
+        "subject": "ELA or Math.",
+        "school_name": "The least spelling of the name among the matched results; null if none matched.",
+        "district_name": "The operator of the school's district, chosen like the school's name.",
+        "grades_with_data": "How many of the expected cells have a rate.",
+        "grades_in_universe": "How many cells are expected: one per served grade from 3 to 8, unless keys repeat.",
+        "pct_proficient": "Percent proficient or better over the cells with a rate, weighted by their head counts.",
+        "enrollment_with_data": "The head count of the cells with a rate; null, not zero, if there are none.",
+        "enrollment_in_universe": "The head count of all expected cells, published or withheld.",
+        "suppression_flag": (
+            "Complete if every cell has a rate, Partial if at least half do, Severely Suppressed if fewer do, "
+            "and No Data if none does."
+        ),
+    },
+)
 SUBGROUP_MART = Table("subgroup_proficiency")
 
 NAMES = ("school_name", "district_name")

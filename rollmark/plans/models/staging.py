@@ -43,12 +43,17 @@ def site_number() -> Column:
     return whole_number(F.col("site_code"))
 
 
+def enrollment_code() -> Column:
+    """The school code of a raw enrollment row."""
+    return compound_key(F.col("district_code"), site_number())
+
+
 def stage_enrollment(raw: DataFrame) -> DataFrame:
     """The head counts of grades 3 to 8 under the code that results use, without total lines.
 
     Site numbers repeat across districts, so only district and site together identify a school.
     """
     return raw.where(site_number().isNotNull()).select(
-        compound_key(F.col("district_code"), site_number()).alias("school_code"),
+        enrollment_code().alias("school_code"),
         *(whole_number(F.col(f"gr_{grade}")).alias(column) for column, grade in GRADE_COLUMNS.items()),
     )

@@ -3,15 +3,15 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollmark.functions.tiers import NO_DATA
 from rollmark.operators import checks, profiles
 from rollmark.operators.reshape import stack, union_all
-from rollmark.plans.models.layers import CELLS, STG_ASSESSMENTS, STG_ENROLLMENT, Layers
+from rollmark.plans.models.layers import STG_ASSESSMENTS, STG_ENROLLMENT, Layers
 from rollmark.plans.models.mart import MART
-from rollmark.schools import MART_KEY, SCHOOL
+from rollmark.plans.quality.summaries import null_rules, rated, summary
+from rollmark.schools import MART_KEY
 from rollmark.session import run_together
 from rollmark.sources.scratch import materialize
 from rollmark.sources.warehouse import Table, Warehouse
@@ -24,21 +24,9 @@ REQUIRED_COLUMNS = {
 }
 
 
-def null_rules() -> dict[str, dict[str, tuple[str, Column]]]:
-    """Per model and rule: a column, and the condition under which it is null and under no other."""
-    return {
-        MART.name: {"mart_rate": ("pct_proficient", F.col("suppression_flag") == NO_DATA)},
-        CELLS: {"cell_rate": ("pct_proficient", F.col("is_suppressed"))},
-        STG_ASSESSMENTS: {
-            "score_pair": ("pct_advanced", F.col("pct_proficient_only").isNull()),
-            "total_name": ("school_name", F.col("agency_type") != SCHOOL),
-        },
-    }
-
-
 def null_rule_counts(layers: Layers) -> DataFrame:
     """The breaches of each rule in each direction."""
-    return union_all(profiles.null_iff_counts(_rated(layers, model), rules) for model, rules in null_rules().items())
+    return union_all(summary(layers, model).select(F.inline("null_rules")) for model in null_rules())
 
 
 def offenders_table(check: str, model: str) -> Table:
@@ -59,7 +47,7 @@ def check_null_rules(warehouse: Warehouse, layers: Layers) -> DataFrame:
     """Count the breaches of each rule, and store each model's offending rows with their direction."""
     counts, rules = materialize(null_rule_counts(layers)), null_rules()
     broken = {rule.check_name for rule in counts.collect() if rule.unexpected_values or rule.unexpected_nulls}
-    offenders = {model: checks.null_iff_rows(_rated(layers, model), own) for model, own in rules.items()}
+    offenders = {model: checks.null_iff_rows(rated(layers, model), own) for model, own in rules.items()}
     _keep(warehouse, "null_iff", offenders, failing={model for model, own in rules.items() if broken & own.keys()})
     return counts
 
@@ -71,7 +59,3 @@ def _keep(warehouse: Warehouse, check: str, offenders: Mapping[str, DataFrame],
         for model, rows in offenders.items()
     ]
     run_together(warehouse.spark, *writes)
-
-
-def _rated(layers: Layers, model: str) -> DataFrame:
-    return layers.countable(model, ["pct_proficient"])

@@ -7,7 +7,14 @@ from rollmark.functions.tiers import TIERS
 from rollmark.operators import checks, profiles
 from rollmark.operators.reconcile import size_of
 from rollmark.operators.reshape import stack
-from rollmark.plans.models.build import build_models, store_raw, with_stored_mart, with_stored_results
+from rollmark.plans.models.build import (
+    build_models,
+    existing_layers,
+    link_raw,
+    store_raw,
+    with_stored_mart,
+    with_stored_results,
+)
 from rollmark.plans.models.layers import (
     CELLS,
     LAYER_NAMES,
@@ -19,7 +26,7 @@ from rollmark.plans.models.layers import (
 from rollmark.plans.models.mart import MART, is_complete
 from rollmark.plans.quality import nulls, rules
 from rollmark.plans.quality.declared import run_tests
-from rollmark.plans.quality.verification import Expectations, existing_layers, verify
+from rollmark.plans.quality.verification import Expectations, verify
 from rollmark.schools import (
     AGENCY_TYPES,
     CELL_KEY,
@@ -42,9 +49,10 @@ def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and build everything, then verify it with twenty checks against the row counts of the inputs."""
     warehouse, given = Warehouse.temporary(spark), Layers.current(spark, data_dir)
-    _, assessment_rows, enrollment_rows = run_together(
+    _, _, assessment_rows, enrollment_rows = run_together(
         spark,
-        lambda: build_models(warehouse, store_raw(warehouse, given)),
+        lambda: store_raw(warehouse, given),
+        lambda: build_models(warehouse, given),
         given.raw_assessments.count,
         given.raw_enrollment.count,
     )
@@ -52,17 +60,17 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_relations_exist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load and build everything, then look up whether each table and view is there."""
+    """Build everything over the tables where they lie, then look up whether each table and view is there."""
     warehouse = Warehouse.temporary(spark)
-    build_models(warehouse, store_raw(warehouse, Layers.current(spark, data_dir)))
+    build_models(warehouse, link_raw(warehouse, data_dir))
     found = existing_layers(warehouse)
     return small_table(spark, [(name, name in found) for name in LAYER_NAMES], "name string, present boolean")
 
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the stored raw tables have as many rows as their inputs, and the mart is above its floor."""
+    """Whether the raw tables of a warehouse have as many rows as their inputs, and the mart is above its floor."""
     given = Layers.current(spark, data_dir)
-    stored = store_raw(Warehouse.temporary(spark), given)
+    stored = link_raw(Warehouse.temporary(spark), data_dir)
     counts = {
         name: profiles.row_count(stored.named(name), equals=size_of(given.named(name)))
         for name in (RAW_ASSESSMENTS.name, RAW_ENROLLMENT.name)

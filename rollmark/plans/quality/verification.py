@@ -12,19 +12,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollmark.functions.aggregates import total
 from rollmark.functions.numbers import within
 from rollmark.functions.tiers import NO_DATA, TIER_HEADINGS, TIERS, tier_counts
 from rollmark.operators import checks, profiles
 from rollmark.operators.suites import DataQualityError
 from rollmark.plans.audit.keys import LEAST_MATCH_PCT, school_match_rate
-from rollmark.plans.models.layers import (
-    LAYER_NAMES,
-    RAW_ASSESSMENTS,
-    RAW_ENROLLMENT,
-    STG_ASSESSMENTS,
-    STG_ENROLLMENT,
-    VIEW_NAMES,
-)
+from rollmark.plans.models.build import existing_layers
+from rollmark.plans.models.layers import LAYER_NAMES, RAW_ASSESSMENTS, RAW_ENROLLMENT, STG_ASSESSMENTS, STG_ENROLLMENT
 from rollmark.plans.models.mart import MART, is_complete
 from rollmark.plans.models.scope import school_level
 from rollmark.plans.quality.rules import tier_order_verdicts
@@ -34,8 +29,6 @@ from rollmark.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-STORED_LAYERS = {table.name: table for table in (RAW_ASSESSMENTS, RAW_ENROLLMENT, MART)}
-
 
 @dataclass(frozen=True)
 class Expectations:
@@ -98,14 +91,6 @@ class Verification:
         )
 
 
-def existing_layers(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The layers that are really there: tables as stored in the warehouse, views as the session's catalog has them."""
-    spark = warehouse.spark
-    tables = {name: warehouse.read(table) for name, table in STORED_LAYERS.items() if warehouse.exists(table)}
-    views = {name: spark.table(name) for name in VIEW_NAMES if spark.catalog.tableExists(name)}
-    return tables | views
-
-
 def verify(warehouse: Warehouse, expected: Expectations) -> Verification:
     """Run every check without changing the build. A check that cannot be evaluated fails and stops no other."""
     layers = existing_layers(warehouse)
@@ -134,9 +119,10 @@ def _check_groups(expected: Expectations) -> list[CheckGroup]:
         *(CheckGroup([f"{name} exists"], [name], lambda _: [Finding(True)]) for name in LAYER_NAMES),
         *(CheckGroup([f"{name} has {n} rows"], [name], partial(_size, equals=n)) for name, n in raw_rows.items()),
         CheckGroup(
-            [f"mart exceeds {expected.mart_rows_above} rows"], [mart], partial(_size, above=expected.mart_rows_above)
+            [f"mart exceeds {expected.mart_rows_above} rows", "mart has one row per school and subject"],
+            [mart],
+            partial(_size_and_grain, above=expected.mart_rows_above),
         ),
-        CheckGroup(["mart has one row per school and subject"], [mart], _grain),
         CheckGroup(
             [
                 "exactly the four tiers occur",
@@ -160,8 +146,8 @@ def _check_groups(expected: Expectations) -> list[CheckGroup]:
     ]
 
 
-def _size(layer: DataFrame, **limits: int) -> list[Finding]:
-    size = profiles.row_count(layer, **limits).first()
+def _size(layer: DataFrame, equals: int) -> list[Finding]:
+    size = profiles.row_count(layer, equals).first()
     return [Finding(size.passed, size.n, f"{size.n} rows")]
 
 
@@ -169,10 +155,14 @@ def _no_offenders(n: int) -> Finding:
     return Finding(n == 0, n, f"{n} offending rows")
 
 
-def _grain(mart: DataFrame) -> list[Finding]:
+def _size_and_grain(mart: DataFrame, above: int) -> list[Finding]:
     keys = mart.groupBy(*MART_KEY).count()
-    repeated, unnamed = keys.agg(F.count_if(F.col("count") > 1), F.count_if(F.col("school_code").isNull())).first()
-    return [Finding(repeated == unnamed == 0, detail=f"{repeated} repeated keys, {unnamed} keys without a code")]
+    counts = keys.agg(total("count"), F.count_if(F.col("count") > 1), F.count_if(F.col("school_code").isNull()))
+    n, repeated, unnamed = counts.first()
+    return [
+        Finding(n > above, n, f"{n} rows"),
+        Finding(repeated == unnamed == 0, detail=f"{repeated} repeated keys, {unnamed} keys without a code"),
+    ]
 
 
 def _tiers_and_rates(mart: DataFrame) -> list[Finding]:

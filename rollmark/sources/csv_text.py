@@ -1,56 +1,45 @@
 """Cutting CSV files into records and fields with built-in functions.
 
-Spark's CSV reader applies one column order to all files of a read, hides how many fields a record had, and cannot
-split a file that may have quoted line breaks. Delivered files differ in their columns, bad records must be accounted
-for, and one file may be most of a delivery, so they are cut up here instead.
+Spark's CSV reader applies one column order to all files of a read and hides how many fields a record had. Delivered
+files differ in their columns and bad records must be accounted for, so they are cut up here instead.
+
+Every file is read by the same rule, whatever its size. As with Spark's own reader when line breaks may be quoted,
+a file is read by one task, and the work spreads over the files. Spark refuses, by name, a file that it cannot hold.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollmark.operators.joins import join_lookup
-from rollmark.sources.delivery import Delivery, without_byte_order_mark
-from rollmark.sources.scratch import materialize
-
-LARGE_FILE_BYTES = 64 * 2**20
-LONGEST_RECORD_BYTES = 64 * 2**20
-
 # A quote opens only at the start of a field. Possessive quantifiers keep long fields off the regex engine's stack.
 FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 RECORD = rf"(?!\r?\n|\z){FIELD}(?:,{FIELD})*+"
 FIELD_AFTER_COMMA = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)'
+# A quote that could open by that rule and is not closed on its line. Without one, every line is a record.
+OPEN_AT_LINE_END = r'"(?<![^,\n"]")[^"\n]*+\n'
 
 # Derives named columns from a file's array of header names, which is null for a file without any line.
 HeaderReader = Callable[[Column], Sequence[Column]]
 
 
-@dataclass(frozen=True, eq=False)
-class CsvFiles:
-    """CSV files: `small` ones as rows of (file_name, content), and the numbered lines of any large ones."""
-
-    small: DataFrame
-    large_file_lines: DataFrame | None = None
-
-    @classmethod
-    def of(cls, delivery: Delivery, large_file_bytes: int = LARGE_FILE_BYTES) -> "CsvFiles":
-        """The files of a delivery."""
-        return cls(delivery.files(max_bytes=large_file_bytes), delivery.lines_of_larger_files(large_file_bytes))
+def csv_records(files: DataFrame, read_header: HeaderReader) -> DataFrame:
+    """From rows of (file_name, content): one row per `record` below a header, with its `fields` and `n_fields`.
 
-    def records(self, read_header: HeaderReader) -> DataFrame:
-        """One row per `record` below a header, with its `fields`, their number and what `read_header` derives.
+    It also has what `read_header` derives. Empty lines are no records. Every file has at least one row, if need be
+    with a null record.
+    """
+    text = F.col("text")
+    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    records = F.when(text.rlike(OPEN_AT_LINE_END), F.regexp_extract_all(text, F.lit(RECORD), 0)).otherwise(lines)
 
-        Empty lines are no records. Every file has at least one row, if need be with a null record. `n_fields` does
-        not come from `fields`, so that a reader that only looks for bad records need not split them.
-        """
-        records = _records_by_file(self.small, read_header)
-        if self.large_file_lines is not None:
-            records = records.unionByName(_records_by_line(self.large_file_lines, read_header))
-        record = F.col("record")
-        n_fields = F.when(record.contains('"'), F.size(_fields_of(record))).otherwise(_occurrences(record, ",") + 1)
-        return records.withColumns({"fields": _fields_of(record), "n_fields": n_fields})
+    texts = files.select("file_name", _without_byte_order_mark(F.col("content").cast("string")).alias("text"))
+    cut = texts.select("file_name", _computed_once(records).alias("records"))
+    described = cut.withColumn("names", F.transform(_fields_of(F.get("records", 0)), text_of)).select(
+        "file_name", *read_header(F.col("names")), F.slice("records", 2, F.size("records")).alias("record")
+    )
+    split = described.withColumn("record", F.explode_outer("record")).withColumn("fields", _fields_of(F.col("record")))
+    return split.withColumn("n_fields", F.array_size("fields"))
 
 
 def text_of(field: Column) -> Column:
@@ -58,91 +47,16 @@ def text_of(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 
+def _without_byte_order_mark(text: Column) -> Column:
+    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def _computed_once(costly: Column) -> Column:
     """Exploding a single element keeps the optimizer from copying an expression into the filters it pushes down."""
     return F.explode(F.array(costly))
 
 
-def _occurrences(text: Column, ascii_character: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(ascii_character)))
-
-
 def _fields_of(record: Column) -> Column:
     """The fields of a record without their enclosing quotes. Most records have none and take the short way."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_AFTER_COMMA))
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
-def _names_in(header_record: Column) -> Column:
-    return F.transform(_fields_of(header_record), text_of)
-
-
-def _records_by_file(files: DataFrame, read_header: HeaderReader) -> DataFrame:
-    """Cut each file up within one task, without a shuffle. Only those with a quoted line break need the pattern."""
-    text = F.col("text")
-    quoted_breaks = F.filter(F.split(text, '"'), lambda piece, place: (place % 2 == 1) & piece.contains("\n"))
-    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
-    records = F.when(F.size(quoted_breaks) == 0, lines).otherwise(F.regexp_extract_all(text, F.lit(RECORD), 0))
-
-    texts = files.select("file_name", without_byte_order_mark(F.col("content")).alias("text"))
-    cut = texts.select("file_name", _computed_once(records).alias("records"))
-    described = cut.withColumn("names", _names_in(F.get("records", 0))).select(
-        "file_name", *read_header(F.col("names")), F.slice("records", 2, F.size("records")).alias("record")
-    )
-    return described.withColumn("record", F.explode_outer("record"))
-
-
-def _records_by_line(lines: DataFrame, read_header: HeaderReader) -> DataFrame:
-    """Cut files up across many tasks, at the price of one shuffle and one stored copy."""
-    records = _stitch(materialize(_number_spans(lines)))
-    filled = F.when(F.col("record").isNotNull(), F.col("place"))
-    files = records.groupBy("file_name").agg(
-        F.min(filled).alias("first"), F.count(filled).alias("n"), _names_in(F.min_by("record", filled)).alias("names")
-    )
-    # Stored, so that Spark knows how small the headers are before it decides whether to shuffle the records again.
-    headers = materialize(files.select("file_name", "first", "n", *read_header(F.col("names"))))
-    below_header = F.when(F.col("place") > F.col("first"), F.col("record"))
-    stands_for_file = (F.col("place") == 1) & (F.col("n") <= 1)
-    kept = records.join(headers, "file_name").where(below_header.isNotNull() | stands_for_file)
-    return kept.withColumn("record", below_header).drop("place", "first", "n")
-
-
-def _number_spans(lines: DataFrame) -> DataFrame:
-    """Give each line its `place` in the file, from 1 with gaps, and its `span` if it is part of a longer record.
-
-    A line with an odd number of quotes opens or closes such a record. Counting those lines, within each block and
-    then over the blocks of a file, tells every line which record it belongs to.
-    """
-    block, odd = ["file_name", "block"], F.col("odd")
-    lines = lines.withColumn("odd", _occurrences(F.col("line"), '"') % 2)
-    earlier_blocks = F.sum(odd).over(Window.partitionBy("file_name").orderBy("block")) - odd
-    offsets = lines.groupBy(*block).agg(F.sum(odd).alias("odd")).select(*block, earlier_blocks.alias("offset"))
-
-    in_block = Window.partitionBy(*block).orderBy("line_id")
-    # A block has fewer lines than twice its length, so places rise through the file.
-    place = 2 * F.col("block") + F.row_number().over(in_block)
-    counted = lines.withColumns({"before": F.sum(odd).over(in_block) - odd, "place": place}).join(offsets, block)
-    odd_before = F.col("offset") + F.col("before")
-    span = F.when((odd_before % 2 == 1) | (odd == 1), F.shiftright(odd_before, 1))
-    return counted.select("file_name", "place", "line", span.alias("span"))
-
-
-def _stitch(lines: DataFrame) -> DataFrame:
-    """Turn numbered lines into (file_name, place, record), where an empty line gives a null record.
-
-    A stray quote opens a span that is really many records, and that may run to the end of the file. The text of a
-    span is therefore cut up again, and one that is too long to be a record is taken line by line.
-    """
-    line, span = F.col("line"), ["file_name", "span"]
-    spanning = lines.where(F.col("span").isNotNull())
-    sizes = spanning.groupBy(*span).agg(F.sum(F.octet_length(line) + 1).alias("span_bytes"))
-    kept_apart = F.when(F.col("span_bytes") > LONGEST_RECORD_BYTES, F.col("place"))
-    parts = F.sort_array(F.collect_list(F.struct("place", F.concat(line, F.lit("\n")).alias("line"))))
-    texts = join_lookup(spanning, sizes, span).groupBy(*span, kept_apart)
-    texts = texts.agg(F.min("place").alias("place"), F.array_join(parts["line"], "").alias("text"))
-    cut = texts.select("file_name", "place", F.posexplode(F.regexp_extract_all("text", F.lit(RECORD), 0)))
-    stitched = cut.select("file_name", (F.col("place") + F.col("pos")).alias("place"), F.col("col").alias("record"))
-
-    record = F.nullif(F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line), F.lit(""))
-    whole = lines.where(F.col("span").isNull()).select("file_name", "place", record.alias("record"))
-    return whole.unionByName(stitched)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rollmark.functions.labels import first_match, recode
 from rollmark.sources import paths
-from rollmark.sources.csv_text import CsvFiles
+from rollmark.sources.csv_text import csv_records
+from rollmark.sources.delivery import Delivery
 
 # From narrow to wide: a column has the widest type among its values.
 TYPES = ("empty", "bigint", "double", "string")
@@ -23,10 +24,10 @@ def type_width(value: Column) -> Column:
     return first_match(rules, TYPES.index("string"))
 
 
-def column_types(files: CsvFiles) -> DataFrame:
+def column_types(delivery: Delivery) -> DataFrame:
     """One row per file and header field, with its inferred type. Records of the wrong width are ignored."""
     fits = F.col("n_fields") == F.array_size("header")
-    records = files.records(lambda header: [header.alias("header")])
+    records = csv_records(delivery.files, lambda header: [header.alias("header")])
     cells = records.select("file_name", F.when(fits, F.col("fields")).alias("fields"), F.posexplode("header"))
     value = F.get("fields", F.col("pos"))
     return cells.groupBy("file_name", (F.col("pos") + 1).alias("column_no"), F.col("col").alias("column_name")).agg(

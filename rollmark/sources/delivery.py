@@ -1,14 +1,12 @@
-"""A folder of delivered files, loose or bundled, as rows of (file_name, content).
+"""A folder of delivered files as rows of (file_name, content).
 
-A text file too large for one task comes as rows of (file_name, block, line_id, line) instead. `block` is where a run
-of lines starts in its file, in bytes or in lines, and `line_id` rises within the block.
+The files lie loose in the folder, or are *bundled* in a Parquet table with a `file_name` and its `file_text` or
+`file_bytes` in each row. A bundle spares the cluster from listing and opening millions of small files.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from urllib.parse import unquote
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -18,124 +16,64 @@ from rollmark.sources.tables import watch_parquet
 
 BUNDLE_SCHEMA = "file_name string, file_text string, file_bytes binary"
 FOLDER_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-LINES_PER_BLOCK = 100_000
 
 
-@dataclass(frozen=True, eq=False)
-class LooseFiles:
-    """The files in a folder when it was opened. Names that start with `.` or `_` count as still being copied."""
+class Delivery(NamedTuple):
+    """The `files` that can be read, and the names of the loose ones that start with `.` or `_`, which cannot."""
 
-    folder: str
-    scan: DataFrame
-    empty_names: DataFrame
+    files: DataFrame
+    hidden_names: tuple[str, ...] = ()
 
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "LooseFiles":
-        """Spark lists files of zero bytes but does not read them. They are noted here, so that they get reported."""
-        scan = _scan_files(spark, [folder])
-        names = [(unquote(uri.rpartition("/")[2]),) for uri in scan.inputFiles()]
-        return cls(folder, scan, small_table(spark, names, "file_name string").join(scan, "file_name", "left_anti"))
+    def hidden(self) -> DataFrame:
+        """The `file_name` of each hidden file."""
+        return small_table(self.files.sparkSession, [(name,) for name in self.hidden_names], "file_name string")
 
-    def names(self) -> DataFrame:
-        """The `file_name` of every file, without reading any."""
-        return self.scan.select("file_name").union(self.empty_names)
 
-    def files(self, max_bytes: int | None = None) -> DataFrame:
-        """Every file of at most `max_bytes`."""
-        limited = self.scan if max_bytes is None else self.scan.where(F.col("length") <= max_bytes)
-        return limited.select("file_name", "content").union(self.empty_names.withColumn("content", F.lit(b"")))
+def is_bundle(folder: str) -> bool:
+    """A path that ends in `.parquet` is a bundle."""
+    return str(folder).rstrip("/").endswith(".parquet")
 
-    def lines_of_larger_files(self, n_bytes: int) -> DataFrame | None:
-        """The lines of the text files that `files` leaves out, if there are any, read in blocks by many tasks.
 
-        Their paths are a part of the listing that Spark holds for any read.
-        """
-        larger = self.scan.where(F.col("length") > n_bytes).select("path").collect()
-        if not larger:
-            return None
-        return self.scan.sparkSession.read.text([paths.literal(path) for (path,) in larger], lineSep="\n").select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("value").alias("line"),
-        )
-
-    def arrivals(self, reader: DataStreamReader) -> DataFrame:
-        """A stream that announces each file once. Its batches are for `arrived`."""
-        return reader.format("binaryFile").schema(FOLDER_SCHEMA).load(paths.as_pattern(self.folder)).select("path")
-
-    def arrived(self, batch: DataFrame) -> "LooseFiles":
-        """The files of one batch, together with all empty files so far.
-
-        Spark repeats the files of a batch if a path holds a wildcard character, as in `results[1].csv`. The paths,
-        whose number the stream limits, are therefore made distinct and read afresh.
-        """
-        spark = self.scan.sparkSession
-        new_paths = sorted({path for (path,) in batch.collect()})
-        return replace(LooseFiles.open(spark, self.folder), scan=_scan_files(spark, new_paths))
-
-
-@dataclass(frozen=True, eq=False)
-class BundledFiles:
-    """Files kept as a Parquet table, with a `file_name` and its `file_text` or `file_bytes` in each row.
-
-    A bundle spares the cluster from listing and opening millions of small files.
-    """
-
-    folder: str
-    scan: DataFrame
-
-    def names(self) -> DataFrame:
-        """The `file_name` of every file, without reading any."""
-        return self.scan.select("file_name")
-
-    def files(self, max_bytes: int | None = None) -> DataFrame:
-        """Every file of at most `max_bytes`, dealt out to all cores if the scan has fewer tasks."""
-        files = self.scan.select("file_name", _bundled_content().alias("content"))
-        limited = files if max_bytes is None else files.where(F.length("content") <= max_bytes)
-        cores = self.scan.sparkSession.sparkContext.defaultParallelism
-        return limited.repartition(cores, "file_name") if self.scan.rdd.getNumPartitions() < cores else limited
-
-    def lines_of_larger_files(self, n_bytes: int) -> DataFrame | None:
-        """The lines of the text files that `files` leaves out, if there are any, in blocks for many tasks."""
-        larger = self.scan.where(F.length(_bundled_content()) > n_bytes)
-        if not larger.count():
-            return None
-        text = without_byte_order_mark(_bundled_content())
-        lines = larger.select("file_name", F.posexplode(F.split(text, "\n")).alias("line_id", "line"))
-        return lines.withColumn("block", (F.col("line_id") - F.col("line_id") % LINES_PER_BLOCK).cast("long"))
+def open_delivery(spark: SparkSession, folder: str) -> Delivery:
+    """The files that a folder holds now. A missing folder raises an error that names it."""
+    paths.require(spark, folder := str(folder))
+    if is_bundle(folder):
+        scan = spark.read.schema(BUNDLE_SCHEMA).parquet(paths.literal(folder))
+        files, cores = _bundled(scan), spark.sparkContext.defaultParallelism
+        return Delivery(files.repartition(cores, "file_name") if scan.rdd.getNumPartitions() < cores else files)
+    scan = _scan_folder(spark, folder)
+    return Delivery(_loose(scan).union(_empty_files(scan)), tuple(paths.hidden_files_in(spark, folder)))
 
-    def arrivals(self, reader: DataStreamReader) -> DataFrame:
-        """A stream that announces each file once. Its batches are for `arrived`."""
-        return watch_parquet(reader, self.folder, BUNDLE_SCHEMA)
 
-    def arrived(self, batch: DataFrame) -> "BundledFiles":
-        """The files of one batch."""
-        return replace(self, scan=batch)
+def watch_delivery(reader: DataStreamReader, folder: str) -> DataFrame:
+    """A stream of the files that arrive. Spark repeats those of a batch if a name holds a wildcard, like `a[1].csv`."""
+    if is_bundle(folder):
+        return _bundled(watch_parquet(reader, folder, BUNDLE_SCHEMA))
+    return _loose(reader.format("binaryFile").schema(FOLDER_SCHEMA).load(paths.as_pattern(folder)))
 
 
-Delivery = LooseFiles | BundledFiles
+def unannounced_files(spark: SparkSession, folder: str) -> Delivery:
+    """The loose files that `watch_delivery` never shows: the empty and the hidden ones."""
+    return Delivery(_empty_files(_scan_folder(spark, folder)), tuple(paths.hidden_files_in(spark, folder)))
 
 
-def open_delivery(spark: SparkSession, folder: str) -> Delivery:
-    """A path that ends in `.parquet` is a bundle. A missing folder raises an error that names it."""
-    folder = str(folder).rstrip("/")
-    paths.require(spark, folder)
-    if folder.endswith(".parquet"):
-        return BundledFiles(folder, spark.read.schema(BUNDLE_SCHEMA).parquet(paths.literal(folder)))
-    return LooseFiles.open(spark, folder)
+def _bundled(scan: DataFrame) -> DataFrame:
+    return scan.select("file_name", F.coalesce("file_bytes", F.col("file_text").cast("binary")).alias("content"))
 
 
-def without_byte_order_mark(content: Column) -> Column:
-    """The bytes of a UTF-8 file as text."""
-    text = content.cast("string")
-    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+def _scan_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").schema(FOLDER_SCHEMA).load(paths.literal(folder))
 
 
-def _bundled_content() -> Column:
-    return F.coalesce("file_bytes", F.col("file_text").cast("binary"))
+def _loose(scan: DataFrame) -> DataFrame:
+    return scan.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
 
 
-def _scan_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    scan = spark.read.format("binaryFile").schema(FOLDER_SCHEMA).load(list(map(paths.literal, locations)))
-    return scan.withColumn("file_name", F.substring_index("path", "/", -1))
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """Spark lists files of zero bytes but gives no row for them. They are taken from its listing, inside the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    name = F.url_decode(F.replace(F.substring_index("value", "/", -1), F.lit("+"), F.lit("%2B")))
+    listed = DataFrame(listing.toDF(), spark).select(name.alias("file_name"), F.lit(b"").alias("content"))
+    return listed.join(_loose(scan).select("file_name"), "file_name", "left_anti")

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmark.operators.reshape import union_all
+from rollmark.sources.delivery import Delivery
 from rollmark.sources.scratch import materialize
 
+HIDDEN_NAME = "hidden_name"
 UNREADABLE = "unreadable"
 MISSING_SHEET = "missing_sheet"
 BAD_HEADER = "bad_header"
@@ -53,9 +55,22 @@ class Decoded:
         rejected = self.records.where(F.col("reason").isNotNull())
         return rejected.select(F.lit(self.file_kind).alias("file_kind"), "file_name", "reason", "record")
 
+    def file_names(self) -> DataFrame:
+        """The `file_name` of every file, rejected or not."""
+        return self.records.select("file_name").distinct()
+
+    def noting_hidden(self, delivery: Delivery) -> "Decoded":
+        """The same records, and a rejection of each file of the delivery that its name kept from being read."""
+        if not delivery.hidden_names:
+            return self
+        hidden = delivery.hidden().withColumn("reason", F.lit(HIDDEN_NAME))
+        return replace(self, records=union_all([self.records, hidden]))
+
     def once(self) -> "Decoded":
-        """The same records, decoded once however often they are read."""
-        return replace(self, records=materialize(self.records))
+        """The same records, decoded once however often they are read. Only the rejected ones keep their text."""
+        record = F.col("record")
+        kept_text = F.when(F.col("reason").isNotNull(), record).when(record.isNotNull(), "")
+        return replace(self, records=materialize(self.records.withColumn("record", kept_text)))
 
 
 def all_rejects(*decoded: Decoded) -> DataFrame:

@@ -1,5 +1,7 @@
 """Looking at folders through Hadoop, so that any file system the cluster can read works."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -45,7 +47,34 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return _names_of(spark, file_system.listStatus(location))
+
+
+def hidden_files_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the files in a folder that Spark's readers pass over: those that start with `_` or `.`."""
+    file_system, pattern = _resolve(spark, child(literal(folder), "[_.]*"))
+    return sorted(status.getPath().getName() for status in file_system.globStatus(pattern) if status.isFile())
+
+
+def _names_of(spark: SparkSession, statuses: JavaObject) -> list[str]:
+    """The paths are joined in the JVM, since fetching them one by one takes three calls each."""
+    locations = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    joined = spark._jvm.scala.Predef.genericWrapArray(locations).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, and the folders above it."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small text file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def literal(path: str) -> str:

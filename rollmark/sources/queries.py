@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollmark.sources.csv_text import CsvFiles
 from rollmark.sources.csv_types import column_types
 from rollmark.sources.delivery import open_delivery
 from rollmark.sources.results_csv import decode_results
@@ -12,15 +11,15 @@ from rollmark.sources.workbooks import decode_enrollment
 
 def scan_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of all result CSV files, with codes and grades kept as text."""
-    return decode_results(CsvFiles.of(open_delivery(spark, table_path(data_dir, ASSESSMENT_FILES)))).rows()
+    return decode_results(open_delivery(spark, table_path(data_dir, ASSESSMENT_FILES))).rows()
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The typed rows of the enrollment sheet of all workbooks. With `strict`, a missing sheet is an error."""
     workbooks = open_delivery(spark, table_path(data_dir, ENROLLMENT_WORKBOOKS))
-    return decode_enrollment(workbooks.files(), strict=strict).rows()
+    return decode_enrollment(workbooks, strict=strict).rows()
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type of every column of every CSV file, which shows where layouts and types drift."""
-    return column_types(CsvFiles.of(open_delivery(spark, table_path(data_dir, ASSESSMENT_FILES))))
+    return column_types(open_delivery(spark, table_path(data_dir, ASSESSMENT_FILES)))

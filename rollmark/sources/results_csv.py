@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rollmark.functions.labels import first_match
 from rollmark.functions.numbers import plain_decimal
-from rollmark.sources.csv_text import CsvFiles, text_of
+from rollmark.sources.csv_text import csv_records, text_of
+from rollmark.sources.delivery import Delivery
 from rollmark.sources.layout import BAD_HEADER, BAD_RECORDS, UNREADABLE, Decoded, Layout
 from rollmark.sources.tables import RESULT_LABELS, RESULT_SCORES
 
@@ -36,16 +37,16 @@ def _read_header(header: Column) -> list[Column]:
     return [reason.alias("reason"), F.array_size(header).alias("width"), *places]
 
 
-def decode_results(files: CsvFiles) -> Decoded:
+def decode_results(delivery: Delivery) -> Decoded:
     """Type the records of result files. Empty fields and scores that are not plain numbers become null.
 
     A record is bad if it has more or fewer fields than its header.
     """
-    records = files.records(_read_header).select(
+    records = csv_records(delivery.files, _read_header).select(
         "file_name",
         "record",
         F.coalesce("reason", F.when(F.col("n_fields") != F.col("width"), BAD_RECORDS)).alias("reason"),
         *(F.nullif(text_of(F.get("fields", F.col(label))), F.lit("")).alias(label) for label in RESULT_LABELS),
         *(plain_decimal(F.get("fields", F.col(score))).alias(score) for score in RESULT_SCORES),
     )
-    return Decoded("csv", records, ["file_name", *RESULT_LABELS, *RESULT_SCORES])
+    return Decoded("csv", records, ["file_name", *RESULT_LABELS, *RESULT_SCORES]).noting_hidden(delivery)

@@ -6,33 +6,48 @@ marker there:
 
     <root>/<table>/00000001-whole/       the whole table; earlier folders no longer count
     <root>/<table>/00000002-<label>/     rows added since
+    <root>/<table>/00000003-buckets/     new contents of some buckets
+
+The tables that corrections change are partitioned into buckets by a hash of the school code, all in the same way,
+so that an update reads and writes only the buckets of its schools.
 
 Nothing is ever deleted here; `superseded` lists what a retention job may remove. One job writes a table at a time.
 """
 
+import json
 import re
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollmark.operators.merge import latest_per_key, upsert
 from rollmark.sources import paths, scratch
 
-WHOLE = "whole"
+WHOLE, LINK, SOME_BUCKETS = "whole", "link", "buckets"
 FOLDER_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<label>.+)")
+NOTE, MARKER = "_note.json", "_SUCCESS"
+BUCKET, BUCKET_COUNT = "bucket", "_buckets-"
 UPSERTS_BEFORE_REWRITE = 16
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With a key, an added row takes the place of the older row of its key."""
+    """A stored table. With a key, an added row takes the place of the older row of its key.
+
+    `bucketed_by` is the column that holds a row's school code, or a function that derives it. `comments` describe
+    columns, and are stored in the schema with every write.
+    """
 
     name: str
     key: tuple[str, ...] = ()
+    bucketed_by: str | Callable[[], Column] | None = None
+    comments: Mapping[str, str] = field(default_factory=dict, compare=False)
 
 
 class _Attempt(NamedTuple):
@@ -46,35 +61,66 @@ class _Attempt(NamedTuple):
 class Warehouse:
     """Reads and writes the tables below one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int | None = None):
         self.spark = spark
         self.root = str(root)
-        self._schemas: dict[str, StructType] = {}
+        self._wanted_buckets = n_buckets
+        self._notes: dict[str, dict] = {}
+        self._finished_folders: set[str] = set()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared scratch folder."""
         return cls(spark, scratch.new_folder(spark, "warehouse"))
 
+    @cached_property
+    def n_buckets(self) -> int:
+        """The number of buckets, which the first write fixes for good: the one asked for, or else one per core."""
+        fixed = [name for name in paths.names_in(self.spark, self.root) if name.startswith(BUCKET_COUNT)]
+        if fixed:
+            return int(fixed[0].removeprefix(BUCKET_COUNT))
+        return self._wanted_buckets or self.spark.sparkContext.defaultParallelism
+
+    def buckets_of(self, rows: DataFrame, code: str) -> list[int]:
+        """The buckets of the school codes in a column."""
+        return rows.agg(F.collect_set(self._bucket(code))).first()[0]
+
     def exists(self, table: Table) -> bool:
         """Whether any write to the table has finished."""
-        return bool(self.folders(table))
+        return bool(self._current(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        folders = self.folders(table)
-        if not folders:
+    def read(self, table: Table, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now, or some of its buckets. Later writes do not change the returned rows."""
+        writes = self._current(table)
+        if not writes:
             raise FileNotFoundError(f"No table {table.name} in {self.root}")
-        if not table.key or len(folders) == 1:
-            return self._scan(folders)
+        if not table.key or len(writes) == 1:
+            return self._scan(table, writes, buckets)
         # Folder numbers have a fixed width, so the greatest path is the latest write.
-        changes = latest_per_key(self._scan(folders[1:]), table.key, F.col("_metadata.file_path"))
-        return upsert(self._scan(folders[:1]), changes, table.key)
+        changes = latest_per_key(self._scan(table, writes[1:], buckets), table.key, F.col("_metadata.file_path"))
+        return upsert(self._scan(table, writes[:1], buckets), changes, table.key)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, all at once, and return them as stored."""
         return self._write(table, rows, WHOLE)
 
+    def link(self, table: Table, source: str, schema: StructType) -> DataFrame:
+        """Let existing Parquet files be the table, without copying them. The first change to it makes a copy."""
+        paths.require(self.spark, source)
+        attempt = self._begin(table, LINK, schema, source=paths.qualified(self.spark, source))
+        paths.write_text(self.spark, paths.child(attempt.folder, MARKER), "")
+        return self._scan(table, [attempt])
+
+    def rewrite(self, table: Table, buckets: Collection[int], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace some buckets, all at once, by what `change` makes of their rows, and return them as stored.
+
+        `change` must pass on unchanged any row of another bucket, and add none.
+        """
+        if self._is_linked(table):
+            self.replace(table, change(self.read(table)))
+            return self.read(table, buckets)
+        return self._write(table, change(self.read(table, buckets)), SOME_BUCKETS, replaces=sorted(buckets))
+
     def add(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Append rows, or upsert them if the table has a key, at a cost that depends only on the new rows.
 
@@ -83,21 +129,15 @@ class Warehouse:
         """
         label = label or uuid.uuid4().hex
         for attempt in self._attempts(table):
-            if attempt.label == label and self._finished(attempt.folder):
-                return self._scan([attempt.folder])
-        if table.key and len(self.folders(table)) > UPSERTS_BEFORE_REWRITE:
+            if attempt.label == label and self._finished(attempt):
+                return self._scan(table, [attempt])
+        if self._is_linked(table) or (table.key and len(self._current(table)) > UPSERTS_BEFORE_REWRITE):
             self.replace(table, self.read(table))
         return self._write(table, rows, label)
 
     def folders(self, table: Table) -> list[str]:
         """The folders that make up the table, oldest first."""
-        current = []
-        for folder, _, label in reversed(self._attempts(table)):
-            if self._finished(folder):
-                current.append(folder)
-                if label == WHOLE:
-                    break
-        return current[::-1]
+        return [attempt.folder for attempt in self._current(table)]
 
     def superseded(self, table: Table) -> list[str]:
         """The folders older than the table's current contents."""
@@ -112,21 +152,76 @@ class Warehouse:
         """Whether a stream has been started here before."""
         return paths.exists(self.spark, self.checkpoint(stream))
 
+    def _bucket(self, code: str | Callable[[], Column]) -> Column:
+        return F.pmod(F.xxhash64(code() if callable(code) else code), F.lit(self.n_buckets))
+
     def _attempts(self, table: Table) -> list[_Attempt]:
         home = paths.child(self.root, table.name)
         names = map(FOLDER_NAME.fullmatch, paths.names_in(self.spark, home))
         return [_Attempt(paths.child(home, name[0]), int(name["number"]), name["label"]) for name in names if name]
 
-    def _finished(self, folder: str) -> bool:
-        return folder in self._schemas or paths.exists(self.spark, paths.child(folder, "_SUCCESS"))
+    def _current(self, table: Table) -> list[_Attempt]:
+        current = []
+        for attempt in filter(self._finished, reversed(self._attempts(table))):
+            current.append(attempt)
+            if attempt.label in (WHOLE, LINK):
+                break
+        return current[::-1]
+
+    def _is_linked(self, table: Table) -> bool:
+        return any(attempt.label == LINK for attempt in self._current(table))
+
+    def _finished(self, attempt: _Attempt) -> bool:
+        marker = paths.child(attempt.folder, MARKER)
+        if attempt.folder not in self._finished_folders and paths.exists(self.spark, marker):
+            self._finished_folders.add(attempt.folder)
+        return attempt.folder in self._finished_folders
 
-    def _write(self, table: Table, rows: DataFrame, label: str) -> DataFrame:
+    def _note(self, attempt: _Attempt) -> dict:
+        if attempt.folder not in self._notes:
+            self._notes[attempt.folder] = json.loads(paths.read_text(self.spark, paths.child(attempt.folder, NOTE)))
+        return self._notes[attempt.folder]
+
+    def _begin(self, table: Table, label: str, schema: StructType, **details) -> _Attempt:
+        """Open the next folder with a note of the schema, for which a partitioned write without rows leaves no file."""
         number = 1 + max((attempt.number for attempt in self._attempts(table)), default=0)
         folder = paths.child(self.root, table.name, f"{number:08d}-{label}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        self._schemas[folder] = rows.schema
-        return self._scan([folder])
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = self._schemas.get(folders[0])
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*map(paths.literal, folders))
+        self._notes[folder] = {"schema": schema.jsonValue(), **details}
+        paths.write_text(self.spark, paths.child(folder, NOTE), json.dumps(self._notes[folder]))
+        return _Attempt(folder, number, label)
+
+    def _write(self, table: Table, rows: DataFrame, label: str, **details) -> DataFrame:
+        if described := table.comments.keys() & rows.columns:
+            rows = rows.select([_with_comment(own, table) if own in described else own for own in rows.columns])
+        attempt = self._begin(table, label, rows.schema, **details)
+        writer = rows.write
+        if table.bucketed_by:
+            paths.make_folder(self.spark, paths.child(self.root, f"{BUCKET_COUNT}{self.n_buckets}"))
+            bucketed = rows.withColumn(BUCKET, self._bucket(table.bucketed_by))
+            writer = bucketed.hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(attempt.folder, mode="append")
+        return self._scan(table, [attempt])
+
+    def _scan(self, table: Table, writes: Sequence[_Attempt], buckets: Collection[int] | None = None) -> DataFrame:
+        note = self._note(next((write for write in reversed(writes) if write.label == SOME_BUCKETS), writes[0]))
+        reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
+        if writes[0].label == LINK:
+            rows = reader.parquet(paths.literal(note["source"]))
+            return rows if buckets is None else rows.where(self._bucket(table.bucketed_by).isin(*buckets))
+
+        wanted, locations = None if buckets is None else set(buckets), []
+        for write in reversed(writes):
+            if wanted is None:
+                locations.append(write.folder)
+            elif wanted:
+                present = paths.names_in(self.spark, write.folder)
+                names = {f"{BUCKET}={bucket}" for bucket in wanted}.intersection(present)
+                locations += [paths.child(write.folder, name) for name in sorted(names)]
+            if write.label == SOME_BUCKETS:
+                wanted = set(range(self.n_buckets)) if wanted is None else wanted
+                wanted -= set(self._note(write)["replaces"])
+        return reader.parquet(*map(paths.literal, locations), recursiveFileLookup=True)
+
+
+def _with_comment(column: str, table: Table) -> Column:
+    return F.col(column).alias(column, metadata={"comment": table.comments[column]})

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rollmark.functions.labels import first_match
 from rollmark.functions.numbers import plain_decimal
 from rollmark.sources import xlsx
+from rollmark.sources.delivery import Delivery
 from rollmark.sources.layout import BAD_HEADER, MISSING_SHEET, UNREADABLE, Decoded, Layout
 from rollmark.sources.tables import HEAD_COUNTS
 
@@ -53,7 +54,7 @@ def number_in(cell: Column) -> Column:
     return first_match([(kind == xlsx.NUMBER, text.try_cast("double")), (kind == xlsx.TEXT, plain_decimal(text))])
 
 
-def decode_enrollment(files: DataFrame, sheet: str = ENROLLMENT_SHEET, strict: bool = False) -> Decoded:
+def decode_enrollment(delivery: Delivery, sheet: str = ENROLLMENT_SHEET, strict: bool = False) -> Decoded:
     """Type the rows of the enrollment sheet, total lines included.
 
     A workbook without the sheet is rejected, or with `strict` fails the job with an error that names file and sheet.
@@ -66,7 +67,7 @@ def decode_enrollment(files: DataFrame, sheet: str = ENROLLMENT_SHEET, strict: b
             (~ENROLLMENT_LAYOUT.accepts(header), BAD_HEADER),
         ]
     )
-    cells = sheet_rows(files, sheet, strict).select(
+    cells = sheet_rows(delivery.files, sheet, strict).select(
         "file_name",
         "sheet_row",
         reason.alias("reason"),
@@ -75,4 +76,4 @@ def decode_enrollment(files: DataFrame, sheet: str = ENROLLMENT_SHEET, strict: b
     )
     numbers = {column: number_in(F.col(column)) for column in ("site_code", *HEAD_COUNTS)}
     records = cells.withColumns({"district_code": F.col("district_code.text"), **numbers})
-    return Decoded("workbook", records, ["file_name", "sheet_row", *ENROLLMENT_LAYOUT.headers])
+    return Decoded("workbook", records, ["file_name", "sheet_row", *ENROLLMENT_LAYOUT.headers]).noting_hidden(delivery)

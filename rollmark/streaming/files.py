@@ -4,35 +4,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollmark.plans.jobs.load import REJECTED_RECORDS
+from rollmark.plans.jobs.load import REJECTED_RECORDS, SEEN_FILES
 from rollmark.plans.models.layers import RAW_ASSESSMENTS
 from rollmark.plans.models.scope import MART_SCOPE
 from rollmark.plans.models.staging import staged_result_columns
 from rollmark.session import run_together
-from rollmark.sources.csv_text import CsvFiles
-from rollmark.sources.delivery import open_delivery
+from rollmark.sources import paths
+from rollmark.sources.delivery import Delivery, is_bundle, unannounced_files, watch_delivery
 from rollmark.sources.results_csv import decode_results
-from rollmark.sources.warehouse import Table, Warehouse
+from rollmark.sources.warehouse import Warehouse
 from rollmark.streaming.batches import CATCH_UP, Pace, write_rows
 
-SEEN_FILES = Table("seen_result_files", key=("file_name",))
-
 
 def load_arriving_results(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Append each new file's rows to the raw results, quarantine its bad records, and note that it was seen."""
-    delivery = open_delivery(warehouse.spark, folder)
+    """Append each new file's rows to the raw results, quarantine its bad records, and note that it was seen.
+
+    A file is known by its name, so one that a load or an earlier batch has taken is passed over. Empty and hidden
+    loose files, which Spark does not announce, are noted whenever the stream starts.
+    """
+    paths.require(warehouse.spark, folder)
+    if not is_bundle(folder):
+        _note_unannounced(warehouse, folder)
 
     def load(batch: DataFrame, label: str) -> None:
-        arrived = delivery.arrived(batch)
-        decoded = decode_results(CsvFiles.of(arrived))
+        decoded = decode_results(Delivery(_unseen(warehouse, batch.dropDuplicates(["file_name"]), label))).once()
         run_together(
             warehouse.spark,
             lambda: warehouse.add(RAW_ASSESSMENTS, decoded.rows(), label),
             lambda: warehouse.add(REJECTED_RECORDS, decoded.rejects(), label),
-            lambda: warehouse.add(SEEN_FILES, arrived.names(), label),
+            lambda: _mark_seen(warehouse, decoded.file_names(), label),
         )
 
-    return write_rows(delivery.arrivals(pace.reader(warehouse.spark)), warehouse, "result_files", pace, load)
+    return write_rows(watch_delivery(pace.reader(warehouse.spark), folder), warehouse, "result_files", pace, load)
+
+
+def _unseen(warehouse: Warehouse, files: DataFrame, label: str) -> DataFrame:
+    """What a batch has noted under its own label does not count, so that it stays whole when it is redone."""
+    if not warehouse.exists(SEEN_FILES):
+        return files
+    return files.join(warehouse.read(SEEN_FILES).where(F.col("taken_by") != label), "file_name", "left_anti")
+
+
+def _mark_seen(warehouse: Warehouse, files: DataFrame, label: str) -> None:
+    warehouse.add(SEEN_FILES, files.select("file_name", F.lit(label).alias("taken_by")), label)
+
+
+def _note_unannounced(warehouse: Warehouse, folder: str) -> None:
+    label = f"unannounced-{len(warehouse.superseded(SEEN_FILES) + warehouse.folders(SEEN_FILES))}"
+    rejects = decode_results(unannounced_files(warehouse.spark, folder)).rejects()
+    new = _unseen(warehouse, rejects, label).select(*rejects.columns)
+    if not new.isEmpty():
+        _mark_seen(warehouse, warehouse.add(REJECTED_RECORDS, new, label), label)
 
 
 def rows_per_file(warehouse: Warehouse) -> DataFrame:
@@ -43,4 +65,4 @@ def rows_per_file(warehouse: Warehouse) -> DataFrame:
         F.count_if(MART_SCOPE.holds()).alias("n_in_scope"),
         F.count_distinct(F.when(MART_SCOPE.holds(), F.col("school_code"))).alias("n_schools"),
     )
-    return warehouse.read(SEEN_FILES).join(counts, "file_name", "left").fillna(0)
+    return warehouse.read(SEEN_FILES).select("file_name").join(counts, "file_name", "left").fillna(0)

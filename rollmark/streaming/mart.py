@@ -1,21 +1,20 @@
 """Keeping the stored mart current from a stream of results or of corrections.
 
-The state of either stream has one fixed-size entry per mart row, with a slot for each grade. A batch therefore
-brings along all that is needed to rebuild the rows it touches, and only those rows are written.
+A batch reads only the buckets of the schools that it names, and writes only their mart rows.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rollmark.operators.joins import having_keys
 from rollmark.plans.jobs import revisions
+from rollmark.plans.models.build import build_models
 from rollmark.plans.models.layers import Layers
 from rollmark.plans.models.mart import MART, SCHOOL_GRID, school_mart
 from rollmark.plans.models.scope import MART_SCOPE
 from rollmark.plans.models.staging import stage_assessments
-from rollmark.schools import CELL_KEY, GRADES, MART_KEY
-from rollmark.session import small_table
+from rollmark.schools import MART_KEY
+from rollmark.session import run_together, small_table
 from rollmark.sources.tables import RESULTS_SCHEMA, REVISIONS_SCHEMA
 from rollmark.sources.warehouse import Table, Warehouse
 from rollmark.streaming.batches import CATCH_UP, Pace, stream_parquet, write_rows, write_updates
@@ -23,54 +22,50 @@ from rollmark.streaming.batches import CATCH_UP, Pace, stream_parquet, write_row
 RESULTS_STREAM = "results"
 REVISIONS_STREAM = "revisions"
 
-UNREVISED_RESULTS = Table("unrevised_results")
+EXPECTED_HEAD_COUNTS = Table("static/head_counts", bucketed_by="school_code")
 INVALID_REVISIONS = Table("quarantine/streamed_revisions")
 
 
 def follow_results(
     warehouse: Warehouse, results_folder: str, enrollment: DataFrame, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Keep the mart equal to a build over the results seen so far. It starts out with every school as No Data."""
+    """Keep the mart equal to a build over the results seen so far. It starts out with every school as No Data.
+
+    The state has one fixed-size entry per mart row, with a slot for each grade. The enrollment is stored at the
+    first start.
+    """
     results = stream_parquet(warehouse.spark, results_folder, RESULTS_SCHEMA, pace)
-    expected = Layers(small_table(warehouse.spark, [], RESULTS_SCHEMA), enrollment)
     if not warehouse.has_checkpoint(RESULTS_STREAM):
-        warehouse.replace(MART, expected.mart)
+        expected = Layers(small_table(warehouse.spark, [], RESULTS_SCHEMA), enrollment)
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.replace(EXPECTED_HEAD_COUNTS, expected.head_counts),
+            lambda: warehouse.replace(MART, expected.mart),
+        )
 
     def update(changed: DataFrame, label: str) -> None:
-        warehouse.add(MART, school_mart(having_keys(expected.head_counts, changed, MART_KEY), changed), label)
+        head_counts = warehouse.read(EXPECTED_HEAD_COUNTS, warehouse.buckets_of(changed, "school_code"))
+        warehouse.add(MART, school_mart(having_keys(head_counts, changed, MART_KEY), changed), label)
 
     tallies = SCHOOL_GRID.observed(MART_SCOPE.results(stage_assessments(results)))
     return write_updates(tallies, warehouse, RESULTS_STREAM, pace, update)
 
 
-def follow_revisions(
-    warehouse: Warehouse, feed_folder: str, layers: Layers, pace: Pace = CATCH_UP
-) -> list[StreamingQuery]:
-    """Keep the mart equal to a build over `layers` with the corrections seen so far, and quarantine invalid ones.
+def follow_revisions(warehouse: Warehouse, feed_folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep the mart of a loaded warehouse equal to a build with the corrections seen so far; quarantine invalid ones.
 
-    The results in scope are stored once at the first start, so that no batch has to scan the raw table.
+    The stream holds no state. It shares the stored winners with `revisions.apply_feed`, so the two may take turns,
+    but it leaves the raw results as they are.
     """
     feed = stream_parquet(warehouse.spark, feed_folder, REVISIONS_SCHEMA, pace)
-    if not warehouse.has_checkpoint(REVISIONS_STREAM):
-        stored = warehouse.replace(UNREVISED_RESULTS, layers.results)
-        warehouse.replace(MART, school_mart(layers.head_counts, SCHOOL_GRID.observed(stored)))
-    results = warehouse.read(UNREVISED_RESULTS)
-
-    def update(changed: DataFrame, label: str) -> None:
-        slots = changed.unpivot(list(MART_KEY), list(GRADES), "grade", "winner").dropna()
-        winners = slots.select(*CELL_KEY, "winner.*")
-        warehouse.add(MART, revisions.revised_mart_rows(layers.head_counts, results, winners), label)
-
-    def quarantine(batch: DataFrame, label: str) -> None:
-        warehouse.add(INVALID_REVISIONS, batch, label)
-
-    winners_so_far = revisions.concerning_mart(feed).groupBy(*MART_KEY).agg(*map(_winner_of_grade, GRADES))
-    return [
-        write_updates(winners_so_far, warehouse, REVISIONS_STREAM, pace, update),
-        write_rows(revisions.invalid(feed), warehouse, "invalid_revisions", pace, quarantine),
-    ]
+    if not warehouse.exists(MART):
+        build_models(warehouse, Layers.loaded(warehouse))
 
+    def update(batch: DataFrame, label: str) -> None:
+        run_together(
+            warehouse.spark,
+            lambda: revisions.update_mart(warehouse, revisions.record_winners(warehouse, batch), label),
+            lambda: warehouse.add(INVALID_REVISIONS, revisions.invalid(batch), label),
+        )
 
-def _winner_of_grade(grade: str) -> Column:
-    change = F.struct("change_type", *revisions.RESULT_VALUES)
-    return F.max_by(change, F.when(F.col("grade") == grade, revisions.precedence())).alias(grade)
+    return write_rows(feed, warehouse, REVISIONS_STREAM, pace, update)

@@ -17,7 +17,9 @@ from rollmark.streaming.batches import CATCH_UP, Pace, held, stream_parquet, wri
 
 LATE_AFTER_HOURS = 24
 OK = "ok"
+QUALITY_STREAM = "quality"
 
+KNOWN_CODES = Table("static/school_codes", bucketed_by="full_code")
 DAILY_ACTIVITY = Table("revision_activity", key=("issue_date", "district_name"))
 ACCEPTED_REVISIONS = Table("accepted_revisions")
 REFUSED_REVISIONS = Table("quarantine/monitored_revisions")
@@ -70,12 +72,18 @@ def classify_revisions(feed: DataFrame, unknown_codes: DataFrame) -> DataFrame:
 def monitor_quality(
     warehouse: Warehouse, feed_folder: str, enrollment: DataFrame, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Store good revisions, quarantine the others and count both per day of arrival. The stream holds no state."""
+    """Store good revisions, quarantine the others and count both per day of arrival.
+
+    The stream holds no state. The codes of the enrollment are stored at the first start.
+    """
     feed = stream_parquet(warehouse.spark, feed_folder, REVISIONS_SCHEMA, pace)
-    known_codes = stage_enrollment(enrollment).select(F.col("school_code").alias("full_code"))
+    if not warehouse.has_checkpoint(QUALITY_STREAM):
+        codes = stage_enrollment(enrollment).select(F.col("school_code").alias("full_code"))
+        warehouse.replace(KNOWN_CODES, codes.distinct())
 
     def sort_out(batch: DataFrame, label: str) -> None:
-        # Only the batch's distinct codes meet the enrollment. The few that it lacks are then joined back.
+        # Only the batch's distinct codes meet the known ones of their buckets. The few unknown ones are joined back.
+        known_codes = warehouse.read(KNOWN_CODES, warehouse.buckets_of(batch, "full_code"))
         with held(lacking_keys(batch.select("full_code").distinct(), known_codes, ["full_code"])) as unknown_codes:
             classified, is_ok = classify_revisions(batch, unknown_codes), F.col("outcome") == OK
             days = classified.groupBy(utc_date(F.col("received_at")).alias("received_date"), "outcome")
@@ -86,7 +94,7 @@ def monitor_quality(
                 lambda: _add_counts(warehouse, DAILY_OUTCOMES, days.agg(F.count("*").alias("n_rows")), label),
             )
 
-    return write_rows(feed, warehouse, "quality", pace, sort_out)
+    return write_rows(feed, warehouse, QUALITY_STREAM, pace, sort_out)
 
 
 def _add_counts(warehouse: Warehouse, table: Table, counts: DataFrame, label: str) -> None:

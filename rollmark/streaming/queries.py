@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollmark.plans.models.build import store_raw
 from rollmark.plans.models.layers import Layers
 from rollmark.plans.models.mart import MART
 from rollmark.sources.tables import (
@@ -33,8 +34,9 @@ def stream_school_proficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_revised_proficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart, kept current while corrections stream in, late and replayed ones included."""
-    warehouse, layers = Warehouse.temporary(spark), Layers.current(spark, data_dir)
-    await_all(*mart.follow_revisions(warehouse, table_path(data_dir, ASSESSMENT_REVISIONS), layers))
+    warehouse = Warehouse.temporary(spark)
+    store_raw(warehouse, Layers.current(spark, data_dir))
+    await_all(mart.follow_revisions(warehouse, table_path(data_dir, ASSESSMENT_REVISIONS)))
     return warehouse.read(MART)
 
 

@@ -13,8 +13,8 @@ def stopped_at(table: Table, finished: bool):
     """Expect a job to fail when it writes a table: after a finished write, or leaving files without their marker."""
     write = Warehouse._write
 
-    def write_and_stop(warehouse, target, rows, label):
-        stored = write(warehouse, target, rows, label)
+    def write_and_stop(warehouse, target, rows, label, **details):
+        stored = write(warehouse, target, rows, label, **details)
         if target != table:
             return stored
         if not finished:

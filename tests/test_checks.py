@@ -11,6 +11,8 @@ from rollmark.plans.audit import means
 from rollmark.plans.audit.queries import reconciliation_audit
 from rollmark.plans.audit.reconciliation import DETAILS, SUMMARIES
 from rollmark.plans.jobs.annual import replace_drop
+from rollmark.plans.models.build import store_raw
+from rollmark.plans.models.layers import BUILT_MODELS, Layers
 from rollmark.plans.models.mart import MART
 from rollmark.plans.quality import nulls, rules
 from rollmark.plans.quality.declared import run_tests
@@ -125,7 +127,7 @@ def test_verification_passes_a_sound_build_and_names_what_fails(sound_build):
 
 def test_verification_goes_on_after_a_missing_view_and_a_faulty_mart(sound_build, faulty):
     warehouse, expected = sound_build
-    warehouse.spark.catalog.dropTempView("stg_enrollment")
+    warehouse.replace(BUILT_MODELS, warehouse.read(BUILT_MODELS).where("model != 'stg_enrollment'"))
     warehouse.replace(MART, faulty.mart)
     assert failed_numbers(verify(warehouse, expected)) == [4, 10, 11, 12, 13, 14, 15, 17, 18, 19]
 
@@ -136,10 +138,12 @@ def test_a_check_that_cannot_be_evaluated_fails_alone(sound_build):
     assert failed_numbers(verify(warehouse, expected)) == [19, 20]
 
 
-def test_nothing_passes_in_an_empty_warehouse(spark, tmp_path):
-    assert verify(
-        Warehouse(spark.newSession(), tmp_path), Expectations(0, 0, "S0")
-    ).summary() == "0 of 20 checks passed"
+def test_the_views_of_one_build_do_not_answer_for_another_warehouse(sound_build, tmp_path):
+    built, expected = sound_build
+    other = Warehouse(built.spark, tmp_path / "other")
+    assert verify(other, expected).summary() == "0 of 20 checks passed"
+    store_raw(other, Layers.loaded(built))
+    assert failed_numbers(verify(other, expected)) == [*range(3, 8), *range(10, 21)]
 
 
 @pytest.mark.parametrize("folder", ["given_dir", "odd_dir", "empty_dir"])

@@ -20,9 +20,12 @@ def test_a_year_from_load_to_corrections(spark, tmp_path, capsys):
 
     assert main(["build", warehouse]) == 2
     assert main(["load", warehouse, results, workbooks]) == 0
+    assert main(["verify", warehouse, "--assessment-rows", "15", "--enrollment-rows", "6"]) == 1
+    assert "\n4 of 20 checks passed" in capsys.readouterr().out
+    assert main(["history", warehouse, str(tmp_path / "feed")]) == main(["recall", warehouse, "2030-07-31"]) == 0
     assert main(["build", warehouse]) == 1
     assert main(["build", warehouse, "--bad-data", "ignore"]) == 0
-    assert main(["subgroups", warehouse]) == 0
+    assert main(["subgroups", warehouse]) == main(["describe", warehouse]) == 0
     assert main(["test", warehouse]) == 1
     assert main(["revise", warehouse, str(tmp_path / "feed")]) == 0
     assert main(["test", warehouse]) == 0

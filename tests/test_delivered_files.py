@@ -8,9 +8,8 @@ import random
 import pytest
 
 from rollmark.sources import queries, xlsx
-from rollmark.sources.csv_text import CsvFiles
 from rollmark.sources.csv_types import column_types, read_csv_inferred
-from rollmark.sources.delivery import open_delivery
+from rollmark.sources.delivery import Delivery, open_delivery
 from rollmark.sources.layout import rejected_files
 from rollmark.sources.results_csv import decode_results
 from rollmark.sources.tables import ASSESSMENT_FILES, table_path
@@ -35,20 +34,18 @@ ODD_CSV_REJECTS = [
 ]
 
 
-@pytest.fixture(params=["small files", "large files", "large files in a bundle"])
-def csv_files(request, spark, settings, tmp_path, monkeypatch):
-    """Reads files either each in one task or, as if they were very large, in blocks of a few lines."""
-    monkeypatch.setattr("rollmark.sources.delivery.LINES_PER_BLOCK", 3)
+@pytest.fixture(params=["loose", "bundled"])
+def csv_files(request, spark, settings, tmp_path):
+    """Delivers files to a session whose blocks are far smaller than they are."""
 
-    def read(files: dict[str, str]) -> CsvFiles:
+    def read(files: dict[str, str]) -> Delivery:
         folder = write_files(tmp_path / "drop [1]", files)
-        if "bundle" in request.param:
+        if request.param == "bundled":
             bundled = [{"file_name": name, "file_text": text} for name, text in files.items()]
             folder = table_path(samples.write_tables(tmp_path, assessment_files=bundled), ASSESSMENT_FILES)
-        delivery = open_delivery(spark, folder)
-        return CsvFiles.of(delivery, large_file_bytes=1) if "large" in request.param else CsvFiles.of(delivery)
+        return open_delivery(spark, folder)
 
-    with settings({"spark.sql.files.maxPartitionBytes": 301, "spark.sql.files.openCostInBytes": 1}):
+    with settings({"spark.sql.files.maxPartitionBytes": 3001, "spark.sql.files.openCostInBytes": 1}):
         yield read
 
 
@@ -72,18 +69,46 @@ def test_whatever_a_csv_writer_quotes_is_read_back(csv_files):
     assert_rows(decode_results(csv_files({"a.csv": text.getvalue()})).rows(), expected)
 
 
-def test_a_stray_quote_does_not_swallow_the_records_after_it(csv_files, monkeypatch):
-    monkeypatch.setattr("rollmark.sources.csv_text.LONGEST_RECORD_BYTES", 500)
+def test_a_stray_quote_does_not_swallow_the_records_after_it(csv_files):
     names = ['5" PIPE' if number in (2, 6, 9) else f"S{number}" for number in range(60)]
     files = csv_files({"a.csv": samples.results_csv([{**samples.result("1"), "school_name": name} for name in names])})
     assert_rows(decode_results(files).rows().select("school_name"), [(name,) for name in names])
 
 
+def test_stray_quotes_and_quoted_breaks_read_alike_in_files_of_any_size(csv_files):
+    chance = random.Random(4)
+    spellings = {'5" PIPE': '5" PIPE', 'a""b"': 'a"b"', '"two\nlines"': "two\nlines", '"x,""\r\n"': 'x,"\r\n', "é": "é"}
+    records = [chance.choices(list(spellings), k=chance.choice([7, 7, 7, 6, 8])) for _ in range(120)]
+    files = {}
+    for size in (1, 7, len(records)):
+        for start in range(0, len(records), size):
+            lines = [",".join([*fields, "1", "2", "3"]) for fields in records[start : start + size]]
+            files[f"{size} {start}.csv"] = chance.choice(["\n", "\r\n"]).join([CSV_HEADER, *lines])
+
+    decoded = decode_results(csv_files(files)).once()
+    rows = [(*map(spellings.get, fields), None, None, 2.0, 1.0, 3.0) for fields in records if len(fields) == 7]
+    rejects = [(",".join([*fields, "1", "2", "3"]),) for fields in records if len(fields) != 7]
+    assert_rows(decoded.rows().drop("file_name"), rows * 3)
+    assert_rows(decoded.rejects().select("record"), rejects * 3)
+
+
+def test_a_file_that_cannot_be_held_is_named(spark, tmp_path, settings):
+    folder = write_files(tmp_path, {"huge.csv": samples.results_csv(samples.WORKED_RESULTS)})
+    with settings({"spark.sql.sources.binaryFile.maxLength": 100}), pytest.raises(Exception, match="huge.csv"):
+        decode_results(open_delivery(spark, folder)).rows().collect()
+
+
+def test_files_that_their_names_hide_are_reported(spark, tmp_path):
+    files = dict.fromkeys(["a.csv", "_b.csv", ".c.csv"], samples.results_csv(samples.WORKED_RESULTS))
+    rejects = decode_results(open_delivery(spark, write_files(tmp_path / "drop [1]", files))).rejects()
+    assert_rows(rejects.select("file_name", "reason"), [("_b.csv", "hidden_name"), (".c.csv", "hidden_name")])
+
+
 def test_a_very_long_quoted_field_does_not_exhaust_the_stack(spark, tmp_path):
     name = 'a"\n' * 100_000
     quoted = name.replace('"', '""')
     folder = write_files(tmp_path, {"a.csv": f'{CSV_HEADER}\n1,"{quoted}",D,School,ELA,03,All,1,2,3'})
-    assert decode_results(CsvFiles.of(open_delivery(spark, folder))).rows().first().school_name == name
+    assert decode_results(open_delivery(spark, folder)).rows().first().school_name == name
 
 
 def test_one_late_fraction_widens_a_column_and_codes_stay_text(csv_files):
@@ -118,7 +143,7 @@ def test_cells_read_alike_however_they_are_stored(spark, tmp_path):
         (5, *[None] * 12),
         (6, "10203", 5.5, *[None] * 10),
     ]
-    assert_rows(decode_enrollment(open_delivery(spark, folder).files()).rows().drop("file_name"), expected * 2)
+    assert_rows(decode_enrollment(open_delivery(spark, folder)).rows().drop("file_name"), expected * 2)
 
 
 def test_rows_and_cells_without_addresses_follow_one_another():
@@ -140,7 +165,7 @@ def test_bad_workbooks_are_rejected_whole_and_stop_no_other(spark, tmp_path):
         "repeated_column.xlsx": workbook([[*SHEET_HEADER, "GR 03"]]),
         "late_header.xlsx": workbook([[], SHEET_HEADER, line]),
     }
-    decoded = decode_enrollment(open_delivery(spark, write_files(tmp_path, files)).files())
+    decoded = decode_enrollment(open_delivery(spark, write_files(tmp_path, files)))
     assert_rows(decoded.rows().select("file_name"), [("good.xlsx",)])
     assert dict(rejected_files(decoded.rejects()).select("file_name", "reason").collect()) == {
         **dict.fromkeys(["cut_off.xlsx", "empty.xlsx", "broken_late.xlsx"], "unreadable"),

@@ -142,6 +142,7 @@ def test_quarantine_gives_each_row_its_reason(spark, warehouse):
 
 def test_a_late_old_correction_does_not_undo_a_withdrawal(spark, warehouse):
     results = samples.frame(spark, [result("A"), result("A"), result("B"), result(None)], RESULTS_SCHEMA)
+    warehouse.replace(RAW_ASSESSMENTS, results)
     feeds = [
         [
             revision(1, 5, result("A"), "delete"),
@@ -155,8 +156,9 @@ def test_a_late_old_correction_does_not_undo_a_withdrawal(spark, warehouse):
         ],
     ]
     for feed in [*feeds, feeds[0]]:
-        winners = revisions.record_revisions(reopened(warehouse), samples.frame(spark, feed, REVISIONS_SCHEMA))
-        results = revisions.merge_into_results(warehouse, results, winners)
+        corrections = revisions.record_revisions(reopened(warehouse), samples.frame(spark, feed, REVISIONS_SCHEMA))
+        revisions.merge_into_results(warehouse, corrections)
+    results = reopened(warehouse).read(RAW_ASSESSMENTS)
     assert_rows(
         results.select("full_code", "advanced", "revision_id"), [("B", 10.0, None), (None, 10.0, None), ("C", None, 5)]
     )

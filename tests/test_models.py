@@ -94,3 +94,9 @@ def test_withholding_results_never_improves_a_tier(spark, rates, enrollment):
     assert all(
         TIERS.index(after[key].suppression_flag) >= TIERS.index(row.suppression_flag) for key, row in before.items()
     )
+
+
+def test_overflowing_scores_of_an_unserved_grade_do_not_touch_the_rate(spark):
+    results = [samples.result("01I001105"), samples.result("01I001105", grade="04", advanced=1e308, proficient=1e308)]
+    mart = samples.layers(spark, results, [samples.school("01I001", 105, 20)]).mart
+    assert_rows(mart.select("subject", "pct_proficient"), [("ELA", 30.0), ("Math", None)])

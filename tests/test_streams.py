@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from rollmark.plans.models.build import store_raw
 from rollmark.plans.models.layers import RAW_ASSESSMENTS, Layers
 from rollmark.plans.models.mart import MART
 from rollmark.sources.tables import RESULTS_SCHEMA, REVISIONS_SCHEMA
@@ -59,8 +60,9 @@ def test_a_running_stream_shows_the_results_seen_so_far(spark, warehouse, tmp_pa
 
 def test_the_mart_follows_the_corrections(warehouse, tmp_path, odd, odd_dir):
     def start(store):
-        return mart.follow_revisions(store, str(tmp_path / "in"), odd, FILE_BY_FILE)
+        return [mart.follow_revisions(store, str(tmp_path / "in"), FILE_BY_FILE)]
 
+    store_raw(warehouse, odd)
     rows = run_with_a_stop(
         warehouse, tmp_path / "in", "assessment_revisions", REVISIONS_SCHEMA, start, MART, finished=False
     )

@@ -7,11 +7,12 @@ import pytest
 from rollmark.session import small_table
 from rollmark.sources import scratch
 from rollmark.sources import warehouse as warehouse_module
-from rollmark.sources.warehouse import Table
+from rollmark.sources.warehouse import Table, Warehouse
 from tests.comparison import assert_rows
 from tests.stops import reopened, stopped_at
 
 LOG, KEYED = Table("log"), Table("keyed", key=("k",))
+BUCKETED = Table("bucketed", bucketed_by="k")
 
 
 @pytest.fixture
@@ -52,9 +53,32 @@ def test_upserts_keep_the_latest_row_per_key_and_are_folded_in_from_time_to_time
     assert len(warehouse.folders(KEYED)) <= 3
 
 
-def test_an_empty_table_keeps_its_columns(warehouse, rows):
-    warehouse.replace(LOG, rows())
-    assert reopened(warehouse).read(LOG).columns == ["k", "v"]
+@pytest.mark.parametrize("table", [LOG, BUCKETED])
+def test_an_empty_table_keeps_its_columns(warehouse, rows, table):
+    warehouse.replace(table, rows())
+    assert reopened(warehouse).read(table).columns == ["k", "v"]
+
+
+def test_a_bucket_can_be_emptied_and_filled_again_while_the_others_stay(spark, tmp_path, rows):
+    first = Warehouse(spark, tmp_path, n_buckets=103)
+    first.replace(BUCKETED, rows(("a", 1), ("b", 2), (None, 3)))
+    later = Warehouse(spark, tmp_path, n_buckets=2)
+    of_a = later.buckets_of(rows(("a", 0)), "k")
+    assert later.n_buckets == 103 and later.rewrite(BUCKETED, of_a, lambda old: old.where("k != 'a'")).isEmpty()
+    later.add(BUCKETED, rows(("a", 4), ("b", 5)))
+    assert_rows(reopened(later).read(BUCKETED), [("a", 4), ("b", 2), ("b", 5), (None, 3)])
+    assert_rows(reopened(later).read(BUCKETED, of_a), [("a", 4)])
+    assert reopened(later).read(BUCKETED, []).isEmpty()
+
+
+def test_a_linked_table_is_copied_only_when_it_changes(warehouse, rows, tmp_path):
+    source = rows(("a", 1))
+    source.write.parquet(str(tmp_path / "source"))
+    warehouse.link(BUCKETED, str(tmp_path / "source"), source.schema)
+    assert all("/source/" in path for path in reopened(warehouse).read(BUCKETED).inputFiles())
+    warehouse.add(BUCKETED, rows(("b", 2)))
+    assert_rows(reopened(warehouse).read(BUCKETED), [("a", 1), ("b", 2)])
+    assert_rows(warehouse.spark.read.parquet(str(tmp_path / "source")), [("a", 1)])
 
 
 def test_a_missing_table_is_named(warehouse):
