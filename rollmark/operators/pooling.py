@@ -22,16 +22,16 @@ def area_summaries(rows: DataFrame, area: Sequence[str], value: Column, weight:
     return materialize(summaries)
 
 
-def pooled(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def pooled(summaries: DataFrame, by: Sequence[str] = (), fitted_on: DataFrame | None = None) -> DataFrame:
     """Pull each area's direct mean toward the mean of its group, the more the less data it has.
 
     The noise of a value is estimated from the scatter within areas, and the true spread between areas from what that
     noise leaves unexplained. Adds `reliability`, the `estimate`, its `variance`, and the `noise` of a value of unit
     weight. An area without data gets the group's mean and the whole spread. A group with data in fewer than two
-    areas has no variance.
+    areas has no variance. The group's mean, noise and spread may be `fitted_on` other summaries.
     """
     noise = F.coalesce(F.try_divide(F.sum("scatter"), F.sum("n") - F.count("direct")), F.lit(0.0))
-    group = summaries.groupBy(*by).agg(
+    group = (summaries if fitted_on is None else fitted_on).groupBy(*by).agg(
         F.struct(
             F.avg("direct").alias("mean"),
             (F.var_samp("direct") / F.greatest(F.count("direct"), F.lit(1))).alias("mean_variance"),

@@ -45,7 +45,7 @@ def subgroup_estimates(prior: Layers, current: Layers) -> DataFrame:
     Where no district publishes a subgroup there is nothing to pool, and the estimate is null.
     """
     cells = _cells(prior, current)
-    levels, gaps = _calibrated_pieces(cells, _parts(cells))
+    levels, gaps = _calibrated_pieces(cells)
     return _estimates(_with_smallness(_parts(cells).where(F.col("year") == "current")), levels, gaps)
 
 
@@ -55,7 +55,7 @@ def masked_trial(prior: Layers, current: Layers, fold: int) -> DataFrame:
     The columns are those of `subgroup_estimates`, and the `truth`. Any fold but `TUNING_FOLD` is a fair test.
     """
     cells = _cells(prior, current)
-    return _trial(cells, fold, *_calibrated_pieces(cells, _parts(cells, fold)))
+    return _trial(cells, fold, *_calibrated_pieces(cells, fold))
 
 
 def _cells(prior: Layers, current: Layers) -> DataFrame:
@@ -63,10 +63,10 @@ def _cells(prior: Layers, current: Layers) -> DataFrame:
     return _with_typical_rate(materialize(stack(years, "year")))
 
 
-def _parts(cells: DataFrame, masked_fold: int | None = None) -> DataFrame:
-    """A row per cell and subgroup with its `rate`, which moves to `masked_rate` in the schools of one fold."""
+def _parts(cells: DataFrame, *masked_folds: int) -> DataFrame:
+    """A row per cell and subgroup with its `rate`, which moves to `masked_rate` in the schools of some folds."""
     parts = cells.select("*", rows_of({"subgroup": name, "rate": F.col(RATE_COLUMNS[name])} for name in SUBGROUPS))
-    is_masked, rate = F.col("fold").eqNullSafe(F.lit(masked_fold)), F.col("rate")
+    is_masked, rate = F.col("fold").isin(*masked_folds), F.col("rate")
     base = F.coalesce("all_rate", "typical")
     return parts.withColumns(
         {
@@ -78,19 +78,24 @@ def _parts(cells: DataFrame, masked_fold: int | None = None) -> DataFrame:
     )
 
 
-def _gaps(parts: DataFrame) -> DataFrame:
+def _gap_summaries(parts: DataFrame) -> DataFrame:
     gap = F.try_divide(F.col("rate") - F.col("all_rate"), "slope")
-    return _pooled_piece("gap", parts, AREA_KEY, gap, F.col("enrollment") * F.col("slope"))
+    return area_summaries(parts, AREA_KEY, gap, F.col("enrollment") * F.col("slope"))
 
 
-def _calibrated_pieces(cells: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pooled levels, and the pooled gaps of some parts with their variances scaled by the tuning fold."""
-    levels, gaps, tuning_gaps = run_together(
+def _calibrated_pieces(cells: DataFrame, *masked_folds: int) -> tuple[DataFrame, DataFrame]:
+    """The pooled levels, and the pooled gaps with their variances scaled by a trial on the tuning fold.
+
+    That trial takes the noise and spread of the final fit, since those are what its factors will be applied to.
+    """
+    of_levels, of_gaps, without_tuning = run_together(
         cells.sparkSession,
-        lambda: _pooled_piece("level", cells, DISTRICT_KEY, F.col("all_rate") - F.col("typical"), F.col("enrollment")),
-        lambda: _gaps(parts),
-        lambda: _gaps(_parts(cells, TUNING_FOLD)),
+        lambda: area_summaries(cells, DISTRICT_KEY, F.col("all_rate") - F.col("typical"), F.col("enrollment")),
+        lambda: _gap_summaries(_parts(cells, *masked_folds)),
+        lambda: _gap_summaries(_parts(cells, *masked_folds, TUNING_FOLD)),
     )
+    levels = _pooled_piece("level", of_levels, DISTRICT_KEY, of_levels)
+    gaps, tuning_gaps = (_pooled_piece("gap", own, AREA_KEY, of_gaps) for own in (of_gaps, without_tuning))
     miss = F.try_divide(F.abs(F.col("truth") - F.col("estimated_rate")), NORMAL_95 * F.col("std_error"))
     factor = F.when(F.count(miss) >= LEAST_TUNING_AREAS, F.percentile_approx(miss, 0.95) ** 2)
     factors = _trial(cells, TUNING_FOLD, levels, tuning_gaps).groupBy("subgroup").agg(factor.alias("factor"))
@@ -160,9 +165,9 @@ def _with_typical_rate(cells: DataFrame) -> DataFrame:
     return cells.join(F.broadcast(typical), by)
 
 
-def _pooled_piece(piece: str, rows: DataFrame, key: list[str], value: Column, weight: Column) -> DataFrame:
+def _pooled_piece(piece: str, summaries: DataFrame, key: list[str], fitted_on: DataFrame) -> DataFrame:
     """The pooled mean of a value per key, as one struct column. Districts are pooled within the rest of the key."""
-    estimates = pooled(area_summaries(rows, key, value, weight), key[1:])
+    estimates = pooled(summaries, key[1:], fitted_on)
     return estimates.select(*key, F.struct("estimate", "variance", "noise").alias(piece))
 
 
