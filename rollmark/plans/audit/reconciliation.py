@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollmark.operators.checks import COPIES, count_rows
+from rollmark.operators.checks import COPIES
 from rollmark.plans.audit import counts, keys, means
 from rollmark.plans.bundles import Output, all_figures, of_mart, publish
 from rollmark.plans.models.layers import CELLS, RAW_ASSESSMENTS, STG_ASSESSMENTS, Layers
@@ -13,6 +13,7 @@ from rollmark.plans.quality import nulls, rules
 from rollmark.plans.quality.summaries import summary
 from rollmark.plans.reports.analysis import REPORTS
 from rollmark.plans.reports.rates import statewide_rate
+from rollmark.schools import SCHOOL
 from rollmark.session import run_together
 from rollmark.sources.scratch import materialize
 from rollmark.sources.warehouse import Warehouse
@@ -49,10 +50,10 @@ AUDITS = DETAILS | SUMMARIES
 def _with_shared_work(layers: Layers) -> Layers:
     """Extract once what several audits need, so that no audit reads the raw results or joins the cells itself.
 
-    The raw results are scanned four times: for the results in scope, the school codes, their summary, and a count
-    that does not go through staging.
+    The raw results are scanned three times: for the results in scope, for their staged summary, and for their rows
+    per school code, which also give a count that does not go through staging.
     """
-    raw = layers.raw_assessments
+    code = F.when(F.col("education_agency_type") == SCHOOL, F.col("full_code")).alias("school_code")
 
     def cells() -> Layers:
         results, enrollment = run_together(
@@ -61,15 +62,14 @@ def _with_shared_work(layers: Layers) -> Layers:
         narrow = layers.with_stored(results=results, stg_enrollment=enrollment)
         return narrow.with_stored(rated_cells=materialize(narrow.rated_cells))
 
-    shared, codes, staged, counted = run_together(
+    shared, codes, staged = run_together(
         layers.spark,
         cells,
-        lambda: materialize(layers.result_codes.distinct()),
+        lambda: materialize(layers.raw_assessments.groupBy(code).agg(F.count("*").alias(COPIES))),
         lambda: _fetched(summary(layers, STG_ASSESSMENTS)),
-        lambda: _fetched(raw.agg(count_rows(raw).alias(COPIES))),
     )
-    summaries = {RAW_ASSESSMENTS.name: counted, STG_ASSESSMENTS: staged, CELLS: _fetched(summary(shared, CELLS))}
-    return shared.with_stored(result_codes=codes, summaries=summaries)
+    summaries = {RAW_ASSESSMENTS.name: codes, STG_ASSESSMENTS: staged, CELLS: _fetched(summary(shared, CELLS))}
+    return shared.with_stored(result_codes=codes.select("school_code"), summaries=summaries)
 
 
 def _fetched(single_row: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ class Layers:
     """Lazy DataFrames over two raw tables. A layer that has been stored can take the place of its plan."""
 
     _stored: Mapping[str, DataFrame] = {}
-    # Single rows that sum up a layer, by its name, where a job has stored them for several readers.
+    # Rows with `COPIES` that sum up a layer, by its name, where a job has computed them for several readers.
     summaries: Mapping[str, DataFrame] = {}
 
     def __init__(self, raw_assessments: DataFrame, raw_enrollment: DataFrame):

@@ -158,7 +158,7 @@ def test_the_quality_report_has_the_defined_verdicts(spark, request, folder):
 def test_the_audit_holds_every_figure_of_its_parts(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     expected = [(name, "", "n_rows", float(len(run_sql(data_dir, f"FROM ${name}")))) for name in DETAILS]
-    for name, (_, key) in SUMMARIES.items():
+    for name, (_, key, _) in SUMMARIES.items():
         for row in run_sql(data_dir, f"FROM ${name}").to_pylist():
             row_key = "|".join(row.pop(column) for column in key)
             expected += [
