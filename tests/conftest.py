@@ -65,6 +65,8 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def given_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
