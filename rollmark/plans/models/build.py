@@ -76,8 +76,12 @@ def record_models(warehouse: Warehouse, models: Iterable[str] = MODEL_NAMES, is_
 
 def build_models(warehouse: Warehouse, layers: Layers) -> Layers:
     """Replace the mart, record the build, and make all seven layers available to SQL under their names."""
-    built, _ = run_together(warehouse.spark, lambda: store_mart(warehouse, layers), lambda: _expose_below_mart(layers))
-    record_models(warehouse)
+    built, _, _ = run_together(
+        warehouse.spark,
+        lambda: store_mart(warehouse, layers),
+        lambda: record_models(warehouse),
+        lambda: _expose_below_mart(layers),
+    )
     built.expose(MART.name)
     return built
 
