@@ -1,11 +1,17 @@
 """Steps that several corpus operators share."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmark.sources.scratch import materialize
 
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held outside the heap, once by the JVM and once by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def store(df: DataFrame) -> DataFrame:
@@ -14,12 +20,12 @@ def store(df: DataFrame) -> DataFrame:
     Nothing can need those files again, and a job's disk use is then that of its largest step, not of all together.
     """
     conf = df.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP_SETTING)
-    conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with ExitStack() as afterwards:
+        for name, value in STEP_SETTINGS.items():
+            if (before := conf.get(name)) != value:
+                afterwards.callback(conf.set, name, before)
+                conf.set(name, value)
         return materialize(df)
-    finally:
-        conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def broadcast_if_small(stored: DataFrame, max_rows: int) -> DataFrame:
