@@ -53,10 +53,21 @@ def test_components_equal_those_of_all_pairs(spark, width, percent):
 
 
 def test_links_that_no_pivot_shows_are_found_across_components(spark, monkeypatch):
-    with_pivots = jaccard_join._pivot_pairs
-    monkeypatch.setattr(jaccard_join, "_pivot_pairs", lambda sets: with_pivots(sets).where("hash(a) % 3 = 0"))
+    with_pivots, compare, n_links = jaccard_join._pivot_pairs, jaccard_join._compared, []
+
+    def with_least_typical_pivots(sets):
+        return with_pivots(sets.withColumn("n_unshared", -sets.n_unshared))
+
+    def counting(*arguments):
+        compared = compare(*arguments)
+        n_links.append(compared.where("is_link").count())
+        return compared
+
+    monkeypatch.setattr(jaccard_join, "_pivot_pairs", with_least_typical_pivots)
+    monkeypatch.setattr(jaccard_join, "_compared", counting)
     rows = corpus_around_the_threshold()
     assert_rows(similarity_components(documents(spark, rows)), all_pairs_components(rows, 5, 80))
+    assert n_links[1] > 0
 
 
 @pytest.mark.parametrize("percent", [50, 80, 90, 100])
