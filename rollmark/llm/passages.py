@@ -151,8 +151,11 @@ def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
         return search.passages(chains, texts, sources)
 
     texts = one_text_per_id(docs)
-    keyed = texts.select("doc_id", "text", row_key().alias("row_key"))
-    pairs = hashed(_chained_pairs(texts, search)).join(keyed, "doc_id")
+    chained = _chained_pairs(texts, search)
+    # The corpus is shuffled once, to pick the texts that have a chain on either side.
+    involved = chained.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).distinct()
+    keyed = store(texts.join(hashed(involved), "doc_id", "left_semi").withColumn("row_key", row_key()))
+    pairs = hashed(chained).join(keyed, "doc_id")
     pairs = pairs.join(keyed.toDF("source_doc_id", "source_text", "source_key"), "source_doc_id")
     found = aligned("chains", readable(F.col("text")), readable(F.col("source_text")))
     passages = pairs.select("row_key", "source_key", "doc_id", "source_doc_id", F.inline(found))
