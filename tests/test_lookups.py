@@ -7,7 +7,7 @@ import pytest
 from rollmark.catalog import all_queries
 from tests import samples
 from tests.comparison import assert_rows
-from tests.samples import result, school
+from tests.samples import result, revision, school
 
 A, B = "01I001105", "02I002005"
 # A has a result twice and B is listed twice. Two more schools have no code, and one line is a total.
@@ -25,7 +25,11 @@ TABLES = {
         *[result(A, grade="04", advanced=None)] * 2,
         result(B, "Mathematics", "06", 0, 0, "B"),
         result(None),
+        result(A, "Science", "05"),
+        result("01I001", education_agency_type="District"),
+        result("000000", education_agency_type="State", below_basic=5.0, basic=25.0),
     ],
+    "assessment_revisions": [revision(1, 0, result(B))] * 2,
     "prior_enrollment": [school("01I001", 105, 30, 12)],
     "prior_assessments": [result(A, grade="04", advanced=5)],
 }
@@ -60,6 +64,40 @@ EXPECTED = {
     "opened_schools": [
         (B, 0, 0, 0, 300, None, None), (B, 0, 0, 0, 310, None, None), (None, 6, *[None] * 5), (None, 7, *[None] * 5)
     ],
+    "results_per_agency_type": [("School", 7), ("District", 1), ("State", 1)],
+    "label_combinations": [
+        *((agency, "ELA", "03", "All") for agency in ("School", "District", "State")),
+        *(("School", *labels, "All") for labels in [("ELA", "04"), ("Mathematics", "06"), ("Science", "05")]),
+    ],
+    "subject_labels": [("ELA", 7, "ELA"), ("Mathematics", 1, "Math"), ("Science", 1, None)],
+    "publishers_per_subject": [(subject, 1, 1, 1) for subject in ("ELA", "Mathematics", "Science")],
+    "district_directory": [("01I001", "DA")],
+    "statewide_levels": [("ELA", "03", "All", 5.0, 25.0, 20.0, 10.0)],
+    "science_and_history_results": [(A, "Science", "05", 30.0)],
+    "half_scored_results": [(A, "A", "DA", "School", "ELA", "04", "All", None, 20.0, 99.0)] * 2,
+    "unbalanced_results": [("000000", "ELA", "03", "All", 60.0, 50.0)],
+    "advanced_shares": [
+        *[(A, "ELA", "03", 1 / 3), (A, "ELA", "04", None)] * 2, (B, "Math", "06", None), (None, "ELA", "03", 1 / 3)
+    ],
+    "results_per_school": [(A, 5), (B, 1), (None, 0)],
+    "revisions_per_school": [(A, 0), *[(B, 2), (None, 0)] * 2],
+    "name_lengths": [(1, 9)],
+    "follow_up_list": [
+        (B, "ELA", "No Data", 310),
+        (A, "Math", "No Data", 48),
+        (None, "ELA", "No Data", 13),
+        (None, "Math", "No Data", 13),
+        (A, "ELA", "Partial", 8),
+    ],
+    "surprising_schools": [
+        (B, "ELA", None, None, 0, 2, None, None, 610, "No Data"),
+        (B, "Math", "B", "DB", 2, 2, 0.0, 610, 610, "Complete"),
+    ],
+    "unmatched_sample": [(None, 0)] * 2,
+    "grade_shares": [("03", 3, 53, 7.9), ("04", 1, 8, 1.2), ("06", 2, 610, 90.9)],
+    "county_grade_shares": [
+        ("03", "01", 1, 40, 83.3), ("04", "01", 1, 8, 16.7), ("06", "02", 2, 610, 100.0), ("03", None, 2, 13, 100.0)
+    ],
     "statewide_growth": [(2, 42, 6, 671)],
     "district_growth": [("01I001", 42, 48)],
     "history_of_withheld_cells": [
