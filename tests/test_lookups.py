@@ -5,6 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from rollmark.catalog import all_queries
+from rollmark.plans.lookups.listings import subject_imbalance, typically_sized_schools
+from rollmark.schools import SUBGROUPS
 from tests import samples
 from tests.comparison import assert_rows
 from tests.samples import result, revision, school
@@ -33,6 +35,24 @@ TABLES = {
     "prior_enrollment": [school("01I001", 105, 30, 12)],
     "prior_assessments": [result(A, grade="04", advanced=5)],
 }
+SHEET = [
+    ("01I001", 105, 40, 8, *[None] * 8),
+    ("02I002", 5, 0, 0, 0, 300, *[None] * 6),
+    ("02I002", 5, 0, 0, 0, 310, *[None] * 6),
+    (None, 7, 6, *[None] * 9),
+    (None, 1050, 7, *[None] * 9),
+    (None, None, 999, *[None] * 9),
+]
+CLASSES = [(A, "03", 40), (A, "04", 8), (B, "06", 300), (B, "06", 310), (None, "03", 6), (None, "03", 7)]
+DIRECTORY = [
+    (A, "ELA", "A", "DA", 2, 4, 30.0, 80, 96, "Partial"),
+    (B, "Math", "B", "DB", 2, 2, 0.0, 610, 610, "Complete"),
+    (A, "Math", None, None, 0, 2, None, None, 48, "No Data"),
+    (B, "ELA", None, None, 0, 2, None, None, 610, "No Data"),
+    (None, "ELA", None, None, 0, 2, None, None, 13, "No Data"),
+    (None, "Math", None, None, 0, 2, None, None, 13, "No Data"),
+]
+SORTED_LOOKUPS = {"district_listing", "follow_up_list"}
 EXPECTED = {
     "school_size_buckets": [(A, 48, "1) <50"), (B, 310, "4) 300-599"), (None, 13, "1) <50")],
     "withheld_students": [
@@ -108,6 +128,37 @@ EXPECTED = {
         (None, "ELA", "03", False, None),
         (None, "Math", "03", False, None),
     ],
+    "loaded_head_counts": SHEET,
+    "replaced_head_counts": SHEET,
+    "head_counts_of_all_grades": [
+        (district, site, f"{grade:02}", students)
+        for district, site, *counts in SHEET
+        for grade, students in enumerate(counts, start=3)
+    ],
+    "class_size_quantiles": [
+        ("03", 3, 6.2, 6.5, 7.0, 23.5, 33.4), ("04", 1, *[8.0] * 5), ("06", 2, 301.0, 302.5, 305.0, 307.5, 309.0)
+    ],
+    "expected_subgroup_results": [(*served, subgroup) for served in CLASSES for subgroup in SUBGROUPS],
+    "served_grades_of_both_years": [
+        ("prior", A, "03", 30), ("prior", A, "04", 12), *(("current", *served) for served in CLASSES)
+    ],
+    "district_listing": DIRECTORY,
+    "coverage_ratios_per_school": [
+        (*DIRECTORY[0], 0.5, 80 / 96), (*DIRECTORY[1], 1.0, 1.0), *((*row, 0.0, 0.0) for row in DIRECTORY[2:])
+    ],
+    "grade_rates": [
+        ("prior", "ELA", "04", 25.0),
+        ("current", "ELA", "03", 30.0),
+        ("current", "Math", "06", 0.0),
+        *(("prior", *cell, None) for cell in [("ELA", "03"), ("Math", "03"), ("Math", "04")]),
+        *(("current", *cell, None) for cell in [("ELA", "04"), ("ELA", "06"), ("Math", "03"), ("Math", "04")]),
+    ],
+    "tier_transitions": [
+        ("ELA", "Partial", 0, 1, 0, 0, 0),
+        ("ELA", None, 0, 0, 0, 1, 0),
+        ("Math", "No Data", 0, 0, 0, 1, 0),
+        ("Math", None, 1, 0, 0, 0, 0),
+    ],
 }
 
 
@@ -121,4 +172,20 @@ def answers(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", EXPECTED)
 def test_a_lookup_gives_the_rows_worked_out_by_hand(answers, name):
-    assert_rows(answers[name].result(), EXPECTED[name])
+    assert_rows(answers[name].result(), EXPECTED[name], ordered=name in SORTED_LOOKUPS)
+
+
+def test_only_a_school_that_is_complete_in_both_subjects_has_an_imbalance(spark, worked_dir):
+    assert_rows(subject_imbalance(spark, worked_dir), [("01I001105", 2600 / 112)])
+
+
+def test_typical_schools_are_nearest_to_the_mean_of_the_complete_ones(spark, tmp_path):
+    # The four Complete schools have a mean of 30 students. The fifth has no result.
+    sizes = {101: 50, 102: 40, 103: 20, 104: 10, 105: 900}
+    folder = samples.write_tables(
+        tmp_path,
+        raw_enrollment=[school("01I001", site, size) for site, size in sizes.items()],
+        raw_assessments=[result(f"01I001{site}") for site in (101, 102, 103, 104)],
+    )
+    nearest = [("01I001102", "A", 40, 10.0, 1), ("01I001103", "A", 20, 10.0, 2), ("01I001101", "A", 50, 20.0, 3)]
+    assert_rows(typically_sized_schools(spark, folder, k=3), nearest)
