@@ -1,16 +1,22 @@
 """URL filtering by a curated list, and by association rules for the URLs that the list does not cover.
 
-FP-growth finds the combinations of URL tokens that go with blocked pages. Combinations that lack support or
-confidence, or that merely extend another rule, are pruned. The rest are matched through an inverted index.
+Pattern growth finds the combinations of URL tokens that go with blocked pages. As in parallel FP-growth, each token's
+conditional pattern base is mined on its own. Combinations that lack support or confidence, or that merely extend
+another rule, are pruned. The rest are matched through an inverted index.
 """
 
 import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollmark.llm.expressions import ascii_lower
 from rollmark.llm.steps import broadcast_if_small, store
@@ -20,11 +26,11 @@ ALLOW, BLOCK = "allow", "block"
 MIN_SUPPORT = 0.002
 MIN_BLOCKED_URLS = 5
 MIN_CONFIDENCE = 0.9
-MAX_BASKET_TOKENS = 10
 MAX_BROADCAST_RULES = 200_000
 
-# The label as an item. Every token has a colon, so none can be mistaken for it.
-_BLOCKED = "blocked"
+_COMBINATIONS = pa.schema(
+    {"index_token": pa.string(), "others": pa.list_(pa.string()), "n_blocked": pa.int64(), "n": pa.int64()}
+)
 
 
 class ListEntry(NamedTuple):
@@ -82,17 +88,63 @@ def _ranked(tokens: list[str]) -> Column:
     return F.from_json(F.lit(json.dumps(tokens)), "array<string>")
 
 
+def _bits(flags: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+
+
+class _PatternBase:
+    """The distinct baskets of one token: their commoner tokens (`others`), `n_blocked` and `n`.
+
+    A combination's *cover* has a bit for each basket that holds it.
+    """
+
+    def __init__(self, baskets: pa.Table, min_count: float, min_confidence: float):
+        self.baskets, self.min_count, self.min_confidence = baskets, min_count, min_confidence
+        n_blocked, n = baskets["n_blocked"].to_numpy(), baskets["n"].to_numpy()
+        self.digits = [[_bits(own >> bit & 1) for bit in range(int(own.max()).bit_length())] for own in (n_blocked, n)]
+        self.clean, self.confident = _bits(n_blocked < n), _bits(n_blocked / n >= min_confidence)
+
+    def combinations(self) -> Iterator[tuple[tuple[str, ...], int, int]]:
+        """Further tokens that make the base's own confident, with both counts. All smallest sets are among them."""
+        others = self.baskets["others"].combine_chunks()
+        postings = pa.table({"token": others.flatten(), "basket": pc.list_parent_indices(others)})
+        postings = postings.group_by("token").aggregate([("basket", "list")])
+        choices = []
+        for token, baskets in zip(postings["token"].to_pylist(), postings["basket_list"], strict=True):
+            holds = np.zeros(len(others), bool)
+            holds[baskets.values.to_numpy()] = True
+            choices.append((_bits(holds), [token]))
+        return self._grow([], (1 << len(others)) - 1, choices)
+
+    def _counts(self, cover: int) -> list[int]:
+        return [sum((cover & digit).bit_count() << bit for bit, digit in enumerate(own)) for own in self.digits]
+
+    def _grow(self, chosen: list[list[str]], cover: int, choices: list[tuple[int, list[str]]]) -> Iterator[tuple]:
+        n_blocked, n = self._counts(cover)
+        if n_blocked / n >= self.min_confidence:
+            yield from ((others, n_blocked, n) for others in product(*chosen))
+            return
+        # Tokens with one cover are searched as one. A token that rules out no clean URL is in no smallest rule, and
+        # no combination is more confident than the best basket that it covers.
+        alike = defaultdict(list)
+        for own, tokens in choices:
+            narrowed = cover & own
+            if narrowed & self.confident and (cover ^ narrowed) & self.clean:
+                alike[narrowed] += tokens
+        frequent = [choice for choice in alike.items() if self._counts(choice[0])[0] >= self.min_count]
+        frequent.sort(key=lambda choice: choice[0].bit_count())
+        for place, (narrowed, tokens) in enumerate(frequent):
+            yield from self._grow([*chosen, tokens], narrowed, frequent[place + 1 :])
+
+
 def mine_rules(
-    labelled: DataFrame,
-    min_support: float = MIN_SUPPORT,
-    min_confidence: float = MIN_CONFIDENCE,
-    max_basket_tokens: int = MAX_BASKET_TOKENS,
+    labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Blocking rules from all rows of `labelled` (`url`, `blocked`): `condition`, `confidence` and `support`.
 
     A rule's tokens occur together in at least `min_support` of the rows, and `MIN_BLOCKED_URLS`, that are blocked.
-    Rows with a null label are ignored, and repeated rows count each time. A frequent URL of n tokens has 2^n
-    frequent subsets, so each is mined by the `max_basket_tokens` frequent tokens that most often go with blocking.
+    Rows with a null label are ignored, and repeated rows count each time. Every token of a URL counts. A frequent URL
+    of n tokens has 2^n frequent subsets, so only those are grown that can still become a smallest rule.
     """
     examples = store(labelled.dropna(subset=["blocked"]).select(tokens_of(F.col("url")).alias("tokens"), "blocked"))
     n_examples = max(examples.count(), 1)
@@ -102,19 +154,25 @@ def mine_rules(
     tallies = examples.select(F.explode("tokens").alias("token"), "blocked").groupBy("token")
     tallies = tallies.agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"))
     frequent = tallies.where(F.col("n_blocked") >= min_count).collect()
-    most_telling = [row.token for row in sorted(frequent, key=lambda row: (-row.n_blocked / row.n, row.token))]
     rarest = [row.token for row in sorted(frequent, key=lambda row: (row.n, row.token))]
 
-    basket = F.slice(F.array_intersect(_ranked(most_telling), "tokens"), 1, max_basket_tokens)
-    with_label = F.when(F.col("blocked"), F.array_append(basket, _BLOCKED)).otherwise(basket)
-    baskets = examples.select(with_label.alias("items"))
-    growth = FPGrowth(minSupport=min((min_count - 0.5) / n_examples, 1.0), minConfidence=min_confidence)
-    found = growth.fit(store(baskets)).associationRules.where(F.array_contains("consequent", _BLOCKED))
-    found = found.where(F.round(F.col("support") * n_examples) >= min_count).select(
-        F.sort_array("antecedent").alias("condition"),
-        "confidence",
-        "support",
-        F.array_intersect(_ranked(rarest), "antecedent")[0].alias("index_token"),
+    def grow(key: tuple[pa.Scalar, ...], baskets: pa.Table) -> pa.Table:
+        grown = _PatternBase(baskets, min_count, min_confidence).combinations()
+        rows = [dict(zip(_COMBINATIONS.names, (key[0].as_py(), *own), strict=True)) for own in grown]
+        return pa.Table.from_pylist(rows, _COMBINATIONS)
+
+    # A combination is grown from its rarest token, whose base stands for every URL that has the combination.
+    baskets = examples.groupBy(F.array_intersect(_ranked(rarest), "tokens").alias("items"))
+    baskets = baskets.agg(F.count_if("blocked").alias("n_blocked"), F.count("*").alias("n"))
+    bases = baskets.select("*", F.posexplode("items").alias("place", "index_token"))
+    bases = bases.groupBy("index_token", F.slice("items", F.col("place") + 2, F.size("items")).alias("others"))
+    bases = bases.agg(F.sum("n_blocked").alias("n_blocked"), F.sum("n").alias("n"))
+    found = bases.groupBy("index_token").applyInArrow(grow, from_arrow_schema(_COMBINATIONS))
+    found = found.select(
+        F.sort_array(F.array_append("others", F.col("index_token"))).alias("condition"),
+        (F.col("n_blocked") / F.col("n")).alias("confidence"),
+        (F.col("n_blocked") / n_examples).alias("support"),
+        "index_token",
     )
 
     found = store(found)

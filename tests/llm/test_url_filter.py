@@ -77,6 +77,30 @@ def test_a_frequent_url_of_many_tokens_can_be_mined(spark):
     assert [rule.condition for rule in mine_rules(labelled(spark, rows)).collect()] == [["path:spam"]]
 
 
+TEMPLATE = "http://hot.test/" + "/".join(f"part{number}" for number in range(12))
+
+
+def test_a_combination_is_mined_behind_many_tokens_that_are_more_telling_alone(spark):
+    # A made-up site that is half blocked, on which two words are harmless apart.
+    pages_per_path = {("free/bets", True): 10, ("free", False): 15, ("bets", False): 15, ("", True): 20}
+    rows = [(f"{TEMPLATE}/{path}", blocked) for (path, blocked), n in pages_per_path.items() for _ in range(n)]
+    rules = mine_rules(labelled(spark, rows)).select(F.array_join("condition", " "), "confidence", "support")
+    assert_rows(rules, [("path:bets path:free", 1.0, 10 / 60)])
+
+
+def test_clean_urls_of_many_tokens_count_against_a_rule(spark):
+    # Made-up sites: "offer" is blocked on six small ones, and clean on the large one.
+    rows = [(TEMPLATE, True), (f"{TEMPLATE}/offer", False)] * 14
+    rows += [(f"http://site{number}.test/offer", True) for number in range(6)]
+    assert mine_rules(labelled(spark, rows)).isEmpty()
+
+
+def test_a_rule_can_need_any_number_of_tokens(spark):
+    # Made-up pages that are clean as soon as one of twelve words is missing.
+    rows = [(TEMPLATE, True)] * 5 + [(f"{TEMPLATE}/".replace(f"/part{number}/", "/"), False) for number in range(12)]
+    assert_rows(mine_rules(labelled(spark, rows)).select(F.size("condition"), "confidence"), [(12, 1.0)])
+
+
 def test_a_page_is_labelled_by_the_list_or_else_by_its_document(spark):
     labels = small_table(spark, [(1, 1, 0), (2, 0, 0), (3, 1, 1), (3, 1, 0)], "doc_id long, quality int, toxic int")
     known = {"http://a.com/2": False, "http://a.org/1": False, "http://a.org/2.html": True, "http://a.org/3/?x": True}
