@@ -61,6 +61,29 @@ def merge_seeds(seeds: Iterable[tuple[int, int, int]]) -> list[Match]:
     return sorted(Match(start, end, start + shift, end + shift) for shift, start, end in runs)
 
 
+def _edges(seeds: dict[int, int], source_seeds: dict[int, int], step: int) -> list[tuple[int, int]]:
+    """Diagonal and place of each pair of equal seeds whose neighbours before (`step` -1) or after (1) differ."""
+    index: dict[int, dict] = {}
+    for place, seed in source_seeds.items():
+        index.setdefault(seed, {}).setdefault(source_seeds.get(place + step, -1), []).append(place)
+    return sorted(
+        (source_place - place, place)
+        for place, seed in seeds.items()
+        for neighbour, source_places in index[seed].items()
+        if neighbour != seeds.get(place + step)
+        for source_place in source_places
+    )
+
+
+def shared_runs(words: Sequence, source: Sequence, seed_words: int) -> list[Match]:
+    """All exact runs of `seed_words` or more. Only their ends are paired, so a word said n times costs n, not n^2."""
+    sides = [list(zip(*(own[step:] for step in range(seed_words)), strict=False)) for own in (words, source)]
+    shared = {seed: number for number, seed in enumerate(set(sides[0]).intersection(sides[1]))}
+    seeds = [{place: seed for place, seed in enumerate(map(shared.get, own)) if seed is not None} for own in sides]
+    ends = zip(_edges(*seeds, -1), _edges(*seeds, 1), strict=True)
+    return merge_seeds((first, first + shift, last - first + seed_words) for (shift, first), (_, last) in ends)
+
+
 def chain(runs: Sequence[Match]) -> list[list[Match]]:
     """Split runs, sorted by start, into collinear chains, the one with the best score first.
 

@@ -1,31 +1,33 @@
 """Finding and removing passages that repeat across documents, exactly or with small edits, by collinear chaining.
 
-Seeds start at minimizers, the places whose k-mer has the least hash in a window. Each place has a short seed, which
-survives between edits, and a long one of a whole passage's least length. Every occurrence of a seed is joined to its
-first occurrence in the corpus, never to all others, so a passage in n documents costs about n alignments. Short seeds
-of a passage may first occur in unrelated documents, but a long one always leads to a document that has the passage.
+A seed starts at every word, and is so short that no passage has enough edits to break all of its seeds. Every
+occurrence of a seed is joined to its first occurrence in the corpus, so a passage in n documents costs about n
+alignments. Two documents that are paired are chained and aligned along all the seeds that they share.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from rollmark.llm.blocks import apply_to_texts, list_array, readable, shingle_hashes, split_words
-from rollmark.llm.chaining import Match, align, chain, merge_seeds
+from rollmark.llm.chaining import align, chain, shared_runs
 from rollmark.llm.steps import hashed, one_text_per_id, row_key, store
 from rollmark.operators.joins import join_lookup
 
+# The seeds outweigh the texts several times, so they are shuffled in this many parts, one after the other.
+SEED_PARTS = 3
+
 _WORD = re.compile(r"(\S+)", re.ASCII)
-_CHAINS = pa.list_(pa.list_(pa.list_(pa.int32())))
 _PASSAGES = pa.list_(
     pa.struct(
         dict.fromkeys(("start", "end", "source_start", "source_end", "n_words"), pa.int32())
@@ -38,64 +40,43 @@ _PASSAGES = pa.list_(
 class PassageSearch:
     """What counts as a repeated passage. Words are split at ASCII white space, with A to Z in lower case.
 
-    A passage has at least `min_words` words, agrees with its source to `min_identity`, and differs from it by at
-    most `max_gap_edits` between two seeds. A document that shares `min_words + window - 1` words in a row with one
-    of a smaller id, 50 by default, is sure to have a passage reported there.
+    A passage has at least `min_words` words, begins and ends with a seed, agrees with its source to `min_identity`,
+    and differs from it by at most `max_gap_edits` between two seeds.
     """
 
     min_words: int = 40
-    seed_words: int = 6
-    window: int = 11
     min_identity: float = 0.8
     max_gap_edits: int = 12
 
-    def seeds(self, texts: pa.Array) -> pa.Array:
-        """Per text, its minimizers: `place`, the `short` seed, and the `long` one if enough words are left."""
+    @cached_property
+    def seed_words(self) -> int:
+        """The longest exact run that every passage has, however its edits are spread: 4 words by default."""
+        lengths = range(self.min_words, 2 * self.min_words + 1)
+        most_edits = {n: int(n * (1 - self.min_identity) + 1e-9) for n in lengths}
+        return max(min(math.ceil((n - edits) / (edits + 1)) for n, edits in most_edits.items()), 1)
+
+    def seeds(self, texts: pa.Array, part: int) -> pa.Array:
+        """Per text, the `place` and hash (`seed`) of its seeds in one of the `SEED_PARTS`."""
         words = split_words(pc.ascii_lower(texts))
-        owners, hashes = words.owners(), words.hashes()
-        short, long = (shingle_hashes(words, hashes, width) for width in (self.seed_words, self.min_words))
-        n_left = words.offsets[owners + 1] - np.arange(len(owners))
-
-        windows = sliding_window_view(np.concatenate([short, np.zeros(self.window, np.uint64)]), self.window)
-        starts = np.flatnonzero(n_left >= self.seed_words + self.window - 1)
-        chosen = starts + windows.argmin(axis=1)[starts]
-        chosen = chosen[np.diff(chosen, prepend=-1) > 0]
-        fields = [
-            pa.array(chosen - words.offsets[owners[chosen]], pa.int32()),
-            pa.array(short[chosen].view(np.int64)),
-            pa.array(long[chosen].view(np.int64), mask=n_left[chosen] < self.min_words),
-        ]
-        seeds = pa.StructArray.from_arrays(fields, ["place", "short", "long"])
-        return list_array(np.searchsorted(chosen, words.offsets), seeds)
-
-    def chains(self, anchors: pa.Array) -> pa.Array:
-        """Per pair of documents, the chains of its shared seeds that are worth aligning."""
-        found = []
-        for shared in anchors:
-            runs = merge_seeds(zip(*(field.to_numpy().tolist() for field in shared.values.flatten()), strict=True))
-            found.append([own for own in chain(runs) if own[-1].end - own[0].start >= self.min_chain_words])
-        return pa.array(found, _CHAINS)
-
-    def passages(self, chains: pa.Array, texts: pa.Array, sources: pa.Array) -> pa.Array:
+        owners, hashes = words.owners(), shingle_hashes(words, words.hashes(), self.seed_words)
+        chosen = np.flatnonzero(hashes % SEED_PARTS == part)
+        chosen = chosen[chosen + self.seed_words <= words.offsets[owners[chosen] + 1]]
+        fields = [pa.array(chosen - words.offsets[owners[chosen]], pa.int32()), pa.array(hashes[chosen].view(np.int64))]
+        return list_array(np.searchsorted(chosen, words.offsets), pa.StructArray.from_arrays(fields, ["place", "seed"]))
+
+    def passages(self, texts: pa.Array, sources: pa.Array) -> pa.Array:
         """Per pair of documents, the passages along its chains, with places in code points."""
         found, source = [], None
-        for own_chains, text, source_text in zip(chains.to_pylist(), texts, sources, strict=True):
+        for text, source_text in zip(texts, sources, strict=True):
             if source is None or source.text != source_text:
                 source = _Text(source_text)
-            found.append(list(self._align(own_chains, _Text(text), source)))
+            found.append(list(self._align(_Text(text), source)))
         return pa.array(found, _PASSAGES)
 
-    @property
-    def min_chain_words(self) -> int:
-        """The least that the seeds of an exact passage span: each end may lie most of a window beyond its seed."""
-        return self.min_words - 2 * (self.window - 1)
-
-    def _align(self, chains: list, text: "_Text", source: "_Text") -> Iterator[tuple]:
+    def _align(self, text: "_Text", source: "_Text") -> Iterator[tuple]:
         covered = bytearray(len(text.words))
-        for listed in chains:
-            # Seeds agree in their hashes; here they are compared as words.
-            runs = [run for run in (Match(*run) for run in listed) if covered.find(0, run.start, run.end) >= 0]
-            runs = [run for run in runs if text.words[slice(*run[:2])] == source.words[slice(*run[2:4])]]
+        for chained in chain(shared_runs(text.words, source.words, self.seed_words)):
+            runs = [run for run in chained if covered.find(0, run.start, run.end) >= 0]
             for match in align(runs, text.words, source.words, self.min_identity, self.max_gap_edits) if runs else ():
                 n_words = match.end - match.start
                 if n_words >= self.min_words and covered.find(0, match.start, match.end) >= 0:
@@ -115,52 +96,44 @@ class _Text:
         return self._edges[2 * first_word], self._edges[2 * end_word - 1]
 
 
-def _with_first_occurrence(seeds: DataFrame, kind: str) -> DataFrame:
-    """The rows whose seed of one kind occurs in several documents, with the `first` document and place it has."""
-    seeds = seeds.select("doc_id", "place", "short", "long").dropna(subset=[kind])
-    firsts = seeds.groupBy(kind).agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
-    shared = store(firsts.where(F.col("first.doc_id") < F.col("last")).drop("last"))
-    return seeds.join(hashed(shared), kind)
+def _shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """`doc_id`, `place` and `seed` of the seeds that several documents have, and the first of those, `first_doc_id`."""
+    parts = []
+    for part in range(SEED_PARTS):
+        listed = apply_to_texts(partial(search.seeds, part=part), F.col("text"), "array<struct<place int, seed long>>")
+        seeds = texts.select("doc_id", F.inline(listed))
+        firsts = seeds.groupBy("seed").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+        shared = store(firsts.where("first_doc_id < last").drop("last"))
+        parts.append(store(seeds.join(hashed(shared), "seed")))
+    return reduce(DataFrame.unionByName, parts)
 
 
-def _chained_pairs(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """`doc_id`, `source_doc_id` and their `chains`, for the pairs whose shared seeds span enough words."""
-    seeds = apply_to_texts(search.seeds, F.col("text"), "array<struct<place int, short long, long long>>")
-    short = store(_with_first_occurrence(store(texts.select("doc_id", F.inline(seeds))), "short"))
-    # A long seed begins with its short one, so it can be shared only where that is.
-    long = _with_first_occurrence(short, "long")
+def _first_pairs(seeds: DataFrame, search: PassageSearch) -> DataFrame:
+    """`doc_id` and each `source_doc_id` in which seeds of it first occur that could be the two ends of a passage."""
+    pairs = seeds.where("first_doc_id < doc_id").groupBy("doc_id", F.col("first_doc_id").alias("source_doc_id"))
+    spans = pairs.agg((F.max("place") + search.seed_words - F.min("place")).alias("span"))
+    return spans.where(F.col("span") >= search.min_words).drop("span")
 
-    anchors = short.withColumn("length", F.lit(search.seed_words))
-    anchors = anchors.unionByName(long.withColumn("length", F.lit(search.min_words))).where("first.doc_id < doc_id")
-    pairs = anchors.groupBy("doc_id", F.col("first.doc_id").alias("source_doc_id")).agg(
-        F.collect_list(F.struct("place", F.col("first.place").alias("source_place"), "length")).alias("anchors"),
-        (F.max(F.col("place") + F.col("length")) - F.min("place")).alias("span"),
-    )
 
-    @F.arrow_udf(from_arrow_type(_CHAINS))
-    def chains(anchors: pa.Array) -> pa.Array:
-        return search.chains(anchors)
+def _aligned(texts: DataFrame, pairs: DataFrame, search: PassageSearch) -> DataFrame:
+    @F.arrow_udf(from_arrow_type(_PASSAGES))
+    def aligned(texts: pa.Array, sources: pa.Array) -> pa.Array:
+        return search.passages(texts, sources)
 
-    wide = pairs.where(F.col("span") >= search.min_chain_words)
-    return store(wide.select("doc_id", "source_doc_id", chains("anchors").alias("chains"))).where("size(chains) > 0")
+    # The corpus is shuffled once, to pick the texts on either side of a pair.
+    involved = pairs.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).distinct()
+    keyed = store(texts.join(hashed(involved), "doc_id", "left_semi").withColumn("row_key", row_key()))
+    pairs = hashed(pairs).join(keyed, "doc_id")
+    pairs = pairs.join(keyed.toDF("source_doc_id", "source_text", "source_key"), "source_doc_id")
+    found = aligned(readable(F.col("text")), readable(F.col("source_text")))
+    return store(pairs.select("row_key", "source_key", "doc_id", "source_doc_id", F.inline(found)))
 
 
 def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
-    @F.arrow_udf(from_arrow_type(_PASSAGES))
-    def aligned(chains: pa.Array, texts: pa.Array, sources: pa.Array) -> pa.Array:
-        return search.passages(chains, texts, sources)
-
     texts = one_text_per_id(docs)
-    chained = _chained_pairs(texts, search)
-    # The corpus is shuffled once, to pick the texts that have a chain on either side.
-    involved = chained.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).distinct()
-    keyed = store(texts.join(hashed(involved), "doc_id", "left_semi").withColumn("row_key", row_key()))
-    pairs = hashed(chained).join(keyed, "doc_id")
-    pairs = pairs.join(keyed.toDF("source_doc_id", "source_text", "source_key"), "source_doc_id")
-    found = aligned("chains", readable(F.col("text")), readable(F.col("source_text")))
-    passages = pairs.select("row_key", "source_key", "doc_id", "source_doc_id", F.inline(found))
+    passages = _aligned(texts, store(_first_pairs(_shared_seeds(texts, search), search)), search)
 
-    # A seed at the edge of a passage depends on the words around it, and may lead to a second source of the same words.
+    # Seeds may lead to several sources of the same words.
     earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "source_doc_id", "source_start")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     adds_words = F.col("end") > F.coalesce(reached, F.lit(0))

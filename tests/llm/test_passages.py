@@ -2,11 +2,11 @@
 
 import random
 import re
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 
-from rollmark.llm.chaining import GAP_COST, Match, chain, edit_distance, extend, merge_seeds
+from rollmark.llm.chaining import GAP_COST, Match, chain, edit_distance, extend, merge_seeds, shared_runs
 from rollmark.llm.passages import remove_repeated_passages, repeated_passages
 from tests.comparison import assert_rows
 from tests.llm.corpora import documents, edited, odd_rows, prose, words
@@ -103,5 +103,26 @@ def test_a_passage_in_many_documents_is_paired_with_its_first_occurrence_only(sp
     assert_rows(found, [*((doc_id, 0, 60) for doc_id in range(1, 300)), (301, 300, 2000)])
 
 
+def test_passages_are_found_however_evenly_their_edits_are_spread(spark):
+    # Made-up passages in which every fifth, eighth or tenth word is replaced.
+    chance, rows, expected = random.Random(6), [], []
+    for n_words, step in [(44, 5), (54, 5), (99, 5), (60, 8), (100, 8), (59, 10)] * 4:
+        passage = words(chance, n_words)
+        fuzzy = [word if place % step else f"{word}x" for place, word in enumerate(passage, 1)]
+        expected.append((len(rows) + 1, len(rows), n_words))
+        rows += [f"{prose(chance, 30)} {' '.join(own)} {prose(chance, 30)}" for own in (passage, fuzzy)]
+    found = repeated_passages(documents(spark, enumerate(rows)))
+    assert_rows(found.select("doc_id", "source_doc_id", "n_words"), expected)
+
+
+def test_shared_runs_hold_every_pair_of_equal_seeds():
+    chance = random.Random(7)
+    for _ in range(300):
+        first, second = (chance.choices("ab", k=chance.randrange(30)) for _ in range(2))
+        places = product(range(len(first) - 3), range(len(second) - 3))
+        seeds = [(own, other, 4) for own, other in places if first[own : own + 4] == second[other : other + 4]]
+        assert shared_runs(first, second, 4) == merge_seeds(seeds)
+
+
 def test_no_documents_have_no_passages(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
