@@ -3,11 +3,15 @@
 A seed starts at every word, and is so short that no passage has enough edits to break all of its seeds. Every
 occurrence of a seed is joined to its first occurrence in the corpus, so a passage in n documents costs about n
 alignments. Two documents that are paired are chained and aligned along all the seeds that they share.
+
+The seeds of a passage may first occur in documents that have only parts of it. What is left is therefore looked up by
+*bridges*: two seeds a passage's least length apart, which a short quotation or a common line does not have. A bridge
+that lies outside the passages found is paired with the first document that has it, and failing that with all others.
 """
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from itertools import accumulate
@@ -18,19 +22,32 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-
-from rollmark.llm.blocks import apply_to_texts, list_array, readable, shingle_hashes, split_words
+from pyspark.sql.types import StructType
+
+from rollmark.llm.blocks import (
+    apply_to_texts,
+    concatenated_ranges,
+    list_array,
+    readable,
+    shingle_hashes,
+    slices_within,
+    split_words,
+)
 from rollmark.llm.chaining import align, chain, shared_runs
 from rollmark.llm.steps import hashed, one_text_per_id, row_key, store
 from rollmark.operators.joins import join_lookup
 
 # The seeds outweigh the texts several times, so they are shuffled in this many parts, one after the other.
 SEED_PARTS = 3
+BRIDGES_PER_BATCH = 1 << 18
 
 _WORD = re.compile(r"(\S+)", re.ASCII)
+_PAIR = ["doc_id", "source_doc_id"]
+_ENDS = ["head", "tail"]
+_BRIDGE = "head long, tail long, distance int"
 _PASSAGES = pa.list_(
     pa.struct(
-        dict.fromkeys(("start", "end", "source_start", "source_end", "n_words"), pa.int32())
+        dict.fromkeys(("start", "end", "source_start", "source_end", "first_word", "n_words"), pa.int32())
         | {"identity": pa.float64()}
     )
 )
@@ -64,6 +81,41 @@ class PassageSearch:
         fields = [pa.array(chosen - words.offsets[owners[chosen]], pa.int32()), pa.array(hashes[chosen].view(np.int64))]
         return list_array(np.searchsorted(chosen, words.offsets), pa.StructArray.from_arrays(fields, ["place", "seed"]))
 
+    @property
+    def max_step(self) -> int:
+        """How far apart two successive seeds of a passage can start. An edit breaks at most `seed_words` seeds."""
+        return self.max_gap_edits * self.seed_words + 1
+
+    @property
+    def distances(self) -> tuple[int, int]:
+        """The least and greatest distance of a bridge's seeds, such that every word of a passage lies under one."""
+        least = self.min_words - self.seed_words
+        return least, least + self.max_step - 1
+
+    @property
+    def drift(self) -> float:
+        """How many words a source may have more than its passage, per word of the passage."""
+        return 1 / self.min_identity - 1
+
+    def open_bridges(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The bridges among each document's `seeds` that could lie in a passage, and span a word not yet `covered`."""
+        least, most = self.distances
+        for batch in batches:
+            places = _along_batch(batch["seeds"], "place")
+            starts, ends = (np.append(-1, _along_batch(batch["covered"], edge)) for edge in ("start", "end"))
+            covered_to = _reach(starts, ends, places)
+            linked_to = _reach(places, places + self.max_step, places)
+            nearest = np.maximum(places + least, covered_to - self.seed_words + 1)
+            yield from _bridges(batch, places, nearest, np.minimum(places + most, linked_to))
+
+    def source_bridges(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All bridges among each document's `seeds`, with those that added or removed words have stretched."""
+        least, most = self.distances
+        slack = max(self.max_gap_edits, math.ceil(self.drift * (most + self.seed_words)))
+        for batch in batches:
+            places = _along_batch(batch["seeds"], "place")
+            yield from _bridges(batch, places, places + max(least - slack, 0), places + most + slack)
+
     def passages(self, texts: pa.Array, sources: pa.Array) -> pa.Array:
         """Per pair of documents, the passages along its chains, with places in code points."""
         found, source = [], None
@@ -82,7 +134,7 @@ class PassageSearch:
                 if n_words >= self.min_words and covered.find(0, match.start, match.end) >= 0:
                     covered[match.start : match.end] = b"\1" * n_words
                     spans = text.span(match.start, match.end) + source.span(match.source_start, match.source_end)
-                    yield *spans, n_words, match.identity
+                    yield *spans, match.start, n_words, match.identity
 
 
 class _Text:
@@ -96,6 +148,39 @@ class _Text:
         return self._edges[2 * first_word], self._edges[2 * end_word - 1]
 
 
+def _along_batch(lists: pa.Array, field: str) -> np.ndarray:
+    """The places in each document's list on one line, with the document's number in the upper half of the bits."""
+    owners = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
+    return owners << 32 | lists.flatten().field(field).to_numpy()
+
+
+def _reach(starts: np.ndarray, ends: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Merge sorted ranges that overlap or touch, and give per place the end of the last one that has begun there."""
+    ends = np.maximum.accumulate(ends)
+    breaks = np.flatnonzero(starts[1:] > ends[:-1])
+    return np.append(ends[breaks], ends[-1:])[np.searchsorted(starts[breaks + 1], places, side="right")]
+
+
+def _bridges(
+    batch: pa.RecordBatch, places: np.ndarray, nearest: np.ndarray, furthest: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """From each seed, the bridges to those between two places."""
+    seeds = batch["seeds"].flatten().field("seed").to_numpy()
+    firsts = np.searchsorted(places, nearest)
+    sizes = np.maximum(np.searchsorted(places, furthest, side="right") - firsts, 0)
+    for rows in slices_within(sizes, BRIDGES_PER_BATCH, BRIDGES_PER_BATCH):
+        heads = np.repeat(np.arange(rows.start, rows.stop), sizes[rows])
+        tails = concatenated_ranges(firsts[rows], sizes[rows])
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(places[heads] >> 32),
+                "head": seeds[heads],
+                "tail": seeds[tails],
+                "distance": (places[tails] - places[heads]).astype(np.int32),
+            }
+        )
+
+
 def _shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """`doc_id`, `place` and `seed` of the seeds that several documents have, and the first of those, `first_doc_id`."""
     parts = []
@@ -109,10 +194,9 @@ def _shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _first_pairs(seeds: DataFrame, search: PassageSearch) -> DataFrame:
-    """`doc_id` and each `source_doc_id` in which seeds of it first occur that could be the two ends of a passage."""
+    """`doc_id` and each `source_doc_id` that was first with a passage's worth of its seeds. Bridges find the rest."""
     pairs = seeds.where("first_doc_id < doc_id").groupBy("doc_id", F.col("first_doc_id").alias("source_doc_id"))
-    spans = pairs.agg((F.max("place") + search.seed_words - F.min("place")).alias("span"))
-    return spans.where(F.col("span") >= search.min_words).drop("span")
+    return pairs.count().where(F.col("count") > search.min_words - search.seed_words).drop("count")
 
 
 def _aligned(texts: DataFrame, pairs: DataFrame, search: PassageSearch) -> DataFrame:
@@ -129,22 +213,65 @@ def _aligned(texts: DataFrame, pairs: DataFrame, search: PassageSearch) -> DataF
     return store(pairs.select("row_key", "source_key", "doc_id", "source_doc_id", F.inline(found)))
 
 
+def _seed_lists(seeds: DataFrame) -> DataFrame:
+    return seeds.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "seed"))).alias("seeds"))
+
+
+def _bridges_of(listed: DataFrame, method: Callable) -> DataFrame:
+    return listed.mapInArrow(method, StructType([listed.schema["doc_id"], *StructType.fromDDL(_BRIDGE)]))
+
+
+def _open_bridges(listed: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
+    words = F.struct(F.col("first_word").alias("start"), (F.col("first_word") + F.col("n_words")).alias("end"))
+    covered = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(words)).alias("covered"))
+    return store(_bridges_of(listed.join(hashed(covered), "doc_id", "left"), search.open_bridges).distinct())
+
+
+def _bridge_holders(seeds: DataFrame, bridges: DataFrame, search: PassageSearch) -> DataFrame:
+    """`source_doc_id` and `source_distance` of every occurrence of some bridges."""
+    wanted = store(bridges.select(_ENDS).distinct())
+    ends = wanted.select(F.explode(F.array(_ENDS)).alias("seed")).distinct()
+    held = _bridges_of(_seed_lists(seeds.join(hashed(ends), "seed", "left_semi")), search.source_bridges)
+    held = held.distinct().join(hashed(wanted), _ENDS, "left_semi")
+    return store(held.withColumnsRenamed({"doc_id": "source_doc_id", "distance": "source_distance"}))
+
+
+def _with_holders(bridges: DataFrame, holders: DataFrame, search: PassageSearch) -> DataFrame:
+    slack = F.greatest(F.lit(search.max_gap_edits), F.ceil(search.drift * (F.col("distance") + search.seed_words)))
+    fitting = bridges.join(holders, _ENDS).where(F.abs(F.col("distance") - F.col("source_distance")) <= slack)
+    return fitting.where("source_doc_id < doc_id")
+
+
 def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
     texts = one_text_per_id(docs)
-    passages = _aligned(texts, store(_first_pairs(_shared_seeds(texts, search), search)), search)
+    seeds = _shared_seeds(texts, search)
+    tried = store(_first_pairs(seeds, search))
+    passages = _aligned(texts, tried, search)
+
+    listed = _seed_lists(seeds.where("first_doc_id < doc_id"))
+    bridges = _open_bridges(listed, passages, search)
+    holders = _bridge_holders(seeds, bridges, search)
+    firsts = holders.groupBy(*_ENDS, "source_distance").agg(F.min("source_doc_id").alias("source_doc_id"))
+    pairs = _with_holders(bridges, firsts, search).groupBy("doc_id", *_ENDS)
+    pairs = store(pairs.agg(F.min("source_doc_id").alias("source_doc_id")).select(_PAIR).subtract(tried))
+    passages, tried = passages.union(_aligned(texts, pairs, search)), tried.union(pairs)
+
+    # The copies of a common passage have their source by now, and are not paired with each other.
+    pairs = _with_holders(_open_bridges(listed, passages, search), holders, search)
+    passages = passages.union(_aligned(texts, store(pairs.select(_PAIR).distinct().subtract(tried)), search))
 
     # Seeds may lead to several sources of the same words.
     earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "source_doc_id", "source_start")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     adds_words = F.col("end") > F.coalesce(reached, F.lit(0))
-    return store(passages.withColumn("adds_words", adds_words).where("adds_words").drop("adds_words"))
+    return store(passages.withColumn("adds_words", adds_words).where("adds_words").drop("adds_words", "first_word"))
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch | None = None) -> DataFrame:
     """A row per passage of `doc_id` that `source_doc_id`, a smaller id, has too.
 
     `start`, `end`, `source_start` and `source_end` count code points, ends exclusive; `n_words` and `identity`
-    describe the alignment. No passage lies within another, and of equal ones that with the earliest source is given.
+    describe the alignment. No passage lies within another, and of equal ones the earliest source tried is given.
     Null texts and rows without an id have no passages. Of the rows that repeat an id, the greatest text is searched.
     """
     return _passages(docs, search or PassageSearch()).drop("row_key", "source_key")

@@ -115,6 +115,30 @@ def test_passages_are_found_however_evenly_their_edits_are_spread(spark):
     assert_rows(found.select("doc_id", "source_doc_id", "n_words"), expected)
 
 
+def test_a_passage_is_found_whose_parts_other_documents_quote(spark):
+    # A made-up passage, quotations that are too short to count, and a copy with one word replaced.
+    chance, rows, expected = random.Random(8), [], []
+    for order in ("head tail whole", "head tail whole head tail", "head tail ends ends whole ends head tail"):
+        passage, kinds = words(chance, 60), order.split()
+        expected.append((len(rows) + len(kinds), len(rows) + kinds.index("whole"), 60))
+        for kind in kinds:
+            ends = passage[:20] + words(chance, 20) + passage[40:]
+            rows.append({"head": passage[:35], "tail": passage[25:], "ends": ends, "whole": passage}[kind])
+        rows.append([*passage[:29], "changed", *passage[30:]])
+    texts = [f"{prose(chance, 30)} {' '.join(own)} {prose(chance, 30)}" for own in rows]
+    found = repeated_passages(documents(spark, enumerate(texts)))
+    assert_rows(found.select("doc_id", "source_doc_id", "n_words"), expected)
+
+
+def test_a_source_is_found_among_documents_that_have_all_of_its_seeds(spark):
+    # Made-up texts with the same two lines. Between these, 2 and 4 agree in all but every fourth word.
+    chance = random.Random(9)
+    opening, closing, middles = prose(chance, 14), prose(chance, 14), [words(chance, 21) for _ in range(4)]
+    middles.append([word if place % 4 else f"{word}x" for place, word in enumerate(middles[2])])
+    found = repeated_passages(documents(spark, enumerate(f"{opening} {' '.join(own)} {closing}" for own in middles)))
+    assert_rows(found.select("doc_id", "source_doc_id", "n_words"), [(4, 2, 49)])
+
+
 def test_shared_runs_hold_every_pair_of_equal_seeds():
     chance = random.Random(7)
     for _ in range(300):
