@@ -4,10 +4,13 @@ import random
 import re
 from itertools import pairwise, product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from rollmark.llm import chaining, passages, seeds
 from rollmark.llm.chaining import GAP_COST, Match, chain, edit_distance, extend, merge_seeds, shared_runs
-from rollmark.llm.passages import remove_repeated_passages, repeated_passages
+from rollmark.llm.passages import PassageSearch, remove_repeated_passages, repeated_passages
 from tests.comparison import assert_rows
 from tests.llm.corpora import documents, edited, odd_rows, prose, words
 
@@ -150,3 +153,56 @@ def test_shared_runs_hold_every_pair_of_equal_seeds():
 
 def test_no_documents_have_no_passages(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
+
+
+def test_runs_of_one_word_are_not_all_aligned_with_each_other(spark, monkeypatch):
+    # Made-up junk. All texts have the same bridge, but 0 to 99 share no passage. 100 repeats 57, and the rest 101.
+    rows = [f"{'ha ' * 12}{f'no{number} ' * 20}{'ha ' * 12}" for number in [*range(100), 57]]
+    rows += [f"{'ha ' * 50}end{number}" for number in range(100)]
+    n_pairs, aligned = [], passages._aligned
+
+    def counted(texts, pairs, search):
+        n_pairs.append(pairs.count())
+        return aligned(texts, pairs, search)
+
+    monkeypatch.setattr(passages, "_aligned", counted)
+    result = remove_repeated_passages(documents(spark, enumerate(rows))).where("n_removed_chars > 0")
+    assert_rows(result.select("doc_id", "text"), [(100, " "), *((101 + n, f" end{n}") for n in range(1, 100))])
+    assert sum(n_pairs) < 15 * len(rows)
+
+
+def test_shared_seeds_have_their_first_document_across_partitions(spark, monkeypatch):
+    chance = random.Random(10)
+    texts = {f"d{number:02}": chance.choices("abcdefg", [30, *[1] * 6], k=chance.randrange(90)) for number in range(40)}
+    holders = {}
+    for doc_id, text in texts.items():
+        for place in range(len(text) - 3):
+            holders.setdefault(tuple(text[place : place + 4]), []).append((doc_id, place))
+    monkeypatch.setattr(seeds, "TEXT_BYTES_PER_PARTITION", 1000)
+    docs = spark.createDataFrame([(key, " ".join(text)) for key, text in texts.items()], "doc_id string, text string")
+    assert_rows(
+        seeds.shared_seeds(docs, 4).selectExpr("inline(arrays_zip(doc_id, place, first_doc_id))"),
+        [(*held, own[0][0]) for own in holders.values() if own[0][0] != own[-1][0] for held in own],
+    )
+
+
+def test_the_seeds_of_a_passage_are_dense_and_scattered_ones_are_not():
+    chance, search, n_found = random.Random(11), PassageSearch(), 0
+    for _ in range(600):
+        source = [f"w{number}" for number in range(chance.randrange(40, 120))]
+        text = [new for word in source for new in chance.choices([[word], [], ["x"], [word, "x"]], [14, 1, 1, 1])[0]]
+        runs = shared_runs(text, source, 4)
+        places = np.array([place for run in runs for place in range(run.start, run.end - 3)], np.int64)
+        for found in search.passages(pa.array([" ".join(text)]), pa.array([" ".join(source)]))[0].as_py():
+            inside = places[(places >= found["first_word"]) & (places + 4 <= found["first_word"] + found["n_words"])]
+            assert set(inside) <= set(search.dense(places, 40))
+            n_found += 1
+    assert n_found > 300 and not len(search.dense(np.arange(0, 900, 12), 40))
+
+
+def test_looking_ahead_ends_no_extension_that_would_gain(monkeypatch):
+    tail = [f"w{number}" for number in range(40)]
+    pairs = [(["a"] * own + tail, ["b"] * other + tail) for own, other in product(range(10), repeat=2)]
+    found = [extend(*pair, 0, 0, 1) for pair in pairs]
+    monkeypatch.setattr(chaining, "LOOK_AHEAD", 100)
+    assert found == [extend(*pair, 0, 0, 1) for pair in pairs]
