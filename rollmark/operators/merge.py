@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollmark.operators.joins import join_lookup
+from rollmark.operators.joins import join_lookup, split_by_keys
 
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str], version: Column) -> DataFrame:
@@ -26,3 +26,11 @@ def upsert(rows: DataFrame, changes: DataFrame, keys: Sequence[str], is_delete:
     untouched = join_lookup(rows, changes.select(*keys), keys, "left_anti", nulls_match=True)
     written = changes if is_delete is None else changes.where(~is_delete)
     return untouched.unionByName(written.select(*rows.columns))
+
+
+def upsert_stored(
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], is_delete: Column | None = None
+) -> DataFrame:
+    """`upsert` for a large stored table. It is scanned twice, and only the rows that may change are shuffled."""
+    concerned, untouched = split_by_keys(rows, changes, keys)
+    return untouched.unionByName(upsert(concerned, changes, keys, is_delete))

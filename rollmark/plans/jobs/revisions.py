@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollmark.functions.labels import all_of, first_match
 from rollmark.operators.joins import having_keys, rows_per_side
-from rollmark.operators.merge import latest_per_key, upsert
+from rollmark.operators.merge import latest_per_key, upsert, upsert_stored
 from rollmark.operators.reshape import union_all
 from rollmark.plans.jobs.quarantine import QUARANTINED_RESULTS, rescreen
 from rollmark.plans.models.layers import RAW_ASSESSMENTS, Layers, is_screened
@@ -112,7 +112,8 @@ def merge_into_results(warehouse: Warehouse, corrections: Corrections) -> None:
         # Columns that only one side has, such as the name of the delivered file, are null on the other.
         nothing = F.lit(False)
         rows = union_all([results, corrections.winners.select("revision_id").where(nothing)])
-        return upsert(rows, union_all([corrections.winners, results.where(nothing)]), RESULT_KEY, is_withdrawal())
+        changes = union_all([corrections.winners, results.where(nothing)])
+        return upsert_stored(rows, changes, RESULT_KEY, is_withdrawal())
 
     warehouse.rewrite(RAW_ASSESSMENTS, corrections.buckets, merged)
 
