@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmark.functions.labels import all_of, first_match
-from rollmark.operators.joins import having_keys, rows_per_side
+from rollmark.operators.joins import having_keys, rows_per_side, split_by_keys
 from rollmark.operators.merge import latest_per_key, upsert, upsert_stored
 from rollmark.operators.reshape import union_all
 from rollmark.plans.jobs.quarantine import QUARANTINED_RESULTS, rescreen
@@ -175,11 +175,8 @@ def apply_feed_to_quarantine(warehouse: Warehouse, feed: DataFrame) -> DataFrame
     """Apply a feed to a quarantined build, and say what became of each result key that is or was set aside."""
     old_quarantine, old_mart = warehouse.read(QUARANTINED_RESULTS), warehouse.read(MART)
     apply_feed(warehouse, feed)
-    sides = {
-        "before": old_quarantine,
-        "after": warehouse.read(QUARANTINED_RESULTS),
-        "remaining": Layers.loaded(warehouse).results,
-    }
+    sides = {"before": old_quarantine, "after": warehouse.read(QUARANTINED_RESULTS)}
+    sides["remaining"], _ = split_by_keys(Layers.loaded(warehouse).results, union_all(sides.values()), CELL_KEY)
     before, after, remaining = (F.col(side) > 0 for side in sides)
     status = first_match([(~before, "new"), (after, "held"), (~remaining, "withdrawn")], "released")
     keys = rows_per_side(sides, CELL_KEY).where(before | after).select(*CELL_KEY, status.alias("status"))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from rollmark.operators.merge import upsert, upsert_stored
 from rollmark.plans.jobs import revisions
+from rollmark.plans.jobs.quarantine import build_quarantined
+from rollmark.plans.models.build import store_raw
 from rollmark.plans.models.layers import RAW_ASSESSMENTS, Layers
 from rollmark.sources.tables import REVISIONS_SCHEMA
 from tests import samples
@@ -59,3 +61,10 @@ def test_an_overfull_filter_changes_no_merge(spark, monkeypatch):
     rows = spark.range(1000).selectExpr("nullif(id % 500, 0) AS k", "id AS v")
     changes = spark.range(0, 600, 5).selectExpr("nullif(id, 0) AS k", "-id AS v")
     assert_rows(*(merge(rows, changes, ["k"], F.col("v") % 2 != 0) for merge in (upsert_stored, upsert)))
+
+
+def test_the_quarantine_report_does_not_group_the_results_outside_it(warehouse, layers, feed):
+    build_quarantined(warehouse, store_raw(warehouse, layers))
+    report = revisions.apply_feed_to_quarantine(warehouse, feed)
+    assert 0 < shuffled_rows(report) < 10
+    assert_rows(report.select("school_code", "status"), [(CODE, "new")])
