@@ -23,7 +23,7 @@ from rollmark.schools import CELL_KEY, SUBJECTS
 from rollmark.sources import tables
 from rollmark.sources.warehouse import Table, Warehouse
 
-RAW_ASSESSMENTS = Table(tables.RAW_ASSESSMENTS, bucketed_by="full_code")
+RAW_ASSESSMENTS = Table(tables.RAW_ASSESSMENTS, bucketed_by="full_code", is_bulky=True)
 RAW_ENROLLMENT = Table(tables.RAW_ENROLLMENT, bucketed_by=enrollment_code)
 # The models that were built in a warehouse: each with its `description`, and whether its rows were screened.
 BUILT_MODELS = Table("built_models", key=("model",))

@@ -34,6 +34,7 @@ FOLDER_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<label>.+)")
 NOTE, MARKER = "_note.json", "_SUCCESS"
 BUCKET, BUCKET_COUNT = "bucket", "_buckets-"
 UPSERTS_BEFORE_REWRITE = 16
+OPEN_FILES_SETTING, MAX_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 64
 
 
 @dataclass(frozen=True)
@@ -42,12 +43,15 @@ class Table:
 
     `bucketed_by` is the column that holds a row's school code, or a function that derives it. `comments` describe
     columns, and are stored in the schema with every write.
+
+    A table that `is_bulky` is not shuffled into its buckets: each task writes a file to every bucket it has rows for.
     """
 
     name: str
     key: tuple[str, ...] = ()
     bucketed_by: str | Callable[[], Column] | None = None
     comments: Mapping[str, str] = field(default_factory=dict, compare=False)
+    is_bulky: bool = False
 
 
 class _Attempt(NamedTuple):
@@ -198,10 +202,21 @@ class Warehouse:
         if table.bucketed_by:
             paths.make_folder(self.spark, paths.child(self.root, f"{BUCKET_COUNT}{self.n_buckets}"))
             bucketed = rows.withColumn(BUCKET, self._bucket(table.bucketed_by))
-            writer = bucketed.hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+            if not (table.is_bulky and self.n_buckets < self._allow_open_files()):
+                bucketed = bucketed.hint("rebalance", BUCKET)
+            writer = bucketed.write.partitionBy(BUCKET)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(attempt.folder, mode="append")
         return self._scan(table, [attempt])
 
+    def _allow_open_files(self) -> int:
+        """Let a task write to several files without sorting its rows, unless the session says how many, and count them.
+
+        The setting stays, because writes of one session run side by side.
+        """
+        if self.spark.conf.get(OPEN_FILES_SETTING, None) is None:
+            self.spark.conf.set(OPEN_FILES_SETTING, MAX_OPEN_FILES)
+        return int(self.spark.conf.get(OPEN_FILES_SETTING))
+
     def _scan(self, table: Table, writes: Sequence[_Attempt], buckets: Collection[int] | None = None) -> DataFrame:
         note = self._note(next((write for write in reversed(writes) if write.label == SOME_BUCKETS), writes[0]))
         reader = self.spark.read.schema(StructType.fromJson(note["schema"]))

@@ -1,6 +1,7 @@
 """Storing and correcting results shuffles the rows that change, not the whole table."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rollmark.operators.merge import upsert, upsert_stored
@@ -68,3 +69,17 @@ def test_the_quarantine_report_does_not_group_the_results_outside_it(warehouse,
     report = revisions.apply_feed_to_quarantine(warehouse, feed)
     assert 0 < shuffled_rows(report) < 10
     assert_rows(report.select("school_code", "status"), [(CODE, "new")])
+
+
+def test_results_reach_their_buckets_without_a_shuffle(warehouse, layers, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *args, **options):
+        written.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    warehouse.n_buckets = 4
+    warehouse.replace(RAW_ASSESSMENTS, layers.raw_assessments)
+    assert list(map(shuffled_rows, written)) == [0]
+    assert_rows(warehouse.read(RAW_ASSESSMENTS, [1]), layers.raw_assessments.where("pmod(xxhash64(full_code), 4) = 1"))
