@@ -15,6 +15,7 @@ from rollmark.operators.reshape import stack
 
 # Where a table has this column, each of its rows stands for that many rows.
 COPIES = "_copies"
+MAX_PIECES = 1 << 15
 
 UNEXPECTED_VALUE = "unexpected_value"
 UNEXPECTED_NULL = "unexpected_null"
@@ -34,8 +35,13 @@ def null_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def repeated_combinations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The combinations that occur in `n` rows, two or more. Columns compare one by one and nulls are equal."""
-    return df.groupBy(*columns).agg(count_rows(df).alias("n")).where(F.col("n") > 1)
+    """The combinations that occur in `n` rows, two or more. Columns compare one by one and nulls are equal.
+
+    Nearly all combinations differ, so a task that counted as it scanned would hold its whole input, uncompressed.
+    The rows are first dealt into pieces of even size instead, by a hash, which leaves Spark free to split a hot key.
+    """
+    dealt = df.withColumn("_piece", F.hash(*columns) % MAX_PIECES).hint("rebalance", "_piece")
+    return dealt.groupBy(*columns).agg(count_rows(df).alias("n")).where(F.col("n") > 1)
 
 
 def repeated_values(df: DataFrame, column: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollmark.catalog import all_queries
+from rollmark.operators.checks import repeated_combinations
 from rollmark.operators.coverage import flag_missing
 from rollmark.operators.joins import join_lookup
 from rollmark.operators.merge import latest_per_key, upsert
@@ -93,6 +94,13 @@ def test_a_hot_key_is_split_when_changes_are_merged(hot_rows):
     assert "skew=true" in final_plan(upsert(hot_rows, changes, ["k"]))
 
 
+def test_repeats_are_counted_in_even_pieces_that_split_a_hot_key(hot_rows, settings):
+    repeats = repeated_combinations(hot_rows, ["k"])
+    with settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        assert "skewed" in final_plan(repeats).partition("partial_")[2]
+    assert_rows(repeats, [(0, 50_000)])
+
+
 def test_a_group_is_ranked_exactly_across_many_tasks(spark, many_partitions):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, NULL, id % 3) AS g", "id div 3 AS place")
     ranked = with_running_count(rows, ["g"], ["place"]).withColumn("task", F.spark_partition_id())
