@@ -206,3 +206,55 @@ def test_looking_ahead_ends_no_extension_that_would_gain(monkeypatch):
     found = [extend(*pair, 0, 0, 1) for pair in pairs]
     monkeypatch.setattr(chaining, "LOOK_AHEAD", 100)
     assert found == [extend(*pair, 0, 0, 1) for pair in pairs]
+
+
+def test_documents_that_share_only_two_lines_are_not_aligned_with_each_other(spark, monkeypatch):
+    # Made-up texts with the same two lines. Between these, 300 agrees with 257 in all but every fourth word.
+    chance = random.Random(12)
+    opening, closing, middles = prose(chance, 14), prose(chance, 14), [words(chance, 21) for _ in range(300)]
+    middles.append([word if place % 4 else f"{word}x" for place, word in enumerate(middles[257])])
+    n_pairs, aligned = [], passages._aligned
+
+    def counted(texts, pairs, search):
+        n_pairs.append(pairs.count())
+        assert sum(n_pairs) < 2 * len(middles)
+        return aligned(texts, pairs, search)
+
+    monkeypatch.setattr(passages, "_aligned", counted)
+    found = repeated_passages(documents(spark, enumerate(f"{opening} {' '.join(own)} {closing}" for own in middles)))
+    assert_rows(found.select("doc_id", "source_doc_id", "n_words"), [(300, 257, 49)])
+
+
+def test_the_search_covers_the_words_that_aligning_all_pairs_covers(spark, monkeypatch):
+    # Made-up texts of common lines and repeated words, with fillings that agree in all but every fourth word.
+    chance, texts = random.Random(13), []
+    lines = [*(words(chance, n) for n in (5, 14, 20, 30, 70)), ["ha"] * 15, ["ho"] * 25]
+    fillings = [words(chance, n) for n in (9, 17, 17, 21, 21, 33, 41)]
+    for number in range(120):
+        text = list(chance.choice(lines))
+        for filling in chance.choices(fillings, k=2):
+            text += [word if place % 4 else f"{word}{number}" for place, word in enumerate(filling)]
+            text += edited(chance, chance.choice(lines), chance.randrange(2))
+        texts.append(" ".join(text))
+
+    def covered(doc_id, passage):
+        first = len(texts[doc_id][: passage["start"]].split())
+        return {(doc_id, place) for place in range(first, first + passage["n_words"])}
+
+    expected = set()
+    for doc_id in range(1, len(texts)):
+        aligned = PassageSearch().passages(pa.array([texts[doc_id]] * doc_id), pa.array(texts[:doc_id]))
+        expected.update(*(covered(doc_id, passage) for passage in aligned.flatten().to_pylist()))
+    monkeypatch.setattr(passages, "HOLDERS_PER_SHARD", 5)
+    found = repeated_passages(documents(spark, enumerate(texts))).collect()
+    assert len(expected) > 3000 and set().union(*(covered(row.doc_id, row) for row in found)) == expected
+
+
+def test_words_have_equal_hashes_only_if_they_are_equal_in_lower_case():
+    spellings = [f"{'a' * n}{odd}{'a' * m}" for n in range(20) for m in range(20) for odd in "Abé\0\xa0"]
+    texts = ["", " ".join(spellings), " \t\r\n", "\x0b\x0c".join(reversed(spellings)), "a", "b"]
+    hashes, offsets = seeds.hashed_words(pa.array(["skipped", *texts])[1:])
+    split = [text.encode().lower().split() for text in texts]
+    spelled = [word for own in split for word in own]
+    assert np.diff(offsets).tolist() == list(map(len, split))
+    assert len(set(zip(spelled, hashes, strict=True))) == len(set(spelled)) == len(set(hashes))
