@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rollmark.llm import chaining, passages, seeds
+from rollmark.llm import chaining, passages, seeds, stretches
 from rollmark.llm.chaining import GAP_COST, Match, chain, edit_distance, extend, merge_seeds, shared_runs
 from rollmark.llm.passages import PassageSearch, remove_repeated_passages, repeated_passages
 from tests.comparison import assert_rows
@@ -258,3 +258,40 @@ def test_words_have_equal_hashes_only_if_they_are_equal_in_lower_case():
     spelled = [word for own in split for word in own]
     assert np.diff(offsets).tolist() == list(map(len, split))
     assert len(set(zip(spelled, hashes, strict=True))) == len(set(spelled)) == len(set(hashes))
+
+
+def test_two_common_lines_make_one_bridge_in_each_document(spark, monkeypatch):
+    # Made-up texts with the same two lines. Between these, 100 agrees with 57 in all but every fourth word.
+    chance = random.Random(14)
+    opening, closing = (" ".join(f"{line}{number}" for number in range(25)) for line in ("open", "close"))
+    middles = [words(chance, 21) for _ in range(100)]
+    middles.append([word if place % 4 else f"{word}x" for place, word in enumerate(middles[57])])
+    n_rows, with_first_holder = [], passages._with_first_holder
+
+    def counted(bridges, holders, search):
+        n_rows.extend([bridges.count(), holders.count()])
+        return with_first_holder(bridges, holders, search)
+
+    monkeypatch.setattr(passages, "_with_first_holder", counted)
+    texts = [f"{opening} a{number} {' '.join(own)} z{number} {closing}" for number, own in enumerate(middles)]
+    found = repeated_passages(documents(spark, enumerate(texts)))
+    assert_rows(found.select("doc_id", "source_doc_id", "n_words"), [(100, 57, 73)])
+    assert n_rows == [100, 100]
+
+
+def test_a_word_next_to_a_common_passage_is_cut_if_any_earlier_document_has_it(spark, monkeypatch):
+    # Made-up texts with one passage. Two pairs of them also agree in the word before it or the word after it.
+    passage = " ".join(f"w{number}" for number in range(200))
+    before, after = {30: 7}, {35: 9}
+    rows = [(f"d{n:02}", f"a{before.get(n, n)} {passage} z{after.get(n, n)}") for n in range(40)]
+    monkeypatch.setattr(stretches, "SEEDS_PER_PARTITION", 3000)
+    result = remove_repeated_passages(spark.createDataFrame(rows, "doc_id string, text string"))
+    expected = {f"d{n:02}": f"a{n}  z{n}" for n in range(40)} | {"d00": rows[0][1], "d30": " z30", "d35": "a35 "}
+    assert_rows(result.select("doc_id", "text"), list(expected.items()))
+
+
+def test_a_gap_has_its_exact_edits_up_to_the_limit():
+    chance = random.Random(15)
+    for _ in range(1000):
+        first, second = (chance.choices(range(12), k=chance.randrange(12)) for _ in range(2))
+        assert min(chaining._gap_edits(first, second, 5), 6) == min(table_distance(first, second), 6)
