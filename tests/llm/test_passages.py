@@ -295,3 +295,48 @@ def test_a_gap_has_its_exact_edits_up_to_the_limit():
     for _ in range(1000):
         first, second = (chance.choices(range(12), k=chance.randrange(12)) for _ in range(2))
         assert min(chaining._gap_edits(first, second, 5), 6) == min(table_distance(first, second), 6)
+
+
+def test_a_repeated_phrase_is_not_looked_up_once_for_each_repeat(spark, monkeypatch):
+    # Made-up junk. 0 has a line, 1 says a phrase over and over, and all others have the line and then the phrase.
+    line, phrase = " ".join(f"open{number}" for number in range(25)), "so on " * 40
+    texts = [line, phrase, *(f"a{number} {line} {phrase}z{number}" for number in range(2, 60))]
+    n_rows, with_covered = [], passages._with_covered
+
+    def counted(rows, found):
+        n_rows.append(rows.count())
+        return with_covered(rows, found)
+
+    monkeypatch.setattr(passages, "_with_covered", counted)
+    found = repeated_passages(documents(spark, enumerate(texts))).select("doc_id", "source_doc_id", "n_words")
+    assert_rows(found, [(2, 1, 80), *((doc_id, 2, 105) for doc_id in range(3, 60))])
+    assert sum(n_rows) <= 3 * len(texts)
+
+
+def test_a_passage_that_runs_into_a_repeated_phrase_is_found_beyond_the_first_holder(spark):
+    # Made-up texts with a line and a repeated phrase. Between these, 30 agrees with 17 in all but every fourth word.
+    chance = random.Random(16)
+    line, middles = " ".join(f"open{number}" for number in range(25)), [words(chance, 21) for _ in range(30)]
+    middles.append([word if place % 4 else f"{word}x" for place, word in enumerate(middles[17])])
+    texts = [f"{line} {' '.join(own)} {'so on ' * 40}" for own in middles]
+    found = repeated_passages(documents(spark, enumerate(texts))).select("doc_id", "source_doc_id", "n_words")
+    assert_rows(found, [*((doc_id, 0, 80) for doc_id in range(1, 30)), (30, 17, 126)])
+
+
+def test_bundles_fit_exactly_the_lengths_that_their_bridges_fit():
+    chance, search, bridges = random.Random(17), PassageSearch(), []
+    for doc_id, head, tail in chance.choices(list(product("abcde", range(-4, 4), range(8))), k=1500):
+        shortest = chance.randrange(-20, 110)
+        lengths = {"shortest": shortest, "longest": shortest + chance.choice([0, 0, 3, 40])}
+        bridges.append({"doc_id": doc_id, "head": head, "tail": tail} | lengths)
+
+    def fitting(rows):
+        return {
+            (row["doc_id"], row["head"], row["tail"], length)
+            for row in rows
+            for length in range(row["shortest"] - search.max_gap_edits, row["longest"] + search.max_gap_edits + 1)
+        }
+
+    bundles = search.bundled(pa.RecordBatch.from_pylist(bridges)).to_pylist()
+    assert fitting(bundles) == fitting(bridges)
+    assert sum(len(fitting([bundle])) for bundle in bundles) == len(fitting(bridges))
