@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollmark.operators.checks import repeated_combinations
+from rollmark.functions.labels import all_of
+from rollmark.operators.checks import COPIES, repeated_combinations
 from rollmark.operators.joins import join_lookup
 
 CONFLICT = "conflicting_rows"
@@ -14,12 +15,16 @@ CONFLICT = "conflicting_rows"
 def screen(rows: DataFrame, keys: Sequence[str], defect: Column) -> DataFrame:
     """Each distinct row once, with its `n_copies` and the `reason` to set it aside, if there is one.
 
-    The reason is the row's own defect, or else a conflict: another row without a defect has the same key.
+    The reason is the row's own defect, or else a conflict: another row without a defect has the same key. A key
+    with a null conflicts with nothing.
     """
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies")).withColumn("reason", defect)
-    conflicts = repeated_combinations(distinct.where(F.col("reason").isNull()), keys)
-    classified = join_lookup(distinct, conflicts.select(*keys, F.lit(CONFLICT).alias("_conflict")), keys)
-    return classified.withColumn("reason", F.coalesce("reason", "_conflict")).drop("_conflict")
+    # Both sides of the join take the distinct rows unfiltered, so they share one shuffle and `rows` is computed once.
+    is_sound = F.col("reason").isNull() & all_of(F.col(key).isNotNull() for key in keys)
+    repeats = repeated_combinations(distinct.withColumn(COPIES, F.when(is_sound, F.col("n_copies"))), keys)
+    counted = join_lookup(distinct, repeats.withColumnRenamed("n", "_n_sound"), keys, nulls_match=True)
+    conflict = F.when(F.col("_n_sound") > F.col("n_copies"), CONFLICT)
+    return counted.withColumn("reason", F.coalesce("reason", conflict)).drop("_n_sound")
 
 
 def kept(screened: DataFrame) -> DataFrame:

@@ -172,12 +172,17 @@ def apply_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
 
 def apply_feed_to_quarantine(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Apply a feed to a quarantined build, and say what became of each result key that is or was set aside."""
+    """Apply a feed to a quarantined build, and say what became of each result key that is or was set aside.
+
+    The build is that of the stored results, so a key leaves its quarantine only through its winning revision. That
+    replaces or removes all rows of the key, and so tells whether a result is left without a scan of the results.
+    """
     old_quarantine, old_mart = warehouse.read(QUARANTINED_RESULTS), warehouse.read(MART)
     apply_feed(warehouse, feed)
     sides = {"before": old_quarantine, "after": warehouse.read(QUARANTINED_RESULTS)}
-    sides["remaining"], _ = split_by_keys(Layers.loaded(warehouse).results, union_all(sides.values()), CELL_KEY)
-    before, after, remaining = (F.col(side) > 0 for side in sides)
-    status = first_match([(~before, "new"), (after, "held"), (~remaining, "withdrawn")], "released")
+    withdrawals = concerning_mart(warehouse.read(WINNING_REVISIONS)).where(is_withdrawal())
+    sides["withdrawn"], _ = split_by_keys(withdrawals, union_all(sides.values()), CELL_KEY)
+    before, after, withdrawn = (F.col(side) > 0 for side in sides)
+    status = first_match([(~before, "new"), (after, "held"), (withdrawn, "withdrawn")], "released")
     keys = rows_per_side(sides, CELL_KEY).where(before | after).select(*CELL_KEY, status.alias("status"))
     return _before_and_after(keys, old_mart, warehouse.read(MART), "left")

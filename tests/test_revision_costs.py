@@ -5,14 +5,17 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rollmark.operators.merge import upsert, upsert_stored
+from rollmark.operators.screening import CONFLICT, screen
 from rollmark.plans.jobs import revisions
 from rollmark.plans.jobs.quarantine import build_quarantined
 from rollmark.plans.models.build import store_raw
 from rollmark.plans.models.layers import RAW_ASSESSMENTS, Layers
+from rollmark.plans.models.screens import screen_enrollment, screen_results
 from rollmark.sources.tables import REVISIONS_SCHEMA
 from tests import samples
 from tests.comparison import assert_rows
-from tests.samples import result, revision, school
+from tests.metrics import scanned_rows
+from tests.samples import WORKED_ENROLLMENT, WORKED_RESULTS, result, revision, school
 
 N_SCHOOLS = 5000
 CODE = "01I000007"
@@ -83,3 +86,45 @@ def test_results_reach_their_buckets_without_a_shuffle(warehouse, layers, monkey
     warehouse.replace(RAW_ASSESSMENTS, layers.raw_assessments)
     assert list(map(shuffled_rows, written)) == [0]
     assert_rows(warehouse.read(RAW_ASSESSMENTS, [1]), layers.raw_assessments.where("pmod(xxhash64(full_code), 4) = 1"))
+
+
+def test_screening_scans_its_input_once(worked, many_partitions):
+    assert scanned_rows(screen_results(worked.results)) == [len(WORKED_RESULTS)]
+    assert scanned_rows(screen_enrollment(worked.stg_enrollment)) == [len(WORKED_ENROLLMENT)]
+
+
+def test_copies_defects_and_null_keys_make_no_conflict(spark):
+    expected = [
+        ("copied", 1, 3, None),
+        ("spoiled", 1, 1, None),
+        ("spoiled", -1, 2, "negative"),
+        ("disputed", 1, 2, CONFLICT),
+        ("disputed", None, 1, CONFLICT),
+        ("disputed", -1, 1, "negative"),
+        ("", 3, 1, None),
+        (None, 1, 2, None),
+        (None, 2, 1, None),
+    ]
+    rows = spark.createDataFrame([(k, v) for k, v, copies, _ in expected for _ in range(copies)], "k string, v int")
+    defect = F.when(F.col("v") < 0, "negative")
+    assert_rows(screen(rows, ["k"], defect), expected)
+    assert screen(rows.limit(0), ["k"], defect).isEmpty()
+
+
+def test_the_quarantine_report_tells_withdrawn_from_released_without_the_results(spark, warehouse):
+    results = [result(code, grade=grade, advanced=999.0) for code in (CODE, None) for grade in ("03", "04", "05")]
+    build_quarantined(warehouse, store_raw(warehouse, samples.layers(spark, results * 2, [school("01I000", 7, 20)])))
+    changes = [
+        revision(1, 0, result(CODE)),
+        revision(2, 1, result(CODE), "delete"),
+        revision(3, 0, result(CODE, grade="04"), "delete", delay_hours=99),
+        revision(4, 1, result(CODE, grade="04")),
+        revision(5, 0, result(CODE, grade="05", report_subgroup="ELL"), "delete"),
+        revision(6, 2, result(CODE, grade="04", education_agency_type="District"), "delete"),
+        revision(7, 2, result(CODE, grade="04"), "DELETE"),
+        revision(8, 0, result(CODE, grade="06"), "delete"),
+        revision(9, 0, result(None), "delete"),
+    ]
+    report = revisions.apply_feed_to_quarantine(warehouse, samples.frame(spark, changes * 2, REVISIONS_SCHEMA))
+    assert_rows(report.select("grade", "status"), [("03", "withdrawn"), ("04", "released"), ("05", "held")])
+    assert not [path for path in report.inputFiles() if RAW_ASSESSMENTS.name in path]
