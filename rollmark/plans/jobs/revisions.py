@@ -33,11 +33,15 @@ INVALID_REVISIONS = Table("quarantine/merged_revisions", key=("revision_id",))
 
 
 class Corrections(NamedTuple):
-    """A `feed`, the `buckets` that it touches, and the `winners` there of all feeds so far."""
+    """A `feed`, the `buckets` that it touches, and the `winners` there of all feeds so far.
+
+    If the feed `is_first`, all the winners are its own.
+    """
 
     feed: DataFrame
     buckets: list[int]
     winners: DataFrame
+    is_first: bool = False
 
 
 def defect() -> Column:
@@ -80,13 +84,13 @@ def record_winners(warehouse: Warehouse, feed: DataFrame) -> Corrections:
         winners = warehouse.rewrite(
             WINNING_REVISIONS, buckets, lambda old: latest_per_key(old.unionByName(valid), RESULT_KEY, precedence())
         )
-    else:
-        buckets, winners = run_together(
-            warehouse.spark,
-            lambda: warehouse.buckets_of(valid, "full_code"),
-            lambda: warehouse.replace(WINNING_REVISIONS, latest_per_key(valid, RESULT_KEY, precedence())),
-        )
-    return Corrections(feed, buckets, winners)
+        return Corrections(feed, buckets, winners)
+    buckets, winners = run_together(
+        warehouse.spark,
+        lambda: warehouse.buckets_of(valid, "full_code"),
+        lambda: warehouse.replace(WINNING_REVISIONS, latest_per_key(valid, RESULT_KEY, precedence())),
+    )
+    return Corrections(feed, buckets, winners, is_first=True)
 
 
 def record_revisions(warehouse: Warehouse, feed: DataFrame) -> Corrections:
@@ -130,15 +134,21 @@ def update_mart(warehouse: Warehouse, corrections: Corrections, label: str | Non
 
     The winners are applied afresh, so it does not matter whether the stored results have them yet.
     """
-    in_feed = concerning_mart(corrections.feed)
-    winners = materialize(having_keys(concerning_mart(corrections.winners), in_feed, MART_KEY))
+    winners = concerning_mart(corrections.winners)
+    if not corrections.is_first:
+        winners = having_keys(winners, concerning_mart(corrections.feed), MART_KEY)
+    winners = materialize(winners)
+
     stored = Layers.loaded(warehouse, corrections.buckets)
-    revised = stored.with_stored(
-        stg_enrollment=having_keys(stored.stg_enrollment, winners, ["school_code"]),
-        results=upsert(having_keys(stored.results, winners, MART_KEY), winners, CELL_KEY, is_withdrawal()),
-    )
-    rows = rescreen(warehouse, revised, winners, corrections.buckets) if is_screened(warehouse) else revised.mart
-    return warehouse.add(MART, having_keys(rows, winners, MART_KEY), label)
+    results = upsert(having_keys(stored.results, winners, MART_KEY), winners, CELL_KEY, is_withdrawal())
+    if is_screened(warehouse):
+        # Enrollment is screened school by school, which rebuilds a school's untouched subject too.
+        enrollment = having_keys(stored.stg_enrollment, winners, ["school_code"])
+        revised = stored.with_stored(stg_enrollment=enrollment, results=results)
+        rows = having_keys(rescreen(warehouse, revised, winners, corrections.buckets), winners, MART_KEY)
+    else:
+        rows = stored.with_stored(head_counts=having_keys(stored.head_counts, winners, MART_KEY), results=results).mart
+    return warehouse.add(MART, rows, label)
 
 
 def _before_and_after(rows: DataFrame, old_mart: DataFrame, new_mart: DataFrame, how: str) -> DataFrame:

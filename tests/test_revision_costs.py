@@ -8,12 +8,13 @@ from rollmark.operators.merge import upsert, upsert_stored
 from rollmark.operators.screening import CONFLICT, screen
 from rollmark.plans.jobs import revisions
 from rollmark.plans.jobs.quarantine import build_quarantined
-from rollmark.plans.models.build import store_raw
+from rollmark.plans.models.build import build_models, store_raw
 from rollmark.plans.models.layers import RAW_ASSESSMENTS, Layers
+from rollmark.plans.models.mart import MART
 from rollmark.plans.models.screens import screen_enrollment, screen_results
-from rollmark.sources.tables import REVISIONS_SCHEMA
+from rollmark.sources.tables import ASSESSMENT_REVISIONS, REVISIONS_SCHEMA, read_table
 from tests import samples
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_definition, assert_rows
 from tests.metrics import scanned_rows
 from tests.samples import WORKED_ENROLLMENT, WORKED_RESULTS, result, revision, school
 
@@ -128,3 +129,27 @@ def test_the_quarantine_report_tells_withdrawn_from_released_without_the_results
     report = revisions.apply_feed_to_quarantine(warehouse, samples.frame(spark, changes * 2, REVISIONS_SCHEMA))
     assert_rows(report.select("grade", "status"), [("03", "withdrawn"), ("04", "released"), ("05", "held")])
     assert not [path for path in report.inputFiles() if RAW_ASSESSMENTS.name in path]
+
+
+def test_a_first_feed_selects_the_touched_mart_rows_once(spark, warehouse, odd_dir, many_partitions, monkeypatch):
+    build_models(warehouse, store_raw(warehouse, Layers.current(spark, odd_dir)))
+    written, write = {}, DataFrameWriter.parquet
+
+    def noted(writer, folder, **options):
+        written[folder] = writer._df
+        write(writer, folder, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    revisions.apply_feed(warehouse, read_table(spark, odd_dir, ASSESSMENT_REVISIONS))
+    [winners_in_scope] = [rows for folder, rows in written.items() if warehouse.root not in folder]
+    assert len(scanned_rows(winners_in_scope)) == 1
+    # The results, the enrollment, and the winners as mart keys, as cell keys and as rows.
+    assert len(scanned_rows(written[warehouse.folders(MART)[-1]])) == 5
+
+
+def test_odd_and_empty_feeds_in_turn_leave_the_mart_of_a_full_build(spark, warehouse, odd_dir):
+    build_models(warehouse, store_raw(warehouse, Layers.current(spark, odd_dir)))
+    feed = read_table(spark, odd_dir, ASSESSMENT_REVISIONS)
+    for part in ("revision_id % 2 = 0", "revision_id % 4 != 0", "false"):
+        revisions.apply_feed(warehouse, feed.where(part))
+    assert_matches_definition(warehouse.read(MART), odd_dir, "revised_mart")
