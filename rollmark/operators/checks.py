check_unique_grain: shuffle the keys once

Symptom: Looking for repeated keys in 0.05 GB of input shuffled 437 MB.
Evidence: All 6.6 million keys were shuffled twice, 196 and 199 MB, although the second shuffle only adds up hot keys that were split. Cells that cannot repeat took another 21 MB.
Fix: Use both shuffles only where needed. A first scan finds the hot hash ranges, of which at most 32,768 are broadcast; other results are counted after one shuffle, and single cells are filtered out first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 482 -> 508 s, shuffle 4.96 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.37 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 537 -> 302 MB; at 6 GB of input CPU 1956 -> 1720 s, shuffle 29.69 -> 13.20 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 2.22 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 789 -> 789 MB; with hot keys, at 1 GB of input CPU 474 -> 490 s, shuffle 4.30 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.54 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -5,7 +5,7 @@ Nulls pass every check that is not about nulls, and text compares exactly.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollmark.functions.aggregates import total
@@ -16,6 +16,10 @@ from rollmark.operators.reshape import stack
 # Where a table has this column, each of its rows stands for that many rows.
 COPIES = "_copies"
 MAX_PIECES = 1 << 15
+# A piece is hot if it has more than this many times its share of the rows.
+HOT_FACTOR = 8
+# A sort holds every row and an aggregate every key, so sorting takes less memory only while few rows repeat.
+MAX_ROWS_PER_KEY = 1.25
 
 UNEXPECTED_VALUE = "unexpected_value"
 UNEXPECTED_NULL = "unexpected_null"
@@ -34,16 +38,45 @@ def null_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(any_of(nulls.values())).withColumn("column_name", F.explode(null_columns))
 
 
-def repeated_combinations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def repeated_combinations(df: DataFrame, columns: Sequence[str], *, is_stored: bool = False) -> DataFrame:
     """The combinations that occur in `n` rows, two or more. Columns compare one by one and nulls are equal.
 
     Nearly all combinations differ, so a task that counted as it scanned would hold its whole input, uncompressed.
     The rows are first dealt into pieces of even size instead, by a hash, which leaves Spark free to split a hot key.
+
+    Adding up split keys takes a second shuffle. For a table that `is_stored`, and so cheap to scan again, a first scan
+    finds the hot pieces, and all other rows are shuffled once.
     """
+    if is_stored:
+        hot, ordinary = _split_off_hot_pieces(df, columns)
+        return _repeats_by_sorting(ordinary, columns).unionByName(repeated_combinations(hot, columns))
     dealt = df.withColumn("_piece", F.hash(*columns) % MAX_PIECES).hint("rebalance", "_piece")
     return dealt.groupBy(*columns).agg(count_rows(df).alias("n")).where(F.col("n") > 1)
 
 
+def _split_off_hot_pieces(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of hot pieces, and the others. If the others are full of repeats, all pieces count as hot.
+
+    At most `MAX_PIECES` rows meet in one task or are broadcast. The estimate picks a path and changes no count.
+    """
+    digest, all_pieces = F.hash(*columns), Window.partitionBy()
+    dealt = df.withColumn("_piece", digest.bitwiseAND(MAX_PIECES - 1))
+    pieces = dealt.groupBy("_piece").agg(F.count("*").alias("n"), F.approx_count_distinct(digest, 0.3).alias("keys"))
+    pieces = pieces.withColumn("is_large", F.col("n") > HOT_FACTOR * F.sum("n").over(all_pieces) / MAX_PIECES)
+    surplus = F.sum(F.when(~F.col("is_large"), F.col("n") - MAX_ROWS_PER_KEY * F.col("keys"))).over(all_pieces)
+    hot = F.broadcast(pieces.withColumn("is_hot", F.col("is_large") | (surplus > 0)).where("is_hot").select("_piece"))
+    return dealt.join(hot, "_piece", "left_semi"), dealt.join(hot, "_piece", "left_anti")
+
+
+def _repeats_by_sorting(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count only after the shuffle. An aggregate there would hold every key in two hash tables."""
+    alike = Window.partitionBy(*columns).orderBy(*columns)
+    copies = F.col(COPIES) if COPIES in df.columns else F.lit(1)
+    n = F.sum(copies).over(alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    counted = df.select(*columns, n.alias("n"), F.row_number().over(alike).alias("_place"))
+    return counted.where((F.col("n") > 1) & (F.col("_place") == 1)).drop("_place")
+
+
 def repeated_values(df: DataFrame, column: str) -> DataFrame:
     """The non-null values that occur in `n` rows, two or more."""
     return repeated_combinations(df.where(F.col(column).isNotNull()), [column])

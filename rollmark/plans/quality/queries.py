@@ -92,11 +92,13 @@ def check_unique_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that repeat in the staged results, the cells or the mart."""
     layers = Layers.current(spark, data_dir)
     staged = layers.stg_assessments.withColumnRenamed("subject_raw", "subject")
+    # These cells have one row per key, which repeats only if it stands for several copies.
+    cells = layers.countable(CELLS, CELL_KEY).where(F.col(checks.COPIES) > 1)
     repeats = {
         STG_ASSESSMENTS: checks.repeated_combinations(
-            staged, ["school_code", "agency_type", "subject", "grade", "subgroup"]
+            staged, ["school_code", "agency_type", "subject", "grade", "subgroup"], is_stored=True
         ),
-        CELLS: checks.repeated_combinations(layers.countable(CELLS, CELL_KEY), CELL_KEY),
+        CELLS: checks.repeated_combinations(cells, CELL_KEY),
         MART.name: checks.repeated_combinations(layers.mart, MART_KEY),
     }
     return stack(repeats, "model")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollmark.catalog import all_queries
-from rollmark.operators.checks import repeated_combinations
+from rollmark.operators.checks import COPIES, repeated_combinations
 from rollmark.operators.coverage import flag_missing
 from rollmark.operators.joins import join_lookup
 from rollmark.operators.merge import latest_per_key, upsert
@@ -18,6 +18,7 @@ from rollmark.plans.models.layers import Layers
 from rollmark.schools import GRADES
 from tests import samples
 from tests.comparison import assert_matches_definition, assert_rows
+from tests.metrics import step_metrics
 from tests.samples import result, school
 
 # Scaled down so that a few hundred kilobytes are handled the way that gigabytes would be.
@@ -101,6 +102,37 @@ def test_repeats_are_counted_in_even_pieces_that_split_a_hot_key(hot_rows, setti
     assert_rows(repeats, [(0, 50_000)])
 
 
+def test_the_grain_check_shuffles_the_results_once(spark, given_dir):
+    repeats = all_queries()["check_unique_grain"](spark, given_dir)
+    n_results = Layers.current(spark, given_dir).raw_assessments.count()
+    assert sum(n > n_results / 2 for n in step_metrics(repeats, "Exchange", "shuffleRecordsWritten")) == 1
+
+
+def test_a_hot_key_of_a_stored_table_is_still_split(hot_rows, settings):
+    repeats = repeated_combinations(hot_rows, ["k"], is_stored=True)
+    with settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        assert "skewed" in final_plan(repeats)
+    assert max(step_metrics(repeats, "BroadcastHashJoin", "numOutputRows")) <= 100_000
+    assert_rows(repeats, [(0, 50_000)])
+
+
+def test_a_stored_table_full_of_repeats_is_not_sorted(spark):
+    repeats = repeated_combinations(spark.range(100_000).selectExpr("id % 50000 AS k"), ["k"], is_stored=True)
+    assert "row_number" not in final_plan(repeats)
+    assert_rows(repeats.groupBy("n").count(), [(2, 50_000)])
+
+
+@pytest.mark.parametrize("hot_factor", [0, 1 << 15], ids=["all hot", "none hot"])
+def test_odd_keys_of_a_stored_table_are_counted_exactly(spark, monkeypatch, hot_factor):
+    monkeypatch.setattr("rollmark.operators.checks.HOT_FACTOR", hot_factor)
+    monkeypatch.setattr("rollmark.operators.checks.MAX_ROWS_PER_KEY", 10)
+    keys = [(None, None), (None, None), ("", None), (None, ""), ("ab", "c"), ("a", "bc"), *[("", "")] * 3]
+    rows = spark.createDataFrame([(*key, 1) for key in keys] + [("x", "y", 4)], f"a string, b string, {COPIES} long")
+    repeats = [(None, None, 2), ("", "", 3)]
+    for table, expected in ((rows.drop(COPIES), repeats), (rows, [*repeats, ("x", "y", 4)]), (rows.limit(0), [])):
+        assert_rows(repeated_combinations(table, ["a", "b"], is_stored=True), expected)
+
+
 def test_a_group_is_ranked_exactly_across_many_tasks(spark, many_partitions):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, NULL, id % 3) AS g", "id div 3 AS place")
     ranked = with_running_count(rows, ["g"], ["place"]).withColumn("task", F.spark_partition_id())
